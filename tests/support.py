@@ -1,10 +1,12 @@
-"""Builders for small tables, and comparisons with DuckDB."""
+"""Builders for small tables, staged stops, and comparisons with DuckDB."""
 
 import json
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.sinks.table import Table
 from touchline.sources.schemas import TABLES, table_schema
 
 START = datetime(2024, 8, 1, tzinfo=UTC)
@@ -76,6 +79,33 @@ def rows(frame: DataFrame, columns: str | None = None) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stopping_before(name: str) -> AbstractContextManager:
+    """Make a job stop just before it upserts into the table ``name``."""
+    return _stopping(name, written=False)
+
+
+def stopping_after(name: str) -> AbstractContextManager:
+    """Make a job stop just after it has upserted into the table ``name``."""
+    return _stopping(name, written=True)
+
+
+def _stopping(name: str, written: bool) -> AbstractContextManager:
+    upsert = Table.upsert
+
+    def interrupted(target: Table, *arguments: object, **options: object) -> DataFrame:
+        if not target.path.endswith(f"/{name}"):
+            return upsert(target, *arguments, **options)
+        if written:
+            upsert(target, *arguments, **options)
+        raise Stopped(name)
+
+    return mock.patch.object(Table, "upsert", interrupted)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``folder``."""
     connection = duckdb.connect()

@@ -1,6 +1,6 @@
 """Small expressions and aggregates that most operators need."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,3 +52,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def names_that_hold(**conditions: Column) -> Column:
     """An array of the keywords whose condition is true."""
     return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
+
+
+def lookup(table: Mapping, key: Column | str) -> Column:
+    """The value that a small constant ``table`` gives ``key``, null if it has none."""
+    return F.try_element_at(F.create_map(*[F.lit(item) for pair in table.items() for item in pair]), key)

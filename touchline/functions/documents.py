@@ -1,11 +1,15 @@
-"""Strict JSON parsing into variants, and typed reads that never fail a job."""
+"""Strict JSON parsing, and typed reads that never fail a job.
 
-from collections.abc import Mapping
+A *document* is a parsed response, addressed by dotted keys such as 'entry_history.points'; without
+a key, the whole value is meant. A *record* is one JSON object as a map from field name to text.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import bind
+from touchline.functions.columns import bind, lookup
 from touchline.functions.times import utc_instant
 
 # The JSON type behind each Spark type that parsing can give, by the first letters of its name.
@@ -21,60 +25,55 @@ _JSON_TYPES = {
 
 
 def parse_document(text: Column) -> Column:
-    """The variant for exactly one complete JSON value, else null.
+    """The document for exactly one complete JSON value, else null.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second is the text's own hash: the hash is found in second
-    place only if the text held one value and nothing else.
+    Spark's parser stops after the first value and ignores what follows. So a document is the
+    variant of a pair, the text and its own hash: the hash is found in second place only if the
+    text held one value and nothing else.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return bind(sealed, lambda pair: F.when(field(pair, "$[1]", "string") == seal, part(pair, "$[0]")))
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return bind(pair, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed))
 
 
-def part(document: Column | str, path: str) -> Column:
-    """The variant at ``path``, null if there is none."""
-    return F.try_variant_get(document, path, "variant")
+def _get(document: Column | str, key: str | None, data_type: str) -> Column:
+    return F.try_variant_get(document, "$[0]" if key is None else f"$[0].{key}", data_type)
 
 
-def elements(document: Column | str, path: str = "$") -> Column:
-    """The elements of the array at ``path``, null if that is not an array."""
-    return F.try_variant_get(document, path, "array<variant>")
+def field(document: Column | str, key: str, data_type: str) -> Column:
+    """The value at ``key`` as ``data_type``, null if it is absent or unreadable."""
+    return read_as(_get(document, key, "string"), data_type)
 
 
-def array_length(document: Column | str, path: str = "$") -> Column:
-    """The length of the array at ``path``, null if that is not an array."""
-    # Asking for a scalar element type spares copying each record.
-    return F.array_size(F.try_variant_get(document, path, "array<boolean>"))
+def record(document: Column | str, key: str | None = None) -> Column:
+    """The object at ``key`` as a record, null if that is not an object."""
+    return _get(document, key, "map<string, string>")
 
 
-def field(document: Column | str, path: str, data_type: str) -> Column:
-    """The value at ``path`` as ``data_type``, null if it is absent or unreadable."""
-    return _read_as(F.try_variant_get(document, path, "string"), data_type)
+def elements(document: Column | str, key: str | None = None, values: str = "string") -> Column:
+    """The array at ``key`` as records, null if that is not an array. Elements that are no objects are null."""
+    return _get(document, key, f"array<map<string, {values}>>")
 
 
-def json_type(value: Column | str) -> Column:
-    """The JSON type of a variant: array, boolean, number, object or string; null for JSON null."""
-    by_prefix = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+def each_field(document: Column | str, key: str, name: str, data_type: str) -> Column:
+    """One field of every element of the array at ``key``, without decoding the others."""
+    texts = _get(document, key, f"array<struct<{name}: string>>")[name]
+    return F.transform(texts, lambda text: read_as(text, data_type))
 
 
-def with_fields(rows: DataFrame, source: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add a typed column for each of ``fields``, read from the variant object in ``source``."""
-    as_text = ", ".join(f"`{name.replace('`', '``')}`: string" for name in fields)
-    texts = F.col("_texts")
-    typed = [_read_as(texts[name], data_type).alias(name) for name, data_type in fields.items()]
-    unpacked = rows.withColumn("_texts", F.try_variant_get(source, "$", f"struct<{as_text}>"))
-    return unpacked.select(*rows.columns, *typed)
+def array_length(document: Column | str, key: str | None = None) -> Column:
+    """The length of the array at ``key``, null if that is not an array."""
+    # Asking for a scalar element type spares decoding the records.
+    return F.array_size(_get(document, key, "array<boolean>"))
 
 
-def records(rows: DataFrame, array: Column, fields: Mapping[str, str], keep: list[str]) -> DataFrame:
-    """One row per element of ``array``: its position ``ord``, the whole ``record``, and ``fields``."""
-    return with_fields(rows.select(*keep, F.posexplode(array).alias("ord", "record")), "record", fields)
+def json_type(value: Column | str) -> Column:
+    """The JSON type of a variant: array, boolean, number, object or string; null for JSON null."""
+    return lookup(_JSON_TYPES, F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def _read_as(text: Column, data_type: str) -> Column:
-    """Convert by way of text, because a direct variant cast would read 1.5 or true as 1."""
+def read_as(text: Column, data_type: str) -> Column:
+    """A value's text as ``data_type``, or null. A direct variant cast would read 1.5 or true as 1."""
     if data_type == "string":
         return text
     if data_type == "timestamp":
@@ -82,3 +81,27 @@ def _read_as(text: Column, data_type: str) -> Column:
     if data_type == "boolean":
         return F.when(text == "true", True).when(text == "false", False)
     return text.try_cast(data_type)
+
+
+def typed_fields(source: Column, fields: Mapping[str, str]) -> list[Column]:
+    """A named, typed column for each of ``fields`` of a record."""
+    return [read_as(source[name], data_type).alias(name) for name, data_type in fields.items()]
+
+
+def other_fields(source: Column, known: Sequence[str]) -> Column:
+    """The record without its ``known`` fields."""
+    return F.map_filter(source, lambda name, _: ~name.isin(*known))
+
+
+def records(
+    rows: DataFrame, array: Column, fields: Mapping[str, str], keys: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per record of ``array``: its position ``ord``, its typed ``fields``, and the rest in ``extra``.
+
+    The ``keys`` and ``carried`` columns of ``rows`` are repeated. Keys replace fields of the same name.
+    """
+    own = {name: data_type for name, data_type in fields.items() if name not in (*keys, *carried, "ord", "extra")}
+    source = F.col("_record")
+    return rows.select(*keys, *carried, F.posexplode(array).alias("ord", "_record")).select(
+        *keys, *carried, "ord", *typed_fields(source, own), other_fields(source, [*own, *keys]).alias("extra")
+    )

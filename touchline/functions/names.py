@@ -34,11 +34,6 @@ def name_key(name: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"(?U)\s+", " "))
 
 
-def edit_signatures(text: Column) -> Column:
-    """Hashes of ``text`` and of each way to delete one character. Texts one edit apart share one."""
-    length = F.length(text)
-
-    def without(position: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(text, position - 1), F.right(text, length - position)))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), length), without))
+def without_character(text: str, position: str) -> Column:
+    """``text`` less its character at the 1-based ``position``; all of it for position 0."""
+    return F.concat(F.left(text, F.col(position) - 1), F.substr(text, F.col(position) + 1))

@@ -13,10 +13,11 @@ def keep_responses(payloads: DataFrame, output: str) -> DataFrame:
 
     A later run adds only new documents, and lower attempts that arrived late.
     """
-    kept = Table(payloads.sparkSession, f"{output}/responses", responses.DOCUMENT_KEY, partition_by=["kind"])
+    new = responses.accepted(payloads)
+    kept = Table(payloads.sparkSession, f"{output}/responses", responses.DOCUMENT_KEY, ["kind"], new.schema)
     if kept.exists():
-        payloads = responses.not_superseded(payloads, kept.read())
-    kept.upsert(responses.accepted(payloads))
+        new = responses.accepted(responses.not_superseded(payloads, kept.read()))
+    kept.upsert(new)
     return kept.read()
 
 

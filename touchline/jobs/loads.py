@@ -1,4 +1,4 @@
-"""Load stored responses into typed tables. A ``record`` or ``doc`` column keeps undeclared fields."""
+"""Load stored responses into typed tables. An ``extra`` column keeps undeclared fields."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import array_total, named
-from touchline.functions.documents import array_length, elements, field
+from touchline.functions.documents import array_length, each_field
 from touchline.functions.endpoints import PICKS, PROFILE, SUMMARY, Endpoint
 from touchline.operators import histories
 from touchline.operators.players import PLAYER_KEY
@@ -78,19 +78,19 @@ def load_profiles(payloads: DataFrame, output: str) -> DataFrame:
 
 def collect_histories(payloads: DataFrame, output: str) -> DataFrame:
     """Add players' histories, listed or not, to ``output/history``, and return the progress so far."""
-    points = array_total(elements("doc", "$.history"), lambda match: field(match, "$.total_points", "int"))
-    rows = array_length("doc", "$.history").cast("bigint")
+    points = array_total(each_field("doc", "history", "total_points", "int"))
+    rows = array_length("doc", "history").cast("bigint")
     decoders = {"history": partial(sections.section, endpoint=SUMMARY, name="history")}
     return load_documents(payloads, output, SUMMARY, decoders, history_rows=rows, points=points)["progress"]
 
 
 def combine_histories(payloads: DataFrame, output: str) -> DataFrame:
     """Write all listed players' histories to ``output/player_history``, and report who lacks one."""
-    with (
-        cached(season.decode(payloads, "players").select("snapshot_id", "id")) as players,
-        cached(responses.documents(payloads, SUMMARY)) as summaries,
-    ):
-        history = write_table(histories.player_history(summaries, players), output, "player_history")
-        listed = players.where(F.col("id").isNotNull()).toDF(*PLAYER_KEY).distinct()
-        report_findings(listed.join(summaries, PLAYER_KEY, "left_anti"), output, "players_without_history")
+    with cached(season.player_ids(payloads)) as listed, cached(responses.documents(payloads, SUMMARY)) as summaries:
+        lacking = listed.toDF(*PLAYER_KEY).join(summaries, PLAYER_KEY, "left_anti")
+        writes = [
+            partial(write_table, histories.player_history(summaries, listed), output, "player_history"),
+            partial(report_findings, lacking, output, "players_without_history"),
+        ]
+        history, _ = run_together(payloads.sparkSession, writes)
     return history

@@ -117,16 +117,15 @@ def _derived_tables(teams: DataFrame, players: DataFrame, gameweeks: DataFrame,
 
 
 def _manifest_rows(lists: DataFrame, checked: DataFrame) -> DataFrame:
-    listed = season.entries(lists, "players").where("id IS NOT NULL").select("snapshot_id", "id").toDF(*PLAYER_KEY)
-    lengths = responses.first_usable(checked, SUMMARY, matches=array_length("doc", "$.history"))
+    listed = lists.select("snapshot_id", F.explode(F.array_distinct(season.listed_ids("players"))).alias("player_id"))
+    lengths = responses.first_usable(checked, SUMMARY, matches=array_length("doc", "history"))
     coverage = (
-        listed.distinct()
-        .join(lengths, PLAYER_KEY, "left")
+        listed.join(lengths, PLAYER_KEY, "left")
         .groupBy("snapshot_id")
         .agg(*named(history_rows=total("matches"), missing_players=F.count_if(F.col("matches").isNull())))
     )
     state = "CASE WHEN refusal IS NOT NULL THEN 'refused' WHEN missing_players > 0 THEN 'partial' ELSE 'complete' END"
-    counts = {count: or_zero(array_length(name)).cast("bigint") for name, count in _LIST_COUNTS.items()}
+    counts = {count: or_zero(F.array_size(name)).cast("bigint") for name, count in _LIST_COUNTS.items()}
     return (
         lists.withColumns(counts)
         .join(coverage, "snapshot_id", "left")

@@ -8,12 +8,13 @@ from collections import Counter
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.players import PLAYER_KEY, season_sums
 from touchline.operators.selection import listed_players
+from touchline.operators.skew import spread_groups
 from touchline.rules import BUDGET, SQUAD_PLACES, SQUAD_SIZE, TEAM_LIMIT
 
 
@@ -30,26 +31,31 @@ Squad = frozenset[Candidate]
 
 def best_squad(players: DataFrame, appearances: DataFrame, budget: int = BUDGET, tolerance: float = 0.02) -> DataFrame:
     """One squad per snapshot that has a legal one, short of the best by at most ``tolerance`` of its points."""
-    eligible = listed_players(players).where(F.col("element_type").isin(*SQUAD_PLACES)).where("team IS NOT NULL AND now_cost > 0")
+    typed = listed_players(players).where(F.col("element_type").isin(*SQUAD_PLACES))
     # Players of the same team, type and price are interchangeable, and a squad can hold only a few of them.
-    alike = Window.partitionBy("snapshot_id", "team", "element_type", "now_cost").orderBy(F.desc("total_points"), "player_id")
-
-    def solve(key: tuple, pool: pd.DataFrame) -> pd.DataFrame:
-        candidates = sorted(map(Candidate._make, pool[list(Candidate._fields)].to_numpy().tolist()))
-        squad = _search(candidates, budget, tolerance)
-        if squad is None:
-            return pd.DataFrame()
-        ids = ",".join(str(player.player_id) for player in sorted(squad))
-        return pd.DataFrame([(key[0], ids, _cost(squad), _points(squad))])
-
-    return (
+    alike = Window.partitionBy("snapshot_id", "team", "element_type", "now_cost")
+    candidates = (
         season_sums(appearances)
-        .join(eligible, PLAYER_KEY)
-        .withColumn("place", F.row_number().over(alike))
+        .join(typed.where("team IS NOT NULL AND now_cost > 0"), PLAYER_KEY)
+        .withColumn("place", F.row_number().over(alike.orderBy(F.desc("total_points"), "player_id")))
         .where(F.col("place") <= TEAM_LIMIT)
         .select("snapshot_id", *Candidate._fields)
+    )
+
+    def choose(pool: pa.Table) -> pa.Table:
+        offered = [Candidate(**row) for row in pool.select(Candidate._fields).to_pylist()]
+        squad = _search(sorted(offered), budget, tolerance) or ()
+        return pool.filter([candidate in squad for candidate in offered])
+
+    return (
+        spread_groups(candidates, "snapshot_id")
+        .applyInArrow(choose, candidates.schema.toNullable())
         .groupBy("snapshot_id")
-        .applyInPandas(solve, "snapshot_id bigint, player_ids string, cost bigint, points bigint")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("player_id")).cast("array<string>"), ",").alias("player_ids"),
+            F.sum("now_cost").alias("cost"),
+            F.sum("total_points").alias("points"),
+        )
     )
 
 

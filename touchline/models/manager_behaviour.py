@@ -88,7 +88,9 @@ def segments(manager_gameweeks: DataFrame, count: int = 4, fewest_weeks: int = 5
         .where(F.col("weeks") >= fewest_weeks)
         .drop("weeks")
     )
-    if managers.isEmpty():
+    # MLlib's k-means fails with fewer different points than groups.
+    count = len(managers.select(*habits).distinct().take(count))
+    if count < 2:
         return managers.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(habits), outputCol="habits").transform(managers)
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(vectors)

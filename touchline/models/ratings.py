@@ -8,13 +8,14 @@ from collections.abc import Iterator
 from itertools import batched, groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named, or_zero
 from touchline.operators.matches import TEAM_KEY, match_results, open_fixtures, scored_fixtures, tally
 from touchline.operators.selection import listed_teams
+from touchline.operators.skew import spread, spread_groups
 
 ELO_START = 1500.0
 ELO_HOME_ADVANTAGE = 60
@@ -41,22 +42,21 @@ def elo(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
     only the ratings of one league.
     """
     replayed = (
-        _rated_fixtures(fixtures, teams)
-        .repartition("snapshot_id")
+        spread(_rated_fixtures(fixtures, teams), "snapshot_id")
         .sortWithinPartitions("snapshot_id", F.asc_nulls_last("kickoff_time"), "ord")
         .selectExpr("snapshot_id", "team_h", "team_a", "(sign(team_h_score - team_a_score) + 1) / 2 AS result")
-        .mapInPandas(_replay, "snapshot_id bigint, team_id bigint, matches bigint, rating double, peak double")
+        .mapInArrow(_replay, "snapshot_id bigint, team_id bigint, matches bigint, rating double, peak double")
     )
     everyone = listed_teams(teams).join(replayed, TEAM_KEY, "left").select(*_ELO_COLUMNS)
     return everyone.fillna({"matches": 0, "rating": ELO_START, "peak": ELO_START})
 
 
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    matches = (match for batch in batches for match in batch.itertuples(index=False))
-    seasons = groupby(matches, key=lambda match: match.snapshot_id)
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    matches = (match for batch in batches for match in zip(*batch.to_pydict().values()))
+    seasons = groupby(matches, key=lambda match: match[0])
     ratings = ((snapshot_id, *team) for snapshot_id, season in seasons for team in _replay_season(season))
     for rows in batched(ratings, _ROWS_PER_BATCH):
-        yield pd.DataFrame(rows, columns=_ELO_COLUMNS)
+        yield pa.record_batch(dict(zip(_ELO_COLUMNS, zip(*rows))))
 
 
 def _replay_season(matches: Iterator[tuple]) -> list[tuple[int, int, float, float]]:
@@ -74,25 +74,22 @@ def _replay_season(matches: Iterator[tuple]) -> list[tuple[int, int, float, floa
 def adjusted_strength(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
     """Colley ratings: each team's share of wins, corrected for the strength of the opponents it met."""
     meetings = tally(match_results(_rated_fixtures(fixtures, teams)), *TEAM_KEY, "opponent_id")
-    solved = (
-        meetings.select(*TEAM_KEY, "opponent_id", "gp", "w", "l")
-        .groupBy("snapshot_id")
-        .applyInPandas(
-            _solve_colley, "snapshot_id bigint, team_id bigint, matches bigint, rating double, schedule_strength double"
-        )
+    leagues = spread_groups(meetings.select(*TEAM_KEY, "opponent_id", "gp", "w", "l"), "snapshot_id")
+    solved = leagues.applyInArrow(
+        _solve_colley, "snapshot_id bigint, team_id bigint, matches bigint, rating double, schedule_strength double"
     )
     return listed_teams(teams).select(*TEAM_KEY).join(solved, TEAM_KEY, "left").fillna({"matches": 0, "rating": 0.5})
 
 
-def _solve_colley(key: tuple, meetings: pd.DataFrame) -> pd.DataFrame:
-    ids, team = np.unique(meetings["team_id"], return_inverse=True)
+def _solve_colley(meetings: pa.Table) -> pa.Table:
+    snapshots, teams, opponents, played, won, lost = (column.to_numpy() for column in meetings.columns)
+    ids, team = np.unique(teams, return_inverse=True)
     met = np.zeros((len(ids), len(ids)), dtype=np.int64)
-    met[team, np.searchsorted(ids, meetings["opponent_id"])] = meetings["gp"]
+    met[team, np.searchsorted(ids, opponents)] = played
     matches = met.sum(axis=1)
-    balance = np.bincount(team, weights=meetings["w"] - meetings["l"])
-    rating = np.linalg.solve(np.diag(2 + matches) - met, 1 + balance / 2)
+    rating = np.linalg.solve(np.diag(2 + matches) - met, 1 + np.bincount(team, weights=won - lost) / 2)
     figures = {"matches": matches, "rating": rating, "schedule_strength": met @ rating / matches}
-    return pd.DataFrame({"snapshot_id": key[0], "team_id": ids, **figures})
+    return pa.table({"snapshot_id": np.full(len(ids), snapshots[0]), "team_id": ids, **figures})
 
 
 def goal_strengths(fixtures: DataFrame) -> DataFrame:
@@ -101,21 +98,19 @@ def goal_strengths(fixtures: DataFrame) -> DataFrame:
     The squared parameters are added to the negative log-likelihood, which makes the fit unique.
     """
     sides = match_results(scored_fixtures(fixtures).where("least(team_h_score, team_a_score) >= 0"))
-    strengths = "map<bigint, double>"
-    return (
-        tally(sides, *TEAM_KEY, "opponent_id", "was_home")
-        .select(*TEAM_KEY, "opponent_id", "was_home", "gp", "gf")
-        .groupBy("snapshot_id")
-        .applyInPandas(_fit_goals, f"snapshot_id bigint, base double, home double, attack {strengths}, defence {strengths}")
+    meetings = tally(sides, *TEAM_KEY, "opponent_id", "was_home")
+    leagues = spread_groups(meetings.select(*TEAM_KEY, "opponent_id", "was_home", "gp", "gf"), "snapshot_id")
+    by_team = "map<bigint, double>"
+    return leagues.applyInArrow(
+        _fit_goals, f"snapshot_id bigint, base double, home double, attack {by_team}, defence {by_team}"
     )
 
 
-def _fit_goals(key: tuple, sides: pd.DataFrame) -> pd.DataFrame:
+def _fit_goals(meetings: pa.Table) -> pa.Table:
     """Newton's method, with steps shortened so that no log rate moves by more than 1."""
-    ids = np.unique(sides["team_id"])
-    attacks, defends = (sides[column].to_numpy()[:, None] == ids for column in ("team_id", "opponent_id"))
-    design = np.column_stack([np.ones(len(sides)), sides["was_home"], attacks, -1.0 * defends])
-    matches, goals = sides["gp"].to_numpy(), sides["gf"].to_numpy()
+    snapshots, teams, opponents, at_home, matches, goals = (column.to_numpy() for column in meetings.columns)
+    ids = np.unique(teams)
+    design = np.column_stack([np.ones(len(teams)), at_home, teams[:, None] == ids, -1.0 * (opponents[:, None] == ids)])
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         expected = matches * np.exp(design @ weights)
@@ -124,8 +119,9 @@ def _fit_goals(key: tuple, sides: pd.DataFrame) -> pd.DataFrame:
         weights -= step / max(1.0, np.abs(design @ step).max())
         if np.abs(step).max() < 1e-10:
             break
-    attack, defence = (dict(zip(ids.tolist(), half.tolist())) for half in np.split(weights[2:], 2))
-    return pd.DataFrame([(key[0], weights[0], weights[1], attack, defence)])
+    attack, defence = (pa.MapArray.from_arrays([0, len(ids)], ids, half) for half in np.split(weights[2:], 2))
+    shared = {"snapshot_id": snapshots[:1], "base": weights[:1], "home": weights[1:2]}
+    return pa.table({**shared, "attack": attack, "defence": defence})
 
 
 def goal_forecasts(fixtures: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import array_count, is_true, named, or_zero, total
+from touchline.functions.columns import array_count, bind, is_true, named, or_zero, total
 from touchline.models.fitting import Forecast, fit_logistic
 from touchline.operators.players import PLAYER_KEY, gameweek_points
 from touchline.operators.selection import listed_players
-from touchline.operators.skew import Salts
+from touchline.operators.skew import Salts, spread
 from touchline.operators.squads import GAMEWEEK_KEY, MANAGER_KEY, last_gameweeks, player_sets
 from touchline.rules import GOALKEEPER, TEAM_LIMIT
 from touchline.storage import checkpoint
@@ -24,10 +24,10 @@ def transfer_suggestions(picks: DataFrame, players: DataFrame, appearances: Data
     and ownership. Each manager gets the likeliest players that they lack; players of a club that
     is already full in their squad come last. The last gameweek is used only to measure the hits.
     """
-    salts = Salts(picks)
     in_time = Window.partitionBy(*MANAGER_KEY).orderBy("gw")
     next_squad = F.when(F.lead("gw").over(in_time) == F.col("gw") + 1, F.lead("players").over(in_time))
-    squads = checkpoint(player_sets(picks).withColumn("buys", F.coalesce(F.array_except(next_squad, "players"), F.array())))
+    buys = F.coalesce(F.array_except(next_squad, "players"), F.array())
+    squads = checkpoint(player_sets(picks).withColumn("buys", buys))
 
     market = checkpoint(_market(squads, players, appearances))
     outcomes = market.where("gw < eve").selectExpr(*_FEATURES, "stack(2, 1, buyers, 0, passers) AS (bought, managers)")
@@ -36,14 +36,12 @@ def transfer_suggestions(picks: DataFrame, players: DataFrame, appearances: Data
         market.where("gw = eve")
         .groupBy(*GAMEWEEK_KEY)
         .agg(F.sort_array(F.collect_list(F.struct(-chance, "player_id", "team"))).alias("ranking"))
+        .select(*GAMEWEEK_KEY, F.map_from_arrays("ranking.player_id", "ranking.team").alias("ranking"))
     )
-
-    held_teams = F.filter("ranking", lambda player: F.array_contains("players", player["player_id"]))["team"]
-    with_room = F.filter("ranking", lambda player: array_count("held_teams", lambda team: team == player["team"]) < TEAM_LIMIT)
     advised = checkpoint(
-        salts.join(squads, rankings, GAMEWEEK_KEY)
-        .withColumn("held_teams", F.explode(F.array(held_teams)))
-        .withColumn("candidates", F.array_except(F.concat(with_room["player_id"], "ranking.player_id"), "players"))
+        Salts(picks)
+        .join(squads, rankings, GAMEWEEK_KEY)
+        .withColumn("candidates", _candidates(F.col("ranking"), F.col("players")))
         .select(
             *MANAGER_KEY,
             (F.col("gw") + 1).alias("gw"),
@@ -62,12 +60,26 @@ def transfer_suggestions(picks: DataFrame, players: DataFrame, appearances: Data
     return Forecast(ranked, advised.agg(*figures))
 
 
+def _candidates(ranking: Column, held: Column) -> Column:
+    """The players of a ranked map to their teams who are not ``held``, with those of full teams last."""
+
+    def full(teams: Column) -> Column:
+        return F.filter(teams, lambda team: array_count(teams, lambda other: other == team) >= TEAM_LIMIT)
+
+    def with_room(full_teams: Column) -> Column:
+        return F.map_keys(F.map_filter(ranking, lambda _, team: ~is_true(F.array_contains(full_teams, team))))
+
+    preferred = bind(bind(F.transform(held, lambda player: ranking[player]), full), with_room)
+    return F.array_except(F.concat(preferred, F.map_keys(ranking)), held)
+
+
 def _market(squads: DataFrame, players: DataFrame, appearances: DataFrame) -> DataFrame:
     """Each listed player after each gameweek up to the ``eve`` of the last: features, and who bought next."""
     eves = last_gameweeks(squads).selectExpr("snapshot_id", "gw - 1 AS eve")
     weeks = squads.groupBy(*GAMEWEEK_KEY).agg(F.count("*").alias("squads")).join(eves, "snapshot_id").where("gw <= eve")
     demand = (
-        squads.selectExpr(*GAMEWEEK_KEY, "array_size(players) AS held", "posexplode(concat(players, buys)) (index, player_id)")
+        squads.withColumn("held", F.array_size("players"))
+        .select(*GAMEWEEK_KEY, "held", F.posexplode(F.concat("players", "buys")).alias("index", "player_id"))
         .groupBy(*PLAYER_KEY, "gw")
         .agg(F.expr("count_if(index < held) AS owners"), F.expr("count_if(index >= held) AS buyers"))
     )
@@ -83,7 +95,7 @@ def _market(squads: DataFrame, players: DataFrame, appearances: DataFrame) -> Da
         goalkeeper=is_true(F.col("element_type") == GOALKEEPER).cast("double"),
     )
     return (
-        listed_players(players)
+        spread(listed_players(players), "snapshot_id")
         .join(weeks, "snapshot_id")
         .join(demand, [*PLAYER_KEY, "gw"], "left")
         .join(gameweek_points(appearances), [*PLAYER_KEY, "gw"], "left")

@@ -6,23 +6,24 @@ snapshot's player pool.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.functions.columns import array_total, named, or_zero
+from touchline.functions.columns import array_total, lookup, named, or_zero
 from touchline.models.transfer_search import VACANT, Pool, best_plans, lineup_points
 from touchline.operators.calendar import next_gameweek
 from touchline.operators.matches import TEAM_KEY
 from touchline.operators.players import PLAYER_KEY
 from touchline.operators.schedule import coming_matches
 from touchline.operators.selection import distinct_appearances, latest, listed_players
-from touchline.operators.skew import Salts, each_shard, shard_counts, sharded
+from touchline.operators.skew import Salts, each_shard, shard_counts, sharded, spread_groups
 from touchline.operators.squads import MANAGER_KEY, SQUAD_KEY
 from touchline.rules import MOST_FREE_TRANSFERS, SQUAD_PLACES
 from touchline.storage import checkpoint
 
-MANAGERS_PER_SHARD = 500
+MANAGERS_PER_SHARD = 100
 
 # A match counts this much less with each gameweek of age, beside two matches of typical points.
 DECAY = 0.85
@@ -36,10 +37,20 @@ DIFFICULTY_EFFECT = 0.1
 # The chance that a doubtful, injured or banned player misses the next gameweek. It halves weekly.
 ABSENCE = {"d": 0.5, "i": 1.0, "s": 1.0}
 
-_PLAN = """
-    snapshot_id bigint, manager_id bigint, gw bigint, players_out string, players_in string, captain_id bigint,
-    forecast_points double, transfer_cost bigint, unchanged_points double, bank bigint
-"""
+_PLAN = pa.schema(
+    {
+        "snapshot_id": pa.int64(),
+        "manager_id": pa.int64(),
+        "gw": pa.int64(),
+        "players_out": pa.string(),
+        "players_in": pa.string(),
+        "captain_id": pa.int64(),
+        "forecast_points": pa.float64(),
+        "transfer_cost": pa.int64(),
+        "unchanged_points": pa.float64(),
+        "bank": pa.int64(),
+    }
+)
 
 
 def transfer_plan(
@@ -66,8 +77,9 @@ def transfer_plan(
     managers = checkpoint(_starting_positions(picks, manager_gameweeks, gameweeks, pool))
     counts = shard_counts(managers, managers_per_shard)
     pools = pool.join(counts, "snapshot_id").select(*pool.columns, each_shard(F.col("shards")).alias("shard"))
-    shards = sharded(managers, counts).groupBy("snapshot_id", "shard")
-    return shards.cogroup(pools.groupBy("snapshot_id", "shard")).applyInPandas(_plan_shard, _PLAN)
+    shards = spread_groups(sharded(managers, counts), "snapshot_id", "shard")
+    with_pools = shards.cogroup(spread_groups(pools, "snapshot_id", "shard"))
+    return with_pools.applyInArrow(_plan_shard, from_arrow_schema(_PLAN))
 
 
 def points_outlook(
@@ -94,7 +106,7 @@ def points_outlook(
         .groupBy(*TEAM_KEY)
         .agg(F.collect_list(F.struct("event", ease.alias("ease"))).alias("matches"))
     )
-    absence = or_zero(F.coalesce(*[F.when(F.col("status") == status, chance) for status, chance in ABSENCE.items()]))
+    absence = or_zero(lookup(ABSENCE, "status"))
 
     def forecast(gw: Column, weeks_ahead: Column) -> Column:
         matches = array_total("matches", lambda match: F.when(match["event"] == gw, match["ease"]), "double")
@@ -137,20 +149,20 @@ def _starting_positions(picks: DataFrame, manager_gameweeks: DataFrame, gameweek
     return squads.join(last_results, MANAGER_KEY, "left").select(*MANAGER_KEY, *positions)
 
 
-def _plan_shard(managers: pd.DataFrame, players: pd.DataFrame) -> pd.DataFrame:
-    if managers.empty or players.empty:
-        return pd.DataFrame()
-    players = players.sort_values("number")
-    pool, ids, gws = Pool.of(players), players["player_id"].tolist(), players["gws"].iloc[0].tolist()
+def _plan_shard(managers: pa.Table, players: pa.Table) -> pa.Table:
+    if not len(managers) or not len(players):
+        return _PLAN.empty_table()
+    players = players.sort_by("number")
+    pool, ids, gws = Pool.of(players), players["player_id"].to_pylist(), players["gws"][0].as_py()
     start = np.stack(managers["squad"].to_numpy())
     plans = best_plans(pool, start, managers["free"].to_numpy())
-    unchanged = lineup_points(pool.forecast[start].swapaxes(1, 2))
+    unchanged = lineup_points(pool.forecast[start.T])
 
     def listing(numbers: set[int]) -> str:
         return ",".join(str(ids[number]) for number in sorted(numbers - {VACANT}))
 
     rows = []
-    for index, (snapshot_id, manager_id) in enumerate(managers[MANAGER_KEY].itertuples(index=False)):
+    for index, (snapshot_id, manager_id) in enumerate(zip(*managers.select(MANAGER_KEY).to_pydict().values())):
         held = set(start[index].tolist())
         for week, gw in enumerate(gws):
             squad = set(plans.squads[index, week].tolist())
@@ -159,4 +171,4 @@ def _plan_shard(managers: pd.DataFrame, players: pd.DataFrame) -> pd.DataFrame:
             figures = (plans.points, plans.costs, unchanged, plans.banks)
             rows.append((snapshot_id, manager_id, gw, *moves, *[figure.item(index, week) for figure in figures]))
             held = squad
-    return pd.DataFrame(rows, dtype=object)
+    return pa.table(list(zip(*rows)), schema=_PLAN)

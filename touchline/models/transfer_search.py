@@ -4,16 +4,18 @@ A squad is fifteen pool numbers in order of type. Every week each manager keeps
 transfer that adds the most to the remaining weeks, while it is free or worth its cost.
 """
 
+from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from touchline.rules import (
     BUDGET,
     FEWEST_STARTERS,
+    GOALKEEPER,
     MOST_FREE_TRANSFERS,
-    MOST_STARTERS,
     SQUAD_PLACES,
     SQUAD_SIZE,
     STARTERS,
@@ -27,6 +29,7 @@ VACANT = -1
 # much one must gain, and each manager gets the best of them.
 PAID_TRANSFER_BARS = (np.inf, 2 * TRANSFER_COST, TRANSFER_COST)
 
+_NEGLIGIBLE = 1e-9
 _PLACE_TYPES = np.repeat(list(SQUAD_PLACES), list(SQUAD_PLACES.values()))
 
 
@@ -39,8 +42,8 @@ class Pool(NamedTuple):
     forecast: np.ndarray
 
     @classmethod
-    def of(cls, players: pd.DataFrame) -> Self:
-        teams = pd.factorize(players["team_id"])[0] + 1
+    def of(cls, players: pa.Table) -> Self:
+        teams = np.unique(players["team_id"], return_inverse=True)[1] + 1
         columns = [np.append(values, 0) for values in (players["element_type"], teams, players["now_cost"])]
         return cls(*columns, np.pad(np.stack(players["forecast"].to_numpy()), ((0, 1), (0, 0))))
 
@@ -55,14 +58,28 @@ class Plans(NamedTuple):
 
 
 def lineup_points(points: np.ndarray) -> np.ndarray:
-    """The score of the best legal eleven with its captain; the last axis holds a squad's points."""
-    needed, optional = 0, []
-    for element_type, fewest in FEWEST_STARTERS.items():
-        best_first = -np.sort(-points[..., _PLACE_TYPES == element_type])
-        needed = needed + best_first[..., :fewest].sum(axis=-1)
-        optional.append(best_first[..., fewest : MOST_STARTERS[element_type]])
-    open_places = STARTERS - sum(FEWEST_STARTERS.values())
-    return needed + np.sort(np.concatenate(optional, axis=-1))[..., -open_places:].sum(axis=-1) + points.max(axis=-1)
+    """The score of the best legal eleven with its captain; the first axis holds a squad's points.
+
+    That is everything but the bench: the worse goalkeeper, and the three worst outfield players
+    among those whom the formation can do without.
+    """
+    spare = {
+        element_type: _lowest(points[_PLACE_TYPES == element_type], SQUAD_PLACES[element_type] - fewest)
+        for element_type, fewest in FEWEST_STARTERS.items()
+    }
+    goalkeepers = spare.pop(GOALKEEPER)
+    outfield = _lowest(chain(*spare.values()), SQUAD_SIZE - STARTERS - len(goalkeepers))
+    return points.sum(axis=0) - sum(goalkeepers) - sum(outfield) + points.max(axis=0)
+
+
+def _lowest(arrays: Iterable[np.ndarray], count: int) -> list[np.ndarray]:
+    """Element by element, the ``count`` lowest of a few arrays; far quicker than many tiny sorts."""
+    kept = []
+    for array in arrays:
+        for index, low in enumerate(kept):
+            kept[index], array = np.minimum(low, array), np.maximum(low, array)
+        kept = [*kept, array][:count]
+    return kept
 
 
 def best_plans(pool: Pool, squads: np.ndarray, free: np.ndarray) -> Plans:
@@ -82,28 +99,30 @@ def _plan(pool: Pool, squads: np.ndarray, free: np.ndarray, bars: np.ndarray) ->
         trading, made = np.arange(len(squads)), 0
         while len(trading):
             place, player, gain = _best_transfers(pool, squads[trading], wealth[trading], week)
-            worth_it = gain > np.where(made < free[trading], 1e-9, bars[trading])
+            worth_it = gain > np.where(made < free[trading], _NEGLIGIBLE, bars[trading])
             trading, made = trading[worth_it], made + 1
             squads[trading, place[worth_it]] = player[worth_it]
         transfers = (squads[:, :, None] != before[:, None, :]).all(axis=2).sum(axis=1)
         costs = TRANSFER_COST * np.maximum(transfers - free, 0)
         free = np.minimum(np.maximum(free - transfers, 0) + 1, MOST_FREE_TRANSFERS)
-        weeks.append((squads, lineup_points(pool.forecast[squads, week]), costs, wealth - pool.prices[squads].sum(axis=1)))
+        bank = wealth - pool.prices[squads].sum(axis=1)
+        weeks.append((squads, lineup_points(pool.forecast[squads.T, week]), costs, bank))
     return Plans(*[np.stack(values, axis=1) for values in zip(*weeks)])
 
 
 def _best_transfers(pool: Pool, squads: np.ndarray, wealth: np.ndarray, week: int) -> tuple[np.ndarray, ...]:
     """Per squad: the place to change, the player to put there, and the gain from ``week`` on."""
     remaining = pool.forecast[:, week:]
-    replacements = _best_replacements(pool, squads, wealth, remaining.sum(axis=1))
-    trials = np.where(np.eye(SQUAD_SIZE, dtype=bool), replacements[:, :, None], squads[:, None, :])
-
-    def outlook(candidates: np.ndarray) -> np.ndarray:
-        return lineup_points(remaining.T[:, candidates]).sum(axis=0)
-
-    gains = outlook(trials) - outlook(squads)[:, None]
-    rows, place = np.arange(len(squads)), gains.argmax(axis=1)
-    return place, replacements[rows, place], gains[rows, place]
+    value = remaining.sum(axis=1)
+    replacements = _best_replacements(pool, squads, wealth, value)
+    # By place, trial and squad. Each trial changes one place, and the last changes none.
+    changed = np.eye(SQUAD_SIZE, SQUAD_SIZE + 1, dtype=bool)[:, :, None]
+    trials = np.where(changed, replacements.T[:, None, :], squads.T[:, None, :])
+    outlooks = lineup_points(remaining.take(trials, axis=0)).sum(axis=-1)
+    # Of equally good transfers, take the one that leaves the stronger bench.
+    depth = (value[replacements] - value[squads]).T
+    rows, place = np.arange(len(squads)), (outlooks[:-1] + _NEGLIGIBLE * depth).argmax(axis=0)
+    return place, replacements[rows, place], outlooks[place, rows] - outlooks[-1]
 
 
 def _best_replacements(pool: Pool, squads: np.ndarray, wealth: np.ndarray, value: np.ndarray) -> np.ndarray:

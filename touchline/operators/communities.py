@@ -1,10 +1,10 @@
 """Communities of managers: the connected components of shared private leagues."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import Salts, shard_counts, sharded
+from touchline.operators.skew import Salts, shard_counts, sharded, spread_groups
 from touchline.operators.squads import MANAGER_KEY
 from touchline.storage import checkpoint
 
@@ -12,6 +12,7 @@ MANAGERS_PER_SHARD = 200_000
 
 _NODE = ["snapshot_id", "node"]
 _TARGET = ["snapshot_id", "target"]
+_LABELLED = "snapshot_id bigint, manager_id bigint, league_ids array<bigint>, node bigint"
 
 
 def league_communities(managers: DataFrame, managers_per_shard: int = MANAGERS_PER_SHARD) -> DataFrame:
@@ -22,12 +23,9 @@ def league_communities(managers: DataFrame, managers_per_shard: int = MANAGERS_P
     connected by ``component_roots``.
     """
     private = F.filter("leagues", lambda league: (league["league_type"] == "private") & league["id"].isNotNull())
-    profiles = managers.select(*MANAGER_KEY, F.coalesce(private["id"], F.array()).alias("league_ids")).distinct()
-    local = checkpoint(
-        sharded(profiles, shard_counts(managers, managers_per_shard))
-        .groupBy("snapshot_id", "shard")
-        .applyInPandas(_label_shard, "snapshot_id bigint, manager_id bigint, league_ids array<bigint>, node bigint")
-    )
+    profiles = managers.select(*MANAGER_KEY, private["id"].alias("league_ids")).distinct()
+    shards = spread_groups(sharded(profiles, shard_counts(managers, managers_per_shard)), "snapshot_id", "shard")
+    local = checkpoint(shards.applyInArrow(_label_shard, _LABELLED))
     # A league has at most one component per shard, so this join has no large key.
     touching = local.select(*_NODE, F.explode("league_ids").alias("league_id")).distinct()
     lowest = touching.groupBy("snapshot_id", "league_id").agg(F.min("node").alias("target"))
@@ -45,9 +43,10 @@ def league_communities(managers: DataFrame, managers_per_shard: int = MANAGERS_P
     return labelled.selectExpr(*MANAGER_KEY, "target AS community_id", "community_size")
 
 
-def _label_shard(profiles: pd.DataFrame) -> pd.DataFrame:
+def _label_shard(profiles: pa.Table) -> pa.Table:
     """Union-find over one shard: ``node`` is the lowest manager that each one is linked to within it."""
-    parent = {manager: manager for manager in profiles["manager_id"].tolist()}
+    managers = profiles["manager_id"].to_pylist()
+    parent = {manager: manager for manager in managers}
     first_member = {}
 
     def root(manager: int) -> int:
@@ -56,11 +55,11 @@ def _label_shard(profiles: pd.DataFrame) -> pd.DataFrame:
             manager = parent[manager]
         return manager
 
-    for manager, leagues in zip(profiles["manager_id"].tolist(), profiles["league_ids"]):
-        for league in leagues.tolist():
+    for manager, leagues in zip(managers, profiles["league_ids"].to_pylist()):
+        for league in leagues or []:
             low, high = sorted((root(manager), root(first_member.setdefault(league, manager))))
             parent[high] = low
-    return profiles[["snapshot_id", "manager_id", "league_ids"]].assign(node=profiles["manager_id"].map(root))
+    return profiles.select([*MANAGER_KEY, "league_ids"]).append_column("node", pa.array(map(root, managers)))
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

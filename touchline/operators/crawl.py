@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named, or_zero, total
-from touchline.functions.documents import array_length, elements, field
+from touchline.functions.documents import array_length, each_field
 from touchline.functions.endpoints import BOOTSTRAP, HISTORY, PICKS, SUMMARY
 from touchline.functions.times import seconds_between
 from touchline.operators.selection import earliest
@@ -37,7 +37,7 @@ def retry_report(payloads: DataFrame) -> DataFrame:
 
 def missing_picks(payloads: DataFrame) -> DataFrame:
     """The gameweeks in managers' histories that have no picks document, as requests to make next."""
-    gameweeks = F.transform(elements("doc", "$.current"), lambda result: field(result, "$.gw", "bigint"))
+    gameweeks = each_field("doc", "current", "gw", "bigint")
     expected = (
         responses.documents(payloads, HISTORY, gameweeks=F.array_distinct(gameweeks))
         .select("snapshot_id", "manager_id", F.explode("gameweeks").alias("gw"))
@@ -47,7 +47,7 @@ def missing_picks(payloads: DataFrame) -> DataFrame:
     tried = (
         responses.checked(payloads.where(PICKS.matches()))
         .groupBy(*DOCUMENT_KEY)
-        .agg(*named(last_attempt=F.max("attempt"), fetched=F.bool_or(array_length("doc", "$.picks").isNotNull())))
+        .agg(*named(last_attempt=F.max("attempt"), fetched=F.bool_or(array_length("doc", "picks").isNotNull())))
     )
     return (
         expected.join(tried, DOCUMENT_KEY, "left")
@@ -59,10 +59,10 @@ def missing_picks(payloads: DataFrame) -> DataFrame:
 def collection_facts(payloads: DataFrame) -> DataFrame:
     """What ``collection_progress`` needs of each player list and summary. Works on streams too."""
     wanted = payloads.where(responses.answered() & (BOOTSTRAP.matches() | SUMMARY.matches()))
-    ids = F.transform(elements("doc", "$.elements"), lambda player: field(player, "$.id", "bigint"))
+    ids = each_field("doc", "elements", "id", "bigint")
     facts = named(
         listed_ids=F.when(BOOTSTRAP.matches(), F.array_distinct(F.array_compact(ids))),
-        history_rows=array_length("doc", "$.history"),
+        history_rows=array_length("doc", "history"),
     )
     narrow = responses.checked(wanted).where(usable()).select(*ATTEMPT_KEY, "fetched_at", *facts)
     return earliest(narrow, DOCUMENT_KEY, "attempt")

@@ -21,7 +21,7 @@ def player_history(summaries: DataFrame, players: DataFrame, fields: Mapping[str
     """Every history record of every listed player, tagged with the player.
 
     ``summaries`` are the documents of that kind. The declared fields, or the given ones, become
-    typed columns that are null where a record lacks them; ``record`` keeps every field.
+    typed columns that are null where a record lacks them; ``extra`` keeps all others.
     """
     listed = players.selectExpr("snapshot_id", "id AS player_id")
     return section(summaries.join(listed, PLAYER_KEY, "left_semi"), SUMMARY, "history", fields)
@@ -48,8 +48,7 @@ def missing_histories(payloads: DataFrame, players: DataFrame) -> DataFrame:
 def _record_fields(summaries: DataFrame) -> DataFrame:
     """One row per ``field`` and ``value`` of each history record; an empty record gives a null field."""
     return (
-        summaries.select("snapshot_id", F.explode(elements("doc", "$.history")).alias("record"))
-        .select("snapshot_id", F.explode(F.array(F.col("record").try_cast("map<string, variant>"))).alias("fields"))
+        summaries.select("snapshot_id", F.explode(elements("doc", "history", values="variant")).alias("fields"))
         .where("fields IS NOT NULL")
         .select("snapshot_id", F.posexplode_outer("fields").alias("place", "field", "value"))
     )
@@ -81,6 +80,6 @@ def merged_fields(summaries: DataFrame) -> dict[str, str]:
     found = _record_fields(summaries).where("field IS NOT NULL").groupBy("field").agg(F.schema_of_variant_agg("value"))
     types = dict(found.orderBy("field").take(MOST_FIELDS + 1))
     if len(types) > MOST_FIELDS:
-        raise ValueError(f"history records carry over {MOST_FIELDS} fields; read them from the record column")
+        raise ValueError(f"history records carry over {MOST_FIELDS} fields; read them from the extra column")
     scalars = ("BIGINT", "BOOLEAN", "DECIMAL", "DOUBLE")
     return {name: kind.lower() if kind.startswith(scalars) else "string" for name, kind in types.items()}

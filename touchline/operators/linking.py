@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.names import edit_signatures, name_key
+from touchline.functions.names import name_key, without_character
 from touchline.operators.selection import from_last_capture, listed_players
 from touchline.storage import checkpoint
 
-_SPELLING = ["competition_id", "start_year", "key"]
+_YEAR = ["competition_id", "start_year"]
+_SPELLING = [*_YEAR, "key"]
 
 
 def season_links(players: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -47,11 +48,13 @@ def _one_edit_apart(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Per current spelling, the number of previous ``holders`` one edit away, and the first of them."""
 
     def signed(spellings: DataFrame) -> DataFrame:
-        return spellings.withColumn("signature", F.explode(edit_signatures(F.col("key"))))
+        # Keys one edit apart become equal when at most one character is deleted from each.
+        cuts = spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("key"))))
+        return cuts.withColumn("signature", F.xxhash64(without_character("key", "cut"))).drop("cut")
 
     return (
         signed(current)
-        .join(signed(previous).withColumnRenamed("key", "previous_key"), ["competition_id", "start_year", "signature"])
+        .join(signed(previous).withColumnRenamed("key", "previous_key"), ["signature", *_YEAR])
         .where(F.levenshtein("key", "previous_key", threshold=1) == 1)
         .dropDuplicates([*_SPELLING, "previous_key"])
         .groupBy(*_SPELLING)

@@ -26,27 +26,24 @@ def ownership(picks: DataFrame) -> DataFrame:
     ``effective_ownership`` weighs each squad by the player's multiplier in it, so it can exceed 1.
     """
     squads = picks.groupBy(*SQUAD_KEY).agg(
-        F.collect_set(F.struct("slot", "player_id", "multiplier", "is_captain")).alias("places")
-    )
-    holdings = (
-        squads.select(*SQUAD_KEY, F.posexplode("places").alias("index", "place"))
-        .groupBy(*SQUAD_KEY, F.col("place.player_id").alias("player_id"))
-        .agg(
-            (F.min("index") == 0).alias("counts_squad"),
-            (F.min("place.slot") <= STARTERS).alias("starts"),
-            F.bool_or("place.is_captain").alias("captain"),
-            F.sum("place.multiplier").alias("weight"),
-        )
+        F.sort_array(F.collect_set(F.struct("slot", "player_id", "multiplier"))).alias("places"),
+        F.collect_set(F.when(F.col("is_captain"), F.col("player_id"))).alias("armbands"),
     )
+    # A player in two slots of one squad counts at the first of them.
+    first_slot = F.array_position("players", F.col("player_id")) == F.col("index") + 1
     counts = named(
-        squads_counted=F.count_if("counts_squad"),
-        owners=F.count("*"),
-        starters=F.count_if("starts"),
-        captains=F.count_if("captain"),
-        weight=total("weight"),
+        squads_counted=F.count_if(F.col("index") == 0),
+        owners=F.count_if("holds"),
+        starters=F.count_if(F.col("holds") & (F.col("slot") <= STARTERS)),
+        captains=F.count_if(F.col("holds") & F.array_contains("armbands", F.col("player_id"))),
+        weight=total("multiplier"),
     )
     return (
-        holdings.groupBy(*GAMEWEEK_KEY, "player_id")
+        squads.withColumn("players", F.col("places.player_id"))
+        .select(*GAMEWEEK_KEY, "players", "armbands", F.posexplode("places").alias("index", "place"))
+        .select("*", "place.*")
+        .withColumn("holds", first_slot)
+        .groupBy(*GAMEWEEK_KEY, "player_id")
         .agg(*counts)
         .withColumn("squads", F.sum("squads_counted").over(Window.partitionBy(*GAMEWEEK_KEY)))
         .selectExpr(

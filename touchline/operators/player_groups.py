@@ -10,11 +10,11 @@ import operator
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import each_shard, shard_counts, sharded
+from touchline.operators.skew import each_shard, shard_counts, sharded, spread_groups
 from touchline.operators.squads import current_squads
 from touchline.storage import checkpoint
 
@@ -34,21 +34,21 @@ def frequent_player_sets(
     whole, split = squads.where("shards = 1"), squads.where("shards > 1")
 
     nominated = (
-        split.groupBy(*_SHARD)
-        .applyInPandas(_mine_shard, _COUNTED)
+        spread_groups(split, *_SHARD)
+        .applyInArrow(_mine_shard, _COUNTED)
         .drop("shard", "squads")
         .distinct()
         .withColumn("shard", each_shard(F.col("shards")))
     )
     recounted = (
-        split.groupBy(*_SHARD)
-        .cogroup(nominated.groupBy(*_SHARD))
-        .applyInPandas(_count_in_shard, _COUNTED)
+        spread_groups(split, *_SHARD)
+        .cogroup(spread_groups(nominated, *_SHARD))
+        .applyInArrow(_count_in_shard, _COUNTED)
         .groupBy("snapshot_id", "gw", "members", "needed", "player_ids")
         .agg(F.sum("squads").alias("squads"))
         .where("squads >= needed")
     )
-    settled = whole.groupBy(*_SHARD).applyInPandas(_mine_shard, _COUNTED).select(*recounted.columns)
+    settled = spread_groups(whole, *_SHARD).applyInArrow(_mine_shard, _COUNTED).select(*recounted.columns)
     return settled.union(recounted).selectExpr(
         "snapshot_id",
         "player_ids",
@@ -59,16 +59,16 @@ def frequent_player_sets(
     )
 
 
-def _holders(squads: pd.DataFrame) -> dict[str, int]:
-    """For each player in ascending order, a bit set of the squads that hold them."""
-    players = np.concatenate(squads["players"].to_numpy())
-    squad_of_pick = np.repeat(np.arange(len(squads)), squads["players"].map(len))
-    holders = {}
-    for player in np.unique(players):
-        holds = np.zeros(len(squads), dtype=bool)
-        holds[squad_of_pick[players == player]] = True
-        holders[str(player)] = int.from_bytes(np.packbits(holds).tobytes(), "big")
-    return holders
+def _holders(squads: pa.Table, fewest: int) -> dict[str, int]:
+    """For each player in at least ``fewest`` squads, in ascending order, a bit set of those squads."""
+    lists = squads["players"].combine_chunks()
+    ids, player, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    by_player = np.split(lists.value_parent_indices().to_numpy()[np.argsort(player)], counts.cumsum()[:-1])
+
+    def bit_set(holding: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(np.bincount(holding, minlength=len(lists))).tobytes())
+
+    return {str(player_id): bit_set(holding) for player_id, holding in zip(ids, by_player) if len(holding) >= fewest}
 
 
 def _extensions(prefix: str, options: list[tuple[str, int]], needed: int) -> Iterator[tuple[str, int]]:
@@ -81,19 +81,21 @@ def _extensions(prefix: str, options: list[tuple[str, int]], needed: int) -> Ite
         yield from _extensions(f"{prefix}{player},", later, needed)
 
 
-def _mine_shard(key: tuple, squads: pd.DataFrame) -> pd.DataFrame:
+def _mine_shard(squads: pa.Table) -> pa.Table:
     """The sets that reach this shard's share of the snapshot's threshold."""
-    shard = dict(zip(_SHARD, map(int, key)))
-    share = -(-shard["needed"] * len(squads) // shard["members"])
-    found = _extensions("", list(_holders(squads).items()), share)
-    return pd.DataFrame(found, columns=["player_ids", "squads"]).assign(**shard)
+    share = -(-squads["needed"][0].as_py() * len(squads) // squads["members"][0].as_py())
+    found = dict(_extensions("", list(_holders(squads, share).items()), share))
+    shard = {name: pa.repeat(squads[name][0], len(found)) for name in _SHARD}
+    sets = {"player_ids": pa.array(list(found), pa.string()), "squads": pa.array(found.values(), pa.int64())}
+    return pa.table(shard | sets)
 
 
-def _count_in_shard(squads: pd.DataFrame, nominated: pd.DataFrame) -> pd.DataFrame:
+def _count_in_shard(squads: pa.Table, nominated: pa.Table) -> pa.Table:
     """How many of this shard's squads hold each nominated set."""
-    holders = _holders(squads) if len(squads) else {}
+    holders = _holders(squads, 1)
 
     def count(player_ids: str) -> int:
-        return functools.reduce(operator.and_, (holders.get(player, 0) for player in player_ids.split(","))).bit_count()
+        holding_each = (holders.get(player, 0) for player in player_ids.split(","))
+        return functools.reduce(operator.and_, holding_each).bit_count()
 
-    return nominated.assign(squads=nominated["player_ids"].map(count))
+    return nominated.append_column("squads", pa.array(map(count, nominated["player_ids"].to_pylist()), pa.int64()))

@@ -1,11 +1,9 @@
 """Players: name lookups, season totals, form, value and the best eleven of a gameweek."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import exact_ratio, named, total
+from touchline.functions.columns import exact_ratio, lookup, named, total
 from touchline.functions.names import full_name
 from touchline.operators.matches import TEAM_KEY
 from touchline.operators.selection import distinct_appearances, listed_players, listed_teams
@@ -78,6 +76,7 @@ def form(appearances: DataFrame, weeks: int = 4) -> DataFrame:
     """Per player and gameweek: points, running total, points per match over ``weeks``, and price."""
     weekly = (
         distinct_appearances(appearances)
+        .repartition(*PLAYER_KEY)
         .groupBy(*PLAYER_KEY, "gw")
         .agg(
             total("total_points").alias("points"),
@@ -154,9 +153,6 @@ def best_eleven(appearances: DataFrame, players: DataFrame) -> DataFrame:
     open places, up to each type's limit.
     """
 
-    def for_type(numbers: Mapping[int, int]) -> Column:
-        return F.create_map(*[F.lit(value) for pair in numbers.items() for value in pair])[F.col("element_type")]
-
     def place_among(*peers: str) -> Column:
         best_first = Window.partitionBy("snapshot_id", "gw", *peers).orderBy(F.desc("points"), "player_id")
         return F.row_number().over(best_first)
@@ -168,9 +164,10 @@ def best_eleven(appearances: DataFrame, players: DataFrame) -> DataFrame:
         gameweek_points(appearances)
         .join(types, PLAYER_KEY)
         .withColumn("type_place", place_among("element_type"))
+        # A constant limit lets Spark drop the also-rans before the shuffle.
         .where(F.col("type_place") <= max(MOST_STARTERS.values()))
-        .where(F.col("type_place") <= for_type(MOST_STARTERS))
-        .withColumn("needed", F.col("type_place") <= for_type(FEWEST_STARTERS))
+        .where(F.col("type_place") <= lookup(MOST_STARTERS, "element_type"))
+        .withColumn("needed", F.col("type_place") <= lookup(FEWEST_STARTERS, "element_type"))
         .repartition("snapshot_id", "gw")
         .withColumn("open_place", place_among("needed"))
         .where(F.col("needed") | (F.col("open_place") <= open_places))

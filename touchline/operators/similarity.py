@@ -4,8 +4,8 @@ Identical squads are folded into one line-up first. Line-ups then meet through a
 (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012): order players from rare to popular.
 If a line-up may have ``spare`` players that its partner lacks, their first ``depth`` shared players
 lie within its first ``spare + depth``. So each choice of ``depth`` players from that prefix is a
-signature, and similar line-ups always share one. The depth grows with the number of managers, which
-keeps chance meetings to a few per line-up.
+signature, and similar line-ups always share one. The depth grows with the number of line-ups in a
+gameweek, which keeps chance meetings to a few per line-up.
 """
 
 from fractions import Fraction
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import bind
 from touchline.operators.players import PLAYER_KEY
-from touchline.operators.skew import Salts, shard
+from touchline.operators.skew import Salts, shard, spread
 from touchline.operators.squads import GAMEWEEK_KEY, player_sets
 from touchline.storage import checkpoint
 
+SHALLOWEST_SIGNATURE = 2
 DEEPEST_SIGNATURE = 10
 
 # With more spare players the choices multiply, so oversized squads sign with single players instead.
@@ -38,26 +39,28 @@ def similar_squads(picks: DataFrame, threshold: Fraction = Fraction(3, 4), depth
         player_sets(picks)
         .groupBy(*GAMEWEEK_KEY, "players", shard(F.lit(BLOCKS_PER_LINEUP), "manager_id").alias("block"))
         .agg(F.collect_list("manager_id").alias("managers"))
-        .withColumn("lineup", F.xxhash64("players"))
+        .withColumn("lineup", F.xxhash64(*GAMEWEEK_KEY, "players"))
     )
-    lineups = blocks.groupBy(*GAMEWEEK_KEY, "lineup", "players").agg(F.sum(F.array_size("managers")).alias("copies"))
-    copied = lineups.where("copies > 1").selectExpr(*GAMEWEEK_KEY, "lineup AS lineup_a", "lineup AS lineup_b")
-    candidates = _sharing_a_signature(lineups, picks, threshold, depth).union(copied).distinct()
+    signed = _signatures(blocks, threshold, depth)
+    one, other = signed.toDF("lineup_a", "signature"), signed.toDF("lineup_b", "signature")
+    meeting = one.join(other.hint("merge"), "signature").where("lineup_a < lineup_b").drop("signature")
+    copied = blocks.groupBy("lineup").agg(F.sum(F.array_size("managers")).alias("copies")).where("copies > 1")
+    candidates = meeting.union(copied.select("lineup", "lineup")).distinct()
 
     def side(name: str) -> DataFrame:
         own = [column for column in blocks.columns if column not in GAMEWEEK_KEY]
         return blocks.withColumnsRenamed({column: f"{column}_{name}" for column in own})
 
     either = F.expr("array_size(players_a) + array_size(players_b) - shared")
-    return (
-        candidates.hint("shuffle_hash")
-        .join(side("a"), [*GAMEWEEK_KEY, "lineup_a"])
-        .hint("shuffle_hash")
+    similar_blocks = (
+        candidates.join(side("a"), "lineup_a")
         .join(side("b"), [*GAMEWEEK_KEY, "lineup_b"])
         .withColumn("shared", F.array_size(F.array_intersect("players_a", "players_b")).cast("bigint"))
         .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
         .withColumn("similarity", F.col("shared") / either)
-        .repartition(picks.sparkSession.sparkContext.defaultParallelism, "lineup_a", "block_a", "block_b")
+    )
+    return (
+        spread(similar_blocks, "lineup_a", "block_a", "block_b")
         .withColumn("one", F.explode("managers_a"))
         .withColumn("other", F.explode("managers_b"))
         .where("lineup_a <> lineup_b OR one < other")
@@ -69,77 +72,56 @@ def similar_squads(picks: DataFrame, threshold: Fraction = Fraction(3, 4), depth
 
 def copied_squads(picks: DataFrame) -> DataFrame:
     """Each manager whose exact squad another has too, with the lowest such manager and their number."""
-    lineup = [*GAMEWEEK_KEY, "players"]
-    squads = checkpoint(player_sets(picks))
+    squads = checkpoint(player_sets(picks).withColumn("lineup", F.xxhash64(*GAMEWEEK_KEY, "players")))
+    lineup = ["lineup", *GAMEWEEK_KEY, "players"]
     groups = squads.groupBy(*lineup).agg(F.min("manager_id").alias("group_id"), F.count("*").alias("group_size"))
-    members = Salts(squads, lineup).join(squads, groups.where("group_size > 1"), lineup)
+    members = Salts(squads, ["lineup"]).join(squads, groups.where("group_size > 1"), lineup)
     return members.select(*GAMEWEEK_KEY, "manager_id", "group_id", "group_size")
 
 
-def _signing_rules(picks: DataFrame, depth: int | None) -> DataFrame:
-    """Per snapshot: its players ``by_rarity``, the ``depth``, and for each number of spares the bit
-    masks that choose ``depth`` players from a prefix."""
-    weekly_owners = F.count("*") / (F.max("gw") - F.min("gw") + 1)
-    fitting = F.least(F.ceil(F.log10(F.max("weekly_owners") + 10)), F.lit(DEEPEST_SIGNATURE))
-    masks = f"""
-        transform(sequence(0, {MOST_SPARE}), spare ->
-            filter(sequence(1, shiftleft(1, depth + spare) - 1), mask -> bit_count(mask) = depth))
-    """
-    return (
-        picks.groupBy(*PLAYER_KEY)
-        .agg(F.count("*").alias("picked"), weekly_owners.alias("weekly_owners"))
+def _signing_rules(blocks: DataFrame, depth: int | None) -> DataFrame:
+    """Per gameweek: the squad ``sizes`` that occur, the signature ``depth``, and the players ``by_rarity``."""
+    rarity = (
+        blocks.select("snapshot_id", F.explode("players").alias("player_id"))
+        .groupBy(*PLAYER_KEY)
+        .count()
         .groupBy("snapshot_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("picked", "player_id")))["player_id"].alias("by_rarity"),
-            (fitting if depth is None else F.lit(depth)).cast("int").alias("depth"),
-        )
-        .withColumn("masks", F.expr(masks))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "player_id")))["player_id"].alias("by_rarity"))
     )
+    fitting = F.expr(f"least(greatest(round(log10(count(*))), {SHALLOWEST_SIGNATURE}), {DEEPEST_SIGNATURE})")
+    gameweeks = blocks.groupBy(*GAMEWEEK_KEY).agg(
+        F.collect_set(F.array_size("players")).alias("sizes"),
+        (fitting if depth is None else F.lit(depth)).cast("int").alias("depth"),
+    )
+    return gameweeks.join(rarity, "snapshot_id")
 
 
-def _sharing_a_signature(lineups: DataFrame, picks: DataFrame, threshold: Fraction, depth: int | None) -> DataFrame:
-    """Pairs of different line-ups that may be similar, ``lineup_a`` being the larger."""
+def _signatures(blocks: DataFrame, threshold: Fraction, depth: int | None) -> DataFrame:
+    """One row per ``lineup`` and ``signature``."""
     top, bottom = threshold.numerator, threshold.denominator
-    size = F.col("size")
-
-    def spare_beside_smaller(players: Column) -> Column:
-        return (players - F.ceil(players * top / bottom)).cast("int")
+    size, spare, reach = F.array_size("players"), F.col("spare"), F.col("spare") + F.col("depth")
 
-    spare_beside_larger = (size - F.ceil(size * 2 * top / (top + bottom))).cast("int")
-    oversized = spare_beside_smaller(size) > MOST_SPARE
-    may_match_oversized = spare_beside_smaller(F.floor(size * bottom / top)) > MOST_SPARE
+    def oversized(players: Column) -> Column:
+        return players - F.ceil(players * top / bottom) > MOST_SPARE
 
-    def choices(spare: Column) -> Column:
+    def choices(prefix: Column) -> Column:
         # A mask may reach past a tiny squad's end; the shorter choice is then a signature too.
-        def signatures(prefix: Column) -> Column:
-            def chosen(mask: Column) -> Column:
-                return F.xxhash64(F.filter(prefix, lambda _, index: F.bit_get(mask, index) == 1))
-
-            return F.transform(F.get("masks", spare), chosen)
-
-        return bind(F.slice("ordered", 1, spare + F.col("depth")), signatures)
-
-    def singles(spare: Column) -> Column:
-        return F.slice("ordered", 1, spare + 1)
-
-    ordered = (
-        Salts(picks)
-        .join(lineups, _signing_rules(picks, depth), ["snapshot_id"], "left", spread_by=["lineup"])
-        .withColumns({"ordered": F.array_intersect("by_rarity", "players"), "size": F.array_size("players")})
+        masks = F.expr("filter(sequence(1, shiftleft(1, spare + depth) - 1), mask -> bit_count(mask) = depth)")
+        return F.transform(masks, lambda mask: F.xxhash64(F.filter(prefix, lambda _, at: F.bit_get(mask, at) == 1)))
+
+    partner_sizes = F.filter("sizes", lambda other: F.least(size, other) * bottom >= F.greatest(size, other) * top)
+    fewest_shared = F.ceil((size + F.array_min("partner_sizes")) * top / (top + bottom))
+    rarest_first = F.array_intersect("by_rarity", "players")
+    signatures = F.concat(
+        F.when(~oversized(size), bind(F.slice(rarest_first, 1, reach), choices)).otherwise(F.array()),
+        F.when(oversized(F.array_max("partner_sizes")), F.slice(rarest_first, 1, spare + 1)).otherwise(F.array()),
     )
-    as_larger = F.when(oversized, singles(spare_beside_smaller(size))).otherwise(choices(spare_beside_smaller(size)))
-    as_smaller = F.concat(
-        F.when(oversized, F.array()).otherwise(choices(spare_beside_larger)),
-        F.when(may_match_oversized, singles(spare_beside_larger)).otherwise(F.array()),
-    )
-
-    def signed(name: str, signatures: Column) -> DataFrame:
-        rows = ordered.select(*GAMEWEEK_KEY, "lineup", "size", F.explode(signatures))
-        return rows.toDF(*GAMEWEEK_KEY, f"lineup_{name}", f"size_{name}", "signature")
-
+    lineups = blocks.select(*GAMEWEEK_KEY, "lineup", "players").distinct()
     return (
-        signed("a", as_larger)
-        .join(signed("b", as_smaller).hint("merge"), ["signature", *GAMEWEEK_KEY])
-        .where("size_a > size_b OR size_a = size_b AND lineup_a > lineup_b")
-        .select(*GAMEWEEK_KEY, "lineup_a", "lineup_b")
+        Salts(blocks)
+        .join(lineups, _signing_rules(blocks, depth), GAMEWEEK_KEY, "left", spread_by=["lineup"])
+        .withColumn("partner_sizes", partner_sizes)
+        .withColumn("spare", (size - fewest_shared).cast("int"))
+        .withColumn("choice", F.explode(signatures))
+        .select("lineup", F.xxhash64(*GAMEWEEK_KEY, "choice").alias("signature"))
     )

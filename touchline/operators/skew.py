@@ -6,7 +6,7 @@ and requests are not: one popular game can hold a third of a table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT_SETTING = "spark.touchline.rowsPerSalt"
@@ -51,9 +51,9 @@ class Salts:
         Rows of a large group are spread by ``spread_by``; only its own lookup rows are copied.
         """
         salts = F.coalesce("_salts", F.lit(1))
-        spread = rows.join(self._counts, self._group, "left").withColumn("_salt", shard(salts, *spread_by))
+        salted = rows.join(self._counts, self._group, "left").withColumn("_salt", shard(salts, *spread_by))
         copied = lookup.join(self._counts, self._group, "left").withColumn("_salt", each_shard(salts))
-        return spread.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+        return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
 def shard(shards: Column, *spread_by: str) -> Column:
@@ -93,3 +93,13 @@ def shard_counts(rows: DataFrame, rows_per_shard: int) -> DataFrame:
 def sharded(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Give each manager's row its snapshot's ``shard_counts`` and a ``shard`` to be grouped by."""
     return Salts(rows).join(rows, counts, ["snapshot_id"]).withColumn("shard", shard(F.col("shards"), "manager_id"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` before work that is heavy for its input, which adaptive execution would merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """``rows`` grouped by ``keys`` and ``spread``, for a solver that runs once per group."""
+    return spread(rows, *keys).groupBy(*keys)

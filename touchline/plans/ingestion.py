@@ -38,7 +38,7 @@ def bootstrap_load(spark: SparkSession, data_dir: str, output: str | None = None
     payloads = read_table(spark, data_dir, "payloads")
     tables = loads.load_lists(payloads, output_folder(spark, output), "players", "teams", "gameweeks", "element_types")
     return _stacked(
-        {season.LISTS[name].path.removeprefix("$."): rows for name, rows in tables.items()},
+        {season.LISTS[name].key: rows for name, rows in tables.items()},
         """snapshot_id section ord id team web_name first_name second_name element_type now_cost short_name
         is_next deadline_time singular_name""",
     )
@@ -47,7 +47,7 @@ def bootstrap_load(spark: SparkSession, data_dir: str, output: str | None = None
 def fixtures_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each snapshot's match list into a table that keeps the list's order."""
     payloads = read_table(spark, data_dir, "payloads")
-    return loads.load_lists(payloads, output_folder(spark, output), "fixtures")["fixtures"].drop("record")
+    return loads.load_lists(payloads, output_folder(spark, output), "fixtures")["fixtures"].drop("extra")
 
 
 def player_summary_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

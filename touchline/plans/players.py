@@ -22,7 +22,7 @@ def player_names_full(spark: SparkSession, data_dir: str, output: str | None = N
 
 def player_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect every listed player's match history from stored responses into one table."""
-    return loads.combine_histories(read_table(spark, data_dir, "payloads"), output_folder(spark, output)).drop("record")
+    return loads.combine_histories(read_table(spark, data_dir, "payloads"), output_folder(spark, output)).drop("extra")
 
 
 def player_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

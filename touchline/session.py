@@ -13,8 +13,12 @@ T = TypeVar("T")
 RUNTIME_SETTINGS = {
     # When a JSON object repeats a key the last value counts; Spark would reject the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # These tables compress twentyfold or more, so a few megabytes are work for several cores.
+    # These tables compress twentyfold or more. A few megabytes are work for several cores, and
+    # estimates from file sizes run low, so all but tiny broadcasts wait for a measured size.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
 # Applied only to sessions that the library starts itself.
@@ -23,6 +27,7 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

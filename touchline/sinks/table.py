@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from touchline.storage import glob
 
 COMPACT_AFTER_BATCHES = 32
 
+_BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("batch", StringType())]
+
 
 class Table:
     """A folder of ``batch=<number>-...`` folders, for one writer at a time.
@@ -19,15 +21,23 @@ class Table:
     once Spark has put ``_SUCCESS`` in it, so a failed write stays invisible, repeating one is
     harmless, and a DataFrame from ``read`` keeps showing the state at the time of the call.
 
-    ``keys`` are never null and name the unit of replacement: a row, or all rows of a document.
+    ``keys`` are never null and name the unit of replacement: a row, or all rows of a document. A
+    partitioned table needs its ``schema``, because an empty batch of it leaves no file to tell by.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        schema: StructType | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        self._schema: StructType | None = None
+        self._schema = schema
 
     def exists(self) -> bool:
         return bool(self._batches())
@@ -39,6 +49,8 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         rows = self._scan(batches)
         if len(batches) > 1:
+            if not self.keys:
+                raise ValueError(f"{self.path} has been upserted into, so reading it takes its keys")
             newest = self._scan(batches[1:]).groupBy(*self.keys).agg(F.max("batch").alias("batch"))
             replaced = " AND ".join([*[f"old.{key} = new.{key}" for key in self.keys], "old.batch < new.batch"])
             rows = rows.alias("old").join(newest.alias("new"), F.expr(replaced), "left_anti")
@@ -78,7 +90,7 @@ class Table:
         number = int(batches[-1].split("-")[0]) + 1 if batches else 0
         name = f"{number:09d}-{extent}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/batch={name}")
-        self._schema = rows.schema
+        self._schema = rows.drop("_removed").schema
         return _live(self._scan([name]))
 
     def _batches(self) -> list[str]:
@@ -91,7 +103,7 @@ class Table:
     def _scan(self, batches: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
-            reader = reader.schema(self._schema)
+            reader = reader.schema(StructType([*self._schema, *_BOOKKEEPING]))
         return reader.parquet(*[f"{self.path}/batch={name}" for name in batches])
 
 

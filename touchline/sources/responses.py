@@ -36,7 +36,7 @@ def checked(payloads: DataFrame) -> DataFrame:
     reason = (
         F.when(~answered(), "http_status")
         .when(F.col("doc").isNull(), "bad_json")
-        .when(SUMMARY.matches() & array_length("doc", "$.history").isNull(), "missing_key")
+        .when(SUMMARY.matches() & array_length("doc", "history").isNull(), "missing_key")
     )
     return parsed.withColumn("reason", reason)
 

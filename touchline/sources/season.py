@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import array_length, elements, field, part, records
+from touchline.functions.documents import each_field, elements, field, read_as, records
 from touchline.functions.endpoints import BOOTSTRAP, FIXTURES, Endpoint
 from touchline.sources import responses, schemas
 
@@ -15,21 +15,21 @@ class SeasonList(NamedTuple):
     """Where a list of records is found, and the fields declared for them."""
 
     endpoint: Endpoint
-    path: str
+    key: str | None
     fields: Mapping[str, str]
 
 
 LISTS = {
-    "teams": SeasonList(BOOTSTRAP, "$.teams", schemas.TEAM),
-    "players": SeasonList(BOOTSTRAP, "$.elements", schemas.PLAYER),
-    "gameweeks": SeasonList(BOOTSTRAP, "$.events", schemas.GAMEWEEK),
-    "element_types": SeasonList(BOOTSTRAP, "$.element_types", schemas.ELEMENT_TYPE),
-    "fixtures": SeasonList(FIXTURES, "$", schemas.FIXTURE),
+    "teams": SeasonList(BOOTSTRAP, "teams", schemas.TEAM),
+    "players": SeasonList(BOOTSTRAP, "elements", schemas.PLAYER),
+    "gameweeks": SeasonList(BOOTSTRAP, "events", schemas.GAMEWEEK),
+    "element_types": SeasonList(BOOTSTRAP, "element_types", schemas.ELEMENT_TYPE),
+    "fixtures": SeasonList(FIXTURES, None, schemas.FIXTURE),
 }
 
 
 def season_lists(payloads: DataFrame, *names: str) -> DataFrame:
-    """One row per snapshot with a usable document, holding each named list as a variant."""
+    """One row per snapshot with a usable document, holding each named list as an array of records."""
     return gather_lists(responses.checked(payloads.where(responses.answered())), *names)
 
 
@@ -38,7 +38,7 @@ def gather_lists(checked: DataFrame, *names: str) -> DataFrame:
     paths = sorted({LISTS[name].endpoint.template for name in names})
 
     def from_first_attempt(source: SeasonList) -> Column:
-        return F.min_by(part("doc", source.path), F.when(source.endpoint.matches(), F.col("attempt")))
+        return F.min_by(elements("doc", source.key), F.when(source.endpoint.matches(), F.col("attempt")))
 
     return (
         checked.where(F.col("endpoint").isin(paths) & responses.usable())
@@ -48,8 +48,8 @@ def gather_lists(checked: DataFrame, *names: str) -> DataFrame:
 
 
 def entries(lists: DataFrame, name: str) -> DataFrame:
-    """One typed row per entry of a list. ``record`` keeps the fields that are not declared."""
-    return records(lists, elements(name), LISTS[name].fields, keep=["snapshot_id"])
+    """One typed row per entry of a list. ``extra`` keeps the fields that are not declared."""
+    return records(lists, F.col(name), LISTS[name].fields, ["snapshot_id"])
 
 
 def decode(payloads: DataFrame, name: str) -> DataFrame:
@@ -57,15 +57,20 @@ def decode(payloads: DataFrame, name: str) -> DataFrame:
     return entries(season_lists(payloads, name), name)
 
 
+def listed_ids(name: str) -> Column:
+    """The readable ids in a list, repeats included."""
+    return F.array_compact(F.transform(name, lambda entry: read_as(entry["id"], "bigint")))
+
+
 def refusal(*names: str) -> Column:
     """Why results that join on teams cannot be trusted for a row of lists; null if they can.
 
     ``names`` are the lists needed, 'teams' among them. A repeated team id would make every lookup
     of that team ambiguous.
     """
-    team_ids = F.array_compact(F.transform(elements("teams"), lambda team: field(team, "$.id", "bigint")))
+    team_ids = listed_ids("teams")
     return F.coalesce(
-        *[F.when(array_length(name).isNull(), f"missing_{name}") for name in names],
+        *[F.when(F.col(name).isNull(), f"missing_{name}") for name in names],
         F.when(F.array_size(F.array_distinct(team_ids)) < F.array_size(team_ids), "repeated_team_id"),
     )
 
@@ -77,7 +82,13 @@ def screened_lists(payloads: DataFrame, *names: str) -> DataFrame:
     return lists.withColumn("refusal", refusal(*names))
 
 
+def player_ids(payloads: DataFrame) -> DataFrame:
+    """The distinct ``id`` values in each snapshot's player list."""
+    ids = F.array_distinct(F.array_compact(each_field("doc", "elements", "id", "bigint")))
+    return responses.documents(payloads, BOOTSTRAP, ids=ids).select("snapshot_id", F.explode("ids").alias("id"))
+
+
 def total_players(payloads: DataFrame) -> DataFrame:
     """How many entrants the game reported at each snapshot: a stored number, not a count of rows."""
-    entrants = field("doc", "$.total_players", "bigint")
+    entrants = field("doc", "total_players", "bigint")
     return responses.documents(payloads, BOOTSTRAP, total_players=entrants).select("snapshot_id", "total_players")

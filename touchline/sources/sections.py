@@ -6,10 +6,10 @@ request path, never from the records, which sometimes carry a wrong one.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import array_length, elements, field, records, with_fields
+from touchline.functions.documents import array_length, elements, field, other_fields, record, records, typed_fields
 from touchline.functions.endpoints import HISTORY, PICKS, SUMMARY, Endpoint
 from touchline.sources import schemas
 
@@ -30,30 +30,28 @@ def section(
 ) -> DataFrame:
     """One row per element of the top-level array ``name``, with its declared or the given fields."""
     wanted = SECTIONS[endpoint][name] if fields is None else fields
-    own = {column: data_type for column, data_type in wanted.items() if column not in endpoint.keys}
-    return records(documents, elements("doc", f"$.{name}"), own, keep=endpoint.keys)
+    return records(documents, elements("doc", name), wanted, endpoint.keys)
 
 
 def profiles(documents: DataFrame) -> DataFrame:
-    """Add the typed fields of a manager's profile. A notice without data gives nulls."""
-
-    def league(entry: Column) -> Column:
-        return F.struct(*[field(entry, f"$.{name}", kind).alias(name) for name, kind in schemas.LEAGUE.items()])
-
-    return with_fields(documents, "doc", {"id": "string", **schemas.MANAGER}).withColumns(
-        {
-            "leagues": F.transform(elements("doc", "$.leagues"), league),
-            "league_count": array_length("doc", "$.leagues").cast("bigint"),
-        }
+    """One typed row per manager's profile. A notice without data gives nulls, and no ``id``."""
+    fields, profile = {"id": "string", **schemas.MANAGER}, F.col("_profile")
+    leagues = F.transform(elements("doc", "leagues"), lambda league: F.struct(*typed_fields(league, schemas.LEAGUE)))
+    return documents.withColumn("_profile", record("doc")).select(
+        *[name for name in documents.columns if name != "doc"],
+        *typed_fields(profile, fields),
+        leagues.alias("leagues"),
+        array_length("doc", "leagues").cast("bigint").alias("league_count"),
+        other_fields(profile, [*fields, "leagues"]).alias("extra"),
     )
 
 
 def picks(documents: DataFrame) -> DataFrame:
     """One row per place in a squad, with the chip and the result of that gameweek."""
     gameweek = {
-        "active_chip": field("doc", "$.active_chip", "string"),
-        "points": field("doc", "$.entry_history.points", "int"),
-        "transfers_cost": field("doc", "$.entry_history.transfers_cost", "int"),
+        "active_chip": field("doc", "active_chip", "string"),
+        "points": field("doc", "entry_history.points", "int"),
+        "transfers_cost": field("doc", "entry_history.transfers_cost", "int"),
     }
     squads = documents.withColumns(gameweek)
-    return records(squads, elements("doc", "$.picks"), schemas.PICK, keep=[*PICKS.keys, *gameweek])
+    return records(squads, elements("doc", "picks"), schemas.PICK, PICKS.keys, carried=list(gameweek))
