@@ -147,7 +147,8 @@ def test_suggestions_beat_chance_without_seeing_the_last_gameweek(spark):
 
     held = stored("picks").groupby(["snapshot_id", "manager_id", "gw"]).player_id.agg(set).to_dict()
     listed, last = stored("players").groupby("snapshot_id").id.agg(set), stored("picks").groupby("snapshot_id").gw.max()
-    assert suggested.keys() == {(snapshot, manager, gw + 1) for snapshot, manager, gw in held if gw + 1 == last[snapshot]}
+    advisable = {(snapshot, manager, gw + 1) for snapshot, manager, gw in held if gw + 1 == last[snapshot]}
+    assert suggested.keys() == advisable
     figures = np.zeros(3)
     for (snapshot_id, manager_id, gw), suggestions in suggested.items():
         candidates = listed[snapshot_id] - held[snapshot_id, manager_id, gw - 1]

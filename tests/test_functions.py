@@ -66,7 +66,8 @@ def test_unreadable_fields_are_null(data_type, readings):
 
 
 def test_keys_match_by_exact_name_and_the_last_repeat_counts():
-    check({'{"a": 1, "a": 2}': 2, '{"A": 1}': None, '{"\\u0061": 3}': 3, "[]": None}, documents.field("doc", "a", "int"))
+    cases = {'{"a": 1, "a": 2}': 2, '{"A": 1}': None, '{"\\u0061": 3}': 3, "[]": None}
+    check(cases, documents.field("doc", "a", "int"))
 
 
 def test_array_length_is_null_for_anything_but_an_array():

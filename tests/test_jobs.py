@@ -97,11 +97,12 @@ def snapshots():
 
 def test_merging_keeps_the_most_recent_capture_and_can_be_repeated(output, snapshots):
     columns = "snapshot_id manager_id country"
-    old = table("managers", grid(columns, (1, 1, "A"), (1, 2, None), (1, 3, "A"), (1, 4, "A")))
-    new = table("managers", grid(columns, (2, 1, None), (2, 2, None), (3, 3, "B"), (4, 4, "B"), (3, 5, "B"), (9, 6, "B")))
+    old = grid(columns, (1, 1, "A"), (1, 2, None), (1, 3, "A"), (1, 4, "A"))
+    new = grid(columns, (2, 1, None), (2, 2, None), (3, 3, "B"), (4, 4, "B"), (3, 5, "B"), (9, 6, "B"))
     for _ in range(2):
-        merges.MANAGER_DIRECTORY.start_from(old, snapshots, output)
-        assert rows(merges.MANAGER_DIRECTORY.merge(new, snapshots, output), "manager_id snapshot_id country action") == [
+        merges.MANAGER_DIRECTORY.start_from(table("managers", old), snapshots, output)
+        directory = merges.MANAGER_DIRECTORY.merge(table("managers", new), snapshots, output)
+        assert rows(directory, "manager_id snapshot_id country action") == [
             (1, 2, None, "updated"),
             (2, 2, None, "confirmed"),
             (3, 1, "A", "kept"),
@@ -117,7 +118,8 @@ def test_merging_into_nothing_inserts_the_last_listing_of_each_match(output, sna
 
 def test_a_capture_loaded_late_corrects_the_versions_around_it(output, snapshots):
     def load(*sightings):
-        versions = merges.update_player_versions(table("players", grid("snapshot_id id now_cost", *sightings)), snapshots, output)
+        players = table("players", grid("snapshot_id id now_cost", *sightings))
+        versions = merges.update_player_versions(players, snapshots, output)
         return rows(versions, "player_id version now_cost valid_from valid_to sightings")
 
     untouched = (2, 1, None, at(0), None, 1)

@@ -138,8 +138,12 @@ def assert_estimates_hold(estimates, exact):
 
 
 def test_owner_estimates_for_widely_owned_players(spark):
-    picks = spark.range(60_000).selectExpr("1L AS snapshot_id", "id AS manager_id", "explode(sequence(1L, 20L)) player_id")
-    picks = picks.where("manager_id % player_id = 0").selectExpr("*", "player_id = 2 is_captain", "explode(array(3L, 5L)) gw")
+    picks = (
+        spark.range(60_000)
+        .selectExpr("1L AS snapshot_id", "id AS manager_id", "explode(sequence(1L, 20L)) AS player_id")
+        .where("manager_id % player_id = 0")
+        .selectExpr("*", "player_id = 2 AS is_captain", "explode(array(3L, 5L)) AS gw")
+    )
     exact = [(1, player, math.ceil(60_000 / player), 30_000 * (player == 2), 3, 5) for player in range(1, 21)]
     assert_estimates_hold(rows(ownership.season_owners(picks)), exact)
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_as_sql, data_folder
+from tests.support import assert_same_as_sql, data_folder, rows
 from touchline.operators.skew import ROWS_PER_SALT_SETTING
 from touchline.plans import catalogue, sql
 from touchline.sources.schemas import TABLES
@@ -73,7 +73,7 @@ def test_matches_on_damaged_data_with_salting_in_another_time_zone(spark, settin
     assert_same_as_sql(QUERIES[name](spark, damaged), damaged, sql.statement(name))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql.stated()))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*sql.stated(), "player_history_all_fields"}))
 def test_models_and_estimates_cope_with_damaged_data(spark, damaged, name):
     result = QUERIES[name](spark, damaged).toArrow()
     assert len(result)
@@ -82,6 +82,13 @@ def test_models_and_estimates_cope_with_damaged_data(spark, damaged, name):
             assert not pc.any(result[field.name].is_null(nan_is_null=True)).as_py(), field.name
 
 
+def test_discovering_history_fields_finds_the_declared_ones(spark):
+    folder = data_folder("sf0.01")
+    discovered, declared = (QUERIES[name](spark, folder) for name in ("player_history_all_fields", "player_history"))
+    assert sorted(discovered.columns) == sorted(declared.columns)
+    assert rows(discovered.select(*declared.columns)) == rows(declared)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []

@@ -55,12 +55,13 @@ def test_best_squad_against_every_legal_squad(tolerance):
     found = best_squad(table("players", everyone), table("appearances", everyone), tolerance=tolerance)
     found = {snapshot_id: chosen for snapshot_id, *chosen in rows(found)}
 
+    def describe(chosen):
+        ids = ",".join(map(str, sorted(player["id"] for player in chosen)))
+        return [ids, *(sum(player[figure] for player in chosen) for figure in ("now_cost", "total_points"))]
+
     assert 10 < len(found) < len(pools)
     for snapshot_id, pool in pools.items():
-        options = [
-            [",".join(map(str, sorted(p["id"] for p in chosen))), *(sum(p[key] for p in chosen) for key in ("now_cost", "total_points"))]
-            for chosen in legal_squads(pool)
-        ]
+        options = list(map(describe, legal_squads(pool)))
         assert (snapshot_id in found) == bool(options)
         if options:
             most = max(points for _, _, points in options)
@@ -90,7 +91,8 @@ def test_plans_gain_nearly_as_much_as_the_best_possible_plan():
         states = list(legal_squads(pool, max(BUDGET, sum(player["now_cost"] for player in pool[:15]))))
         holds = np.array([[player in state for player in pool] for state in states], dtype=int)
         moves = 15 - holds @ holds.T
-        scores = np.array([[best_lineup([p["forecast"][w] for p in s], PLACE_TYPES) for s in states] for w in range(weeks)])
+        forecasts = np.array([[player["forecast"] for player in state] for state in states])
+        scores = np.apply_along_axis(best_lineup, 1, forecasts, PLACE_TYPES).T
         ahead = {1: 0, 2: 0}
         for score in scores[::-1]:
             ahead = {

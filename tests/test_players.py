@@ -64,7 +64,8 @@ def test_best_eleven_matches_trying_every_eleven():
     elevens = list(filter(legal, combinations(types, 11)))
     expected = [(gw, max(sum(map(points[gw].get, eleven)) for eleven in elevens)) for gw in range(1, 6)]
     history = [{"player_id": id, "gw": gw, "total_points": made} for gw in points for id, made in points[gw].items()]
-    chosen = players.best_eleven(table("appearances", history), table("players", grid("id element_type", *types.items())))
+    listed = table("players", grid("id element_type", *types.items()))
+    chosen = players.best_eleven(table("appearances", history), listed)
     assert rows(chosen.select("gw", "eleven_points").distinct()) == expected
 
 

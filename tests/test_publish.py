@@ -47,7 +47,8 @@ def test_publishing_survives_a_stop_and_picks_up_late_responses(spark, output):
         return dict(rows(read_published(spark, output, name).groupBy("snapshot_id").count()))
 
     first = [*crawl(1), *crawl(2, second_team=1)]
-    assert rows(publish(payloads(*first), output)) == [(1, 2, 2, 1, 1, 2, 1, "partial"), (2, 2, 2, 1, 1, 2, 1, "refused")]
+    manifest = rows(publish(payloads(*first), output))
+    assert manifest == [(1, 2, 2, 1, 1, 2, 1, "partial"), (2, 2, 2, 1, 1, 2, 1, "refused")]
     assert rows(read_published(spark, output, "refused_snapshots")) == [(2, "repeated_team_id")]
     assert rows(read_published(spark, output, "league_table"), "position team") == [(1, "BBB"), (2, "AAA")]
 

@@ -72,9 +72,9 @@ def test_adjusted_strength_is_the_fixed_point_of_its_equation(matches, teams):
     for snapshot_id in SNAPSHOTS:
         met, balance = {team: [] for team in LISTED}, dict.fromkeys(LISTED, 0)
         for home, away, home_goals, away_goals in rated(matches, snapshot_id):
-            for team, opponent, margin in ((home, away, home_goals - away_goals), (away, home, away_goals - home_goals)):
+            for team, opponent, side in ((home, away, 1), (away, home, -1)):
                 met[team].append(opponent)
-                balance[team] += np.sign(margin)
+                balance[team] += side * np.sign(home_goals - away_goals)
         rating = dict.fromkeys(LISTED, 0.5)
         for _ in range(500):
             rating = {id: (1 + balance[id] / 2 + sum(map(rating.get, met[id]))) / (2 + len(met[id])) for id in LISTED}
@@ -89,7 +89,8 @@ def test_goal_forecasts_match_plain_gradient_descent(matches):
         row[[20, 21, team, 10 + opponent]] = 1, at_home, 1, -1
         return row
 
-    matches = [*matches, {"snapshot_id": 1, "ord": 70, "team_h": 7, "team_a": 1, "finished": False, "kickoff_time": None}]
+    debut = {"snapshot_id": 1, "ord": 70, "team_h": 7, "team_a": 1, "finished": False, "kickoff_time": None}
+    matches = [*matches, debut]
     expected = []
     for snapshot_id in SNAPSHOTS:
         lines = [line for line in scored(matches, snapshot_id) if min(line) >= 0]

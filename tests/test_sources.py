@@ -99,6 +99,15 @@ def test_each_manager_document_is_read_by_one_decoder():
     assert rows(picks, "manager_id gw slot points active_chip") == [(7, 2, 1, 61, None)]
 
 
+def test_gameweek_results_take_their_chip_from_the_same_document():
+    current = [{"gw": 1, "points": 5}, {"gw": 2}, {"gw": 2, "points": 7}, {}]
+    history = {"current": current, "chips": [{"gw": 2, "chip": "x"}]}
+    stored = payloads(response("entry/7/history/", history), response("entry/8/history/", history))
+    results = sections.gameweek_results(responses.documents(stored.where(HISTORY.only(manager_id=7)), HISTORY))
+    assert results.dtypes == table("manager_gameweeks").dtypes
+    assert rows(results, "manager_id gw points chip fetched_at") == [(7, 1, 5, None, at(1)), (7, 2, 7, "x", at(1))]
+
+
 @pytest.fixture
 def summaries():
     return payloads(

@@ -44,7 +44,8 @@ def test_a_large_group_of_copies_gives_each_pair_once():
     copies = 600
     picks = picks_of([range(15)] * copies + [range(1, 16), range(30, 45)])
     pairs = similarity.similar_squads(picks).where("manager_a < manager_b").groupBy("manager_a", "manager_b", "shared")
-    assert rows(pairs.count().groupBy("shared", "count").count()) == [(14, 1, copies), (15, 1, copies * (copies - 1) // 2)]
+    by_overlap_and_repeats = pairs.count().groupBy("shared", "count").count()
+    assert rows(by_overlap_and_repeats) == [(14, 1, copies), (15, 1, copies * (copies - 1) // 2)]
     assert rows(similarity.copied_squads(picks), "group_id group_size") == [(0, copies)] * copies
 
 

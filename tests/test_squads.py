@@ -10,7 +10,8 @@ FIFTEEN = list(range(1, 16))
 
 @pytest.fixture
 def players():
-    return table("players", [{"id": id, "element_type": kind, "team": id % 5 + id // 17 * 9} for id, kind in TYPES.items()])
+    teams = {id: id % 5 for id in TYPES} | {17: 9}
+    return table("players", [{"id": id, "element_type": kind, "team": teams[id]} for id, kind in TYPES.items()])
 
 
 def test_scores_count_every_slot_once_and_use_the_last_fetch():
@@ -63,7 +64,9 @@ def test_each_broken_rule_is_named(players):
 
 def test_substitutions_keep_a_legal_formation(players):
     absent = {1: {1}, 2: {2}, 3: {2, 9, 10}, 4: {1, 12}, 5: {9, 10, 11}, 6: set()}
-    history = [{"player_id": id, "gw": gw, "minutes_played": 90 * (id not in absent[gw])} for gw in absent for id in TYPES]
+    history = [
+        {"player_id": id, "gw": gw, "minutes_played": 0 if id in absent[gw] else 90} for gw in absent for id in TYPES
+    ]
     picks = [pick for gw in absent for pick in squad(1, FIFTEEN, gw=gw) + squad(2, [*FIFTEEN[:14], 99], gw=gw)]
     swaps = squads.substitutions(table("picks", picks), players, table("appearances", history))
     assert rows(swaps, "manager_id gw slot_in slot_out") == [

@@ -37,6 +37,10 @@ class Endpoint:
             return path == self.template
         return path.startswith(self.template.partition("{")[0]) & path.rlike(self.pattern)
 
+    def only(self, **ids: int) -> Column:
+        """Whether the ``endpoint`` column names the one document with these ids. It reaches the file scan."""
+        return F.col("endpoint") == self.template.format(**ids)
+
     def id_columns(self) -> dict[str, Column]:
         """The ids in the ``endpoint`` column, null where it names another kind."""
         return {

@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.columns import array_total, named
 from touchline.functions.documents import array_length, each_field

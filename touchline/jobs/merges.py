@@ -37,7 +37,8 @@ class CurrentState:
         return Table(records.sparkSession, f"{output}/{self.name}", self.keys)
 
     def _most_recent(self, records: DataFrame, snapshots: DataFrame) -> DataFrame:
-        chosen = latest(with_captures(records, snapshots).dropna(subset=self.keys), self.keys, *CAPTURE_ORDER, *self.tie_break)
+        dated = with_captures(records, snapshots).dropna(subset=self.keys)
+        chosen = latest(dated, self.keys, *CAPTURE_ORDER, *self.tie_break)
         return chosen.select(*self.keys, *CAPTURE_ORDER, *self.values)
 
 

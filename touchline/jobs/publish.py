@@ -73,7 +73,8 @@ def _id_ranges(pending: DataFrame, runs: int) -> list[Column]:
         return [F.lit(True)]
     snapshot = F.col("snapshot_id")
     cuts = sorted(set(pending.agg(F.percentile_approx(snapshot, [run / runs for run in range(1, runs)])).first()[0]))
-    return [snapshot <= cuts[0], *[(snapshot > low) & (snapshot <= high) for low, high in pairwise(cuts)], snapshot > cuts[-1]]
+    between = [(snapshot > low) & (snapshot <= high) for low, high in pairwise(cuts)]
+    return [snapshot <= cuts[0], *between, snapshot > cuts[-1]]
 
 
 def _write_run(payloads: DataFrame, snapshots: DataFrame, output: str) -> DataFrame:
@@ -91,8 +92,8 @@ def _write_run(payloads: DataFrame, snapshots: DataFrame, output: str) -> DataFr
     needed = BOOTSTRAP.matches() | FIXTURES.matches() | SUMMARY.matches()
     slim = {"doc": F.when(needed, F.col("doc")), "body": F.when(~responses.usable(), F.col("body"))}
     with cached(responses.checked(payloads).withColumns(slim)) as checked:
-        found = season.gather_lists(checked, *_LIST_COUNTS).hint("merge")
-        lists = checkpoint(snapshots.join(found, "snapshot_id", "left").withColumn("refusal", season.refusal(*_LIST_COUNTS)))
+        found = snapshots.join(season.gather_lists(checked, *_LIST_COUNTS).hint("merge"), "snapshot_id", "left")
+        lists = checkpoint(found.withColumn("refusal", season.refusal(*_LIST_COUNTS)))
         typed = {name: season.entries(lists.where("refusal IS NULL"), name) for name in _LIST_COUNTS}
         written = write_all(
             {
@@ -106,7 +107,9 @@ def _write_run(payloads: DataFrame, snapshots: DataFrame, output: str) -> DataFr
         return checkpoint(_manifest_rows(lists, checked).withColumn("run", F.lit(run)))
 
 
-def _derived_tables(teams: DataFrame, players: DataFrame, gameweeks: DataFrame, fixtures: DataFrame) -> dict[str, DataFrame]:
+def _derived_tables(
+    teams: DataFrame, players: DataFrame, gameweeks: DataFrame, fixtures: DataFrame
+) -> dict[str, DataFrame]:
     return {
         "league_table": standings.league_table(fixtures, teams),
         "difficulty_grid": schedule.difficulty_grid(fixtures, teams),

@@ -59,8 +59,8 @@ def fit_logistic(
 
 def _prior(like: DataFrame, width: int, labels: int) -> DataFrame:
     """One featureless example per label, which keeps a fit defined when data is scarce or one-sided."""
-    zeros = F.array_repeat(F.lit(0.0), width)
-    return like.sparkSession.range(0, labels, numPartitions=1).select(zeros.alias("features"), F.expr("double(id) AS label"))
+    each_label = like.sparkSession.range(labels, numPartitions=1)
+    return each_label.selectExpr(f"array_repeat(0D, {width}) AS features", "double(id) AS label")
 
 
 def _as_array(features: Sequence[str]) -> Column:
@@ -72,4 +72,6 @@ def _with_vectors(examples: DataFrame) -> DataFrame:
 
 
 def _weighted_sum(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    return sum((F.col(name) * float(weight) for name, weight in zip(features, weights)), F.lit(float(intercept)))
+    """Coefficients keep six decimals, so that the order in which tasks finished does not show."""
+    constant, *factors = (round(float(value), 6) for value in (intercept, *weights))
+    return sum((F.col(name) * factor for name, factor in zip(features, factors)), F.lit(constant))

@@ -66,8 +66,8 @@ def _ranking_quality(predictions: DataFrame) -> DataFrame:
 
     steps = F.sort_array(F.collect_list(F.struct("bin", "idle", "active")))
     ahead = F.aggregate(steps, F.struct(*named(active=F.lit(0.0), ahead=F.lit(0.0))), climb)["ahead"]
-    pairs = F.sum("idle").cast("double") * F.sum("active")
-    return bins.agg(*named(idle_managers=F.sum("idle"), active_managers=F.sum("active"), auc=F.try_divide(ahead, pairs)))
+    auc = F.try_divide(ahead, F.sum("idle").cast("double") * F.sum("active"))
+    return bins.agg(*named(idle_managers=F.sum("idle"), active_managers=F.sum("active"), auc=auc))
 
 
 def segments(manager_gameweeks: DataFrame, count: int = 4, fewest_weeks: int = 5, starts: int = 3) -> DataFrame:

@@ -42,6 +42,7 @@ def _examples(matches: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*TEAM_KEY).orderBy("event").rangeBetween(Window.unboundedPreceding, -1)
     form = or_zero(F.sum(F.col("gf") - F.col("ga")).over(earlier)) / (F.count("*").over(earlier) + PRIOR_MATCHES)
     ease = -F.coalesce("difficulty", F.lit(MIDDLE_DIFFICULTY)) / 2
+    last_event = F.max("event").over(Window.partitionBy("snapshot_id"))
 
     def home_edge(value: Column) -> Column:
         return F.sum(F.when(F.col("was_home"), value).otherwise(-value))
@@ -51,5 +52,5 @@ def _examples(matches: DataFrame) -> DataFrame:
         .withColumns({"form": form, "outcome": F.expr("int(1 - sign(team_h_score - team_a_score))")})
         .groupBy("snapshot_id", "ord", "event", "outcome")
         .agg(*named(ease_edge=home_edge(ease), form_edge=home_edge(F.col("form"))))
-        .withColumn("held_out", F.col("event") > F.max("event").over(Window.partitionBy("snapshot_id")) - HELD_OUT_WEEKS)
+        .withColumn("held_out", F.col("event") > last_event - HELD_OUT_WEEKS)
     )

@@ -30,7 +30,8 @@ def _examples(appearances: DataFrame, players: DataFrame, actual: Column, featur
     earlier = season.rangeBetween(Window.unboundedPreceding, -1)
 
     def shrunk_mean(value: Column, window: WindowSpec, prior: Column, prior_matches: float) -> Column:
-        return (or_zero(F.sum(value).over(window)) + prior * prior_matches) / (F.count(value).over(window) + prior_matches)
+        matches = F.count(value).over(window) + prior_matches
+        return (or_zero(F.sum(value).over(window)) + prior * prior_matches) / matches
 
     full_match = (F.col("minutes_played") >= FULL_MATCH_MINUTES).cast("int")
     played = (F.col("minutes_played") > 0).cast("int")

@@ -120,12 +120,15 @@ def points_outlook(
         .join(rates, PLAYER_KEY, "left")
         .join(schedules, TEAM_KEY, "left")
         .join(horizons, "snapshot_id")
-        .select(*PLAYER_KEY, "team_id", "element_type", "now_cost", "gws", F.transform("gws", forecast).alias("forecast"))
+        .withColumn("forecast", F.transform("gws", forecast))
+        .select(*PLAYER_KEY, "team_id", "element_type", "now_cost", "gws", "forecast")
         .withColumn("number", F.row_number().over(Window.partitionBy("snapshot_id").orderBy("player_id")) - 1)
     )
 
 
-def _starting_positions(picks: DataFrame, manager_gameweeks: DataFrame, gameweeks: DataFrame, pool: DataFrame) -> DataFrame:
+def _starting_positions(
+    picks: DataFrame, manager_gameweeks: DataFrame, gameweeks: DataFrame, pool: DataFrame
+) -> DataFrame:
     """Each manager's last ``squad`` as pool numbers in order of type, and their ``free`` transfers."""
 
     def before_next(rows: DataFrame) -> DataFrame:
@@ -138,8 +141,8 @@ def _starting_positions(picks: DataFrame, manager_gameweeks: DataFrame, gameweek
 
     last_weeks = before_next(picks).groupBy(*MANAGER_KEY).agg(F.max("gw").alias("gw"))
     squads = (
-        picks.join(last_weeks, SQUAD_KEY, "left_semi")
-        .transform(lambda last_picks: Salts(picks).join(last_picks, pool, PLAYER_KEY, "left"))
+        Salts(picks)
+        .join(picks.join(last_weeks, SQUAD_KEY, "left_semi"), pool, PLAYER_KEY, "left")
         .groupBy(*MANAGER_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("element_type", "number"))).alias("held"))
     )

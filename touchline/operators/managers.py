@@ -60,7 +60,8 @@ def league_standings(managers: DataFrame, manager_gameweeks: DataFrame) -> DataF
         managers.selectExpr(*MANAGER_KEY, "squad_name", "array_distinct(array_compact(leagues.id)) AS league_ids")
         .distinct()
         .join(totals, MANAGER_KEY, "left")
-        .selectExpr(*MANAGER_KEY, "squad_name", "coalesce(total_points, 0) total_points", "explode(league_ids) league_id")
+        .fillna(0, ["total_points"])
+        .select(*MANAGER_KEY, "squad_name", "total_points", F.explode("league_ids").alias("league_id"))
     )
     return (
         Salts(members, league)

@@ -12,7 +12,15 @@ from touchline.operators.players import PLAYER_KEY, season_sums, with_teams
 from touchline.operators.schedule import coming_load
 from touchline.operators.selection import current_results, listed_players
 from touchline.operators.skew import Salts, score_ranks
-from touchline.operators.squads import GAMEWEEK_KEY, MANAGER_KEY, SQUAD_KEY, current_squads, picks_in, player_sets
+from touchline.operators.squads import (
+    GAMEWEEK_KEY,
+    MANAGER_KEY,
+    SQUAD_KEY,
+    current_squads,
+    picks_in,
+    player_map,
+    player_sets,
+)
 from touchline.rules import STARTERS
 from touchline.storage import checkpoint
 
@@ -117,9 +125,8 @@ def elite_differentials(picks: DataFrame, manager_gameweeks: DataFrame, one_in:
         .withColumn("player_id", F.explode("players"))
         .groupBy(*PLAYER_KEY, "gw", "elite", "others")
         .agg(F.expr("count_if(total >= bar) AS elite_owners"), F.expr("count_if(total < bar) AS other_owners"))
-        .withColumns(
-            {"elite_share": F.try_divide("elite_owners", "elite"), "other_share": F.try_divide("other_owners", "others")}
-        )
+        .withColumn("elite_share", F.try_divide("elite_owners", "elite"))
+        .withColumn("other_share", F.try_divide("other_owners", "others"))
         .drop("elite", "others")
     )
 
@@ -188,11 +195,7 @@ def player_outlook(
     coming = next_gameweek(gameweeks)
     recent = appearances.join(coming, "snapshot_id").where((F.col("next_gw") - F.col("gw")).between(1, weeks_back))
     last_squads = player_sets(picks_in(picks, coming.withColumn("gw", F.col("next_gw") - 1)))
-    shares = (
-        owner_counts(last_squads)
-        .groupBy(*GAMEWEEK_KEY)
-        .agg(F.expr("map_from_entries(collect_list(struct(player_id, owners / squads))) AS shares"))
-    )
+    shares = player_map(owner_counts(last_squads), GAMEWEEK_KEY, F.col("owners") / F.col("squads"))
     return (
         with_teams(players.join(coming, "snapshot_id", "left_semi"), teams)
         .join(season_sums(recent), PLAYER_KEY, "left")
@@ -205,6 +208,6 @@ def player_outlook(
             "coalesce(total_points, 0) AS recent_points",
             "coalesce(matches, 0) AS matches",
             "mean_difficulty",
-            "if(shares IS NULL, NULL, coalesce(try_element_at(shares, player_id), 0)) AS ownership",
+            "if(by_player IS NULL, NULL, coalesce(try_element_at(by_player, player_id), 0)) AS ownership",
         )
     )

@@ -1,6 +1,7 @@
 """Squads: the picks of one snapshot, manager and gameweek, scored, checked and compared.
 
-A squad comes from one small document, so it is gathered into one row and worked on there.
+A squad comes from one small document, so its picks are gathered into one row before any shuffle.
+What it needs to know about players is joined on as one map of the season's few hundred players.
 """
 
 import functools
@@ -9,7 +10,7 @@ import operator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import array_count, array_total, bind, is_true, named, names_that_hold, or_zero
+from touchline.functions.columns import array_count, array_total, bind, is_true, named, names_that_hold, or_zero, total
 from touchline.operators.players import PLAYER_KEY, gameweek_points
 from touchline.operators.selection import current_results, listed_players
 from touchline.operators.skew import Salts
@@ -31,6 +32,11 @@ def squad_places(picks: DataFrame, *columns: str) -> DataFrame:
     return picks.groupBy(*SQUAD_KEY).agg(F.sort_array(F.collect_set(F.struct("slot", *columns))).alias("places"))
 
 
+def player_map(rows: DataFrame, group: list[str], value: Column | str) -> DataFrame:
+    """One row per ``group`` with the map ``by_player`` from each ``player_id`` to its ``value``."""
+    return rows.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("player_id", value))).alias("by_player"))
+
+
 def picks_in(picks: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """The picks made in the given ``snapshot_id`` and ``gw`` pairs."""
     return Salts(picks).join(picks, gameweeks.select(*GAMEWEEK_KEY), GAMEWEEK_KEY, "left_semi")
@@ -51,17 +57,26 @@ def scores(picks: DataFrame, appearances: DataFrame, manager_gameweeks: DataFram
 
     ``captain_regret`` is how many more points the squad's best player made than its captain.
     """
-    priced = Salts(picks).join(picks, gameweek_points(appearances), [*PLAYER_KEY, "gw"], "left").fillna(0, ["points"])
+    squads = picks.groupBy(*SQUAD_KEY).agg(
+        F.collect_set(F.struct("slot", "player_id", "multiplier", "is_captain")).alias("places")
+    )
     reported = current_results(manager_gameweeks).select(*SQUAD_KEY, F.col("points").alias("reported_points"))
-    captain_points = F.get(F.filter("places", lambda place: place["is_captain"]), 0)["points"]
+    captain_points = F.min_by("points", F.when(F.col("is_captain"), F.col("slot")))
     figures = named(
-        score=array_total("places", lambda place: place["multiplier"] * place["points"]),
-        bench_points=array_total("places", lambda place: F.when(or_zero(place["multiplier"]) == 0, place["points"])),
+        score=total(F.col("multiplier") * F.col("points")),
+        bench_points=total(F.when(or_zero("multiplier") == 0, F.col("points"))),
         captain_points=captain_points,
-        captain_regret=F.array_max("places.points") - captain_points,
+        captain_regret=F.max("points") - captain_points,
+    )
+    return (
+        Salts(picks)
+        .join(squads, player_map(gameweek_points(appearances), GAMEWEEK_KEY, "points"), GAMEWEEK_KEY, "left")
+        .select(*SQUAD_KEY, "by_player", F.inline("places"))
+        .withColumn("points", or_zero(F.try_element_at("by_player", "player_id")))
+        .groupBy(*SQUAD_KEY)
+        .agg(*figures)
+        .join(reported, SQUAD_KEY, "left")
     )
-    squads = squad_places(priced, "multiplier", "is_captain", "points")
-    return squads.select(*SQUAD_KEY, *figures).join(reported, SQUAD_KEY, "left")
 
 
 def moves(squads: DataFrame) -> DataFrame:
@@ -77,10 +92,9 @@ def moves(squads: DataFrame) -> DataFrame:
 
 def transfers(picks: DataFrame, appearances: DataFrame, weeks: int = 3) -> DataFrame:
     """One row per player bought ('in') or sold ('out'), with their points over the next ``weeks``."""
-    traded = moves(player_sets(picks)).select(
-        *SQUAD_KEY, F.explode(F.concat("bought", "sold")).alias("player_id"), "bought"
-    )
-    directed = traded.selectExpr(*SQUAD_KEY, "player_id", "if(array_contains(bought, player_id), 'in', 'out') direction")
+    traded = moves(player_sets(picks)).withColumn("player_id", F.explode(F.concat("bought", "sold")))
+    direction = F.when(F.array_contains("bought", F.col("player_id")), "in").otherwise("out")
+    directed = traded.select(*SQUAD_KEY, "player_id", direction.alias("direction"))
     histories = appearances.groupBy(*PLAYER_KEY).agg(
         F.collect_set(F.struct("ord", "gw", "total_points")).alias("history")
     )
@@ -100,11 +114,18 @@ def _repeats_a_player() -> Column:
     return F.array_size(F.array_distinct("places.player_id")) < F.array_size("places")
 
 
+def _described_squads(picks: DataFrame, columns: list[str], players: DataFrame, details: list[str]) -> DataFrame:
+    """``squad_places`` with the ``details`` of each place's player, null for one who is not in ``players``."""
+    roster = player_map(players, ["snapshot_id"], F.struct(*details))
+    squads = Salts(picks).join(squad_places(picks, *columns), roster, ["snapshot_id"], "left")
+    found = F.transform("places.player_id", lambda player: F.try_element_at("by_player", player))
+    return squads.withColumn("details", found).drop("by_player")
+
+
 def checked_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
     """One row per squad with its ``places`` and the names of its ``broken_rules``, if any."""
-    listed = listed_players(players).select(*PLAYER_KEY, "team", "element_type", F.lit(True).alias("listed"))
-    described = Salts(picks).join(picks, listed, PLAYER_KEY, "left")
-    squads = squad_places(described, *[name for name in PICK if name != "slot"], "team", "element_type", "listed")
+    columns = [name for name in PICK if name != "slot"]
+    squads = _described_squads(picks, columns, listed_players(players), ["team", "element_type"])
 
     def armbands(flag: str) -> Column:
         return array_count("places", lambda place: place[flag])
@@ -113,20 +134,23 @@ def checked_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
         further_on = F.slice(teams, TEAM_LIMIT + 1, F.array_size(teams))
         return F.array_contains(F.zip_with(teams, further_on, lambda team, later: team == later), True)
 
-    teams = F.array_distinct(F.arrays_zip("places.player_id", "places.team"))["team"]
-    types = F.sort_array(F.array_compact("places.element_type"))
+    def team_of_each(ids: Column) -> Column:
+        return F.filter("details.team", lambda _, index: F.array_position(ids, ids[index]) == index + 1)
+
+    teams = bind(F.col("places.player_id"), team_of_each)
+    types = F.sort_array(F.array_compact("details.element_type"))
     legal_types = F.lit([element_type for element_type, places in SQUAD_PLACES.items() for _ in range(places)])
     wears_both = F.exists("places", lambda place: is_true(place["is_captain"] & place["is_vice_captain"]))
     broken_rules = names_that_hold(
         size=~_has_every_slot(),
         repeated_player=_repeats_a_player(),
-        unknown_player=F.exists("places", lambda place: place["listed"].isNull()),
+        unknown_player=F.exists("details", lambda player: player.isNull()),
         captain=(armbands("is_captain") != 1) | (armbands("is_vice_captain") != 1) | wears_both,
         team_limit=bind(F.sort_array(teams), overfilled),
         positions=(F.array_size("places") == SQUAD_SIZE)
         & bind(types, lambda known: (F.array_size(known) == SQUAD_SIZE) & (known != legal_types)),
     )
-    return squads.withColumn("broken_rules", broken_rules)
+    return squads.select(*SQUAD_KEY, "places", broken_rules.alias("broken_rules"))
 
 
 def substitutions(picks: DataFrame, players: DataFrame, appearances: DataFrame) -> DataFrame:
@@ -136,18 +160,21 @@ def substitutions(picks: DataFrame, players: DataFrame, appearances: DataFrame)
     swap leaves a legal formation.
     """
     outings = appearances.where("minutes_played > 0").groupBy(*PLAYER_KEY).agg(F.collect_set("gw").alias("played_in"))
-    known = listed_players(players).select(*PLAYER_KEY, "element_type").join(outings, PLAYER_KEY, "left")
-    described = (
-        Salts(picks)
-        .join(picks, known, PLAYER_KEY, "left")
-        .withColumn("played", is_true(F.array_contains("played_in", F.col("gw"))))
-    )
-    typed = F.forall("places", lambda place: is_true(place["element_type"].isin(*SQUAD_PLACES)))
+    typed = listed_players(players).where(F.col("element_type").isin(*SQUAD_PLACES)).join(outings, PLAYER_KEY, "left")
+
+    def described(place: Column, player: Column) -> Column:
+        played = is_true(F.array_contains(player["played_in"], F.col("gw")))
+        return place.withField("element_type", player["element_type"]).withField("played", played)
+
+    all_typed = F.forall("places", lambda place: place["element_type"].isNotNull())
     bench = F.filter("places", lambda place: (place["slot"] > STARTERS) & place["played"])
-    final_eleven = F.aggregate(bench, F.slice("places", 1, STARTERS), _bring_on)
+    final_eleven = F.when(
+        _has_every_slot() & ~_repeats_a_player() & all_typed,
+        F.aggregate(bench, F.slice("places", 1, STARTERS), _bring_on),
+    )
     return (
-        squad_places(described, "player_id", "element_type", "played")
-        .where(_has_every_slot() & ~_repeats_a_player() & typed)
+        _described_squads(picks, ["player_id"], typed, ["element_type", "played_in"])
+        .withColumn("places", F.zip_with("places", "details", described))
         .select(*SQUAD_KEY, "places", F.posexplode(final_eleven).alias("index", "fielded"))
         .where(F.col("fielded.slot") > STARTERS)
         .selectExpr(

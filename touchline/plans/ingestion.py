@@ -1,23 +1,33 @@
 """From stored responses to typed tables."""
 
 import functools
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.documents import read_as
 from touchline.functions.endpoints import HISTORY, PICKS, PROFILE, SUMMARY
 from touchline.jobs import intake, loads, merges, publish
+from touchline.sinks.reports import write_table
 from touchline.sources import responses, schemas, season, sections
 from touchline.sources.tables import read_table, read_tables
 from touchline.storage import output_folder
 
 
-def _stacked(tables: Mapping[str, DataFrame], columns: str) -> DataFrame:
-    """The given columns of several tables in one, with each table's name as ``section``."""
-    labelled = [rows.withColumn("section", F.lit(name)) for name, rows in tables.items()]
-    stacked = functools.reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
-    return stacked.select(*columns.split())
+def _stacked(tables: Mapping[str, DataFrame], keys: list[str], fields: list[str]) -> DataFrame:
+    """Several tables of records in one, with each table's name as ``section``.
+
+    A field that a table does not declare is read from its undeclared ones.
+    """
+    types = {name: data_type for rows in tables.values() for name, data_type in rows.dtypes}
+
+    def aligned(section: str, rows: DataFrame) -> DataFrame:
+        undeclared = {name: read_as(F.col("extra")[name], types[name]) for name in fields if name not in rows.columns}
+        return rows.withColumns({"section": F.lit(section), **undeclared}).select(*keys, "section", "ord", *fields)
+
+    return functools.reduce(DataFrame.union, itertools.starmap(aligned, tables.items()))
 
 
 def response_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,11 +47,9 @@ def bootstrap_load(spark: SparkSession, data_dir: str, output: str | None = None
     """Load each snapshot's general document into tables of players, teams, gameweeks and player types."""
     payloads = read_table(spark, data_dir, "payloads")
     tables = loads.load_lists(payloads, output_folder(spark, output), "players", "teams", "gameweeks", "element_types")
-    return _stacked(
-        {season.LISTS[name].key: rows for name, rows in tables.items()},
-        """snapshot_id section ord id team web_name first_name second_name element_type now_cost short_name
-        is_next deadline_time singular_name""",
-    )
+    of_players = ["team", "web_name", "first_name", "second_name", "element_type", "now_cost"]
+    fields = ["id", *of_players, "short_name", "is_next", "deadline_time", "singular_name"]
+    return _stacked({season.LISTS[name].key: rows for name, rows in tables.items()}, ["snapshot_id"], fields)
 
 
 def fixtures_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,11 +60,8 @@ def fixtures_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def player_summary_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every player's summary: matches played, matches to come and past seasons."""
-    return _stacked(
-        loads.load_sections(read_table(spark, data_dir, "payloads"), output_folder(spark, output), SUMMARY),
-        """snapshot_id player_id section ord fixture_id gw opponent_team is_home difficulty season_name
-        minutes_played total_points""",
-    )
+    tables = loads.load_sections(read_table(spark, data_dir, "payloads"), output_folder(spark, output), SUMMARY)
+    return _stacked(tables, SUMMARY.keys, [*schemas.COMING_MATCH, *schemas.PLAYER_SEASON])
 
 
 def manager_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,10 +72,14 @@ def manager_profiles(spark: SparkSession, data_dir: str, output: str | None = No
 
 def manager_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every manager's gameweek results, past seasons and chips."""
-    return _stacked(
-        loads.load_sections(read_table(spark, data_dir, "payloads"), output_folder(spark, output), HISTORY),
-        "snapshot_id manager_id section ord gw season_name points transfers transfers_cost chip",
-    )
+    tables = loads.load_sections(read_table(spark, data_dir, "payloads"), output_folder(spark, output), HISTORY)
+    return _stacked(tables, HISTORY.keys, ["gw", "season_name", "points", "transfers", "transfers_cost", "chip"])
+
+
+def manager_gameweeks_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load managers' gameweek results with their chips, in the form that the manager analyses read."""
+    histories = responses.documents(read_table(spark, data_dir, "payloads"), HISTORY)
+    return write_table(sections.gameweek_results(histories), output_folder(spark, output), "manager_gameweeks")
 
 
 def manager_picks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,6 +93,11 @@ def total_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.total_players(read_table(spark, data_dir, "payloads"))
 
 
+def game_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game's settings at each snapshot, such as budget and squad size, one row per setting."""
+    return season.game_settings(read_table(spark, data_dir, "payloads"))
+
+
 def snapshot_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all typed and derived tables of every snapshot, restartably, and return the manifest."""
     return publish.publish(read_table(spark, data_dir, "payloads"), output_folder(spark, output))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.endpoints import SUMMARY
 from touchline.jobs import intake, loads, merges
-from touchline.operators import linking, ownership, player_groups, players
-from touchline.sources import season
+from touchline.operators import histories, linking, ownership, player_groups, players
+from touchline.sources import responses, season
 from touchline.sources.tables import read_table, read_tables
-from touchline.storage import output_folder
+from touchline.storage import checkpoint, output_folder
 
 
 def player_names_short(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,14 @@ def player_history(spark: SparkSession, data_dir: str, output: str | None = None
     return loads.combine_histories(read_table(spark, data_dir, "payloads"), output_folder(spark, output)).drop("extra")
 
 
+def player_history_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed player's match history with one column for each field found in the data."""
+    payloads = read_table(spark, data_dir, "payloads")
+    summaries = checkpoint(responses.documents(payloads, SUMMARY))
+    fields = histories.merged_fields(summaries)
+    return histories.player_history(summaries, season.player_ids(payloads), fields).drop("extra")
+
+
 def player_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a dated history of each player's name, team, price and availability."""
     tables = read_tables(spark, data_dir, "players", "snapshots")

@@ -19,6 +19,11 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.autoBroadcastJoinThreshold": "512k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Stream state grows with the keys seen, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Applied only to sessions that the library starts itself.

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import each_field, elements, field, read_as, records
+from touchline.functions.documents import each_field, elements, field, read_as, record, records
 from touchline.functions.endpoints import BOOTSTRAP, FIXTURES, Endpoint
 from touchline.sources import responses, schemas
 
@@ -92,3 +92,9 @@ def total_players(payloads: DataFrame) -> DataFrame:
     """How many entrants the game reported at each snapshot: a stored number, not a count of rows."""
     entrants = field("doc", "total_players", "bigint")
     return responses.documents(payloads, BOOTSTRAP, total_players=entrants).select("snapshot_id", "total_players")
+
+
+def game_settings(payloads: DataFrame) -> DataFrame:
+    """Each ``setting`` that a snapshot's general document states, with its ``value`` as text."""
+    documents = responses.documents(payloads, BOOTSTRAP, settings=record("doc", "game_settings"))
+    return documents.select("snapshot_id", F.explode("settings").alias("setting", "value"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.documents import array_length, elements, field, other_fields, record, records, typed_fields
 from touchline.functions.endpoints import HISTORY, PICKS, SUMMARY, Endpoint
+from touchline.operators.selection import latest
 from touchline.sources import schemas
 
 # The arrays of each kind of document, with their declared fields.
@@ -46,6 +47,16 @@ def profiles(documents: DataFrame) -> DataFrame:
     )
 
 
+def gameweek_results(documents: DataFrame) -> DataFrame:
+    """Managers' histories as rows of the ``manager_gameweeks`` table: each result with that week's chip."""
+    chips = F.transform(elements("doc", "chips"), lambda chip: F.struct(*typed_fields(chip, schemas.CHIP)))
+    histories, carried = documents.withColumn("chips", chips), ["chips", "fetched_at"]
+    results = records(histories, elements("doc", "current"), schemas.GAMEWEEK_RESULT, HISTORY.keys, carried)
+    played = F.get(F.filter("chips", lambda chip: chip["gw"] == F.col("gw")), 0)["chip"]
+    weeks = latest(results.where("gw IS NOT NULL").withColumn("chip", played), [*HISTORY.keys, "gw"], "ord")
+    return weeks.select("snapshot_id", *schemas.TABLES["manager_gameweeks"])
+
+
 def picks(documents: DataFrame) -> DataFrame:
     """One row per place in a squad, with the chip and the result of that gameweek."""
     gameweek = {
