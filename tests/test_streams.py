@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same_as_sql, at, data_folder, grid, response, rows, stopping_after, table
 from touchline.plans import catalogue, sql
+from touchline.session import CLUSTER_SETTINGS
 from touchline.sinks.table import Table
-from touchline.sources.responses import ATTEMPT_KEY
+from touchline.sources.responses import ATTEMPT_KEY, DOCUMENT_KEY
 from touchline.sources.schemas import TABLES
 from touchline.sources.tables import stream_table
 from touchline.streaming import crawl, game
@@ -68,14 +69,22 @@ def test_a_lower_attempt_that_arrives_later_replaces_the_kept_body(spark, tmp_pa
     inbox = Inbox(tmp_path, "payloads")
     feed = crawl.response_intake(inbox.stream(spark), output)
     inbox.deliver([response("fixtures/", "[3]", attempt=3), response("fixtures/", None, attempt=4, status=None)])
-    assert rows(feed.catch_up(), "kept_attempt body attempts failures last_status") == [(3, "[3]", 2, 1, None)]
+    assert rows(feed.catch_up(), "kept_attempt body_bytes attempts failures last_status") == [(3, 3, 2, 1, None)]
     # The cut-off body is made up for the test.
-    inbox.deliver([response("fixtures/", "[1", attempt=1), response("fixtures/", "[2]", attempt=2)])
-    assert rows(feed.catch_up(), "kept_attempt body attempts failures last_status") == [(2, "[2]", 4, 2, None)]
+    inbox.deliver([response("fixtures/", "[1", attempt=1), response("fixtures/", '"é"', attempt=2)])
+    assert rows(feed.catch_up(), "kept_attempt body_bytes attempts failures last_status") == [(2, 4, 4, 2, None)]
+    assert rows(Table(spark, f"{output}/bodies", DOCUMENT_KEY).read(), "attempt body") == [(2, '"é"')]
     quarantine = Table(spark, f"{output}/quarantine", ATTEMPT_KEY).read()
     assert rows(quarantine, "attempt reason body") == [(1, "bad_json", "[1"), (4, "http_status", None)]
 
 
+def test_a_stream_reads_columns_from_partition_folders(spark, tmp_path, output):
+    results = table("manager_gameweeks", [{"snapshot_id": 5, "manager_id": 7, "gw": 1, "fetched_at": at(0)}])
+    results.write.partitionBy("snapshot_id").json(f"{tmp_path}/manager_gameweeks.jsonl")
+    feed = game.manager_totals(stream_table(spark, str(tmp_path), "manager_gameweeks"), output)
+    assert rows(feed.catch_up(), "snapshot_id manager_id gameweeks") == [(5, 7, 1)]
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path, output):
     def failures(*seconds):
         return [response(f"entry/{second}/", None, status=503, fetched_at=at(second)) for second in seconds]
@@ -88,7 +97,9 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path, output):
     assert rows(feed.catch_up()) == [(1, at(0), at(28), 11, 11)]
 
 
-def test_a_late_listing_withdraws_a_price_change(spark, tmp_path, output):
+def test_a_late_listing_withdraws_a_price_change_with_the_state_store_of_a_cluster(spark, setting, tmp_path, output):
+    for key, value in CLUSTER_SETTINGS.items():
+        setting(key, value)
     snapshots = table("snapshots", grid("snapshot_id season_id captured_at", (1, 1, at(0)), (2, 1, at(9))))
     inbox = Inbox(tmp_path, "players")
     feed = game.price_changes(inbox.stream(spark), snapshots, output)

@@ -4,7 +4,6 @@ Each run writes its tables to folders of its own and only then names itself in t
 go through the manifest, so they see all tables of a snapshot from one run, or none.
 """
 
-import math
 import uuid
 from functools import partial
 from itertools import pairwise
@@ -47,13 +46,13 @@ def publish(payloads: DataFrame, output: str, snapshots_per_run: int = SNAPSHOTS
     if resuming:
         pending = pending.join(manifest.read(), ["snapshot_id", "responses"], "left_anti")
     pending = checkpoint(pending)
-    if resuming:
-        payloads = payloads.join(pending, "snapshot_id", "left_semi")
 
-    runs = math.ceil(pending.count() / snapshots_per_run)
-    if runs or not resuming:
-        for in_run in _id_ranges(pending, runs):
-            manifest.upsert(_write_run(payloads.where(in_run), pending.where(in_run), output))
+    # Without any snapshot, a first run still creates the empty tables.
+    for id_range in _id_ranges(pending, snapshots_per_run) or ([] if resuming else [F.lit(True)]):
+        snapshots, stored = pending.where(id_range), payloads.where(id_range)
+        if resuming:
+            stored = stored.join(F.broadcast(snapshots), "snapshot_id", "left_semi")
+        manifest.upsert(_write_run(stored, snapshots, output))
     return manifest.read().select(*MANIFEST_COLUMNS)
 
 
@@ -67,14 +66,15 @@ def _manifest(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/manifest", ["snapshot_id"])
 
 
-def _id_ranges(pending: DataFrame, runs: int) -> list[Column]:
-    """Conditions that split the snapshots into ``runs`` ranges of ids, which file scans can skip by."""
-    if runs <= 1:
-        return [F.lit(True)]
+def _id_ranges(pending: DataFrame, size: int) -> list[Column]:
+    """Ranges of ids with about ``size`` pending snapshots each: few enough to broadcast, and scans skip by them."""
     snapshot = F.col("snapshot_id")
-    cuts = sorted(set(pending.agg(F.percentile_approx(snapshot, [run / runs for run in range(1, runs)])).first()[0]))
-    between = [(snapshot > low) & (snapshot <= high) for low, high in pairwise(cuts)]
-    return [snapshot <= cuts[0], *between, snapshot > cuts[-1]]
+    count, lowest, highest = pending.agg(F.count("*"), F.min(snapshot), F.max(snapshot)).first()
+    if not count:
+        return []
+    shares = [done / count for done in range(size, count, size)]
+    cuts = pending.agg(F.percentile_approx(snapshot, shares)).first()[0] if shares else []
+    return [snapshot.between(below + 1, top) for below, top in pairwise(sorted({lowest - 1, *cuts, highest}))]
 
 
 def _write_run(payloads: DataFrame, snapshots: DataFrame, output: str) -> DataFrame:

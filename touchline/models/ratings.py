@@ -109,14 +109,18 @@ def goal_strengths(fixtures: DataFrame) -> DataFrame:
 def _fit_goals(meetings: pa.Table) -> pa.Table:
     """Newton's method, with steps shortened so that no log rate moves by more than 1."""
     snapshots, teams, opponents, at_home, matches, goals = (column.to_numpy() for column in meetings.columns)
-    ids = np.unique(teams)
-    design = np.column_stack([np.ones(len(teams)), at_home, teams[:, None] == ids, -1.0 * (opponents[:, None] == ids)])
-    weights = np.zeros(design.shape[1])
+    ids, team = np.unique(teams, return_inverse=True)
+    # Each log rate is a signed sum of four parameters: base, home, one attack and one defence.
+    terms = np.column_stack(np.broadcast_arrays(0, 1, 2 + team, 2 + len(ids) + np.searchsorted(ids, opponents)))
+    signs = np.column_stack(np.broadcast_arrays(1.0, at_home, 1.0, -1.0))
+    weights = np.zeros(2 + 2 * len(ids))
     for _ in range(_NEWTON_STEPS):
-        expected = matches * np.exp(design @ weights)
-        gradient = design.T @ (expected - goals) + 2 * weights
-        step = np.linalg.solve((design.T * expected) @ design + 2 * np.eye(len(weights)), gradient)
-        weights -= step / max(1.0, np.abs(design @ step).max())
+        expected = matches * np.exp((signs * weights[terms]).sum(axis=1))
+        gradient, curvature = 2 * weights, 2 * np.eye(len(weights))
+        np.add.at(gradient, terms, signs * (expected - goals)[:, None])
+        np.add.at(curvature, (terms[:, :, None], terms[:, None, :]), np.einsum("r,ri,rj->rij", expected, signs, signs))
+        step = np.linalg.solve(curvature, gradient)
+        weights -= step / max(1.0, np.abs((signs * step[terms]).sum(axis=1)).max())
         if np.abs(step).max() < 1e-10:
             break
     attack, defence = (pa.MapArray.from_arrays([0, len(ids)], ids, half) for half in np.split(weights[2:], 2))

@@ -1,7 +1,6 @@
 """Squads: the picks of one snapshot, manager and gameweek, scored, checked and compared.
 
-A squad comes from one small document, so its picks are gathered into one row before any shuffle.
-What it needs to know about players is joined on as one map of the season's few hundred players.
+A squad comes from one small document, so it is gathered into one row and worked on there.
 """
 
 import functools
@@ -55,7 +54,8 @@ def current_squads(picks: DataFrame) -> DataFrame:
 def scores(picks: DataFrame, appearances: DataFrame, manager_gameweeks: DataFrame) -> DataFrame:
     """Each squad's score as picked, without substitutions, beside the points that the game reported.
 
-    ``captain_regret`` is how many more points the squad's best player made than its captain.
+    ``captain_regret`` is how many more points the squad's best player made than its captain. A
+    gameweek's points are joined on as one map, which spares shuffling the picks row by row.
     """
     squads = picks.groupBy(*SQUAD_KEY).agg(
         F.collect_set(F.struct("slot", "player_id", "multiplier", "is_captain")).alias("places")
@@ -114,18 +114,11 @@ def _repeats_a_player() -> Column:
     return F.array_size(F.array_distinct("places.player_id")) < F.array_size("places")
 
 
-def _described_squads(picks: DataFrame, columns: list[str], players: DataFrame, details: list[str]) -> DataFrame:
-    """``squad_places`` with the ``details`` of each place's player, null for one who is not in ``players``."""
-    roster = player_map(players, ["snapshot_id"], F.struct(*details))
-    squads = Salts(picks).join(squad_places(picks, *columns), roster, ["snapshot_id"], "left")
-    found = F.transform("places.player_id", lambda player: F.try_element_at("by_player", player))
-    return squads.withColumn("details", found).drop("by_player")
-
-
 def checked_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
     """One row per squad with its ``places`` and the names of its ``broken_rules``, if any."""
-    columns = [name for name in PICK if name != "slot"]
-    squads = _described_squads(picks, columns, listed_players(players), ["team", "element_type"])
+    listed = listed_players(players).select(*PLAYER_KEY, "team", "element_type", F.lit(True).alias("listed"))
+    described = Salts(picks).join(picks, listed, PLAYER_KEY, "left")
+    squads = squad_places(described, *[name for name in PICK if name != "slot"], "team", "element_type", "listed")
 
     def armbands(flag: str) -> Column:
         return array_count("places", lambda place: place[flag])
@@ -134,23 +127,20 @@ def checked_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
         further_on = F.slice(teams, TEAM_LIMIT + 1, F.array_size(teams))
         return F.array_contains(F.zip_with(teams, further_on, lambda team, later: team == later), True)
 
-    def team_of_each(ids: Column) -> Column:
-        return F.filter("details.team", lambda _, index: F.array_position(ids, ids[index]) == index + 1)
-
-    teams = bind(F.col("places.player_id"), team_of_each)
-    types = F.sort_array(F.array_compact("details.element_type"))
+    teams = F.array_distinct(F.arrays_zip("places.player_id", "places.team"))["team"]
+    types = F.sort_array(F.array_compact("places.element_type"))
     legal_types = F.lit([element_type for element_type, places in SQUAD_PLACES.items() for _ in range(places)])
     wears_both = F.exists("places", lambda place: is_true(place["is_captain"] & place["is_vice_captain"]))
     broken_rules = names_that_hold(
         size=~_has_every_slot(),
         repeated_player=_repeats_a_player(),
-        unknown_player=F.exists("details", lambda player: player.isNull()),
+        unknown_player=F.exists("places", lambda place: place["listed"].isNull()),
         captain=(armbands("is_captain") != 1) | (armbands("is_vice_captain") != 1) | wears_both,
         team_limit=bind(F.sort_array(teams), overfilled),
         positions=(F.array_size("places") == SQUAD_SIZE)
         & bind(types, lambda known: (F.array_size(known) == SQUAD_SIZE) & (known != legal_types)),
     )
-    return squads.select(*SQUAD_KEY, "places", broken_rules.alias("broken_rules"))
+    return squads.withColumn("broken_rules", broken_rules)
 
 
 def substitutions(picks: DataFrame, players: DataFrame, appearances: DataFrame) -> DataFrame:
@@ -160,21 +150,18 @@ def substitutions(picks: DataFrame, players: DataFrame, appearances: DataFrame)
     swap leaves a legal formation.
     """
     outings = appearances.where("minutes_played > 0").groupBy(*PLAYER_KEY).agg(F.collect_set("gw").alias("played_in"))
-    typed = listed_players(players).where(F.col("element_type").isin(*SQUAD_PLACES)).join(outings, PLAYER_KEY, "left")
-
-    def described(place: Column, player: Column) -> Column:
-        played = is_true(F.array_contains(player["played_in"], F.col("gw")))
-        return place.withField("element_type", player["element_type"]).withField("played", played)
-
-    all_typed = F.forall("places", lambda place: place["element_type"].isNotNull())
-    bench = F.filter("places", lambda place: (place["slot"] > STARTERS) & place["played"])
-    final_eleven = F.when(
-        _has_every_slot() & ~_repeats_a_player() & all_typed,
-        F.aggregate(bench, F.slice("places", 1, STARTERS), _bring_on),
+    known = listed_players(players).select(*PLAYER_KEY, "element_type").join(outings, PLAYER_KEY, "left")
+    described = (
+        Salts(picks)
+        .join(picks, known, PLAYER_KEY, "left")
+        .withColumn("played", is_true(F.array_contains("played_in", F.col("gw"))))
     )
+    typed = F.forall("places", lambda place: is_true(place["element_type"].isin(*SQUAD_PLACES)))
+    bench = F.filter("places", lambda place: (place["slot"] > STARTERS) & place["played"])
+    final_eleven = F.aggregate(bench, F.slice("places", 1, STARTERS), _bring_on)
     return (
-        _described_squads(picks, ["player_id"], typed, ["element_type", "played_in"])
-        .withColumn("places", F.zip_with("places", "details", described))
+        squad_places(described, "player_id", "element_type", "played")
+        .where(_has_every_slot() & ~_repeats_a_player() & typed)
         .select(*SQUAD_KEY, "places", F.posexplode(final_eleven).alias("index", "fielded"))
         .where(F.col("fielded.slot") > STARTERS)
         .selectExpr(

@@ -10,15 +10,7 @@ from touchline.streaming import crawl, game
 def stream_response_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate responses as they arrive; keep each document's first usable one or its failure state."""
     feed = crawl.response_intake(stream_table(spark, data_dir, "payloads"), output_folder(spark, output))
-    return feed.catch_up().selectExpr(
-        "snapshot_id",
-        "endpoint",
-        "attempts",
-        "failures",
-        "kept_attempt",
-        "bigint(octet_length(body)) AS body_bytes",
-        "last_status",
-    )
+    return feed.catch_up().drop("last_attempt", "epoch")
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

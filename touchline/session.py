@@ -1,5 +1,6 @@
 """Spark sessions set up for this library."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -19,7 +20,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.autoBroadcastJoinThreshold": "512k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-    # Stream state grows with the keys seen, so it is kept on disk rather than on the heap.
+    # Without this, a small cached result is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# Stream state grows with the keys seen, so a cluster keeps it on disk rather than on the heap.
+CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -38,9 +44,15 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on one machine."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Fill in the runtime settings that the session leaves unset."""
-    for key, value in RUNTIME_SETTINGS.items():
+    """Fill in the runtime settings that the session leaves unset. One machine gets a partition per core."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (RUNTIME_SETTINGS | (per_core if is_local(spark) else CLUSTER_SETTINGS)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from touchline.storage import glob
 
 COMPACT_AFTER_BATCHES = 32
+MOST_BROADCAST_KEYS = 500_000
 
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("batch", StringType())]
 
@@ -59,12 +60,13 @@ class Table:
     def rows_of(self, groups: DataFrame) -> DataFrame:
         """The current rows that match a row of ``groups`` in all its columns.
 
-        The range of the first column reaches the file scan, which skips unrelated files.
+        The range of the first column reaches the file scan, which skips unrelated files. Unless
+        the groups are very many, they are broadcast and the table is not shuffled.
         """
         leading = groups.columns[0]
-        lowest, highest = groups.agg(F.min(leading), F.max(leading)).first()
-        nearby = self.read().where(F.col(leading).between(lowest, highest))
-        return nearby.join(groups.distinct(), groups.columns, "left_semi")
+        count, lowest, highest = groups.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        wanted = F.broadcast(groups) if count <= MOST_BROADCAST_KEYS else groups.distinct()
+        return self.read().where(F.col(leading).between(lowest, highest)).join(wanted, groups.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Replace what is held under the keys in ``rows``, and return those rows as written.

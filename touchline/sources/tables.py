@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import configure
 from touchline.sources.schemas import table_schema
-from touchline.storage import glob
+from touchline.storage import glob, is_file
 
 FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
@@ -36,8 +36,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """Read one table of a data folder as its files arrive, at most ``files_per_batch`` at a time."""
     file_format = _stored_format(spark, folder, name)
     reader = configure(spark).readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.load(f"{folder}/{{{name}}}.{file_format}", FORMATS[file_format], **_OPTIONS[file_format])
+    path = f"{folder}/{name}.{file_format}"
+    if is_file(spark, path):
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        path = f"{folder}/{{{name}}}.{file_format}"
+    return reader.load(path, FORMATS[file_format], **_OPTIONS[file_format])
 
 
 def _stored_format(spark: SparkSession, folder: str, name: str) -> str:

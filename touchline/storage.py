@@ -2,7 +2,6 @@
 
 import atexit
 import functools
-import re
 import shutil
 import tempfile
 import uuid
@@ -10,8 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _temporary_folder()
 
@@ -60,6 +62,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern`` on any file system that Spark can read, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, path = _hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file rather than a folder."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

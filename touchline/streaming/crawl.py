@@ -26,9 +26,10 @@ def _once(attempts: DataFrame, lateness: str | None) -> DataFrame:
 
 
 def response_intake(payloads: DataFrame, output: str, lateness: str | None = None) -> Feed:
-    """Keep each document's first usable body and counts in ``documents``, and failures in ``quarantine``."""
+    """Keep each document's state in ``documents``, its first usable body in ``bodies``, and ``quarantine`` failures."""
     spark = payloads.sparkSession
     documents = Table(spark, f"{output}/documents", DOCUMENT_KEY)
+    bodies = Table(spark, f"{output}/bodies", DOCUMENT_KEY)
     quarantine = Table(spark, f"{output}/quarantine", ATTEMPT_KEY)
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -39,7 +40,8 @@ def response_intake(payloads: DataFrame, output: str, lateness: str | None = Non
                 held = documents.rows_of(batch.select(*DOCUMENT_KEY))
                 # Counts add up, so a replayed micro-batch must skip the documents that it already reached.
                 states = states.join(held, [*DOCUMENT_KEY, "epoch"], "left_anti").unionByName(held)
-            documents.upsert(_combine_document_states(states))
+            kept = documents.upsert(_combine_document_states(states)).withColumnRenamed("kept_attempt", "attempt")
+            bodies.upsert(batch.select(*ATTEMPT_KEY, "fetched_at", "body").join(kept, ATTEMPT_KEY, "left_semi"))
 
     return Feed(_once(responses.checked(payloads).drop("doc"), lateness), documents, apply)
 
@@ -50,7 +52,7 @@ def _as_document_states(attempts: DataFrame, epoch: int) -> DataFrame:
         attempts=F.lit(1),
         failures=(~usable()).cast("int"),
         kept_attempt=F.when(usable(), F.col("attempt")),
-        body=F.when(usable(), F.col("body")),
+        body_bytes=F.octet_length("body").cast("bigint"),
         last_attempt=F.col("attempt"),
         last_status=F.col("status"),
         epoch=F.lit(epoch).cast("bigint"),
@@ -63,7 +65,7 @@ def _combine_document_states(states: DataFrame) -> DataFrame:
         attempts=F.sum("attempts"),
         failures=F.sum("failures"),
         kept_attempt=F.min("kept_attempt"),
-        body=F.min_by("body", "kept_attempt"),
+        body_bytes=F.min_by("body_bytes", "kept_attempt"),
         last_attempt=F.max("last_attempt"),
         last_status=F.max_by("last_status", "last_attempt"),
         epoch=F.max("epoch"),
