@@ -1,15 +1,24 @@
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import changed_setting
 from touchline.session import build_session
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.log.level": "ERROR",
+    "spark.driver.memory": "8g",
+    # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.log.level": "ERROR"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     yield session
     session.stop()
 
@@ -17,18 +26,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change a session setting for one test."""
-    previous = {}
-
-    def change(key: str, value: object) -> None:
-        previous.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_setting(spark, key, value))
 
 
 @pytest.fixture

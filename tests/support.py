@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -11,6 +12,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,29 +81,48 @@ def rows(frame: DataFrame, columns: str | None = None) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def side_by_side(spark: SparkSession, names: Iterable[str], action: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``action`` for every name, a few at a time. Each result, or its error, is left for its own test."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+
+
 class Stopped(Exception):
     """Stands in for a crash."""
 
 
-def stopping_before(name: str) -> AbstractContextManager:
-    """Make a job stop just before it upserts into the table ``name``."""
-    return _stopping(name, written=False)
+def stopping_before(*names: str) -> AbstractContextManager:
+    """Make a job stop just before it upserts into any of the named tables."""
+    return _stopping(names, written=False)
 
 
-def stopping_after(name: str) -> AbstractContextManager:
-    """Make a job stop just after it has upserted into the table ``name``."""
-    return _stopping(name, written=True)
+def stopping_after(*names: str) -> AbstractContextManager:
+    """Make a job stop just after it has upserted into any of the named tables."""
+    return _stopping(names, written=True)
 
 
-def _stopping(name: str, written: bool) -> AbstractContextManager:
+def _stopping(names: tuple[str, ...], written: bool) -> AbstractContextManager:
     upsert = Table.upsert
 
     def interrupted(target: Table, *arguments: object, **options: object) -> DataFrame:
-        if not target.path.endswith(f"/{name}"):
+        if Path(target.path).name not in names:
             return upsert(target, *arguments, **options)
         if written:
             upsert(target, *arguments, **options)
-        raise Stopped(name)
+        raise Stopped(target.path)
 
     return mock.patch.object(Table, "upsert", interrupted)
 
@@ -116,10 +137,10 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_as_sql(frame: DataFrame, folder: str, statement: str) -> None:
+def assert_same_as_sql(actual: pa.Table, folder: str, statement: str) -> None:
     """Same columns, types and rows in any order; floating-point values may differ in the last digits."""
     with duckdb_over(folder) as connection:
-        actual, expected = frame.toArrow(), pa.table(connection.sql(statement).arrow())
+        expected = pa.table(connection.sql(statement).arrow())
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]

@@ -1,6 +1,7 @@
 """Every named query end to end: on the sample data, on a damaged copy of it, and on empty tables."""
 
 import re
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_as_sql, data_folder, rows
+from tests.support import assert_same_as_sql, changed_setting, data_folder, rows, side_by_side
+from touchline.operators import skew
 from touchline.operators.skew import ROWS_PER_SALT_SETTING
 from touchline.plans import catalogue, sql
 from touchline.sources.schemas import TABLES
@@ -55,40 +57,74 @@ def empty(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", sql.stated())
-def test_matches_its_statement(spark, name, capsys):
-    folder = data_folder("sf0.01")
-    result = QUERIES[name](spark, folder)
-    assert_same_as_sql(result, folder, sql.statement(name))
+def run_all(spark, folder, names):
+    """Each query's result and its rows, which are compared with its statement if it has one."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        found = result.toArrow()
+        if name in sql.stated():
+            assert_same_as_sql(found, folder, sql.statement(name))
+        return result, found
+
+    return side_by_side(spark, names, run)
 
-    result.explain()
-    unscalable = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition"
-    assert not re.findall(unscalable, capsys.readouterr().out)
+
+@pytest.fixture(scope="module")
+def on_sample(spark):
+    return run_all(spark, data_folder("sf0.01"), [*sql.stated(), "player_history_all_fields"])
+
+
+@pytest.fixture(scope="module")
+def on_damaged(spark, damaged):
+    """With salting forced on for these small snapshots, and in a time zone far from UTC."""
+    with (
+        changed_setting(spark, ROWS_PER_SALT_SETTING, 10),
+        mock.patch.object(skew, "MOST_SALTS", 7),
+        changed_setting(spark, "spark.sql.session.timeZone", "Pacific/Chatham"),
+    ):
+        return run_all(spark, damaged, QUERIES)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty):
+    return run_all(spark, empty, QUERIES)
+
+
+@pytest.mark.parametrize("name", sql.stated())
+def test_matches_its_statement(on_sample, name):
+    _, found = on_sample[name].result()
+    assert len(found)
 
 
 @pytest.mark.parametrize("name", sql.stated())
-def test_matches_on_damaged_data_with_salting_in_another_time_zone(spark, setting, damaged, name):
-    setting(ROWS_PER_SALT_SETTING, 10 if name in ("mini_league_standings", "league_communities") else 300)
-    setting("spark.sql.session.timeZone", "Pacific/Chatham")
-    assert_same_as_sql(QUERIES[name](spark, damaged), damaged, sql.statement(name))
+def test_matches_its_statement_on_damaged_data(on_damaged, name):
+    on_damaged[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*sql.stated(), "player_history_all_fields"}))
-def test_models_and_estimates_cope_with_damaged_data(spark, damaged, name):
-    result = QUERIES[name](spark, damaged).toArrow()
-    assert len(result)
-    for field in result.schema:
-        if field.name not in ("actual", "country", "schedule_strength"):
-            assert not pc.any(result[field.name].is_null(nan_is_null=True)).as_py(), field.name
+def test_models_and_estimates_cope_with_damaged_data(on_damaged, name):
+    _, found = on_damaged[name].result()
+    assert len(found)
+    for column in set(found.column_names) - {"actual", "country", "schedule_strength"}:
+        assert not pc.any(found[column].is_null(nan_is_null=True)).as_py(), column
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_has_a_cross_join_a_row_udf_or_a_single_partition(on_damaged, name, capsys):
+    result, _ = on_damaged[name].result()
+    result.explain()
+    unscalable = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition"
+    assert not re.findall(unscalable, capsys.readouterr().out)
 
 
-def test_discovering_history_fields_finds_the_declared_ones(spark):
-    folder = data_folder("sf0.01")
-    discovered, declared = (QUERIES[name](spark, folder) for name in ("player_history_all_fields", "player_history"))
+def test_discovering_history_fields_finds_the_declared_ones(on_sample):
+    discovered, declared = (on_sample[name].result()[0] for name in ("player_history_all_fields", "player_history"))
     assert sorted(discovered.columns) == sorted(declared.columns)
     assert rows(discovered.select(*declared.columns)) == rows(declared)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(on_empty, name):
+    _, found = on_empty[name].result()
+    assert len(found) == 0

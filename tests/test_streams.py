@@ -1,6 +1,7 @@
 """Streams whose files arrive out of order, with restarts and a stop in the middle of a micro-batch."""
 
 import uuid
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_as_sql, at, data_folder, grid, response, rows, stopping_after, table
+from tests.support import (
+    arrow_table,
+    assert_same_as_sql,
+    at,
+    data_folder,
+    grid,
+    response,
+    rows,
+    side_by_side,
+    stopping_after,
+    table,
+)
 from touchline.plans import catalogue, sql
 from touchline.session import CLUSTER_SETTINGS
 from touchline.sinks.table import Table
@@ -47,22 +59,37 @@ class Inbox:
         return stream_table(spark, self.folder, self.name, files_per_batch=1)
 
 
+@pytest.fixture(scope="module")
+def disturbed_runs(spark, tmp_path_factory):
+    """Three runs of every stream, each after a shuffled third of its rows has arrived. The second is stopped."""
+    sample, inboxes = data_folder("sf0.001"), {}
+    for name, (source, _) in STREAMS.items():
+        folder = tmp_path_factory.mktemp(name)
+        for other in TABLES.keys() - {source}:
+            (folder / f"{other}.parquet").symlink_to(f"{sample}/{other}.parquet")
+        inboxes[name] = Inbox(folder, source)
+
+    def run(number, name):
+        inbox = inboxes[name]
+        everything = pq.read_table(f"{sample}/{inbox.name}.parquet")
+        thirds = np.array_split(np.random.default_rng(13).permutation(len(everything)), 3)
+        repeats = thirds[max(number - 1, 0)][::4]
+        inbox.deliver(everything.take([*thirds[number], *repeats]))
+        return catalogue()[name](spark, inbox.folder, f"{inbox.folder}/output")
+
+    first = side_by_side(spark, STREAMS, partial(run, 0))
+    with stopping_after(*[stop_table for _, stop_table in STREAMS.values()]):
+        stopped = side_by_side(spark, STREAMS, partial(run, 1))
+    return first, stopped, side_by_side(spark, STREAMS, partial(run, 2))
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_arrival_order_restarts_and_replays_change_nothing(spark, tmp_path, output, name):
-    source, stop_table = STREAMS[name]
-    sample, run = data_folder("sf0.001"), catalogue()[name]
-    for other in TABLES.keys() - {source}:
-        (tmp_path / f"{other}.parquet").symlink_to(f"{sample}/{other}.parquet")
-    everything, inbox = pq.read_table(f"{sample}/{source}.parquet"), Inbox(tmp_path, source)
-    first, second, third = np.array_split(np.random.default_rng(13).permutation(len(everything)), 3)
-
-    inbox.deliver(everything.take(first))
-    run(spark, inbox.folder, output)
-    inbox.deliver(everything.take([*second, *first[::4]]))
-    with stopping_after(stop_table), pytest.raises(StreamingQueryException):
-        run(spark, inbox.folder, output)
-    inbox.deliver(everything.take([*third, *second[::4]]))
-    assert_same_as_sql(run(spark, inbox.folder, output), sample, sql.statement(name))
+def test_arrival_order_restarts_and_replays_change_nothing(disturbed_runs, name):
+    first, stopped, last = (runs[name] for runs in disturbed_runs)
+    first.result()
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped.result()
+    assert_same_as_sql(last.result().toArrow(), data_folder("sf0.001"), sql.statement(name))
 
 
 def test_a_lower_attempt_that_arrives_later_replaces_the_kept_body(spark, tmp_path, output):
