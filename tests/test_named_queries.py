@@ -1,4 +1,4 @@
-"""Every named query end to end: on the sample data, on a damaged copy of it, and on empty tables."""
+"""Every named query end to end: on the sample data, a damaged copy of it, arbitrary values and empty tables."""
 
 import re
 from unittest import mock
@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tests.arbitrary import write_arbitrary_tables
 from tests.support import assert_same_as_sql, changed_setting, data_folder, rows, side_by_side
 from touchline.operators import skew
 from touchline.operators.skew import ROWS_PER_SALT_SETTING
@@ -80,12 +81,17 @@ def on_damaged(spark, damaged):
     """With salting forced on for these small snapshots, and in a time zone far from UTC."""
     with (
         changed_setting(spark, ROWS_PER_SALT_SETTING, 10),
-        mock.patch.object(skew, "MOST_SALTS", 7),
+        mock.patch.multiple(skew, MOST_SALTS=7, MOST_BROADCAST_ROWS=0),
         changed_setting(spark, "spark.sql.session.timeZone", "Pacific/Chatham"),
     ):
         return run_all(spark, damaged, QUERIES)
 
 
+@pytest.fixture(scope="module")
+def on_arbitrary(spark, tmp_path_factory):
+    return run_all(spark, write_arbitrary_tables(tmp_path_factory.mktemp("arbitrary"), seed=1), sql.stated())
+
+
 @pytest.fixture(scope="module")
 def on_empty(spark, empty):
     return run_all(spark, empty, QUERIES)
@@ -102,6 +108,11 @@ def test_matches_its_statement_on_damaged_data(on_damaged, name):
     on_damaged[name].result()
 
 
+@pytest.mark.parametrize("name", sql.stated())
+def test_matches_its_statement_on_arbitrary_values(on_arbitrary, name):
+    on_arbitrary[name].result()
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*sql.stated(), "player_history_all_fields"}))
 def test_models_and_estimates_cope_with_damaged_data(on_damaged, name):
     _, found = on_damaged[name].result()

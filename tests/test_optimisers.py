@@ -7,11 +7,13 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, data_folder, grid, rows, squad, table
 from touchline.models import transfer_search
 from touchline.models.best_squad import best_squad
 from touchline.models.transfer_plan import points_outlook, transfer_plan
+from touchline.operators.players import gameweek_points
 from touchline.rules import BUDGET, SQUAD_PLACES
 from touchline.sources.tables import read_tables
 
@@ -159,3 +161,26 @@ def test_plans_for_the_sample_data_obey_the_rules_however_managers_are_split(spa
             assert captain in held and pool[snapshot_id, captain].forecast[index] == max(forecasts)
             assert points == pytest.approx(best_lineup(forecasts, types))
     assert replayed > 200
+
+
+def test_plans_made_five_gameweeks_ago_would_have_paid_off(spark):
+    names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks")
+    picks, players, appearances, fixtures, gameweeks, results = read_tables(spark, data_folder("sf0.01"), *names)
+    then = appearances.groupBy("snapshot_id").agg((F.max("gw") - 4).alias("rewound"))
+    rewound = gameweeks.join(then, "snapshot_id").withColumn("is_next", F.expr("id = rewound"))
+    unplayed, all_fit = fixtures.withColumn("finished", F.lit(False)), players.withColumn("status", F.lit("a"))
+    scored = {(snapshot_id, id, gw): points for snapshot_id, id, gw, points in rows(gameweek_points(appearances))}
+
+    outlook = rows(points_outlook(all_fit, appearances, unplayed, rewound, 5), "snapshot_id player_id gws forecast")
+    forecast, actual = np.transpose(
+        [(points, scored.get((*player, gw), 0)) for *player, gws, ahead in outlook for gw, points in zip(gws, ahead)]
+    )
+    assert np.mean((forecast - actual) ** 2) < actual.var()
+
+    plans = transfer_plan(picks, all_fit, appearances, unplayed, rewound, results)
+
+    def mean_points(column):
+        moves = rows(plans.where(f"{column} <> ''"), f"snapshot_id gw {column}")
+        return np.mean([scored.get((snapshot, int(id), gw), 0) for snapshot, gw, ids in moves for id in ids.split(",")])
+
+    assert mean_points("players_in") > mean_points("players_out") + 1

@@ -43,7 +43,7 @@ def test_a_failed_write_is_invisible(spark, output, pairs):
 
 
 def test_compaction_bounds_the_batches_read_and_deletes_nothing(spark, output, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACT_AFTER_BATCHES", 3)
+    monkeypatch.setattr(table_module, "COMPACT_AFTER_BATCHES", 4)
     table = Table(spark, output, ["key"])
     for number in range(4):
         table.upsert(pairs((number % 2, str(number))))
@@ -52,6 +52,14 @@ def test_compaction_bounds_the_batches_read_and_deletes_nothing(spark, output, p
     assert len(list(Path(output).iterdir())) == 5
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, output, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER_BATCHES", 2)
+    table = Table(spark, output, ["key"])
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "sha1(string(id)) AS value"))
+    table.upsert(pairs((1, "changed")))
+    assert len(list(Path(output).iterdir())) == 2
+
+
 def test_an_unwritten_table_says_so(spark, output):
     assert not Table(spark, output).exists()
     with pytest.raises(FileNotFoundError):

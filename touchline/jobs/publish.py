@@ -52,7 +52,7 @@ def publish(payloads: DataFrame, output: str, snapshots_per_run: int = SNAPSHOTS
         snapshots, stored = pending.where(id_range), payloads.where(id_range)
         if resuming:
             stored = stored.join(F.broadcast(snapshots), "snapshot_id", "left_semi")
-        manifest.upsert(_write_run(stored, snapshots, output))
+        _write_run(stored, snapshots, output, manifest)
     return manifest.read().select(*MANIFEST_COLUMNS)
 
 
@@ -77,8 +77,8 @@ def _id_ranges(pending: DataFrame, size: int) -> list[Column]:
     return [snapshot.between(below + 1, top) for below, top in pairwise(sorted({lowest - 1, *cuts, highest}))]
 
 
-def _write_run(payloads: DataFrame, snapshots: DataFrame, output: str) -> DataFrame:
-    """Write every table for ``snapshots``, parsing each response once; return their manifest rows."""
+def _write_run(payloads: DataFrame, snapshots: DataFrame, output: str, manifest: Table) -> None:
+    """Write every table for ``snapshots``, parsing each response once, and then their manifest rows."""
     spark, run = payloads.sparkSession, f"r{uuid.uuid4().hex}"
 
     def write(name: str, rows: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _write_run(payloads: DataFrame, snapshots: DataFrame, output: str) -> DataFr
             }
         )
         write_all(_derived_tables(*[written[name] for name in _LIST_COUNTS]))
-        return checkpoint(_manifest_rows(lists, checked).withColumn("run", F.lit(run)))
+        manifest.upsert(_manifest_rows(lists, checked).withColumn("run", F.lit(run)))
 
 
 def _derived_tables(

@@ -19,7 +19,7 @@ from touchline.operators.players import PLAYER_KEY
 from touchline.operators.schedule import coming_matches
 from touchline.operators.selection import distinct_appearances, latest, listed_players
 from touchline.operators.skew import Salts, each_shard, shard_counts, sharded, spread_groups
-from touchline.operators.squads import MANAGER_KEY, SQUAD_KEY
+from touchline.operators.squads import MANAGER_KEY, player_sets
 from touchline.rules import MOST_FREE_TRANSFERS, SQUAD_PLACES
 from touchline.storage import checkpoint
 
@@ -130,19 +130,19 @@ def _starting_positions(
     picks: DataFrame, manager_gameweeks: DataFrame, gameweeks: DataFrame, pool: DataFrame
 ) -> DataFrame:
     """Each manager's last ``squad`` as pool numbers in order of type, and their ``free`` transfers."""
+    salts = Salts(picks)
 
     def before_next(rows: DataFrame) -> DataFrame:
-        return Salts(rows).join(rows, next_gameweek(gameweeks), ["snapshot_id"]).where("gw < next_gw")
+        return salts.join(rows, next_gameweek(gameweeks), ["snapshot_id"]).where("gw < next_gw")
 
     def places(element_type: int) -> Column:
         of_type = F.filter("held", lambda player: player["element_type"] == element_type)["number"]
         size = SQUAD_PLACES[element_type]
         return F.slice(F.concat(of_type, F.array_repeat(F.lit(VACANT), size)), 1, size)
 
-    last_weeks = before_next(picks).groupBy(*MANAGER_KEY).agg(F.max("gw").alias("gw"))
+    last_squads = latest(before_next(player_sets(picks)), MANAGER_KEY, "gw")
     squads = (
-        Salts(picks)
-        .join(picks.join(last_weeks, SQUAD_KEY, "left_semi"), pool, PLAYER_KEY, "left")
+        salts.join(last_squads.withColumn("player_id", F.explode("players")), pool, PLAYER_KEY, "left")
         .groupBy(*MANAGER_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("element_type", "number"))).alias("held"))
     )

@@ -106,9 +106,8 @@ def elite_differentials(picks: DataFrame, manager_gameweeks: DataFrame, one_in:
 
     Managers are ranked by their total before the current gameweek, and ties stay together.
     """
-    earned = current_results(manager_gameweeks).groupBy(*MANAGER_KEY).agg(
-        F.collect_list(F.struct("gw", "net_points")).alias("results")
-    )
+    results = F.collect_list(F.struct("gw", "net_points")).alias("results")
+    earned = current_results(manager_gameweeks).groupBy(*MANAGER_KEY).agg(results)
     so_far = array_total("results", lambda result: F.when(result["gw"] < F.col("gw"), result["net_points"]))
     field = checkpoint(
         current_squads(picks).join(earned, MANAGER_KEY, "left").select(*SQUAD_KEY, "players", so_far.alias("total"))
@@ -160,6 +159,7 @@ def co_owned_pairs(picks: DataFrame, top: int = 20, fewest_squads: int = 2) -> D
             .where(F.col("pair_rank") <= top)
         )
 
+    # Enough players to form about twice as many pairs as are wanted.
     favourites = F.slice("popular.player_id", 1, 2 * math.isqrt(top) + 3)
     trial = top_pairs(gameweeks.withColumns({"contenders": favourites, "bar": F.lit(fewest_squads)}))
     bars = trial.where(F.col("pair_rank") == top).selectExpr(*GAMEWEEK_KEY, "together AS bar")

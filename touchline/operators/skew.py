@@ -9,6 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from touchline.storage import checkpoint
+
+MOST_BROADCAST_ROWS = 500_000
+
 ROWS_PER_SALT_SETTING = "spark.touchline.rowsPerSalt"
 ROWS_PER_SALT = 250_000
 MOST_SALTS = 4096
@@ -56,6 +60,17 @@ class Salts:
         return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join managers' ``rows`` to a narrow ``lookup``: broadcast if a count finds it small, else salted.
+
+    Adaptive execution would also broadcast it, but only after it had shuffled ``rows``.
+    """
+    lookup = checkpoint(lookup)
+    if lookup.count() <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return Salts(rows).join(rows, lookup, on, how)
+
+
 def shard(shards: Column, *spread_by: str) -> Column:
     """A number below ``shards`` that is the same on every run and spreads ``spread_by`` evenly."""
     return F.pmod(F.xxhash64(*spread_by), shards)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import array_count, array_total, bind, is_true, named, names_that_hold, or_zero, total
 from touchline.operators.players import PLAYER_KEY, gameweek_points
 from touchline.operators.selection import current_results, listed_players
-from touchline.operators.skew import Salts
+from touchline.operators.skew import Salts, lookup_join
 from touchline.rules import FEWEST_STARTERS, GOALKEEPER, SQUAD_PLACES, SQUAD_SIZE, STARTERS, TEAM_LIMIT
 from touchline.sources.schemas import PICK
 
@@ -38,7 +38,7 @@ def player_map(rows: DataFrame, group: list[str], value: Column | str) -> DataFr
 
 def picks_in(picks: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """The picks made in the given ``snapshot_id`` and ``gw`` pairs."""
-    return Salts(picks).join(picks, gameweeks.select(*GAMEWEEK_KEY), GAMEWEEK_KEY, "left_semi")
+    return lookup_join(picks, gameweeks.select(*GAMEWEEK_KEY), GAMEWEEK_KEY, "left_semi")
 
 
 def last_gameweeks(rows: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def _repeats_a_player() -> Column:
 def checked_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
     """One row per squad with its ``places`` and the names of its ``broken_rules``, if any."""
     listed = listed_players(players).select(*PLAYER_KEY, "team", "element_type", F.lit(True).alias("listed"))
-    described = Salts(picks).join(picks, listed, PLAYER_KEY, "left")
+    described = lookup_join(picks, listed, PLAYER_KEY, "left")
     squads = squad_places(described, *[name for name in PICK if name != "slot"], "team", "element_type", "listed")
 
     def armbands(flag: str) -> Column:
@@ -151,11 +151,8 @@ def substitutions(picks: DataFrame, players: DataFrame, appearances: DataFrame)
     """
     outings = appearances.where("minutes_played > 0").groupBy(*PLAYER_KEY).agg(F.collect_set("gw").alias("played_in"))
     known = listed_players(players).select(*PLAYER_KEY, "element_type").join(outings, PLAYER_KEY, "left")
-    described = (
-        Salts(picks)
-        .join(picks, known, PLAYER_KEY, "left")
-        .withColumn("played", is_true(F.array_contains("played_in", F.col("gw"))))
-    )
+    played = is_true(F.array_contains("played_in", F.col("gw")))
+    described = lookup_join(picks, known, PLAYER_KEY, "left").withColumn("played", played)
     typed = F.forall("places", lambda place: is_true(place["element_type"].isin(*SQUAD_PLACES)))
     bench = F.filter("places", lambda place: (place["slot"] > STARTERS) & place["played"])
     final_eleven = F.aggregate(bench, F.slice("places", 1, STARTERS), _bring_on)

@@ -77,6 +77,7 @@ WITH parsed AS (
     FROM league_teams t
     LEFT JOIN fetched_sides s ON s.snapshot_id = t.snapshot_id AND s.team_id = t.id
     LEFT JOIN league_teams o ON o.snapshot_id = t.snapshot_id AND o.id = s.opponent_id
+    WHERE t.short_name IS NOT NULL
     GROUP BY t.snapshot_id, t.short_name
 ), sides AS (
     SELECT *, true AS was_home, team_h AS team_id, team_a AS opponent_id, team_h_score AS gf, team_a_score AS ga,

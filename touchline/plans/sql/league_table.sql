@@ -3,6 +3,7 @@ WITH tallies AS (
            count(*) FILTER (s.gf > s.ga) AS w, count(*) FILTER (s.gf = s.ga) AS d,
            coalesce(sum(s.gf), 0)::BIGINT AS gf, coalesce(sum(s.ga), 0)::BIGINT AS ga
     FROM league_teams t LEFT JOIN fetched_sides s ON s.snapshot_id = t.snapshot_id AND s.team_id = t.id AND s.finished
+    WHERE t.id IS NOT NULL
     GROUP BY ALL
 )
 SELECT snapshot_id, row_number() OVER (PARTITION BY snapshot_id ORDER BY 3 * w + d DESC, gf - ga DESC, ord) AS position,

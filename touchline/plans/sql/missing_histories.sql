@@ -1,5 +1,5 @@
 SELECT p.snapshot_id, p.id AS player_id, item ->> 'web_name' AS name, count(attempt) AS attempts
 FROM fetched_players p
-LEFT JOIN checked c ON c.snapshot_id = p.snapshot_id AND c.endpoint = 'element-summary/' || p.id || '/'
+LEFT JOIN checked c ON c.snapshot_id = p.snapshot_id AND c.kind = 'summary' AND c.path_id = p.id
 GROUP BY ALL
 HAVING count(attempt) = count(reason)

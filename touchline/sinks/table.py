@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from touchline.storage import glob
+from touchline.operators.skew import MOST_BROADCAST_ROWS
+from touchline.storage import glob, stored_bytes
 
+# A table is rewritten as one batch once it has this many, and the later ones hold this share of the
+# first one's bytes. The second condition keeps the cost of rewriting in proportion to the changes.
 COMPACT_AFTER_BATCHES = 32
-MOST_BROADCAST_KEYS = 500_000
+COMPACT_AFTER_GROWTH = 0.25
 
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("batch", StringType())]
 
@@ -65,7 +68,7 @@ class Table:
         """
         leading = groups.columns[0]
         count, lowest, highest = groups.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        wanted = F.broadcast(groups) if count <= MOST_BROADCAST_KEYS else groups.distinct()
+        wanted = F.broadcast(groups) if count <= MOST_BROADCAST_ROWS else groups.distinct()
         return self.read().where(F.col(leading).between(lowest, highest)).join(wanted, groups.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
@@ -73,13 +76,12 @@ class Table:
 
         Keys that are in ``scope`` but not in ``rows`` lose their rows.
         """
-        earlier = len(self._batches())
         marked = rows.withColumn("_removed", F.lit(False))
-        if earlier and scope is not None:
+        if scope is not None and self.exists():
             cleared = scope.select(*self.keys).distinct().withColumn("_removed", F.lit(True))
             marked = marked.unionByName(cleared, allowMissingColumns=True)
         written = self._write(marked, "changes")
-        if earlier >= COMPACT_AFTER_BATCHES:
+        if self._worth_compacting():
             self.replace(self.read())
         return written
 
@@ -91,10 +93,18 @@ class Table:
         batches = self._batches()
         number = int(batches[-1].split("-")[0]) + 1 if batches else 0
         name = f"{number:09d}-{extent}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/batch={name}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/batch={name}")
         self._schema = rows.drop("_removed").schema
         return _live(self._scan([name]))
 
+    def _worth_compacting(self) -> bool:
+        batches = self._batches()
+        if len(batches) < COMPACT_AFTER_BATCHES:
+            return False
+        first, *later = (stored_bytes(self.spark, f"{self.path}/batch={name}") for name in batches)
+        return sum(later) >= COMPACT_AFTER_GROWTH * first
+
     def _batches(self) -> list[str]:
         """The finished batches since the last whole one, oldest first."""
         markers = glob(self.spark, f"{self.path}/batch=*/_SUCCESS")

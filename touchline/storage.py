@@ -72,6 +72,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isFile()
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under ``location``."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
