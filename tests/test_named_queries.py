@@ -117,7 +117,7 @@ def test_matches_its_statement_on_arbitrary_values(on_arbitrary, name):
 def test_models_and_estimates_cope_with_damaged_data(on_damaged, name):
     _, found = on_damaged[name].result()
     assert len(found)
-    for column in set(found.column_names) - {"actual", "country", "schedule_strength"}:
+    for column in set(found.column_names) - {"actual", "country"}:
         assert not pc.any(found[column].is_null(nan_is_null=True)).as_py(), column
 
 

@@ -4,7 +4,7 @@ A *document* is a parsed response, addressed by dotted keys such as 'entry_histo
 a key, the whole value is meant. A *record* is one JSON object as a map from field name to text.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +55,14 @@ def elements(document: Column | str, key: str | None = None, values: str = "stri
     return _get(document, key, f"array<map<string, {values}>>")
 
 
+def partial_elements(document: Column | str, key: str | None, names: Iterable[str]) -> Column:
+    """The array at ``key`` as structs with the text of the named fields; the others are never decoded."""
+    return _get(document, key, f"array<struct<{', '.join(f'{name}: string' for name in names)}>>")
+
+
 def each_field(document: Column | str, key: str, name: str, data_type: str) -> Column:
-    """One field of every element of the array at ``key``, without decoding the others."""
-    texts = _get(document, key, f"array<struct<{name}: string>>")[name]
-    return F.transform(texts, lambda text: read_as(text, data_type))
+    """One typed field of every element of the array at ``key``."""
+    return F.transform(partial_elements(document, key, [name]), lambda element: read_as(element[name], data_type))
 
 
 def array_length(document: Column | str, key: str | None = None) -> Column:

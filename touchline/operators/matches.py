@@ -12,12 +12,13 @@ TEAM_KEY = ["snapshot_id", "team_id"]
 TALLY = ["gp", "w", "d", "l", "gf", "ga", "gd", "pts"]
 
 
-def team_matches(fixtures: DataFrame) -> DataFrame:
-    """Two rows per fixture, one per side, with its own goals (``gf``), ``ga`` and ``difficulty``."""
+def by_side(at_home: str, away: str) -> Column:
+    """One column for a fixture's home side and another for its away side."""
+    return F.expr(f"if(was_home, {at_home}, {away})")
 
-    def by_side(at_home: str, away: str) -> Column:
-        return F.expr(f"if(was_home, {at_home}, {away})")
 
+def team_matches(fixtures: DataFrame) -> DataFrame:
+    """Two rows per fixture, one per side, with its own goals (``gf``), ``ga`` and ``difficulty``."""
     return fixtures.withColumn("was_home", F.explode(F.lit([True, False]))).withColumns(
         {
             "team_id": by_side("team_h", "team_a"),

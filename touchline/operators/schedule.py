@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import array_count, array_total, named, or_zero
 from touchline.functions.names import opponent_label, venue
 from touchline.operators.calendar import next_gameweek
-from touchline.operators.matches import TEAM_KEY, match_results, open_fixtures, scored_fixtures, team_matches
+from touchline.operators.matches import TEAM_KEY, by_side, match_results, open_fixtures, scored_fixtures, team_matches
 from touchline.operators.selection import from_last_capture, listed_teams
 from touchline.rules import DRAW_POINTS, WIN_POINTS
 
@@ -23,13 +23,14 @@ def team_schedule(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
     Slots are not gameweeks: a double gameweek takes two and a blank one none. Postponed matches
     come last. Teams that share a short name share a schedule.
     """
-    names = listed_teams(teams).where("team IS NOT NULL").drop("team_ord")
-    opponents = names.withColumnsRenamed({"team_id": "opponent_id", "team": "opponent"})
+    for side in ("team_h", "team_a"):
+        names = teams.selectExpr("snapshot_id", f"id AS {side}", f"short_name AS {side}_name")
+        fixtures = fixtures.join(names, ["snapshot_id", side], "left")
     order = Window.partitionBy("snapshot_id", "team").orderBy(F.asc_nulls_last("event"), F.desc("was_home"), "ord")
     return (
         team_matches(fixtures)
-        .join(names, TEAM_KEY)
-        .join(opponents, ["snapshot_id", "opponent_id"], "left")
+        .withColumns({"team": by_side("team_h_name", "team_a_name"), "opponent": by_side("team_a_name", "team_h_name")})
+        .where("team IS NOT NULL")
         .withColumns({"slot": F.row_number().over(order).cast("bigint"), "opponent": opponent_label("opponent")})
         .select("snapshot_id", "team", "slot", "ord", "event", "was_home", "opponent", "difficulty")
     )

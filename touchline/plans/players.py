@@ -12,13 +12,13 @@ from touchline.storage import checkpoint, output_folder
 
 def player_names_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's lookup from player id to display name, from stored responses."""
-    return players.short_names(season.decode(read_table(spark, data_dir, "payloads"), "players"))
+    return players.short_names(season.decode(read_table(spark, data_dir, "payloads"), "player_names"))
 
 
 def player_names_full(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each snapshot's lookup from player id to full name with team, from stored responses."""
     payloads = read_table(spark, data_dir, "payloads")
-    return players.full_names(*intake.trusted_lists(payloads, output_folder(spark, output), "players", "teams"))
+    return players.full_names(*intake.trusted_lists(payloads, output_folder(spark, output), "player_names", "teams"))
 
 
 def player_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,6 +34,12 @@ def player_history_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.player_history(summaries, season.player_ids(payloads), fields).drop("extra")
 
 
+def player_history_collect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add newly fetched histories to those collected in ``output`` before, and list what is now held."""
+    progress = loads.collect_histories(read_table(spark, data_dir, "payloads"), output_folder(spark, output))
+    return progress.drop("endpoint")
+
+
 def player_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a dated history of each player's name, team, price and availability."""
     tables = read_tables(spark, data_dir, "players", "snapshots")

@@ -14,7 +14,7 @@ from touchline.storage import output_folder
 def missing_histories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the list of players whose history must be fetched again."""
     payloads = read_table(spark, data_dir, "payloads")
-    missing = histories.missing_histories(payloads, season.decode(payloads, "players"))
+    missing = histories.missing_histories(payloads, season.decode(payloads, "player_names"))
     return write_table(missing, output_folder(spark, output), "histories_to_fetch")
 
 

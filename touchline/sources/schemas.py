@@ -3,17 +3,8 @@
 from collections.abc import Mapping
 
 TEAM = {"id": "bigint", "short_name": "string", "name": "string"}
-PLAYER = {
-    "id": "bigint",
-    "team": "bigint",
-    "web_name": "string",
-    "first_name": "string",
-    "second_name": "string",
-    "element_type": "int",
-    "now_cost": "int",
-    "status": "string",
-    "news": "string",
-}
+PLAYER_NAME = {"id": "bigint", "team": "bigint", "web_name": "string", "first_name": "string", "second_name": "string"}
+PLAYER = {**PLAYER_NAME, "element_type": "int", "now_cost": "int", "status": "string", "news": "string"}
 GAMEWEEK = {"id": "bigint", "is_next": "boolean", "deadline_time": "string"}
 ELEMENT_TYPE = {"id": "bigint", "singular_name": "string", "squad_select": "int"}
 FIXTURE = {

@@ -6,22 +6,33 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import each_field, elements, field, read_as, record, records
+from touchline.functions.documents import (
+    each_field,
+    elements,
+    field,
+    partial_elements,
+    read_as,
+    record,
+    records,
+    typed_fields,
+)
 from touchline.functions.endpoints import BOOTSTRAP, FIXTURES, Endpoint
 from touchline.sources import responses, schemas
 
 
 class SeasonList(NamedTuple):
-    """Where a list of records is found, and the fields declared for them."""
+    """Where a list of records is found, the fields declared for them, and whether others are kept."""
 
     endpoint: Endpoint
     key: str | None
     fields: Mapping[str, str]
+    keeps_extra: bool = True
 
 
 LISTS = {
     "teams": SeasonList(BOOTSTRAP, "teams", schemas.TEAM),
     "players": SeasonList(BOOTSTRAP, "elements", schemas.PLAYER),
+    "player_names": SeasonList(BOOTSTRAP, "elements", schemas.PLAYER_NAME, keeps_extra=False),
     "gameweeks": SeasonList(BOOTSTRAP, "events", schemas.GAMEWEEK),
     "element_types": SeasonList(BOOTSTRAP, "element_types", schemas.ELEMENT_TYPE),
     "fixtures": SeasonList(FIXTURES, None, schemas.FIXTURE),
@@ -38,7 +49,9 @@ def gather_lists(checked: DataFrame, *names: str) -> DataFrame:
     paths = sorted({LISTS[name].endpoint.template for name in names})
 
     def from_first_attempt(source: SeasonList) -> Column:
-        return F.min_by(elements("doc", source.key), F.when(source.endpoint.matches(), F.col("attempt")))
+        endpoint, key, fields, keeps_extra = source
+        array = elements("doc", key) if keeps_extra else partial_elements("doc", key, fields)
+        return F.min_by(array, F.when(endpoint.matches(), F.col("attempt")))
 
     return (
         checked.where(F.col("endpoint").isin(paths) & responses.usable())
@@ -49,11 +62,15 @@ def gather_lists(checked: DataFrame, *names: str) -> DataFrame:
 
 def entries(lists: DataFrame, name: str) -> DataFrame:
     """One typed row per entry of a list. ``extra`` keeps the fields that are not declared."""
-    return records(lists, F.col(name), LISTS[name].fields, ["snapshot_id"])
+    source = LISTS[name]
+    if source.keeps_extra:
+        return records(lists, F.col(name), source.fields, ["snapshot_id"])
+    numbered = lists.select("snapshot_id", F.posexplode(name).alias("ord", "entry"))
+    return numbered.select("snapshot_id", "ord", *typed_fields(F.col("entry"), source.fields))
 
 
 def decode(payloads: DataFrame, name: str) -> DataFrame:
-    """The teams, players, gameweeks, element_types or fixtures of every snapshot."""
+    """The typed entries of one of the ``LISTS``, for every snapshot."""
     return entries(season_lists(payloads, name), name)
 
 
