@@ -137,6 +137,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    with duckdb_over(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_same_as_sql(actual: pa.Table, folder: str, statement: str) -> None:
     """Same columns, types and rows in any order; floating-point values may differ in the last digits."""
     with duckdb_over(folder) as connection:

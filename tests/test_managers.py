@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, data_folder, duckdb_over, grid, rows, squad, table
+from tests.support import at, data_folder, grid, rows, sql_rows, squad, table
 from touchline.operators import communities, managers, ownership
 from touchline.operators.skew import ROWS_PER_SALT_SETTING, Salts
 from touchline.plans.managers import approx_rank_cutoffs
@@ -117,13 +117,13 @@ def test_cutoffs_on_the_sample_data(spark):
     folder, found = data_folder("sf0.01"), defaultdict(list)
     for snapshot_id, gw, *cutoff in rows(approx_rank_cutoffs(spark, folder)):
         found[snapshot_id, gw].append(cutoff)
-    fields = duckdb_over(folder).sql("""
+    fields = """
         SELECT snapshot_id, gw, list(points) FROM (
             SELECT snapshot_id, gw, manager_id, last(points ORDER BY fetched_at) AS points
             FROM manager_gameweeks GROUP BY ALL
         ) WHERE points IS NOT NULL GROUP BY ALL
-    """)
-    for snapshot_id, gw, points in fields.fetchall():
+    """
+    for snapshot_id, gw, points in sql_rows(folder, fields):
         assert_cutoffs_hold(found.pop((snapshot_id, gw)), np.array(points))
     assert not found
 
@@ -150,9 +150,9 @@ def test_owner_estimates_for_widely_owned_players(spark):
 
 def test_owner_estimates_on_the_sample_data(spark):
     folder = data_folder("sf0.01")
-    exact = duckdb_over(folder).sql("""
+    exact = """
         SELECT snapshot_id, player_id, count(DISTINCT manager_id), count(DISTINCT manager_id) FILTER (is_captain),
                min(gw), max(gw)
         FROM picks GROUP BY ALL ORDER BY ALL
-    """)
-    assert_estimates_hold(rows(approx_distinct_owners(spark, folder)), exact.fetchall())
+    """
+    assert_estimates_hold(rows(approx_distinct_owners(spark, folder)), sql_rows(folder, exact))

@@ -80,7 +80,10 @@ def copied_squads(picks: DataFrame) -> DataFrame:
 
 
 def _signing_rules(blocks: DataFrame, depth: int | None) -> DataFrame:
-    """Per gameweek: the squad ``sizes`` that occur, the signature ``depth``, and the players ``by_rarity``."""
+    """Per gameweek: the squad ``sizes`` that occur, the signature ``depth``, and the players ``by_rarity``.
+
+    ``masks[spare]`` holds, as bits, every way to choose ``depth`` of the first ``spare + depth`` places.
+    """
     rarity = (
         blocks.select("snapshot_id", F.explode("players").alias("player_id"))
         .groupBy(*PLAYER_KEY)
@@ -93,7 +96,11 @@ def _signing_rules(blocks: DataFrame, depth: int | None) -> DataFrame:
         F.collect_set(F.array_size("players")).alias("sizes"),
         (fitting if depth is None else F.lit(depth)).cast("int").alias("depth"),
     )
-    return gameweeks.join(rarity, "snapshot_id")
+    masks = f"""
+        transform(sequence(0, {MOST_SPARE}), spare ->
+            filter(sequence(1, shiftleft(1, spare + depth) - 1), mask -> bit_count(mask) = depth))
+    """
+    return gameweeks.withColumn("masks", F.expr(masks)).join(rarity, "snapshot_id")
 
 
 def _signatures(blocks: DataFrame, threshold: Fraction, depth: int | None) -> DataFrame:
@@ -106,7 +113,7 @@ def _signatures(blocks: DataFrame, threshold: Fraction, depth: int | None) -> Da
 
     def choices(prefix: Column) -> Column:
         # A mask may reach past a tiny squad's end; the shorter choice is then a signature too.
-        masks = F.expr("filter(sequence(1, shiftleft(1, spare + depth) - 1), mask -> bit_count(mask) = depth)")
+        masks = F.get("masks", spare)
         return F.transform(masks, lambda mask: F.xxhash64(F.filter(prefix, lambda _, at: F.bit_get(mask, at) == 1)))
 
     partner_sizes = F.filter("sizes", lambda other: F.least(size, other) * bottom >= F.greatest(size, other) * top)
