@@ -4,8 +4,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import changed_setting
-from touchline.session import build_session
+from touchline.session import build_session, changed_setting
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.arbitrary import write_arbitrary_tables
-from tests.support import assert_same_as_sql, changed_setting, data_folder, rows, side_by_side
+from tests.support import assert_same_as_sql, data_folder, rows, side_by_side
 from touchline.operators import skew
 from touchline.operators.skew import ROWS_PER_SALT_SETTING
 from touchline.plans import catalogue, sql
+from touchline.session import changed_setting
 from touchline.sources.schemas import TABLES
 
 QUERIES = catalogue()

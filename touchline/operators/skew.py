@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from touchline.session import shuffle_partitions
 from touchline.storage import checkpoint
 
 MOST_BROADCAST_ROWS = 500_000
@@ -71,6 +72,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return Salts(rows).join(rows, lookup, on, how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Hint that a narrow ``lookup`` be broadcast if a count finds it small. A larger one is joined by shuffle."""
+    return F.broadcast(lookup) if lookup.count() <= MOST_BROADCAST_ROWS else lookup
+
+
 def shard(shards: Column, *spread_by: str) -> Column:
     """A number below ``shards`` that is the same on every run and spreads ``spread_by`` evenly."""
     return F.pmod(F.xxhash64(*spread_by), shards)
@@ -112,7 +118,7 @@ def sharded(rows: DataFrame, counts: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` before work that is heavy for its input, which adaptive execution would merge."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:

@@ -1,8 +1,9 @@
 """Spark sessions set up for this library."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -66,6 +67,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return configure(builder.getOrCreate())
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a block, then put back what the session had."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:

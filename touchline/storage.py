@@ -5,16 +5,17 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.session import is_local
+from touchline.session import changed_setting, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +51,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new Parquet table in ``folder``, by default the shared one, and continue from there.
+
+    Unlike a checkpoint, the table is compressed and can be read by column. The shuffle files that
+    went into it are released as soon as it is complete.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    with changed_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``saved`` whose tables last until the end of the block, in a new folder that is then removed."""
+    folder = output_folder(spark, None)
+    try:
+        yield functools.partial(saved, folder=folder)
+    finally:
+        file_system, path = _hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several actions read them. Lost blocks are recomputed from lineage."""
