@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.components import component_roots
 from touchline.operators.skew import Salts, shard_counts, sharded, spread_groups
 from touchline.operators.squads import MANAGER_KEY
 from touchline.storage import checkpoint
@@ -60,39 +61,3 @@ def _label_shard(profiles: pa.Table) -> pa.Table:
             low, high = sorted((root(manager), root(first_member.setdefault(league, manager))))
             parent[high] = low
     return profiles.select([*MANAGER_KEY, "league_ids"]).append_column("node", pa.array(map(root, managers)))
-
-
-def component_roots(edges: DataFrame) -> DataFrame:
-    """Turn edges from a ``node`` to a lower ``target`` into one edge per node, to its component's lowest.
-
-    This alternates the small-star and large-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Passes grow with the logarithm of the longest chain.
-    """
-    edges = checkpoint(edges.distinct())
-    while not (edges.isEmpty() or _are_stars(edges)):
-        edges = checkpoint(_large_star(checkpoint(_small_star(edges))))
-    return edges
-
-
-def _lowest_targets(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(*_NODE).agg(F.min("target").alias("lowest"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node, and all its other targets, at its lowest target."""
-    linked = edges.join(_lowest_targets(edges), _NODE)
-    return linked.selectExpr("snapshot_id", "if(target = lowest, node, target) AS node", "lowest AS target").distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge on to its target's own lowest target."""
-    onward = _lowest_targets(edges).withColumnRenamed("node", "target")
-    linked = Salts(edges, _TARGET).join(edges, onward, _TARGET, "left", spread_by=["node"])
-    return linked.selectExpr(*_NODE, "coalesce(lowest, target) AS target").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two targets, and no target has one of its own."""
-    ends = edges.selectExpr("snapshot_id", "stack(2, node, true, target, false) AS (node, leaves)")
-    degrees = ends.groupBy(*_NODE).agg(F.count("*").alias("edges"), F.bool_or("leaves").alias("leaves"))
-    return degrees.where("leaves AND edges > 1").isEmpty()

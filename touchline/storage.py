@@ -17,6 +17,9 @@ from touchline.session import changed_setting, is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Any way to compute rows once and continue from the stored result.
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -65,7 +68,7 @@ def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """A ``saved`` whose tables last until the end of the block, in a new folder that is then removed."""
     folder = output_folder(spark, None)
     try:
@@ -91,6 +94,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with its file system's scheme, which means the same on every machine."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file rather than a folder."""
     file_system, path = _hadoop_path(spark, location)
