@@ -140,8 +140,14 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def redact(documents: DataFrame, secrets: DataFrame, filler: str = "[REDACTED]") -> DataFrame:
-    """``documents`` with all their columns, and ``filler`` in the text in place of each run of ``secrets``."""
+    """``documents`` with all their columns, and ``filler`` in the text in place of each run of ``secrets``.
+
+    If they have a column ``n_chars``, a changed text gets its new length there.
+    """
     found = merged_spans(secrets.selectExpr("doc_id", "byte_start AS start", "byte_end AS end"))
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
     text = without_spans(F.col("row.text"), F.col("spans"), filler)
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    changed = F.col("row").withField("text", text)
+    if "n_chars" in documents.columns:
+        changed = changed.withField("n_chars", F.length(text).cast(documents.schema["n_chars"].dataType))
+    return rows.select(F.when(F.isnull("spans"), F.col("row")).otherwise(changed).alias("row")).select("row.*")

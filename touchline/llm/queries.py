@@ -4,12 +4,33 @@ The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as Parqu
 and digests in place of the operators' texts and spans, so that two runs are cheap to compare.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import named
-from touchline.llm import credentials, decontamination, quality
+from touchline.functions.columns import named, or_zero
+from touchline.llm import (
+    credentials,
+    decontamination,
+    jaccard,
+    languages,
+    license_notices,
+    licenses,
+    packing,
+    quality,
+    substrings,
+    token_counts,
+    warc,
+)
 from touchline.llm.corpus import read_corpus_table
+from touchline.llm.tokenization import tokenizer_file
+from touchline.storage import output_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 1
+TOKEN_LIMIT = 4096
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +38,69 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
+def packing_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens."""
+    documents = read_corpus_table(spark, folder, "documents")
+    pieces = packing.token_pieces(documents, tokenizer_file(BYTE_TOKENIZER, tokenizers), END_OF_DOCUMENT)
+    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def language_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's predicted language, by a model from which a fifth of the documents are held out."""
+    documents = read_corpus_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = languages.fit_languages(documents.where(~held_out), tokenizer_file(PIECE_TOKENIZER, tokenizers))
+    predicted = languages.identify_languages(documents, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, by five-word shingles and a Jaccard similarity of 0.75."""
+    return jaccard.near_duplicates(read_corpus_table(spark, folder, "documents"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences, and where it names one of the three most common."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    names = F.filter("matches", lambda match: match["template"] < len(license_notices.NAMES))
+    summary = named(
+        n_base=F.size(names).cast("bigint"),
+        first_word=F.array_min(names["start"]),
+        last_word=F.array_max(names["start"]),
+        base_labels=labels(names),
+        labels=labels(F.col("matches")),
+        score=or_zero(F.array_max("matches.score")),
+    )
+    return licenses.scan_licenses(read_corpus_table(spark, folder, "documents")).select("doc_id", "n_words", *summary)
+
+
+def archive_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, then list the records that the archives hold. A damaged record is an error."""
+    pages = read_corpus_table(spark, folder, "pages")
+    records = warc.read_archives(warc.write_archives(pages, output_folder(spark, output), datetime.now(UTC)))
+    damage = F.raise_error(F.format_string("%s at byte %d of %s", "error", "offset", "path"))
+    page_id = F.when(F.col("error").isNull(), warc.page_id_of("record_id")).otherwise(damage)
+    refers_to = warc.page_id_of("refers_to").alias("refers_to")
+    return records.select(page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def token_count_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
+    documents = read_corpus_table(spark, folder, "documents")
+    counts = token_counts.count_tokens(documents, tokenizer_file(PIECE_TOKENIZER, tokenizers))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur twice."""
+    cleaned = substrings.remove_repeats(read_corpus_table(spark, folder, "documents"))
+    digests = named(n_spans=F.size("spans").cast("bigint"), kept_sha256=F.sha2("kept", 256))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics, likelihood ratio and verdict."""
     return quality.judge_quality(read_corpus_table(spark, folder, "documents"), trusted_documents(spark, folder))
