@@ -5,14 +5,17 @@ Many values travel as one flat array and its ``bounds``: value ``i`` is ``flat[b
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 SLICE_BYTES = 2 << 20
 
 # Which bytes belong to a word, for ``split_words``.
@@ -42,6 +45,19 @@ def map_slices(
     return rows.mapInArrow(run, schema)
 
 
+def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """``make`` for use in tasks, called only once by each Python worker however many tasks that runs."""
+    # A worker unpacks a broadcast value once and keeps it, so an empty one is a place to leave things.
+    shelf = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return get
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values, and their bounds."""
     values = values.cast(pa.large_binary())
@@ -69,6 +85,17 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[pa.Array, np.n
     return words, np.searchsorted(np.flatnonzero(begins), bounds)
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value, taken eight bytes at a time. No value may be empty."""
+    data, bounds = flat_bytes(values)
+    lengths = np.diff(bounds)
+    value, place = enumerate_items(lengths + 7 >> 3)
+    left = lengths[value] - 8 * place
+    octets = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)[bounds[value] + 8 * place]
+    own_bytes = octets << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    return np.add.reduceat(mix(own_bytes ^ mix(left)), np.flatnonzero(place == 0))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of values with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.llm.batches import binary_values, bounds_of, enumerate_items, map_slices
+from touchline.llm.batches import binary_values, bounds_of, enumerate_items, map_slices, per_worker
 from touchline.llm.corpus import texts
 from touchline.llm.tokenization import TOKEN_ID, JsonTokenizer
 from touchline.operators.skew import shard
@@ -44,12 +44,11 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacit
     and its ``ids`` as little-endian unsigned 32-bit numbers. An empty text is one piece, its end id.
     For other odd rows see ``touchline.llm.corpus``.
     """
+    tokenizer = per_worker(documents.sparkSession, lambda: JsonTokenizer(tokenizer_path))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or JsonTokenizer(tokenizer_path)
-            ids, bounds = tokenizer.encode(batch["text"])
+            ids, bounds = tokenizer().encode(batch["text"])
             tokens = np.diff(bounds) + 1
             row, number = enumerate_items(-(-tokens // capacity))
             lengths = np.minimum(tokens[row] - number * capacity, capacity)

@@ -13,12 +13,11 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from touchline.llm.batches import binary_values, flat_bytes
+from touchline.llm.batches import binary_values, flat_bytes, hash_values
 
 TOKEN_ID = np.dtype("<u4")
 
-_MOST_CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 64
+_MOST_CACHED_BYTES = 48 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -90,7 +89,7 @@ class JsonTokenizer:
         self._model.no_truncation()
         self._model.no_padding()
         self._cuts = _safe_cuts(self._model)
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and their bounds."""
@@ -102,9 +101,7 @@ class JsonTokenizer:
             begins[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF) & (data[2:] == ord(" "))
         begins[bounds] = True
         edges = np.flatnonzero(begins)
-        words = binary_values(data, edges).dictionary_encode()
-        coded = self._encode_words(words.dictionary.cast(pa.large_string()).to_pylist())
-        ids, word_bounds = flat_bytes(pa.array(coded, pa.large_binary()).take(words.indices))
+        ids, word_bounds = flat_bytes(self._recall(binary_values(data, edges)))
         return ids.view(TOKEN_ID), word_bounds[np.searchsorted(edges, bounds)] // TOKEN_ID.itemsize
 
     def counts(self, texts: pa.Array) -> np.ndarray:
@@ -119,15 +116,36 @@ class JsonTokenizer:
         """Whether the tokens on each side of two characters are provably independent of the other side."""
         return (before + after).isascii() and self._cuts[ord(before), ord(after)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        new = [word for word in words if word not in self._known]
-        encoding = self._model.encode(new, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-        found = dict(zip(new, binary_values(np.array(encoding.ids, TOKEN_ID), bounds).to_pylist()))
-        coded = [found[word] if word in found else self._known[word] for word in words]
-        if len(self._known) < _MOST_CACHED_WORDS:
-            self._known.update(item for item in found.items() if len(item[0]) <= _LONGEST_CACHED_WORD)
-        return coded
+    def _forget(self) -> None:
+        """Empty the cache: words and their ids by number, and those numbers in order of the words' hashes."""
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, encoding only those that the cache lacks."""
+        if self._words.nbytes + self._ids.nbytes > _MOST_CACHED_BYTES:
+            self._forget()
+        hashed = pa.array(hash_values(words)).dictionary_encode()
+        hashes, codes = hashed.dictionary.to_numpy(), hashed.indices.to_numpy()
+        example, numbers = np.empty((2, len(hashes)), np.int32)
+        example[codes] = np.arange(len(codes))
+        order = np.argsort(hashes)
+        places, ends = (np.searchsorted(self._hashes, hashes[order], side) for side in ("left", "right"))
+        known, new = places < ends, order[places == ends]
+        numbers[order[known]], numbers[new] = self._numbers[places[known]], len(self._words) + np.arange(len(new))
+
+        self._hashes = np.insert(self._hashes, places[~known], hashes[new])
+        self._numbers = np.insert(self._numbers, places[~known], numbers[new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(example[new]))])
+        self._words = pa.concat_arrays([self._words, words.take(example[new])])
+        no_collision = self._words.take(numbers[codes]).equals(words)
+        return self._ids.take(numbers[codes]) if no_collision else self._encode_words(words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._model.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binary_values(np.array(encoding.ids, TOKEN_ID), bounds)
 
 
 def _safe_cuts(model: tokenizers.Tokenizer) -> np.ndarray:
