@@ -58,6 +58,6 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, size):
 
 def test_junk_at_the_end_of_a_long_text_counts(spark):
     texts = [passage(seed, 300) for seed in range(40)]
-    texts.append(f"{passage('head', 3000)} {passage('tail', 6000).replace(' ', ' ||| ')}")
+    texts.append(f"{passage('head', 3000)} {passage('tail', 6000).replace(' ', '||| ')}")
     judged = judge_quality(corpus(texts), spark.range(30).toDF("doc_id"))
     assert rows(judged.where("NOT kept"), "doc_id base_failed") == [(40, False)]
