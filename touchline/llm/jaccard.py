@@ -4,10 +4,11 @@ Candidates come from the segment signatures of ``touchline.llm.segments`` and ar
 shingles themselves. No group is ever expanded into all its pairs:
 
 1. Sets with so many unshared segments that they can have no partner are ruled out.
-2. Copies of a text are replaced by one of them.
-3. Each set is tried against the lowest holder of a few of its segments, which joins most near copies.
-4. The full index, with one-deletion neighbourhoods, then finds every link between *different*
-   components. Each set spends its probes on the shortest lists.
+2. Copies of a text are replaced by one of them, and the test is repeated with a segment per shingle.
+3. The other sets are indexed by their segments and one-deletion neighbourhoods.
+4. Each is tried against the lowest holder of a few of its segments, which joins most near copies.
+5. Probing the index then finds every link between *different* components. Each set spends its probes
+   on the shortest lists.
 """
 
 from collections.abc import Iterator
@@ -34,10 +35,8 @@ _REACH_GROWTH = 64
 
 # ``margin`` is how many of its segments a set must share in this band before it can have a partner.
 _VISITOR = np.dtype([("doc_id", "i8"), ("size", "i4"), ("margin", "i4"), ("band", "i1")])
-_POSTING = (
-    "doc_id bigint, component bigint, home boolean, band int, margin int, allowance int, "
-    "segment int, signature bigint, deleted boolean"
-)
+_SET = np.dtype([("doc_id", "i8"), ("size", "i8")])
+_POSTING = "doc_id bigint, home boolean, allowance int, segment int, signature bigint, deleted boolean, seed boolean"
 _LIST = ["signature", "deleted"]
 _TILE = [*_LIST, "led", "probe_block", "block"]
 
@@ -54,11 +53,13 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(),
     documents = texts(documents)
     with scratch_tables(documents.sparkSession) as save:
         screened = save(_screen(documents, similarity))
-        suspects = save(documents.join(screened.where("suspect"), "doc_id", "semi"))
-        sets = save(_sketched(suspects.groupBy("text").agg(F.min("doc_id").alias("doc_id")), similarity))
-        roots = _connect(sets, similarity, block_rows, save)
-        labels = save(_labelled(sets, roots).select("digest", "component"))
-        members = suspects.select("doc_id", F.sha2("text", 256).alias("digest")).join(labels, "digest")
+        suspect_ids = broadcast_if_small(screened.where("suspect").select("doc_id"))
+        suspects = save(documents.join(suspect_ids, "doc_id", "semi"))
+        distinct = save(suspects.groupBy("text").agg(F.min("doc_id").alias("doc_id")))
+        sets = save(_sketched(distinct.join(_screen_finely(distinct, similarity), "doc_id", "semi"), similarity))
+        digest = F.sha2("text", 256).alias("digest")
+        labels = save(_labelled(distinct.select("doc_id", digest), _connect(sets, similarity, block_rows, save)))
+        members = suspects.select("doc_id", digest).join(labels.drop("doc_id"), "digest")
         result = named(n_shingles=F.col("size").cast("bigint"), component_id=F.coalesce("component", "doc_id"))
         return saved(screened.join(members, "doc_id", "left").select("doc_id", *result))
 
@@ -80,21 +81,30 @@ def _screen(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return Keys(*map(np.concatenate, zip(*parts)))
 
     expected = text_bytes(documents) // _TEXT_BYTES_PER_SIGNATURE
-    shared = repeated_keys(documents, extract, _VISITOR, expected, all_owners=True)
-    by_band = shared.groupBy(*_VISITOR.names).agg(F.sum("repeats").alias("shared"))
-    return by_band.groupBy("doc_id", "size").agg(F.expr("bool_or(size > 0 AND shared >= margin) AS suspect"))
+    by_band = repeated_keys(documents, extract, _VISITOR, expected, all_owners=True)
+    return by_band.groupBy("doc_id", "size").agg(F.expr("bool_or(size > 0 AND repeats >= margin) AS suspect"))
+
+
+def _screen_finely(distinct_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share enough single shingles for a partner. Boilerplate alone seldom gets one this far."""
+
+    def extract(batch: pa.RecordBatch) -> Keys:
+        hashes, sizes = similarity.hashed_sets(batch["text"])
+        return Keys(np.rec.fromarrays([batch["doc_id"].to_numpy(), sizes], _SET), sizes, hashes)
+
+    shared = repeated_keys(distinct_texts, extract, _SET, text_bytes(distinct_texts) // _TEXT_BYTES_PER_SIGNATURE)
+    return shared.where(100 * F.col("repeats") >= similarity.percent * F.col("size"))
 
 
 def _sketched(distinct_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text with its ``digest``, and its set's ``size`` and ``sketch``."""
+    """Each text with its set's ``size`` and ``sketch``."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             hashes, sizes = similarity.hashed_sets(batch["text"])
             yield [batch["doc_id"], batch["text"], sizes, parity_sketches(hashes, sizes)]
 
-    sets = map_slices(distinct_texts, convert, "doc_id bigint, text string, size bigint, sketch array<bigint>")
-    return sets.withColumn("digest", F.sha2("text", 256))
+    return map_slices(distinct_texts, convert, "doc_id bigint, text string, size bigint, sketch array<bigint>")
 
 
 def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Save) -> DataFrame:
@@ -103,19 +113,18 @@ def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Sav
     While the lists to be probed are long, a pass reads only their first blocks. The links found there
     merge components, which shortens the lists. The last pass always reads every block.
     """
-    postings = save(_postings(sets.withColumn("component", F.col("doc_id")), similarity))
+    postings = save(_postings(sets, similarity))
     roots = component_roots(_verified(_seed_pairs(postings, save), sets, similarity), save)
     reach = 1
     while True:
-        sets = _labelled(sets, roots)
-        sets = save(sets.join(_contested(save(_postings(sets, similarity)), save), "doc_id", "semi"))
-        if sets.isEmpty():
+        postings = save(_contested(_labelled(postings, roots), save))
+        probes = save(_allocate(postings, broadcast_if_small(save(_list_sizes(postings)))))
+        mean_cost = probes.agg(F.avg("cost")).first()[0]
+        if mean_cost is None:
             return roots
-        postings = save(_postings(sets, similarity, full=True))
-        probes = save(_allocate(postings, save(_list_sizes(postings))))
-        complete = (probes.agg(F.avg("cost")).first()[0] or 0) <= reach * block_rows
+        complete = mean_cost <= reach * block_rows
         tiles = _tiles(probes, postings, block_rows, None if complete else reach, save)
-        pairs = save(_candidates(*tiles, sets, similarity))
+        pairs = save(_candidates(*tiles, _labelled(sets, roots), similarity))
 
         # One link settles a pair of components, so the likeliest is tried before the others.
         likeliest = pairs.groupBy("node", "target").agg(F.min(F.struct("distance", "doc_id", "other")).alias("pair"))
@@ -127,13 +136,13 @@ def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Sav
         reach *= _REACH_GROWTH
 
 
-def _labelled(sets: DataFrame, roots: DataFrame) -> DataFrame:
-    moved = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    moved = rows.join(broadcast_if_small(roots.withColumnRenamed("node", "doc_id")), "doc_id", "left")
     return moved.withColumn("component", F.coalesce("target", "doc_id")).drop("target")
 
 
-def _postings(sets: DataFrame, similarity: Similarity, full: bool = False) -> DataFrame:
-    """The signatures of filled segments; with ``full``, also those of empty ones and of neighbourhoods.
+def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The index: every set's segment subsets and their neighbourhoods (``deleted``), in all its bands.
 
     Probing a segment's subset is one step, and its neighbourhood a second. A set's ``allowance`` is how
     many of these steps it can leave out at home and still find every partner that is no larger.
@@ -142,38 +151,34 @@ def _postings(sets: DataFrame, similarity: Similarity, full: bool = False) -> Da
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for visit in similarity.visits(*similarity.hashed_sets(batch["text"])):
-                kinds = [(visit.subsets(), False)]
-                per_set = [
-                    *(batch[name].to_numpy()[visit.rows] for name in ("doc_id", "component")),
-                    np.full(len(visit.rows), visit.home),
-                    visit.band,
-                    np.bincount(kinds[0][0].row) - similarity.widest_gap(visit),
-                    2 * visit.segments - similarity.gap(visit.sizes, visit.sizes) - 1,
-                ]
-                if full:
-                    kinds += [(visit.empty_subsets(), False), (visit.neighbourhoods(), True)]
-                for (row, segment, signature), deleted in kinds:
-                    yield [*(column[row] for column in per_set), segment, signature, np.full(len(row), deleted)]
-
-    return map_slices(sets.select("doc_id", "component", "text"), convert, _POSTING)
+                allowance = 2 * visit.segments - similarity.gap(visit.sizes, visit.sizes) - 1
+                per_set = [batch["doc_id"].to_numpy()[visit.rows], np.full(len(visit.rows), visit.home), allowance]
+                for (row, segment, signature), deleted, seeds in (
+                    (visit.subsets(), False, _SEED_SEGMENTS),
+                    (visit.empty_subsets(), False, 0),
+                    (visit.neighbourhoods(), True, 0),
+                ):
+                    flags = [np.full(len(row), deleted), segment < seeds]
+                    yield [*(column[row] for column in per_set), segment, signature, *flags]
+
+    return map_slices(sets.select("doc_id", "text"), convert, _POSTING)
 
 
 def _seed_pairs(postings: DataFrame, save: Save) -> DataFrame:
     """Pair each set with those that are the lowest holder of most of its first segments."""
-    early = postings.where(F.col("segment") < _SEED_SEGMENTS)
+    early = postings.where("seed")
     holders = early.groupBy("signature").agg(*named(other=F.min("doc_id"), last=F.max("doc_id")))
-    votes = early.join(save(holders.where("other < last")), "signature").where("other < doc_id")
+    votes = early.join(broadcast_if_small(save(holders.where("other < last"))), "signature").where("other < doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "other"))
     best = votes.groupBy("doc_id", "other").count().withColumn("place", place).where(F.col("place") <= _SEEDS_PER_SET)
     return best.selectExpr("doc_id AS node", "other AS target", "doc_id", "other")
 
 
 def _contested(postings: DataFrame, save: Save) -> DataFrame:
-    """The sets that share enough segments with other components to have a partner there."""
-    holders = postings.groupBy("signature").agg((F.min("component") < F.max("component")).alias("contested"))
-    marked = postings.join(broadcast_if_small(save(holders.where("contested"))), "signature", "left")
-    by_band = marked.groupBy("doc_id", "band", "margin").agg(F.count("contested").alias("shared"))
-    return by_band.where("shared >= margin")
+    """The postings at which two components can meet. Neighbourhoods are never matched with each other."""
+    meeting = F.expr("min(component) < max(component) AND NOT bool_and(deleted) AS contested")
+    contested = save(postings.groupBy("signature").agg(meeting).where("contested"))
+    return postings.join(broadcast_if_small(contested), "signature", "semi")
 
 
 def _list_sizes(postings: DataFrame) -> DataFrame:

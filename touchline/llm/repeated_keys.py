@@ -1,9 +1,10 @@
-"""Find out which of very many hash keys occur more than once, in one compact shuffle.
+"""Find out which of very many hash keys occur more than once, in a compact shuffle there and back.
 
 Deduplication starts by ruling out the bulk of a corpus, which shares nothing with the rest. A row per
-key would cost more than the text itself. So keys travel in parcels, four bytes each, to buckets whose
-number grows with the corpus. A key that repeats within a task's load is settled there and sent on only
-once, which keeps a key that is everywhere from crowding its bucket.
+key would cost more than the text itself. So each load of keys is dealt in parcels, four bytes a key,
+to buckets whose number grows with the corpus, and the buckets answer each load with its repeats. A key
+that repeats within a load is settled there and sent on only once, which keeps a key that is everywhere
+from crowding its bucket.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,11 +21,13 @@ from touchline.session import shuffle_partitions
 
 KEYS_AT_ONCE = 1 << 20
 
-_PARCEL = "bucket bigint, owners binary, counts binary, tags binary"
+# A load has one parcel of its owners and their settled repeats. Its others hold keys (tags) and their holders.
+_ANSWER = "load bigint, owners binary, settled binary, holders binary"
+_PARCEL = f"bucket bigint, {_ANSWER}, tags binary"
 
 
 class Keys(NamedTuple):
-    """Records of ``owners``, how many keys each holds (``counts``), and those 64-bit ``keys`` in order."""
+    """Records of ``owners`` with a ``doc_id``, how many keys each holds, and those 64-bit ``keys`` in order."""
 
     owners: np.ndarray
     counts: np.ndarray
@@ -38,7 +41,7 @@ def repeated_keys(
     expected_keys: int,
     all_owners: bool = False,
 ) -> DataFrame:
-    """Rows of an owner's fields and ``repeats``, which add up to how many of its keys occur twice or more.
+    """A row per owner with its fields and ``repeats``: how many of its keys occur twice or more.
 
     No repeat is missed, and about one lone key in two thousand is taken for one. Owners without
     repeats have no row unless ``all_owners`` is set. ``expected_keys`` only sizes the buckets.
@@ -49,15 +52,19 @@ def repeated_keys(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for load in _loads(map(extract, batches)):
-            yield from _parcels(load, buckets, all_owners)
+            if len(load.owners):
+                yield from _parcels(load, buckets)
 
-    def receive(parcels: pa.Table) -> pa.Table:
-        owners, repeats = _count_repeats(parcels, owner_type)
-        return pa.table([*(owners[name].copy() for name in owner_type.names), repeats], schema=schema)
+    def add_up(answers: pa.Table) -> pa.Table:
+        owners, holders = _unpacked(answers, "owners", owner_type), _unpacked(answers, "holders", np.int32)
+        repeats = _unpacked(answers, "settled", np.int32) + np.bincount(holders, minlength=len(owners))
+        told = (repeats > 0) | all_owners
+        return pa.table([*(owners[name][told] for name in owner_type.names), repeats[told]], schema=schema)
 
     # A fixed order makes a task that is run again send the very same parcels.
     parcels = map_slices(documents.sortWithinPartitions("doc_id"), send, _PARCEL)
-    return spread_groups(parcels, "bucket").applyInArrow(receive, from_arrow_schema(schema))
+    answers = spread_groups(parcels, "bucket").applyInArrow(_answer, _ANSWER)
+    return answers.groupBy("load").applyInArrow(add_up, from_arrow_schema(schema))
 
 
 def _loads(parts: Iterator[Keys]) -> Iterator[Keys]:
@@ -68,48 +75,42 @@ def _loads(parts: Iterator[Keys]) -> Iterator[Keys]:
         yield Keys(*map(np.concatenate, zip(*held)))
 
 
-def _parcels(load: Keys, buckets: int, all_owners: bool) -> Iterator[list]:
-    """One parcel without tags for the repeats within ``load``, then one per bucket for its distinct keys."""
-    keys = mix(load.keys)
+def _parcels(load: Keys, buckets: int) -> Iterator[list]:
+    name, keys = load.owners["doc_id"][0], mix(load.keys)
     holder = np.repeat(np.arange(len(load.owners), dtype=np.int32), load.counts)
     order = np.argsort(keys)
     ordered = keys[order]
     repeated, sent = np.zeros((2, len(keys)), bool)
     repeated[order[has_equal_neighbour(ordered)]] = True
     sent[order[run_starts(ordered)]] = True
-
-    settled = np.bincount(holder[~sent], minlength=len(load.owners)).astype(np.int32)
-    told = (settled > 0) | all_owners
-    yield [[int(keys.sum()) % buckets], [load.owners[told].tobytes()], [settled[told].tobytes()], [None]]
+    settled = np.bincount(holder[repeated], minlength=len(load.owners)).astype(np.int32)
+    yield [[name % buckets], [name], [load.owners.tobytes()], [settled.tobytes()], [None], [None]]
 
     keys = keys[sent]
     bucket = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    # A tag is 31 bits of the key, and a last bit for a key that is already known to repeat.
+    # A tag is 31 bits of the key, and a last bit for a key that is already settled.
     tags = (keys.astype(np.uint32) << 1 | repeated[sent])[order]
     bucket, holder = bucket[order], holder[sent][order]
-    runs = np.append(run_starts(bucket, holder), len(tags))
-    parcels = np.append(run_starts(bucket), len(tags))
-    run_bounds = np.searchsorted(runs, parcels)
-    yield [
-        bucket[parcels[:-1]],
-        binary_values(load.owners[holder[runs[:-1]]], run_bounds),
-        binary_values(np.diff(runs).astype(np.int32), run_bounds),
-        binary_values(tags, parcels),
-    ]
-
-
-def _count_repeats(parcels: pa.Table, owner_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    def unpacked(chosen: pa.Table, column: str, dtype: np.dtype) -> np.ndarray:
-        return flat_bytes(chosen[column].combine_chunks())[0].view(dtype)
-
-    settled, tagged = parcels.filter(parcels["tags"].is_null()), parcels.drop_null()
-    tags, owners = unpacked(tagged, "tags", np.uint32), unpacked(tagged, "owners", owner_type)
-    holder = np.repeat(np.arange(len(owners), dtype=np.uint64), unpacked(tagged, "counts", np.int32))
-    ordered = np.sort(tags.astype(np.uint64) << 32 | holder)
-    repeated = has_equal_neighbour(ordered >> 33) | (ordered >> 32 & 1).astype(bool)
-    repeats = np.bincount(ordered[repeated].astype(np.uint32), minlength=len(owners)).astype(np.int32)
-    return (
-        np.concatenate([unpacked(settled, "owners", owner_type), owners[repeats > 0]]),
-        np.concatenate([unpacked(settled, "counts", np.int32), repeats[repeats > 0]]),
-    )
+    # Holders rise within a parcel, and the steps between them compress to almost nothing.
+    firsts, steps = run_starts(bucket), np.diff(holder, prepend=np.int32(0))
+    steps[firsts] = holder[firsts]
+    bounds, absent = np.append(firsts, len(tags)), pa.nulls(len(firsts), pa.binary())
+    packed = [binary_values(column, bounds) for column in (steps, tags)]
+    yield [bucket[firsts], np.full(len(firsts), name), absent, absent, *packed]
+
+
+def _answer(parcels: pa.Table) -> pa.Table:
+    """Return one bucket's parcels with only the holders of those repeats that their loads do not know yet."""
+    steps, bounds = flat_bytes(parcels["holders"].fill_null(b"").combine_chunks())
+    climbed, bounds = np.cumsum(np.append(0, steps.view(np.int32))), bounds // 4
+    holders = (climbed[1:] - np.repeat(climbed[bounds[:-1]], np.diff(bounds))).astype(np.int32)
+    tags = _unpacked(parcels, "tags", np.uint32).astype(np.uint64)
+    ordered = np.sort(tags << 32 | np.arange(len(tags), dtype=np.uint64))
+    news = np.sort(ordered[has_equal_neighbour(ordered >> 33) & (ordered >> 32 & 1 == 0)].astype(np.uint32))
+    answers = binary_values(holders[news], np.searchsorted(news, bounds)).cast(parcels["holders"].type)
+    return parcels.select(["load", "owners", "settled"]).append_column("holders", answers)
+
+
+def _unpacked(parcels: pa.Table, column: str, dtype: np.dtype) -> np.ndarray:
+    return flat_bytes(parcels[column].drop_null().combine_chunks())[0].view(dtype)

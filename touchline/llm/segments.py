@@ -15,9 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from touchline.llm.batches import NOT_SPACE, bounds_of, enumerate_items, mix, run_starts, split_words
+from touchline.llm.batches import NOT_SPACE, bounds_of, enumerate_items, hash_values, mix, run_starts, split_words
 
 SKETCH_WORDS = 8
 
@@ -96,11 +95,9 @@ class Similarity:
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sets of many texts as sorted 64-bit hashes, one after another, and their sizes."""
         words, bounds = split_words(texts, NOT_SPACE)
-        words = words.dictionary_encode()
-        spellings = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
         # Zeros after each text make one shingle of a text that is too short.
         width, lengths = self.shingle_words, np.diff(bounds)
-        padded = np.insert(spellings[words.indices.to_numpy()], np.repeat(bounds[1:], width), 0)
+        padded = np.insert(hash_values(words), np.repeat(bounds[1:], width), 0)
         rolled = np.zeros(len(padded) - width, np.uint64)
         for skip in range(width):
             rolled = mix(rolled ^ padded[skip : skip + len(rolled)])

@@ -84,7 +84,7 @@ def _shared_places(documents: DataFrame, window: int, gram: int) -> DataFrame:
         return Keys(np.rec.fromarrays(fields, _PLACE), found.occurrences, np.repeat(found.anchor, found.occurrences))
 
     shared = repeated_keys(documents, extract, _PLACE, 2 * text_bytes(documents) // (window - gram + 2))
-    return shared.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "anchor")).alias("places"))
+    return shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("places"))
 
 
 def _fragments_at(places: DataFrame, documents: DataFrame) -> DataFrame:
