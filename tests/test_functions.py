@@ -49,10 +49,22 @@ def test_validity_agrees_with_the_standard_decoder(random):
     check({text: decodes(text) for text in texts}, F.col("doc").isNotNull())
 
 
+def test_json_beyond_the_limits_of_the_parser_is_no_document():
+    def sized(nesting, characters, digits, key):
+        return ["[" * nesting + "]" * nesting, json.dumps("x" * characters), "1" * digits, json.dumps({"k" * key: 1})]
+
+    within, beyond = sized(999, 20_000_000, 1000, 50_000), sized(1000, 20_000_001, 1001, 50_001)
+    assert evaluate(within + beyond, F.col("doc").isNotNull()) == [True] * 4 + [False] * 4
+
+
 @pytest.mark.parametrize(
     ("data_type", "readings"),
     [
         ("int", {"7": 7, '"7"': 7, "7.0": 7, "1.5": None, "true": None, '"x"': None, "[1]": None, "3000000000": None}),
+        ("int", {"1E0": 1, "1e2": 100, "-2.5e1": -25, "2.5e0": None, "1e-3": None, "3e9": None, "{}": None}),
+        ("bigint", {"3e9": 3_000_000_000, "1e30": None, '"1d"': None}),
+        ("boolean", {'"true"': None, '"false"': None, "[true]": None}),
+        ("string", {'{"b": 1}': None, "[]": None, '"[1]"': "[1]", '"{}"': "{}", '""': "", "true": "true"}),
         ("bigint", {"9007199254740993": 9007199254740993, "99999999999999999999": None, "null": None}),
         ("boolean", {"true": True, "false": False, "1": None, '"yes"': None}),
         ("string", {'" \\u00e9 "': " é ", '"0.20"': "0.20", "12": "12", "null": None}),
@@ -79,8 +91,11 @@ def test_instants_ignore_the_session_time_zone(setting):
     setting("spark.sql.session.timeZone", "America/Sao_Paulo")
     same = ["T17:30:00Z", "T18:30:00+01:00", "T12:00:00-0530", "T17:30:00", "T17:30", "T17:30Z", " 17:30:00.000"]
     cases = {f"2024-08-16{time}": datetime(2024, 8, 16, 17, 30, tzinfo=UTC) for time in same}
-    cases["2024-08-16"] = datetime(2024, 8, 16, tzinfo=UTC)
+    cases["20240816T173000Z"] = cases["20240816T1930+02"] = datetime(2024, 8, 16, 17, 30, tzinfo=UTC)
+    cases["2024-08-16T17:30:00,5Z"] = datetime(2024, 8, 16, 17, 30, 0, 500_000, tzinfo=UTC)
+    cases["2024-08-16T17Z"] = cases["2024-08-16T17"] = datetime(2024, 8, 16, 17, tzinfo=UTC)
     unreadable = [None, "", "to be set", "2024", "now", "2024-02-30T10:00:00Z", "2024-08-16T25:00:00Z"]
+    unreadable += ["2024-08-16", "20240816", "2024-08-16T", "2024-08-16T17:30:00 Europe/Paris"]
     check(cases | dict.fromkeys(unreadable), utc_instant(F.col("endpoint")))
 
 

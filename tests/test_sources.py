@@ -126,7 +126,7 @@ def test_histories_are_combined_by_field_name_for_listed_players(summaries):
     fields = histories.merged_fields(documents)
     assert fields == {"a": "string", "b": "string", "c": "boolean", "player_id": "bigint"}
     listed = table("players", [{"id": id} for id in (10, 10, 11, 12, 13)])
-    assert rows(histories.player_history(documents, listed, fields), "player_id ord a b") == [
+    assert rows(histories.history_with_all_fields(documents, listed).drop("snapshot_id")) == [
         (10, 0, "1", None),
         (10, 1, "1.5", None),
         (10, 2, None, None),
@@ -135,6 +135,20 @@ def test_histories_are_combined_by_field_name_for_listed_players(summaries):
     ]
 
 
+def test_fields_of_any_name_and_number_become_columns_that_can_be_written(spark, output):
+    clashing = {"gw": 1, "GW": 2, "gw_2": 3, "ord": 4, "extra": 5, "snapshot_id": 6, "a.b `c`": 7, "": 8, "record": [9]}
+    many = {f"field{number}": number for number in range(1001)}
+    fetched = payloads(
+        response("element-summary/1/", {"history": [clashing | many]}),
+        response("element-summary/2/", {"history": [{"unlisted": 1}]}),
+    )
+    found = histories.history_with_all_fields(responses.documents(fetched, SUMMARY), table("players", [{"id": 1}]))
+    found.write.parquet(output)
+    renamed = {"gw": 1, "GW_3": 2, "gw_2": 3, "ord_2": 4, "extra": 5, "snapshot_id_2": 6, "a.b `c`": 7, "_2": 8}
+    expected = {"snapshot_id": 1, "player_id": 1, "ord": 0, "record": "[9]"} | renamed | many
+    assert spark.read.parquet(output).toArrow().to_pylist() == [expected]
+
+
 def test_an_empty_history_is_not_missing(summaries):
     listed = table("players", [{"id": id, "web_name": f"P{id}"} for id in (10, 11, 12, 13, 14)])
     assert rows(histories.missing_histories(summaries, listed)) == [(1, 13, "P13", 1), (1, 14, "P14", 0)]

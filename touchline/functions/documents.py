@@ -1,7 +1,11 @@
 """Strict JSON parsing, and typed reads that never fail a job.
 
 A *document* is a parsed response, addressed by dotted keys such as 'entry_history.points'; without
-a key, the whole value is meant. A *record* is one JSON object as a map from field name to text.
+a key, the whole value is meant. A *record* is one JSON object: the ``text`` of its fields by name,
+and again, in ``quoted``, those that are JSON strings.
+
+A field is read by its JSON type. Only true and false are booleans. A whole number is an integer in
+any notation, quoted or not. Any scalar can be read as text, but an array or object cannot.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import bind, lookup
+from touchline.functions.columns import bind, lookup, named
 from touchline.functions.times import utc_instant
 
 # The JSON type behind each Spark type that parsing can give, by the first letters of its name.
@@ -23,6 +27,9 @@ _JSON_TYPES = {
     "STR": "string",
 }
 
+# Of all JSON values, only a string can be cast to this type.
+_QUOTED = "binary"
+
 
 def parse_document(text: Column) -> Column:
     """The document for exactly one complete JSON value, else null.
@@ -42,27 +49,52 @@ def _get(document: Column | str, key: str | None, data_type: str) -> Column:
 
 def field(document: Column | str, key: str, data_type: str) -> Column:
     """The value at ``key`` as ``data_type``, null if it is absent or unreadable."""
-    return read_as(_get(document, key, "string"), data_type)
+    return _by_json_type(_get(document, key, "string"), _get(document, key, _QUOTED), data_type)
+
+
+def whole_value(document: Column | str) -> Column:
+    """The document as a plain variant."""
+    return _get(document, None, "variant")
 
 
 def record(document: Column | str, key: str | None = None) -> Column:
-    """The object at ``key`` as a record, null if that is not an object."""
-    return _get(document, key, "map<string, string>")
+    """The object at ``key`` as a record. Anything else has no fields."""
+    text, quoted = (_get(document, key, f"map<string, {values}>") for values in ("string", _QUOTED))
+    return F.struct(*named(text=text, quoted=quoted))
+
+
+def elements(document: Column | str, key: str | None = None, fields: Mapping[str, str] | None = None) -> Column:
+    """The array at ``key`` as records, null if that is not an array. Naming the ``fields`` to be read saves work."""
+    return _zipped(document, key, "map<string, string>", fields)
+
+
+def partial_elements(document: Column | str, key: str | None, fields: Mapping[str, str]) -> Column:
+    """The array at ``key`` as records of only these ``fields``; the others are never decoded."""
+    return _zipped(document, key, _struct_of(fields, "string"), fields)
 
 
-def elements(document: Column | str, key: str | None = None, values: str = "string") -> Column:
-    """The array at ``key`` as records, null if that is not an array. Elements that are no objects are null."""
-    return _get(document, key, f"array<map<string, {values}>>")
+def variant_elements(document: Column | str, key: str) -> Column:
+    """The array at ``key`` as maps from field name to variant. Elements that are no objects are null."""
+    return _get(document, key, "array<map<string, variant>>")
 
 
-def partial_elements(document: Column | str, key: str | None, names: Iterable[str]) -> Column:
-    """The array at ``key`` as structs with the text of the named fields; the others are never decoded."""
-    return _get(document, key, f"array<struct<{', '.join(f'{name}: string' for name in names)}>>")
+def _zipped(document: Column | str, key: str | None, text: str, fields: Mapping[str, str] | None) -> Column:
+    parts = {"text": text}
+    if fields is None:
+        parts["quoted"] = f"map<string, {_QUOTED}>"
+    elif ambiguous := [name for name, data_type in fields.items() if data_type in ("string", "boolean")]:
+        parts["quoted"] = _struct_of(ambiguous, _QUOTED)
+    return F.arrays_zip(*[_get(document, key, f"array<{element}>").alias(part) for part, element in parts.items()])
+
+
+def _struct_of(names: Iterable[str], data_type: str) -> str:
+    return f"struct<{', '.join(f'{name}: {data_type}' for name in names)}>"
 
 
 def each_field(document: Column | str, key: str, name: str, data_type: str) -> Column:
     """One typed field of every element of the array at ``key``."""
-    return F.transform(partial_elements(document, key, [name]), lambda element: read_as(element[name], data_type))
+    found = partial_elements(document, key, {name: data_type})
+    return F.transform(found, lambda element: typed_field(element, name, data_type))
 
 
 def array_length(document: Column | str, key: str | None = None) -> Column:
@@ -84,17 +116,34 @@ def read_as(text: Column, data_type: str) -> Column:
         return utc_instant(text)
     if data_type == "boolean":
         return F.when(text == "true", True).when(text == "false", False)
+    if data_type in ("int", "bigint"):
+        # The parser turns a number with an exponent into a double, whose text always has a fraction.
+        number = F.when(text.rlike(r"\A-?\d+\.\d+(E\d+)?\z"), text.try_cast("decimal(38,18)"))
+        return F.coalesce(text.try_cast(data_type), F.when(number % 1 == 0, number.try_cast(data_type)))
     return text.try_cast(data_type)
 
 
+def _by_json_type(text: Column, quoted: Column, data_type: str) -> Column:
+    if data_type == "string":
+        return F.when(quoted.isNotNull() | ~F.substring(text, 1, 1).isin("[", "{"), text)
+    if data_type == "boolean":
+        return F.when(quoted.isNull(), read_as(text, data_type))
+    return read_as(text, data_type)
+
+
+def typed_field(source: Column, name: str, data_type: str) -> Column:
+    """One field of a record as ``data_type``, null if it is absent or unreadable."""
+    return _by_json_type(source["text"][name], source["quoted"][name], data_type)
+
+
 def typed_fields(source: Column, fields: Mapping[str, str]) -> list[Column]:
     """A named, typed column for each of ``fields`` of a record."""
-    return [read_as(source[name], data_type).alias(name) for name, data_type in fields.items()]
+    return [typed_field(source, name, data_type).alias(name) for name, data_type in fields.items()]
 
 
 def other_fields(source: Column, known: Sequence[str]) -> Column:
-    """The record without its ``known`` fields."""
-    return F.map_filter(source, lambda name, _: ~name.isin(*known))
+    """The text of a record's fields that are not ``known``."""
+    return F.map_filter(source["text"], lambda name, _: ~name.isin(*known))
 
 
 def records(

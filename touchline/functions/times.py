@@ -3,21 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
-_TIME = r"[T ]\d{2}:\d{2}"
-_SECONDS = r":\d{2}(\.\d+)?"
-_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
+# A calendar date and a time of day, in the extended or the basic notation of ISO 8601.
+_DATE = r"(\d{4})-?(\d{2})-?(\d{2})"
+_TIME = r"[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
+_ZONE = r"(Z|[+-]\d{2}(?::?\d{2})?)?"
+_INSTANT = rf"\A{_DATE}{_TIME}{_ZONE}\z"
 
 
 def utc_instant(text: Column) -> Column:
-    """The instant that ISO 8601 text names, or null. Text without a zone is UTC."""
-    full = F.regexp_replace(text, rf"\A({_DATE}{_TIME})(?!:)", "$1:00")
-    zoned = (
-        F.when(full.rlike(rf"\A{_DATE}{_TIME}{_SECONDS}{_ZONE}\z"), full)
-        .when(full.rlike(rf"\A{_DATE}{_TIME}{_SECONDS}\z"), F.concat(full, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp")
+    """The instant that an ISO 8601 date and time names, or null. Text without a zone is UTC.
+
+    Minutes, seconds and their fraction may be left out. A date without a time names no instant.
+    """
+    # Spark reads an empty fraction, but neither empty minutes nor empty seconds.
+    spelled = F.regexp_replace(F.regexp_replace(text, _INSTANT, "$1-$2-$3T$4:$5:$6.$7$8"), r":(?=[:.])", ":00")
+    zoned = F.regexp_replace(spelled, r"\.\d*\z", "$0Z")
+    return F.when(text.rlike(_INSTANT), zoned.try_cast("timestamp"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

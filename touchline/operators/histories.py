@@ -1,30 +1,65 @@
 """Players' match histories, collected from their stored summaries."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
+from itertools import chain, count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.functions.documents import elements, json_type
+from touchline.functions.documents import elements, json_type, read_as, variant_elements
 from touchline.functions.endpoints import SUMMARY
 from touchline.operators.players import PLAYER_KEY
 from touchline.operators.selection import listed_players
 from touchline.sources import responses
 from touchline.sources.sections import section
+from touchline.storage import checkpoint
 
-# Wider than this, field names are data and not a schema.
-MOST_FIELDS = 1000
 
-
-def player_history(summaries: DataFrame, players: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
+def player_history(summaries: DataFrame, players: DataFrame) -> DataFrame:
     """Every history record of every listed player, tagged with the player.
 
-    ``summaries`` are the documents of that kind. The declared fields, or the given ones, become
-    typed columns that are null where a record lacks them; ``extra`` keeps all others.
+    ``summaries`` are the documents of that kind. The declared fields become typed columns that are
+    null where a record lacks them; ``extra`` keeps all others.
     """
-    listed = players.selectExpr("snapshot_id", "id AS player_id")
-    return section(summaries.join(listed, PLAYER_KEY, "left_semi"), SUMMARY, "history", fields)
+    return section(of_listed(summaries, players), SUMMARY, "history")
+
+
+def history_with_all_fields(summaries: DataFrame, players: DataFrame) -> DataFrame:
+    """``player_history`` with a column for every field that any listed player's record has, however many.
+
+    A column has a type that holds all its values, and is text where they are mixed or nested. A
+    record's own ``player_id`` gives way to the player's. Columns are named by ``column_names``.
+    """
+    summaries = checkpoint(of_listed(summaries, players))
+    types = {field: data_type for field, data_type in merged_fields(summaries).items() if field != "player_id"}
+    names = column_names(types, taken=[*PLAYER_KEY, "ord"])
+
+    def column(field: str) -> Column:
+        return read_as(F.col("record")[field], types[field]).alias(names[field])
+
+    found = summaries.select(*PLAYER_KEY, F.posexplode(elements("doc", "history", {})["text"]).alias("ord", "record"))
+    return found.select(*PLAYER_KEY, "ord", *map(column, types))
+
+
+def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each field. Spark ignores case, so names must differ in more than that.
+
+    Fields choose in sorted order, lower-case ones first. One whose name is empty or taken gets the
+    first free one of ``<name>_2``, ``<name>_3`` and so on that no other field has.
+    """
+    fields = sorted(fields, key=lambda field: (field != field.lower(), field))
+    used, own, names = {"", *(name.lower() for name in taken)}, {field.lower() for field in fields}, {}
+    for field in fields:
+        numbered = (name for number in count(2) if (name := f"{field}_{number}").lower() not in own)
+        names[field] = next(name for name in chain([field], numbered) if name.lower() not in used)
+        used.add(names[field].lower())
+    return names
+
+
+def of_listed(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """The rows whose ``player_id`` is in their snapshot's player list."""
+    return rows.join(players.selectExpr("snapshot_id", "id AS player_id"), PLAYER_KEY, "left_semi")
 
 
 def missing_histories(payloads: DataFrame, players: DataFrame) -> DataFrame:
@@ -48,7 +83,7 @@ def missing_histories(payloads: DataFrame, players: DataFrame) -> DataFrame:
 def _record_fields(summaries: DataFrame) -> DataFrame:
     """One row per ``field`` and ``value`` of each history record; an empty record gives a null field."""
     return (
-        summaries.select("snapshot_id", F.explode(elements("doc", "history", values="variant")).alias("fields"))
+        summaries.select("snapshot_id", F.explode(variant_elements("doc", "history")).alias("fields"))
         .where("fields IS NOT NULL")
         .select("snapshot_id", F.posexplode_outer("fields").alias("place", "field", "value"))
     )
@@ -75,11 +110,9 @@ def field_census(summaries: DataFrame) -> DataFrame:
 def merged_fields(summaries: DataFrame) -> dict[str, str]:
     """Every field that occurs in any history record, with a type that holds all its values.
 
-    Pass the result to ``player_history`` to get one column per field without declaring them.
+    Only this schema leaves the cluster, never a value.
     """
     found = _record_fields(summaries).where("field IS NOT NULL").groupBy("field").agg(F.schema_of_variant_agg("value"))
-    types = dict(found.orderBy("field").take(MOST_FIELDS + 1))
-    if len(types) > MOST_FIELDS:
-        raise ValueError(f"history records carry over {MOST_FIELDS} fields; read them from the extra column")
+    types = dict(sorted(found.toLocalIterator()))
     scalars = ("BIGINT", "BOOLEAN", "DECIMAL", "DOUBLE")
     return {name: kind.lower() if kind.startswith(scalars) else "string" for name, kind in types.items()}

@@ -34,7 +34,8 @@ WITH parsed AS (
 ), items AS (
     SELECT * EXCLUDE (items), (generate_subscripts(items, 1) - 1)::INT AS ord, unnest(items) AS item FROM arrays
 ), fetched_teams AS (
-    SELECT snapshot_id, ord, TRY_CAST(item ->> 'id' AS BIGINT) AS id, item ->> 'short_name' AS short_name
+    SELECT snapshot_id, ord, TRY_CAST(item ->> 'id' AS BIGINT) AS id,
+           CASE WHEN json_type(item, 'short_name') NOT IN ('ARRAY', 'OBJECT') THEN item ->> 'short_name' END AS short_name
     FROM items WHERE section = 'teams'
 ), fetched_players AS (
     SELECT snapshot_id, TRY_CAST(item ->> 'id' AS BIGINT) AS id, item

@@ -1,7 +1,8 @@
 WITH entries AS (
     SELECT *, TRY_CAST(item ->> 'gw' AS BIGINT) AS gw FROM items WHERE kind = 'history' AND gw IS NOT NULL
 ), chips AS (
-    SELECT snapshot_id, endpoint, gw, first(item ->> 'chip' ORDER BY ord) AS chip
+    SELECT snapshot_id, endpoint, gw,
+           first(CASE WHEN json_type(item, 'chip') NOT IN ('ARRAY', 'OBJECT') THEN item ->> 'chip' END ORDER BY ord) AS chip
     FROM entries WHERE section = 'chips' GROUP BY ALL
 )
 SELECT snapshot_id, path_id AS manager_id, gw,

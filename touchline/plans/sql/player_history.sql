@@ -8,7 +8,7 @@ SELECT snapshot_id, path_id AS player_id, ord,
        TRY_CAST(item ->> 'assists' AS INT) AS assists,
        TRY_CAST(item ->> 'total_points' AS INT) AS total_points,
        TRY_CAST(item ->> 'price' AS INT) AS price,
-       item ->> 'expected_goals' AS expected_goals,
+       CASE WHEN json_type(item, 'expected_goals') NOT IN ('ARRAY', 'OBJECT') THEN item ->> 'expected_goals' END AS expected_goals,
        TRY_CAST(item ->> 'tackles' AS INT) AS tackles
 FROM items h SEMI JOIN fetched_players p ON p.snapshot_id = h.snapshot_id AND p.id = h.path_id
 WHERE section = 'history'

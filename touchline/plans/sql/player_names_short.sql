@@ -1 +1,2 @@
-SELECT snapshot_id, id, item ->> 'web_name' AS name FROM fetched_players
+SELECT snapshot_id, id, CASE WHEN json_type(item, 'web_name') NOT IN ('ARRAY', 'OBJECT') THEN item ->> 'web_name' END AS name
+FROM fetched_players

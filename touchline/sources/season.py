@@ -11,9 +11,9 @@ from touchline.functions.documents import (
     elements,
     field,
     partial_elements,
-    read_as,
     record,
     records,
+    typed_field,
     typed_fields,
 )
 from touchline.functions.endpoints import BOOTSTRAP, FIXTURES, Endpoint
@@ -50,7 +50,7 @@ def gather_lists(checked: DataFrame, *names: str) -> DataFrame:
 
     def from_first_attempt(source: SeasonList) -> Column:
         endpoint, key, fields, keeps_extra = source
-        array = elements("doc", key) if keeps_extra else partial_elements("doc", key, fields)
+        array = (elements if keeps_extra else partial_elements)("doc", key, fields)
         return F.min_by(array, F.when(endpoint.matches(), F.col("attempt")))
 
     return (
@@ -76,7 +76,7 @@ def decode(payloads: DataFrame, name: str) -> DataFrame:
 
 def listed_ids(name: str) -> Column:
     """The readable ids in a list, repeats included."""
-    return F.array_compact(F.transform(name, lambda entry: read_as(entry["id"], "bigint")))
+    return F.array_compact(F.transform(name, lambda entry: typed_field(entry, "id", "bigint")))
 
 
 def refusal(*names: str) -> Column:
@@ -113,5 +113,5 @@ def total_players(payloads: DataFrame) -> DataFrame:
 
 def game_settings(payloads: DataFrame) -> DataFrame:
     """Each ``setting`` that a snapshot's general document states, with its ``value`` as text."""
-    documents = responses.documents(payloads, BOOTSTRAP, settings=record("doc", "game_settings"))
+    documents = responses.documents(payloads, BOOTSTRAP, settings=record("doc", "game_settings")["text"])
     return documents.select("snapshot_id", F.explode("settings").alias("setting", "value"))

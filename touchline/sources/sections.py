@@ -31,7 +31,7 @@ def section(
 ) -> DataFrame:
     """One row per element of the top-level array ``name``, with its declared or the given fields."""
     wanted = SECTIONS[endpoint][name] if fields is None else fields
-    return records(documents, elements("doc", name), wanted, endpoint.keys)
+    return records(documents, elements("doc", name, wanted), wanted, endpoint.keys)
 
 
 def profiles(documents: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def gameweek_results(documents: DataFrame) -> DataFrame:
     """Managers' histories as rows of the ``manager_gameweeks`` table: each result with that week's chip."""
     chips = F.transform(elements("doc", "chips"), lambda chip: F.struct(*typed_fields(chip, schemas.CHIP)))
     histories, carried = documents.withColumn("chips", chips), ["chips", "fetched_at"]
-    results = records(histories, elements("doc", "current"), schemas.GAMEWEEK_RESULT, HISTORY.keys, carried)
+    current = elements("doc", "current", schemas.GAMEWEEK_RESULT)
+    results = records(histories, current, schemas.GAMEWEEK_RESULT, HISTORY.keys, carried)
     played = F.get(F.filter("chips", lambda chip: chip["gw"] == F.col("gw")), 0)["chip"]
     weeks = latest(results.where("gw IS NOT NULL").withColumn("chip", played), [*HISTORY.keys, "gw"], "ord")
     return weeks.select("snapshot_id", *schemas.TABLES["manager_gameweeks"])
@@ -62,7 +63,8 @@ def picks(documents: DataFrame) -> DataFrame:
     gameweek = {
         "active_chip": field("doc", "active_chip", "string"),
         "points": field("doc", "entry_history.points", "int"),
+        "transfers": field("doc", "entry_history.transfers", "int"),
         "transfers_cost": field("doc", "entry_history.transfers_cost", "int"),
     }
     squads = documents.withColumns(gameweek)
-    return records(squads, elements("doc", "picks"), schemas.PICK, PICKS.keys, carried=list(gameweek))
+    return records(squads, elements("doc", "picks", schemas.PICK), schemas.PICK, PICKS.keys, carried=list(gameweek))
