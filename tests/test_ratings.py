@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests.support import at, rows, table
 from touchline.models import ratings
@@ -104,3 +105,12 @@ def test_goal_forecasts_match_plain_gradient_descent(matches):
                 rates = np.exp([terms(home, away, 1) @ weights, terms(away, home, 0) @ weights])
                 expected.append((snapshot_id, match["ord"], home, away, *rates, *np.exp(-rates[::-1])))
     assert_close(ratings.goal_forecasts(table("fixtures", matches)), expected)
+
+
+def test_a_goal_model_converges_on_absurd_scores_and_raises_rather_than_stop_short(monkeypatch):
+    played = {"team_h": 1, "team_a": 2, "team_h_score": 10**6, "team_a_score": 0, "finished": True}
+    fixtures = table("fixtures", [played, {"team_h": 1, "team_a": 2}])
+    assert ratings.goal_forecasts(fixtures).first().home_goals == pytest.approx(10**6, rel=1e-4)
+    monkeypatch.setattr(ratings, "_STALLED_AFTER_STEPS", 3)
+    with pytest.raises(PythonException, match="does not converge"):
+        ratings.goal_forecasts(fixtures).first()

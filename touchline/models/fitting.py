@@ -13,7 +13,7 @@ from touchline.storage import checkpoint
 
 RIDGE = 1e-4
 
-# Features of a logistic model are counted on a grid with this many steps per unit.
+# Features of a logistic model are merged by default on a grid with this many steps per unit.
 GRID_STEPS = 10
 
 
@@ -33,18 +33,25 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: Column) ->
 
 
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], target: Column, classes: int = 2, weight: Column | None = None
+    examples: DataFrame,
+    features: Sequence[str],
+    target: Column,
+    classes: int = 2,
+    weight: Column | None = None,
+    grid_steps: int | None = GRID_STEPS,
 ) -> list[Column]:
     """The chance of each class 0, 1, ... of ``target``, from features that span a few units at most.
 
-    Examples are first counted per grid cell. The iterations then pass over those counts, whose
-    number levels off however many examples there are.
+    The examples in one cell of a grid with ``grid_steps`` per unit are first merged into one at their
+    mean. The iterations then pass over those, whose number levels off however many examples there
+    are. Without a grid, only equal examples are merged and the fit is exact.
     """
-    cell = [(F.rint(F.col(name) * GRID_STEPS) / GRID_STEPS).alias(name) for name in features]
-    count = F.count("*") if weight is None else F.sum(weight)
+    weight = F.lit(1) if weight is None else weight
+    cell = F.struct(*[F.rint(F.col(name) * grid_steps) if grid_steps else name for name in features])
+    means = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in features]
     cells = (
-        examples.groupBy(*cell, target.cast("double").alias("label"))
-        .agg(count.alias("weight"))
+        examples.groupBy(cell.alias("cell"), target.cast("double").alias("label"))
+        .agg(F.sum(weight).alias("weight"), *means)
         .where("label IS NOT NULL AND weight > 0")
         .select(_as_array(features).alias("features"), "label", "weight")
     )

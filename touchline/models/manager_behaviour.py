@@ -18,15 +18,16 @@ from touchline.storage import cached, checkpoint
 
 IDLE_WEEKS = 4
 
-# The ranking quality is measured on probabilities put into this many bins.
-PROBABILITY_BINS = 1000
+# By default, the ranking quality is measured on probabilities put into this many bins.
+PROBABILITY_BINS = 100_000
 
 
-def dropout_forecast(manager_gameweeks: DataFrame, weeks: int = IDLE_WEEKS) -> Forecast:
+def dropout_forecast(manager_gameweeks: DataFrame, weeks: int = IDLE_WEEKS, bins: int = PROBABILITY_BINS) -> Forecast:
     """The ``probability`` that a manager makes no transfer and plays no chip in a snapshot's last ``weeks``.
 
     The model learns from earlier moments of the same seasons whose following ``weeks`` also lie at
-    or before the cutoff, so nothing after the cutoff reaches it.
+    or before the cutoff, so nothing after the cutoff reaches it. Its reported quality treats the
+    probabilities within one of ``bins`` equal ranges as tied.
     """
     cutoffs = manager_gameweeks.groupBy("snapshot_id").agg((F.max("gw") - weeks).alias("cutoff_gw"))
     seasons = (
@@ -51,12 +52,12 @@ def dropout_forecast(manager_gameweeks: DataFrame, weeks: int = IDLE_WEEKS) -> F
     _, chance = fit_logistic(past.withColumns(moment), list(features), F.col("idle"))
     at_cutoff = managers.withColumn("now", F.col("cutoff_gw")).withColumns(moment)
     predictions = at_cutoff.select(*MANAGER_KEY, "cutoff_gw", "idle", chance.alias("probability"))
-    return Forecast(predictions, _ranking_quality(predictions))
+    return Forecast(predictions, _ranking_quality(predictions, bins))
 
 
-def _ranking_quality(predictions: DataFrame) -> DataFrame:
+def _ranking_quality(predictions: DataFrame, resolution: int) -> DataFrame:
     """How often an idle manager is ranked above an active one (``auc``); guessing gives 0.5."""
-    bins = predictions.groupBy(F.floor(F.col("probability") * PROBABILITY_BINS).alias("bin")).agg(
+    bins = predictions.groupBy(F.floor(F.col("probability") * resolution).alias("bin")).agg(
         *named(idle=F.count_if("idle"), active=F.count_if(~F.col("idle")))
     )
 

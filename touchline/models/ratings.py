@@ -5,7 +5,7 @@ The solvers see matches already summed per pair of teams, so their input is boun
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import batched, count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ ELO_STEP = 20
 
 _ELO_COLUMNS = [*TEAM_KEY, "matches", "rating", "peak"]
 _ROWS_PER_BATCH = 10_000
-_NEWTON_STEPS = 200
+_NEWTON_TOLERANCE = 1e-10
+# No count of goals needs more than about fifty steps, so a fit that takes this many has stalled.
+_STALLED_AFTER_STEPS = 1000
 
 
 def _rated_fixtures(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
@@ -107,22 +109,27 @@ def goal_strengths(fixtures: DataFrame) -> DataFrame:
 
 
 def _fit_goals(meetings: pa.Table) -> pa.Table:
-    """Newton's method, with steps shortened so that no log rate moves by more than 1."""
+    """Newton's method, with steps shortened so that no log rate moves by more than 1.
+
+    It returns the minimum or raises; it never settles for an unfinished fit.
+    """
     snapshots, teams, opponents, at_home, matches, goals = (column.to_numpy() for column in meetings.columns)
     ids, team = np.unique(teams, return_inverse=True)
     # Each log rate is a signed sum of four parameters: base, home, one attack and one defence.
     terms = np.column_stack(np.broadcast_arrays(0, 1, 2 + team, 2 + len(ids) + np.searchsorted(ids, opponents)))
     signs = np.column_stack(np.broadcast_arrays(1.0, at_home, 1.0, -1.0))
     weights = np.zeros(2 + 2 * len(ids))
-    for _ in range(_NEWTON_STEPS):
+    for steps in count(1):
         expected = matches * np.exp((signs * weights[terms]).sum(axis=1))
         gradient, curvature = 2 * weights, 2 * np.eye(len(weights))
         np.add.at(gradient, terms, signs * (expected - goals)[:, None])
         np.add.at(curvature, (terms[:, :, None], terms[:, None, :]), np.einsum("r,ri,rj->rij", expected, signs, signs))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1.0, np.abs((signs * step[terms]).sum(axis=1)).max())
-        if np.abs(step).max() < 1e-10:
+        if np.abs(step).max() < _NEWTON_TOLERANCE:
             break
+        if steps == _STALLED_AFTER_STEPS or not np.isfinite(step).all():
+            raise ArithmeticError(f"the goal model of snapshot {snapshots[0]} does not converge")
     attack, defence = (pa.MapArray.from_arrays([0, len(ids)], ids, half) for half in np.split(weights[2:], 2))
     shared = {"snapshot_id": snapshots[:1], "base": weights[:1], "home": weights[1:2]}
     return pa.table({**shared, "attack": attack, "defence": defence})
