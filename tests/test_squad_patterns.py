@@ -6,6 +6,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows, squad, table
 from touchline.operators import ownership, player_groups, similarity
@@ -49,6 +50,25 @@ def test_a_large_group_of_copies_gives_each_pair_once():
     assert rows(similarity.copied_squads(picks), "group_id group_size") == [(0, copies)] * copies
 
 
+def test_squads_on_one_core_are_compared_in_parts_by_many_tasks(monkeypatch):
+    random = Random(5)
+    squads = [{*range(13), *random.sample(range(13, 120), 2)} for _ in range(400)]
+    squads += [set(random.sample(range(120), 15)) for _ in range(800)]
+    meet, shares = similarity._meetings, []
+
+    def measured(signed):
+        meetings = meet(signed)
+        shares.extend(count for _, count in rows(meetings.groupBy(F.spark_partition_id()).count()))
+        return meetings
+
+    monkeypatch.setattr(similarity, "LINEUPS_PER_PART", 32)
+    monkeypatch.setattr(similarity, "_meetings", measured)
+    found = rows(similarity.similar_squads(picks_of(squads), depth=10), "manager_a manager_b")
+    pairs = combinations(enumerate(squads), 2)
+    assert found == [(a, b) for (a, one), (b, other) in pairs if 4 * len(one & other) >= 3 * len(one | other)]
+    assert max(shares) < 0.25 * sum(shares)
+
+
 def test_top_pairs_include_a_pair_that_is_less_popular_but_inseparable():
     random = Random(3)
     squads = [{*random.sample(range(20), 6), *((50, 51) if manager % 6 == 0 else ())} for manager in range(300)]

@@ -31,7 +31,7 @@ def ranks(manager_gameweeks: DataFrame) -> DataFrame:
     season = Window.partitionBy(*MANAGER_KEY).orderBy("gw")
     running_total = F.sum("net_points").over(season).alias("total_points")
     scores = checkpoint(current_results(manager_gameweeks).select(*SQUAD_KEY, "net_points", running_total))
-    salts, ranked = Salts(manager_gameweeks), scores
+    salts, ranked = Salts(scores), scores
     for score, rank in {"net_points": "gw_rank", "total_points": "overall_rank"}.items():
         by_score = score_ranks(scores, GAMEWEEK_KEY, score).select(*GAMEWEEK_KEY, score, F.col("rank").alias(rank))
         ranked = salts.join(ranked, by_score, [*GAMEWEEK_KEY, score])

@@ -8,6 +8,7 @@ is frequent in at least one shard of its squads, so shards nominate groups and t
 import functools
 import operator
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from touchline.storage import checkpoint
 
 SQUADS_PER_SHARD = 100_000
 
+_SETS_PER_BATCH = 10_000
 _SHARD = ["snapshot_id", "gw", "members", "needed", "shards", "shard"]
 _COUNTED = ", ".join([*[f"{name} bigint" for name in _SHARD], "player_ids string", "squads bigint"])
 
@@ -81,13 +83,13 @@ def _extensions(prefix: str, options: list[tuple[str, int]], needed: int) -> Ite
         yield from _extensions(f"{prefix}{player},", later, needed)
 
 
-def _mine_shard(squads: pa.Table) -> pa.Table:
-    """The sets that reach this shard's share of the snapshot's threshold."""
+def _mine_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets that reach this shard's share of the snapshot's threshold, handed on as they are found."""
+    squads = pa.Table.from_batches(batches)
     share = -(-squads["needed"][0].as_py() * len(squads) // squads["members"][0].as_py())
-    found = dict(_extensions("", list(_holders(squads, share).items()), share))
-    shard = {name: pa.repeat(squads[name][0], len(found)) for name in _SHARD}
-    sets = {"player_ids": pa.array(list(found), pa.string()), "squads": pa.array(found.values(), pa.int64())}
-    return pa.table(shard | sets)
+    for found in batched(_extensions("", list(_holders(squads, share).items()), share), _SETS_PER_BATCH):
+        shard = {name: pa.repeat(squads[name][0], len(found)) for name in _SHARD}
+        yield pa.record_batch(shard | dict(zip(("player_ids", "squads"), zip(*found))))
 
 
 def _count_in_shard(squads: pa.Table, nominated: pa.Table) -> pa.Table:

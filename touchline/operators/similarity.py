@@ -13,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import bind
+from touchline.functions.columns import bind, named
 from touchline.operators.players import PLAYER_KEY
-from touchline.operators.skew import Salts, shard, spread
+from touchline.operators.skew import Salts, broadcast_if_small, each_shard, shard, spread
 from touchline.operators.squads import GAMEWEEK_KEY, player_sets
 from touchline.storage import checkpoint
 
@@ -28,6 +28,9 @@ MOST_SPARE = 5
 # The managers of one line-up are split this many ways, so that their pairs are written by many tasks.
 BLOCKS_PER_LINEUP = 256
 
+# The holders of one signature meet in parts of about this many.
+LINEUPS_PER_PART = 256
+
 
 def similar_squads(picks: DataFrame, threshold: Fraction = Fraction(3, 4), depth: int | None = None) -> DataFrame:
     """Every pair of a gameweek's managers whose shared players are ``threshold`` of those in either squad.
@@ -41,9 +44,7 @@ def similar_squads(picks: DataFrame, threshold: Fraction = Fraction(3, 4), depth
         .agg(F.collect_list("manager_id").alias("managers"))
         .withColumn("lineup", F.xxhash64(*GAMEWEEK_KEY, "players"))
     )
-    signed = _signatures(blocks, threshold, depth)
-    one, other = signed.toDF("lineup_a", "signature"), signed.toDF("lineup_b", "signature")
-    meeting = one.join(other.hint("merge"), "signature").where("lineup_a < lineup_b").drop("signature")
+    meeting = _meetings(_signatures(blocks, threshold, depth))
     copied = blocks.groupBy("lineup").agg(F.sum(F.array_size("managers")).alias("copies")).where("copies > 1")
     candidates = meeting.union(copied.select("lineup", "lineup")).distinct()
 
@@ -59,10 +60,11 @@ def similar_squads(picks: DataFrame, threshold: Fraction = Fraction(3, 4), depth
         .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
         .withColumn("similarity", F.col("shared") / either)
     )
+    # No block is empty. An inner explode would add a filter for that, from which Spark builds a useless Bloom filter.
     return (
         spread(similar_blocks, "lineup_a", "block_a", "block_b")
-        .withColumn("one", F.explode("managers_a"))
-        .withColumn("other", F.explode("managers_b"))
+        .withColumn("one", F.explode_outer("managers_a"))
+        .withColumn("other", F.explode_outer("managers_b"))
         .where("lineup_a <> lineup_b OR one < other")
         .selectExpr(
             *GAMEWEEK_KEY, "least(one, other) AS manager_a", "greatest(one, other) AS manager_b", "shared", "similarity"
@@ -79,6 +81,24 @@ def copied_squads(picks: DataFrame) -> DataFrame:
     return members.select(*GAMEWEEK_KEY, "manager_id", "group_id", "group_size")
 
 
+def _meetings(signed: DataFrame) -> DataFrame:
+    """Each two line-ups that share a signature, once for every such signature.
+
+    The holders of a popular signature are dealt into parts, and every two parts meet under a key of
+    their own. So no key has more than a few hundred line-ups on either side.
+    """
+    signed = checkpoint(signed)
+    sizes = signed.groupBy("signature").agg(F.ceil(F.count("*") / LINEUPS_PER_PART).alias("parts"))
+    holders = signed.join(broadcast_if_small(checkpoint(sizes.where("parts > 1"))), "signature", "left")
+    parts, key = F.coalesce("parts", F.lit(1)), ["signature", "part_a", "part_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        dealt = {f"part_{own}": shard(parts, "lineup"), f"part_{other}": each_shard(parts)}
+        return spread(holders.select("signature", F.col("lineup").alias(f"lineup_{own}"), *named(**dealt)), *key)
+
+    return side("a", "b").join(side("b", "a").hint("shuffle_hash"), key).where("lineup_a < lineup_b").drop(*key)
+
+
 def _signing_rules(blocks: DataFrame, depth: int | None) -> DataFrame:
     """Per gameweek: the squad ``sizes`` that occur, the signature ``depth``, and the players ``by_rarity``.
 

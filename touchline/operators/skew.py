@@ -18,30 +18,26 @@ ROWS_PER_SALT_SETTING = "spark.touchline.rowsPerSalt"
 ROWS_PER_SALT = 250_000
 MOST_SALTS = 4096
 
-# Bounds the broadcast of salt counts. A group that is not among this many largest holds less than
-# a ten-thousandth of the table, and is joined unsalted.
-MOST_SALTED_GROUPS = 10_000
-
 
 class Salts:
     """How many ways to split each large ``group`` of ``table``, for joins of rows derived from it.
 
     Adaptive skew handling does not split a join whose other side is a fresh aggregate on the same
-    keys, which is the usual shape here.
+    keys, which is the usual shape here. The groups are counted once, on construction; if none is
+    large, joins stay plain.
     """
 
     def __init__(self, table: DataFrame, group: Sequence[str] = ("snapshot_id",)):
-        rows_per_salt = int(table.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
-        largest = (
-            table.groupBy(*group)
-            .count()
-            .where(F.col("count") > rows_per_salt)
-            .orderBy(F.desc("count"), *group)
-            .limit(MOST_SALTED_GROUPS)
-        )
-        salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MOST_SALTS))
-        self._group = list(group)
-        self._counts = F.broadcast(largest.select(*group, salts.alias("_salts")))
+        spark = table.sparkSession
+        rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+        salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MOST_SALTS))
+        large = table.groupBy(*group).agg(salts.alias("_salts")).where("_salts > 1")
+        found = large.limit(MOST_BROADCAST_ROWS + 1).toArrow()
+        self._group, self._needed = list(group), len(found) > 0
+        if len(found) > MOST_BROADCAST_ROWS:
+            self._counts = checkpoint(large)
+        elif self._needed:
+            self._counts = F.broadcast(spark.createDataFrame(found))
 
     def join(
         self,
@@ -55,6 +51,8 @@ class Salts:
 
         Rows of a large group are spread by ``spread_by``; only its own lookup rows are copied.
         """
+        if not self._needed:
+            return rows.join(lookup, list(on), how)
         salts = F.coalesce("_salts", F.lit(1))
         salted = rows.join(self._counts, self._group, "left").withColumn("_salt", shard(salts, *spread_by))
         copied = lookup.join(self._counts, self._group, "left").withColumn("_salt", each_shard(salts))

@@ -5,11 +5,12 @@ A squad comes from one small document, so it is gathered into one row and worked
 
 import functools
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import array_count, array_total, bind, is_true, named, names_that_hold, or_zero, total
+from touchline.functions.columns import array_count, array_total, bind, is_true, named, names_that_hold, or_zero
 from touchline.operators.players import PLAYER_KEY, gameweek_points
 from touchline.operators.selection import current_results, listed_players
 from touchline.operators.skew import Salts, lookup_join
@@ -57,26 +58,46 @@ def scores(picks: DataFrame, appearances: DataFrame, manager_gameweeks: DataFram
     ``captain_regret`` is how many more points the squad's best player made than its captain. A
     gameweek's points are joined on as one map, which spares shuffling the picks row by row.
     """
-    squads = picks.groupBy(*SQUAD_KEY).agg(
-        F.collect_set(F.struct("slot", "player_id", "multiplier", "is_captain")).alias("places")
-    )
+    squads = squad_places(picks, "player_id", "multiplier", "is_captain")
     reported = current_results(manager_gameweeks).select(*SQUAD_KEY, F.col("points").alias("reported_points"))
-    captain_points = F.min_by("points", F.when(F.col("is_captain"), F.col("slot")))
+    captain = F.get(F.filter("places", lambda place: place["is_captain"]), 0)
     figures = named(
-        score=total(F.col("multiplier") * F.col("points")),
-        bench_points=total(F.when(or_zero("multiplier") == 0, F.col("points"))),
-        captain_points=captain_points,
-        captain_regret=F.max("points") - captain_points,
-    )
-    return (
-        Salts(picks)
-        .join(squads, player_map(gameweek_points(appearances), GAMEWEEK_KEY, "points"), GAMEWEEK_KEY, "left")
-        .select(*SQUAD_KEY, "by_player", F.inline("places"))
-        .withColumn("points", or_zero(F.try_element_at("by_player", "player_id")))
-        .groupBy(*SQUAD_KEY)
-        .agg(*figures)
-        .join(reported, SQUAD_KEY, "left")
+        score=picked_score(),
+        bench_points=array_total("places", lambda place: F.when(or_zero(place["multiplier"]) == 0, place["points"])),
+        captain_points=captain["points"],
+        captain_regret=F.array_max("places.points") - captain["points"],
     )
+    scored = with_points(squads.join(reported, SQUAD_KEY, "left"), gameweek_points(appearances), Salts(picks))
+    return scored.select(*SQUAD_KEY, *figures, "reported_points")
+
+
+def with_points(squads: DataFrame, points: DataFrame, salts: Salts) -> DataFrame:
+    """Give each of the squads' ``places`` its player's ``points`` in that gameweek, 0 if there are none."""
+    joined = salts.join(squads, player_map(points, GAMEWEEK_KEY, "points"), GAMEWEEK_KEY, "left")
+    return _looked_up(joined, lambda place, found: place.withField("points", or_zero(found)))
+
+
+def picked_score() -> Column:
+    """The points of all ``places`` times their multipliers."""
+    return array_total("places", lambda place: place["multiplier"] * place["points"])
+
+
+def _looked_up(squads: DataFrame, describe: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each place by ``describe(place, entry)``, given its player's entry in ``by_player`` or null."""
+    places = F.transform("places", lambda place: describe(place, F.try_element_at("by_player", place["player_id"])))
+    # Filters cannot move below a generator, so each place is looked up once and not once per filter.
+    return squads.withColumn("places", F.explode(F.array(places))).drop("by_player")
+
+
+def _described_squads(picks: DataFrame, columns: list[str], players: DataFrame) -> DataFrame:
+    """``squad_places`` in which each place has its row of ``players``, or null, as ``player``.
+
+    The picks are shuffled once, as squads, and a snapshot's players are joined on as one map.
+    """
+    facts = F.struct(*[name for name in players.columns if name not in PLAYER_KEY])
+    by_snapshot = player_map(players, ["snapshot_id"], facts)
+    joined = Salts(picks).join(squad_places(picks, *columns), by_snapshot, ["snapshot_id"], "left")
+    return _looked_up(joined, lambda place, found: place.withField("player", found))
 
 
 def moves(squads: DataFrame) -> DataFrame:
@@ -116,9 +137,8 @@ def _repeats_a_player() -> Column:
 
 def checked_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
     """One row per squad with its ``places`` and the names of its ``broken_rules``, if any."""
-    listed = listed_players(players).select(*PLAYER_KEY, "team", "element_type", F.lit(True).alias("listed"))
-    described = lookup_join(picks, listed, PLAYER_KEY, "left")
-    squads = squad_places(described, *[name for name in PICK if name != "slot"], "team", "element_type", "listed")
+    listed = listed_players(players).select(*PLAYER_KEY, "team", "element_type")
+    squads = _described_squads(picks, [name for name in PICK if name != "slot"], listed)
 
     def armbands(flag: str) -> Column:
         return array_count("places", lambda place: place[flag])
@@ -127,14 +147,14 @@ def checked_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
         further_on = F.slice(teams, TEAM_LIMIT + 1, F.array_size(teams))
         return F.array_contains(F.zip_with(teams, further_on, lambda team, later: team == later), True)
 
-    teams = F.array_distinct(F.arrays_zip("places.player_id", "places.team"))["team"]
-    types = F.sort_array(F.array_compact("places.element_type"))
+    teams = F.array_distinct(F.arrays_zip("places.player_id", "places.player.team"))["team"]
+    types = F.sort_array(F.array_compact("places.player.element_type"))
     legal_types = F.lit([element_type for element_type, places in SQUAD_PLACES.items() for _ in range(places)])
     wears_both = F.exists("places", lambda place: is_true(place["is_captain"] & place["is_vice_captain"]))
     broken_rules = names_that_hold(
         size=~_has_every_slot(),
         repeated_player=_repeats_a_player(),
-        unknown_player=F.exists("places", lambda place: place["listed"].isNull()),
+        unknown_player=F.exists("places", lambda place: place["player"].isNull()),
         captain=(armbands("is_captain") != 1) | (armbands("is_vice_captain") != 1) | wears_both,
         team_limit=bind(F.sort_array(teams), overfilled),
         positions=(F.array_size("places") == SQUAD_SIZE)
@@ -151,14 +171,19 @@ def substitutions(picks: DataFrame, players: DataFrame, appearances: DataFrame)
     """
     outings = appearances.where("minutes_played > 0").groupBy(*PLAYER_KEY).agg(F.collect_set("gw").alias("played_in"))
     known = listed_players(players).select(*PLAYER_KEY, "element_type").join(outings, PLAYER_KEY, "left")
-    played = is_true(F.array_contains("played_in", F.col("gw")))
-    described = lookup_join(picks, known, PLAYER_KEY, "left").withColumn("played", played)
-    typed = F.forall("places", lambda place: is_true(place["element_type"].isin(*SQUAD_PLACES)))
+
+    def this_week(place: Column) -> Column:
+        played = is_true(F.array_contains(place["player"]["played_in"], F.col("gw")))
+        own = named(slot=place["slot"], player_id=place["player_id"])
+        return F.struct(*own, *named(element_type=place["player"]["element_type"], played=played))
+
+    typed = F.forall("places.player.element_type", lambda element_type: is_true(element_type.isin(*SQUAD_PLACES)))
     bench = F.filter("places", lambda place: (place["slot"] > STARTERS) & place["played"])
     final_eleven = F.aggregate(bench, F.slice("places", 1, STARTERS), _bring_on)
     return (
-        squad_places(described, "player_id", "element_type", "played")
+        _described_squads(picks, ["player_id"], known)
         .where(_has_every_slot() & ~_repeats_a_player() & typed)
+        .withColumn("places", F.transform("places", this_week))
         .select(*SQUAD_KEY, "places", F.posexplode(final_eleven).alias("index", "fielded"))
         .where(F.col("fielded.slot") > STARTERS)
         .selectExpr(
