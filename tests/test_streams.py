@@ -147,3 +147,42 @@ def test_a_followed_feed_with_bounded_lateness_ignores_only_what_is_too_late(spa
     finally:
         query.stop()
     assert rows(feed.table.read(), "window_start attempts") == [(at(3600 * hour), 1) for hour in (0, 8, 9)]
+
+
+@pytest.fixture(scope="module")
+def started_empty(spark, tmp_path_factory):
+    """Every stream, run twice on an inbox in which no file has arrived."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
+
+    def run(name):
+        folder, source = folders[name], STREAMS[name][0]
+        for other in TABLES.keys() - {source}:
+            (folder / f"{other}.parquet").symlink_to(f"{data_folder('sf0.001')}/{other}.parquet")
+        Inbox(folder, source)
+        return [catalogue()[name](spark, str(folder), f"{folder}/output").toArrow() for _ in range(2)]
+
+    return side_by_side(spark, STREAMS, run)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_empty_inbox_gives_no_rows_and_the_usual_columns(started_empty, name):
+    for found in started_empty[name].result():
+        assert_same_as_sql(found, data_folder("sf0.001"), f"{sql.statement(name)} LIMIT 0")
+
+
+def test_a_micro_batch_rewrites_only_the_outages_next_to_its_failures(spark, tmp_path, output):
+    def failures(seconds):
+        return [response(f"entry/{second}/", None, status=503, fetched_at=at(second)) for second in seconds]
+
+    inbox = Inbox(tmp_path, "payloads")
+    feed = crawl.outages(inbox.stream(spark), output)
+    inbox.deliver(failures([*range(0, 501, 10), *range(512, 1003, 10), 1022, 1032, 1042, 1052, *range(9000, 9005)]))
+    feed.catch_up()
+    inbox.deliver(failures([1012]))
+    assert rows(feed.catch_up(), "started_at ended_at failures") == [
+        (at(0), at(500), 51),
+        (at(512), at(1052), 55),
+        (at(9000), at(9004), 5),
+    ]
+    rewritten = spark.read.parquet(str(max(Path(output, "outages").glob("batch=*"))))
+    assert set(rows(rewritten, "started_at")) == {(at(512),)}

@@ -12,6 +12,11 @@ from touchline.operators.skew import Salts
 from touchline.sources import responses
 from touchline.sources.responses import ATTEMPT_KEY, DOCUMENT_KEY, usable
 
+# An outage is at least so many failures, each within so many seconds of the one before.
+OUTAGE_FAILURES = 5
+OUTAGE_GAP_SECONDS = 10
+OUTAGE = ["snapshot_id", "started_at", "ended_at", "failures", "endpoints"]
+
 
 def retry_report(payloads: DataFrame) -> DataFrame:
     """Per snapshot, how many documents came at the first try, after retries or never, and the wait."""
@@ -85,7 +90,9 @@ def collection_progress(facts: DataFrame) -> DataFrame:
     return listed.join(summaries, SUMMARY.keys, "left").groupBy("snapshot_id").agg(*figures)
 
 
-def outages(failures: DataFrame, gap_seconds: int = 10, fewest_failures: int = 5) -> DataFrame:
+def outages(
+    failures: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS, fewest_failures: int = OUTAGE_FAILURES
+) -> DataFrame:
     """Bursts of distinct failed requests in which each follows the last within ``gap_seconds``.
 
     Failures in one stretch of ``gap_seconds`` on the clock always share a burst, so only those
@@ -113,5 +120,5 @@ def outages(failures: DataFrame, gap_seconds: int = 10, fewest_failures: int = 5
         .groupBy("snapshot_id", "burst")
         .agg(*figures)
         .where(F.col("failures") >= fewest_failures)
-        .drop("burst")
+        .select(*OUTAGE)
     )

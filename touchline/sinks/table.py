@@ -1,9 +1,11 @@
 """Upserts on plain Parquet: append a batch, and let the newest batch win for each key."""
 
+import functools
+import operator
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -15,6 +17,8 @@ from touchline.storage import glob, stored_bytes
 COMPACT_AFTER_BATCHES = 32
 COMPACT_AFTER_GROWTH = 0.25
 
+BUCKETS = 32
+
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("batch", StringType())]
 
 
@@ -27,6 +31,9 @@ class Table:
 
     ``keys`` are never null and name the unit of replacement: a row, or all rows of a document. A
     partitioned table needs its ``schema``, because an empty batch of it leaves no file to tell by.
+
+    A ``clustered`` table is made for reading a few keys at a time. Its rows lie in ``BUCKETS`` folders
+    by the first key and are sorted by all keys, so such a read opens few files and skips within them.
     """
 
     def __init__(
@@ -36,40 +43,55 @@ class Table:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         schema: StructType | None = None,
+        clustered: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self.clustered = clustered
         self._schema = schema
 
     def exists(self) -> bool:
         return bool(self._batches())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: Column | str = "true") -> DataFrame:
+        """The current rows, or ``only`` those whose keys meet a condition."""
         batches = self._batches()
         if not batches:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self._scan(batches)
+        rows = self._scan(batches).where(only)
         if len(batches) > 1:
             if not self.keys:
                 raise ValueError(f"{self.path} has been upserted into, so reading it takes its keys")
-            newest = self._scan(batches[1:]).groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+            newest = self._scan(batches[1:]).where(only).groupBy(*self.keys).agg(F.max("batch").alias("batch"))
             replaced = " AND ".join([*[f"old.{key} = new.{key}" for key in self.keys], "old.batch < new.batch"])
             rows = rows.alias("old").join(newest.alias("new"), F.expr(replaced), "left_anti")
         return _live(rows)
 
+    def rows_under(self, first_key: object, only: Column) -> DataFrame:
+        """The current rows with this value of the first key whose keys also meet ``only``."""
+        return self.read(self._in_bucket(_bucket(F.lit(first_key))) & (F.col(self.keys[0]) == first_key) & only)
+
     def rows_of(self, groups: DataFrame) -> DataFrame:
         """The current rows that match a row of ``groups`` in all its columns.
 
-        The range of the first column reaches the file scan, which skips unrelated files. Unless
-        the groups are very many, they are broadcast and the table is not shuffled.
+        The buckets that the groups touch, and the range of their keys in each, reach the file scan.
+        Unless the groups are very many, they are broadcast and the table is not shuffled.
         """
-        leading = groups.columns[0]
-        count, lowest, highest = groups.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        wanted = F.broadcast(groups) if count <= MOST_BROADCAST_ROWS else groups.distinct()
-        return self.read().where(F.col(leading).between(lowest, highest)).join(wanted, groups.columns, "left_semi")
+        keys = [key for key in self.keys if key in groups.columns]
+        bucket = _bucket(F.col(self.keys[0])) if self.clustered else F.lit("all")
+        ends = [F.array(F.min(key), F.max(key)) for key in keys]
+        touched, size = F.lit(False), 0
+        for number, count, *ranges in groups.groupBy(bucket).agg(F.count("*"), *ends).take(BUCKETS):
+            within = (F.col(key).between(*pair) for key, pair in zip(keys, ranges))
+            touched |= functools.reduce(operator.and_, within, self._in_bucket(number))
+            size += count
+        wanted = F.broadcast(groups) if size <= MOST_BROADCAST_ROWS else groups.distinct()
+        return self.read(touched).join(wanted, groups.columns, "left_semi")
+
+    def _in_bucket(self, number: Column | int) -> Column:
+        return F.col("_bucket") == number if self.clustered else F.lit(True)
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Replace what is held under the keys in ``rows``, and return those rows as written.
@@ -93,9 +115,17 @@ class Table:
         batches = self._batches()
         number = int(batches[-1].split("-")[0]) + 1 if batches else 0
         name = f"{number:09d}-{extent}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/batch={name}")
+        folder, partition_by = f"{self.path}/batch={name}", self.partition_by
         self._schema = rows.drop("_removed").schema
+        if self.clustered:
+            if extent == "whole" or not batches:
+                # A file without rows tells later readers the columns, should the batch be empty.
+                rows.limit(0).write.parquet(f"{folder}/_bucket=0")
+            bucketed = rows.withColumn("_bucket", _bucket(F.col(self.keys[0]))).hint("rebalance", "_bucket")
+            partition_by = ["_bucket"]
+            rows = bucketed.sortWithinPartitions(*partition_by, *self.keys)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).parquet(folder, mode="append")
         return _live(self._scan([name]))
 
     def _worth_compacting(self) -> bool:
@@ -120,7 +150,11 @@ class Table:
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT _removed").drop("batch", "_removed")
+    return rows.where("NOT _removed").drop("batch", "_bucket", "_removed")
+
+
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key.cast("string")), F.lit(BUCKETS)).cast("int")
 
 
 def refresh(facts: Table, changes: DataFrame, derived: Table, derive: Callable[[DataFrame], DataFrame]) -> None:

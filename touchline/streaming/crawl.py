@@ -4,19 +4,23 @@ Responses can arrive days late and still count, so by default nothing is forgott
 takes ``lateness``, such as '7 days', it bounds its state by ignoring responses later than that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.operators import crawl
-from touchline.sinks.table import Table, refresh
+from touchline.sinks.table import Table
 from touchline.sources import responses
 from touchline.sources.responses import ATTEMPT_KEY, DOCUMENT_KEY, usable
-from touchline.storage import cached
+from touchline.storage import cached, checkpoint
 from touchline.streaming.feed import Feed
 
 HTTP_TOO_MANY_REQUESTS = 429
 
+# Failures are filed by periods so long that a burst too small to be an outage ends within the next one.
+_PERIOD_SECONDS = crawl.OUTAGE_GAP_SECONDS * crawl.OUTAGE_FAILURES
+_PERIOD = ["snapshot_id", "period"]
+
 
 def _once(attempts: DataFrame, lateness: str | None) -> DataFrame:
     """Each attempt once, across micro-batches. The state holds keys only, never bodies."""
@@ -28,7 +32,7 @@ def _once(attempts: DataFrame, lateness: str | None) -> DataFrame:
 def response_intake(payloads: DataFrame, output: str, lateness: str | None = None) -> Feed:
     """Keep each document's state in ``documents``, its first usable body in ``bodies``, and ``quarantine`` failures."""
     spark = payloads.sparkSession
-    documents = Table(spark, f"{output}/documents", DOCUMENT_KEY)
+    documents = Table(spark, f"{output}/documents", DOCUMENT_KEY, clustered=True)
     bodies = Table(spark, f"{output}/bodies", DOCUMENT_KEY)
     quarantine = Table(spark, f"{output}/quarantine", ATTEMPT_KEY)
 
@@ -76,7 +80,7 @@ def _combine_document_states(states: DataFrame) -> DataFrame:
 def crawl_progress(payloads: DataFrame, output: str) -> Feed:
     """Keep in ``progress`` how many of each snapshot's listed players have a history."""
     spark = payloads.sparkSession
-    facts = Table(spark, f"{output}/collection_facts", DOCUMENT_KEY)
+    facts = Table(spark, f"{output}/collection_facts", DOCUMENT_KEY, clustered=True)
     progress = Table(spark, f"{output}/progress", ["snapshot_id"])
     return Feed.deriving(crawl.collection_facts(payloads), facts, progress, crawl.collection_progress)
 
@@ -104,10 +108,42 @@ def fetch_health(
 
 
 def outages(payloads: DataFrame, output: str) -> Feed:
-    """Keep in ``outages`` each snapshot's bursts of failed requests; a late failure can join two."""
+    """Keep in ``outages`` each snapshot's bursts of failed requests; a late failure can join two.
+
+    A micro-batch reads only the failures around its own, and those of the outages that they touch.
+    """
     spark = payloads.sparkSession
-    failures = Table(spark, f"{output}/failures", ATTEMPT_KEY)
-    bursts = Table(spark, f"{output}/outages", ["snapshot_id"])
-    arriving = payloads.where(~responses.answered()).select(*ATTEMPT_KEY, "fetched_at")
-    # Upserting by attempt removes repeats across micro-batches, so this stream needs no state.
-    return Feed(arriving, bursts, lambda batch, _: refresh(failures, batch.distinct(), bursts, crawl.outages))
+    failures = Table(spark, f"{output}/failures", [*_PERIOD, "endpoint", "attempt"], clustered=True)
+    bursts = Table(spark, f"{output}/outages", ["snapshot_id", "started_at"], clustered=True)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        # Upserting by attempt removes repeats across micro-batches, so this stream needs no state.
+        new = failures.upsert(batch.distinct())
+        if not bursts.exists():
+            bursts.upsert(crawl.outages(failures.read()))
+            return
+        near = new.selectExpr("snapshot_id", "explode(sequence(period - 1, period + 1)) AS period").distinct()
+        held = _by_period(bursts.rows_of(new.select("snapshot_id").distinct()))
+        touched = _by_period(held.join(near, _PERIOD, "left_semi").drop("period").distinct())
+        around = checkpoint(near.union(touched.select(*_PERIOD)))
+        # Bursts at the edge of what was read may be cut short, but those with a new failure are whole.
+        changed = checkpoint(_spanning(crawl.outages(failures.rows_of(around)), new).select(*crawl.OUTAGE).distinct())
+        starts = touched.select("snapshot_id", F.col("started_at").alias("fetched_at"))
+        bursts.upsert(changed, _spanning(changed, starts).selectExpr("snapshot_id", "fetched_at AS started_at"))
+
+    arriving = payloads.where(~responses.answered()).select(*ATTEMPT_KEY, "fetched_at", _period("fetched_at"))
+    return Feed(arriving, bursts, apply)
+
+
+def _period(instant: str) -> Column:
+    return F.floor(F.unix_seconds(instant) / _PERIOD_SECONDS).alias("period")
+
+
+def _by_period(bursts: DataFrame) -> DataFrame:
+    return bursts.withColumn("period", F.explode(F.sequence(_period("started_at"), _period("ended_at"))))
+
+
+def _spanning(bursts: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each burst beside every ``fetched_at`` of ``moments`` that lies within it."""
+    moments = moments.select("snapshot_id", "fetched_at", _period("fetched_at"))
+    return _by_period(bursts).join(moments, _PERIOD).where("fetched_at BETWEEN started_at AND ended_at")

@@ -32,8 +32,10 @@ class Feed:
         return cls(updates, table, lambda batch, _: refresh(facts, batch, table, derive))
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
+        """Process everything that has arrived, stop, and return the table, which is empty if nothing ever has."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
+        if not self.table.exists():
+            self._apply(self.table.spark.createDataFrame([], self.updates.schema), -1)
         return self.table.read()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:

@@ -20,14 +20,14 @@ def league_table(fixtures: DataFrame, snapshots: DataFrame, output: str) -> Feed
     """Keep each season's table in ``standings``, taking back results that a later capture corrects."""
     spark, match = fixtures.sparkSession, ["season_id", "id"]
     current = latest(with_captures(fixtures, snapshots), match, *CAPTURE_ORDER, "ord")
-    facts = Table(spark, f"{output}/current_fixtures", match)
+    facts = Table(spark, f"{output}/current_fixtures", match, clustered=True)
     return Feed.deriving(current, facts, Table(spark, f"{output}/standings", ["season_id"]), standings.season_table)
 
 
 def price_changes(players: DataFrame, snapshots: DataFrame, output: str) -> Feed:
     """Keep players' rises and falls in ``price_changes``; a late capture takes its place in time."""
     spark = players.sparkSession
-    facts = Table(spark, f"{output}/player_sightings", ["snapshot_id", "player_id"])
+    facts = Table(spark, f"{output}/player_sightings", [*changes.SEASON_PLAYER, "snapshot_id"], clustered=True)
     table = Table(spark, f"{output}/price_changes", changes.SEASON_PLAYER)
     return Feed.deriving(changes.player_sightings(players, snapshots), facts, table, changes.price_changes)
 
@@ -40,7 +40,7 @@ def manager_totals(manager_gameweeks: DataFrame, output: str) -> Feed:
         F.max_by(net_points(), "fetched_at").alias("net_points"),
         F.expr("count(points) > 0 AND (count(points) < count(*) OR min(points) < max(points))").alias("corrected"),
     )
-    facts = Table(spark, f"{output}/current_results", SQUAD_KEY)
+    facts = Table(spark, f"{output}/current_results", SQUAD_KEY, clustered=True)
     return Feed.deriving(results, facts, Table(spark, f"{output}/manager_totals", MANAGER_KEY), managers.season_totals)
 
 
@@ -54,6 +54,6 @@ def captain_leaders(picks: DataFrame, players: DataFrame, output: str) -> Feed:
         .groupBy(*choice)
         .agg(F.count("*").alias("captains"))
     )
-    facts = Table(spark, f"{output}/captain_counts", choice)
+    facts = Table(spark, f"{output}/captain_counts", choice, clustered=True)
     table = Table(spark, f"{output}/captain_leaders", GAMEWEEK_KEY)
     return Feed.deriving(counts, facts, table, partial(ownership.captain_leaders, players=players))
