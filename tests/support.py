@@ -2,9 +2,10 @@
 
 import json
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -22,6 +23,8 @@ from touchline.sources.schemas import TABLES, table_schema
 
 START = datetime(2024, 8, 1, tzinfo=UTC)
 
+_RUNNING = "touchline.tests.running"
+
 
 def data_folder(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
@@ -83,8 +86,49 @@ def rows(frame: DataFrame, columns: str | None = None) -> list[tuple]:
 
 def side_by_side(spark: SparkSession, names: Iterable[str], action: Callable[[str], object]) -> dict[str, Future]:
     """Run ``action`` for every name, a few at a time. Each result, or its error, is left for its own test."""
+
+    def run(name: str) -> object:
+        spark.sparkContext.setLocalProperty(_RUNNING, name)
+        return action(name)
+
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scan_figures(frame: DataFrame, *metrics: str) -> list[int]:
+    """Spark's own counts for the file scans of a frame that has been collected."""
+
+    def scans(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return scans(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return scans(node.plan())
+        below = [scan for index in range(node.children().size()) for scan in scans(node.children().apply(index))]
+        return [node] if node.nodeName().startswith("Scan parquet") else below
+
+    found = scans(frame._jdf.queryExecution().executedPlan())
+    return [sum(scan.metrics().apply(metric).value() for scan in found) for metric in metrics]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[dict[str, list[str]]]:
+    """Gather the plan of everything that is checkpointed or written, under its ``side_by_side`` name."""
+    plans, frame_type = defaultdict(list), type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def recorded(frame: DataFrame) -> DataFrame:
+        plans[spark.sparkContext.getLocalProperty(_RUNNING)].append(physical_plan(frame.select("*")))
+        return frame
+
+    with (
+        mock.patch.object(frame_type, "checkpoint", lambda frame: checkpoint(recorded(frame))),
+        mock.patch.object(frame_type, "write", property(lambda frame: write(recorded(frame)))),
+    ):
+        yield plans
 
 
 class Stopped(Exception):

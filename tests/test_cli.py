@@ -2,8 +2,8 @@ import pytest
 
 from tests.support import data_folder, rows
 from touchline.cli import main
-from touchline.jobs.publish import read_published
 from touchline.plans import catalogue
+from touchline.sinks.published import read_published
 from touchline.sources.tables import read_table
 
 

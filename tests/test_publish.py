@@ -1,18 +1,25 @@
 """Publishing that is stopped, resumed and repeated. All responses are made up for the test."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests.support import Stopped, payloads, response, rows, stopping_before
-from touchline.jobs.publish import publish, read_published
+from touchline.jobs.publish import publish
+from touchline.plans import ingestion, league, managers, players
+from touchline.sinks.published import Run, read_published
 
 TABLES = {
     "teams": 2,
     "players": 2,
     "gameweeks": 1,
     "fixtures": 1,
+    "appearances": 2,
     "player_history": 2,
+    "managers": 1,
+    "manager_gameweeks": 1,
+    "picks": 2,
     "league_table": 2,
     "difficulty_grid": 2,
     "opponent_grid": 2,
@@ -31,9 +38,15 @@ def crawl(snapshot_id, second_team=2):
     }
     bodies = {
         "bootstrap-static/": general,
-        "fixtures/": [{"id": 1, "team_h": 1, "team_a": 2, "team_h_score": 0, "team_a_score": 1, "finished": True}],
-        "element-summary/1/": {"history": [{"gw": 1}, {"gw": 2}]},
+        "fixtures/": [{"event": 1, "team_h": 1, "team_a": 2, "team_h_score": 0, "team_a_score": 1, "finished": True}],
+        "element-summary/1/": {"history": [{"gw": 1, "total_points": 6}, {"gw": 2}]},
         "element-summary/2/": "<html>",
+        "entry/7/": {"id": 7, "squad_name": "Seven"},
+        "entry/7/history/": {"current": [{"gw": 1, "points": 3}, {"gw": 1, "points": 13}]},
+        "entry/7/event/1/picks/": {
+            "entry_history": {"transfers": 2},
+            "picks": [{"slot": 1, "player_id": 1, "multiplier": 2}, {"slot": 2, "player_id": 3, "multiplier": 1}],
+        },
     }
     return [response(endpoint, body, snapshot_id=snapshot_id) for endpoint, body in bodies.items()]
 
@@ -56,6 +69,9 @@ def test_publishing_survives_a_stop_and_picks_up_late_responses(spark, output):
     with stopping_before("manifest"), pytest.raises(Stopped):
         publish(later, output)
     assert published("teams") == published("player_history") == {1: 2}
+    listed = read_published(spark, output, "teams").inputFiles()
+    assert len({Path(file).parent for file in listed if "run=" in file}) == 1
+    assert rows(read_published(spark, output, "picks"), "transfers") == [(2,), (2,)]
 
     manifest = rows(publish(later, output), "snapshot_id history_rows state")
     assert manifest == [(1, 3, "complete"), (2, 2, "refused"), (3, 2, "partial")]
@@ -68,8 +84,37 @@ def test_publishing_survives_a_stop_and_picks_up_late_responses(spark, output):
     assert files(output) == written
 
 
-def test_a_large_backlog_is_published_in_several_runs(spark, output):
-    manifest = publish(payloads(*crawl(5), *crawl(6), *crawl(70)), output, snapshots_per_run=2)
-    assert rows(manifest, "snapshot_id team_rows") == [(5, 2), (6, 2), (70, 2)]
-    assert len(list(Path(output, "teams").iterdir())) == 2
+def test_a_stop_in_the_second_run_of_a_backlog_keeps_the_first(spark, output):
+    backlog, commit, committed = payloads(*crawl(5), *crawl(6), *crawl(70)), Run.commit, []
+
+    def commit_once(run, entries):
+        if committed:
+            raise Stopped
+        committed.append(commit(run, entries))
+
+    with mock.patch.object(Run, "commit", commit_once), pytest.raises(Stopped):
+        publish(backlog, output, responses_per_run=14)
+    assert rows(read_published(spark, output, "teams").select("snapshot_id").distinct()) == [(5,), (6,)]
+    assert rows(publish(backlog, output, responses_per_run=14), "snapshot_id team_rows") == [(5, 2), (6, 2), (70, 2)]
+    assert len(list(Path(output, "teams").iterdir())) == 3
     assert read_published(spark, output, "teams").count() == 6
+
+
+@pytest.mark.parametrize("job", [ingestion.snapshot_publish, ingestion.gameweek_review])
+def test_analyses_run_on_the_tables_made_from_fetched_responses(spark, tmp_path, output, job):
+    payloads(*crawl(1)).write.parquet(f"{tmp_path}/payloads.parquet")
+    job(spark, str(tmp_path), output)
+    assert rows(league.team_form(spark, output), "team_id form") == [(1, "L"), (2, "W")]
+    assert rows(players.player_form(spark, output), "player_id gw points") == [(1, 1, 6), (1, 2, 0)]
+    assert rows(managers.squad_scores(spark, output), "manager_id gw score reported_points") == [(7, 1, 12, 13)]
+
+
+def test_reviewing_a_snapshot_again_replaces_only_its_own_rows(spark, tmp_path, output):
+    unlisted = response("element-summary/3/", {"history": [{"gw": 1, "total_points": 50}]})
+    late = response("element-summary/2/", {"history": [{"gw": 1, "total_points": 9}]}, attempt=2, snapshot_id=2)
+    payloads(*crawl(1), unlisted, *crawl(2, second_team=1)).write.parquet(f"{tmp_path}/first/payloads.parquet")
+    payloads(*crawl(2, second_team=1), late).write.parquet(f"{tmp_path}/second/payloads.parquet")
+    squads = (1, 12.0, 7, "Seven", 13.0)
+    for folder, top_player in (("first", 1), ("second", 2)):
+        review = rows(ingestion.gameweek_review(spark, f"{tmp_path}/{folder}", output))
+        assert review == [(1, 1, 1, 1, *squads), (2, 1, 1, top_player, *squads)]

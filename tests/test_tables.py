@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows
+from tests.support import data_folder, rows, scan_figures
 from touchline import storage
 from touchline.session import configure
 from touchline.sinks import table as table_module
 from touchline.sinks.table import Table
+from touchline.sources.tables import read_table
 
 
 @pytest.fixture
@@ -60,6 +61,33 @@ def test_a_large_table_is_not_rewritten_for_small_changes(spark, output, pairs,
     assert len(list(Path(output).iterdir())) == 2
 
 
+def test_a_low_and_a_high_key_are_read_from_few_files_and_rows_of_a_clustered_table(spark, output):
+    table = Table(spark, output, ["snapshot_id", "manager_id"], clustered=True)
+    table.upsert(spark.range(600_000).selectExpr("if(id < 200000, 0, id % 200) AS snapshot_id", "id AS manager_id"))
+    wanted = [(0, 77), (199, 200_199)]
+    found = table.rows_of(spark.createDataFrame(wanted, "snapshot_id bigint, manager_id bigint"))
+    assert sorted(found.collect()) == wanted
+
+    files, scanned = scan_figures(found, "numFiles", "numOutputRows")
+    assert files <= len(table.read().inputFiles()) // 4
+    assert scanned <= 100_000
+
+
+def test_scratch_tables_are_removed_and_saved_ones_stay(spark, pairs):
+    with storage.scratch_tables(spark) as save:
+        scratch = save(pairs((1, "a")))
+        (file,), kept = scratch.inputFiles(), storage.saved(scratch)
+    assert not storage.glob(spark, file)
+    assert rows(kept) == [(1, "a")]
+
+
+def test_reading_a_table_changes_no_setting(spark):
+    untouched = spark.newSession()
+    before = untouched.conf.getAll
+    read_table(untouched, data_folder("sf0.001"), "teams").count()
+    assert untouched.conf.getAll == before
+
+
 def test_an_unwritten_table_says_so(spark, output):
     assert not Table(spark, output).exists()
     with pytest.raises(FileNotFoundError):

@@ -1,4 +1,4 @@
-"""The command line: list the named queries, run one, or publish a folder of stored responses."""
+"""The command line: list the named queries, run one, publish stored responses, or look up documents."""
 
 import argparse
 import inspect
@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline import plans
+from touchline.jobs.catalog import find_documents
 from touchline.jobs.publish import publish
 from touchline.session import build_session
+from touchline.sinks.published import RESPONSES_PER_RUN
 from touchline.sources.tables import FORMATS, read_files
 
 
@@ -20,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    result = _run(options) if options.command == "run" else _publish(options)
+    result = {"run": _run, "publish": _publish, "lookup": _lookup}[options.command](options)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -46,6 +48,21 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("responses", metavar="RESPONSES", help="file or folder of stored responses")
     publishing.add_argument("output", metavar="OUTPUT", help="folder for the tables and their manifest")
     publishing.add_argument("--format", choices=FORMATS, default="parquet", help="format of the responses")
+    publishing.add_argument(
+        "--responses-per-run",
+        type=int,
+        default=RESPONSES_PER_RUN,
+        metavar="N",
+        help="commit after about this many responses (default: %(default)s)",
+    )
+
+    lookup = commands.add_parser("lookup", parents=[shared], help="show one player's or manager's whole documents")
+    lookup.add_argument("catalog", metavar="CATALOG", help="output folder of the query document_catalog")
+    lookup.add_argument("snapshot", metavar="SNAPSHOT", type=int, help="id of the snapshot")
+    subject = lookup.add_mutually_exclusive_group(required=True)
+    subject.add_argument("--player", type=int, metavar="ID", help="the player's summary")
+    subject.add_argument("--manager", type=int, metavar="ID", help="the manager's profile, history and squads")
+    lookup.add_argument("--gameweek", type=int, metavar="ID", help="only the manager's squad for this gameweek")
     return parser
 
 
@@ -68,4 +85,11 @@ def _run(options: argparse.Namespace) -> DataFrame:
 
 def _publish(options: argparse.Namespace) -> DataFrame:
     payloads = read_files(build_session(options.master), options.responses, "payloads", options.format)
-    return publish(payloads, options.output)
+    return publish(payloads, options.output, options.responses_per_run)
+
+
+def _lookup(options: argparse.Namespace) -> DataFrame:
+    if options.gameweek is not None and options.manager is None:
+        raise SystemExit("--gameweek goes with --manager")
+    subject = (options.player, options.manager, options.gameweek)
+    return find_documents(build_session(options.master), options.catalog, options.snapshot, *subject)

@@ -66,3 +66,9 @@ ENDPOINTS = (BOOTSTRAP, FIXTURES, SUMMARY, PROFILE, HISTORY, PICKS)
 def endpoint_kind() -> Column:
     """The kind that the ``endpoint`` column names, or 'other'."""
     return F.coalesce(*[F.when(endpoint.matches(), endpoint.kind) for endpoint in ENDPOINTS], F.lit("other"))
+
+
+def path_ids() -> dict[str, Column]:
+    """Every id that the ``endpoint`` column can carry, whichever kind it names; null where it has none."""
+    columns = [endpoint.id_columns() for endpoint in ENDPOINTS]
+    return {name: F.coalesce(*[own[name] for own in columns if name in own]) for ids in columns for name in ids}

@@ -1,28 +1,23 @@
-"""Turn stored responses into all typed and derived tables, snapshot by snapshot and restartably.
+"""Turn stored responses into typed and derived tables, snapshot by snapshot and restartably.
 
-Each run writes its tables to folders of its own and only then names itself in the manifest. Readers
-go through the manifest, so they see all tables of a snapshot from one run, or none.
+The output folder of either job is a data folder that the named queries read as it is.
 """
 
-import uuid
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named, or_zero, total
 from touchline.functions.documents import array_length
-from touchline.functions.endpoints import BOOTSTRAP, FIXTURES, SUMMARY
+from touchline.functions.endpoints import HISTORY, PICKS, PROFILE, SUMMARY
 from touchline.operators import calendar, histories, schedule, standings
 from touchline.operators.players import PLAYER_KEY, with_teams
-from touchline.session import run_together
-from touchline.sinks.table import Table
-from touchline.sources import responses, season
+from touchline.sinks.published import RESPONSES_PER_RUN, Run, due_runs, manifest
+from touchline.sources import responses, schemas, season, sections
 from touchline.storage import cached, checkpoint
 
-SNAPSHOTS_PER_RUN = 1_000_000
-
 # The lists that a snapshot must have, and the manifest's count of each.
 _LIST_COUNTS = {
     "teams": "team_rows",
@@ -33,78 +28,59 @@ _LIST_COUNTS = {
 MANIFEST_COLUMNS = ["snapshot_id", *_LIST_COUNTS.values(), "history_rows", "missing_players", "state"]
 
 
-def publish(payloads: DataFrame, output: str, snapshots_per_run: int = SNAPSHOTS_PER_RUN) -> DataFrame:
+def publish(payloads: DataFrame, output: str, responses_per_run: int = RESPONSES_PER_RUN) -> DataFrame:
     """Publish the snapshots that are not yet published or have gained responses; return the manifest.
 
     ``state`` is 'refused' if a list is missing or a team id repeats, and then only the quarantine
     tables hold the snapshot; 'partial' while listed players lack a history; else 'complete'. A stop
-    loses the work on at most about ``snapshots_per_run`` snapshots.
+    loses only the run under way, of about ``responses_per_run`` responses.
+    """
+    for run in due_runs(payloads, output, responses_per_run):
+        with _parsed(run) as (checked, lists):
+            refused = lists.where("refusal IS NOT NULL").select("snapshot_id", "refusal")
+            typed = _typed_tables(checked, lists.where("refusal IS NULL"), refused)
+            reports = {"quarantined_responses": responses.rejected(checked), "refused_snapshots": refused}
+            written = run.write(typed | reports)
+            history = histories.of_listed(written["appearances"], written["players"])
+            run.write({"player_history": history, **_derived_tables(*[written[name] for name in _LIST_COUNTS])})
+            run.commit(_manifest_rows(lists, checked))
+    return manifest(payloads.sparkSession, output).read().select(*MANIFEST_COLUMNS)
+
+
+def load_typed_tables(payloads: DataFrame, output: str, responses_per_run: int = RESPONSES_PER_RUN) -> None:
+    """Like ``publish``, but write only the stored tables, with their declared columns, and refuse no snapshot.
+
+    Whatever a snapshot has is loaded, so analyses that join on teams should check them first.
     """
-    manifest = _manifest(payloads.sparkSession, output)
-    pending = payloads.groupBy("snapshot_id").agg(F.count_distinct("endpoint", "attempt").alias("responses"))
-    resuming = manifest.exists()
-    if resuming:
-        pending = pending.join(manifest.read(), ["snapshot_id", "responses"], "left_anti")
-    pending = checkpoint(pending)
-
-    # Without any snapshot, a first run still creates the empty tables.
-    for id_range in _id_ranges(pending, snapshots_per_run) or ([] if resuming else [F.lit(True)]):
-        snapshots, stored = pending.where(id_range), payloads.where(id_range)
-        if resuming:
-            stored = stored.join(F.broadcast(snapshots), "snapshot_id", "left_semi")
-        _write_run(stored, snapshots, output, manifest)
-    return manifest.read().select(*MANIFEST_COLUMNS)
-
-
-def read_published(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The published rows of one table that ``publish`` writes."""
-    current = _manifest(spark, output).read().select("snapshot_id", "run")
-    return spark.read.parquet(f"{output}/{name}").join(current, ["snapshot_id", "run"], "left_semi").drop("run")
-
-
-def _manifest(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/manifest", ["snapshot_id"])
-
-
-def _id_ranges(pending: DataFrame, size: int) -> list[Column]:
-    """Ranges of ids with about ``size`` pending snapshots each: few enough to broadcast, and scans skip by them."""
-    snapshot = F.col("snapshot_id")
-    count, lowest, highest = pending.agg(F.count("*"), F.min(snapshot), F.max(snapshot)).first()
-    if not count:
-        return []
-    shares = [done / count for done in range(size, count, size)]
-    cuts = pending.agg(F.percentile_approx(snapshot, shares)).first()[0] if shares else []
-    return [snapshot.between(below + 1, top) for below, top in pairwise(sorted({lowest - 1, *cuts, highest}))]
-
-
-def _write_run(payloads: DataFrame, snapshots: DataFrame, output: str, manifest: Table) -> None:
-    """Write every table for ``snapshots``, parsing each response once, and then their manifest rows."""
-    spark, run = payloads.sparkSession, f"r{uuid.uuid4().hex}"
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        folder = f"{output}/{name}/run={run}"
-        rows.sortWithinPartitions("snapshot_id").write.parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
-
-    def write_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(tables, run_together(spark, [partial(write, *table) for table in tables.items()])))
-
-    needed = BOOTSTRAP.matches() | FIXTURES.matches() | SUMMARY.matches()
-    slim = {"doc": F.when(needed, F.col("doc")), "body": F.when(~responses.usable(), F.col("body"))}
-    with cached(responses.checked(payloads).withColumns(slim)) as checked:
-        found = snapshots.join(season.gather_lists(checked, *_LIST_COUNTS).hint("merge"), "snapshot_id", "left")
-        lists = checkpoint(found.withColumn("refusal", season.refusal(*_LIST_COUNTS)))
-        typed = {name: season.entries(lists.where("refusal IS NULL"), name) for name in _LIST_COUNTS}
-        written = write_all(
-            {
-                "player_history": histories.player_history(responses.first_usable(checked, SUMMARY), typed["players"]),
-                **typed,
-                "quarantined_responses": responses.rejected(checked),
-                "refused_snapshots": lists.where("refusal IS NOT NULL").select("snapshot_id", "refusal"),
-            }
-        )
-        write_all(_derived_tables(*[written[name] for name in _LIST_COUNTS]))
-        manifest.upsert(_manifest_rows(lists, checked).withColumn("run", F.lit(run)))
+    for run in due_runs(payloads, output, responses_per_run):
+        with _parsed(run) as (checked, lists):
+            typed = _typed_tables(checked, lists, refused=lists.limit(0))
+            declared = {name: rows.select("snapshot_id", *schemas.TABLES[name]) for name, rows in typed.items()}
+            run.write({**declared, "quarantined_responses": responses.rejected(checked)})
+            run.commit(run.snapshots)
+
+
+@contextmanager
+def _parsed(run: Run) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """A run's responses, each parsed once, and each of its snapshots' lists with their ``refusal``."""
+    failed_body = F.when(~responses.usable(), F.col("body"))
+    with cached(responses.checked(run.payloads).withColumn("body", failed_body)) as checked:
+        lists = run.snapshots.join(season.gather_lists(checked, *_LIST_COUNTS).hint("merge"), "snapshot_id", "left")
+        yield checked, checkpoint(lists.withColumn("refusal", season.refusal(*_LIST_COUNTS)))
+
+
+def _typed_tables(checked: DataFrame, lists: DataFrame, refused: DataFrame) -> dict[str, DataFrame]:
+    summaries, profiles, results, picks = (
+        responses.first_usable(checked, endpoint).join(refused, "snapshot_id", "left_anti")
+        for endpoint in (SUMMARY, PROFILE, HISTORY, PICKS)
+    )
+    return {
+        "appearances": sections.section(summaries, SUMMARY, "history"),
+        "picks": sections.picks(picks),
+        "manager_gameweeks": sections.gameweek_results(results),
+        "managers": sections.profiles(profiles),
+        **{name: season.entries(lists, name) for name in _LIST_COUNTS},
+    }
 
 
 def _derived_tables(

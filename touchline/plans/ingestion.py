@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.documents import read_as
 from touchline.functions.endpoints import HISTORY, PICKS, PROFILE, SUMMARY
-from touchline.jobs import intake, loads, merges, publish
+from touchline.jobs import catalog, intake, loads, merges, publish
+from touchline.operators import review
+from touchline.sinks.published import RESPONSES_PER_RUN
 from touchline.sinks.reports import write_table
 from touchline.sources import responses, schemas, season, sections
 from touchline.sources.tables import read_table, read_tables
@@ -98,9 +100,26 @@ def game_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.game_settings(read_table(spark, data_dir, "payloads"))
 
 
-def snapshot_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def document_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every fetched document whole for lookups, and list all its fields outside arrays, known or not."""
+    return catalog.update_catalog(read_table(spark, data_dir, "payloads"), output_folder(spark, output))
+
+
+def gameweek_review(
+    spark: SparkSession, data_dir: str, output: str | None = None, responses_per_run: int = RESPONSES_PER_RUN
+) -> DataFrame:
+    """Fill the typed tables from stored responses, and review every gameweek's matches, players and managers."""
+    folder = output_folder(spark, output)
+    publish.load_typed_tables(read_table(spark, data_dir, "payloads"), folder, responses_per_run)
+    names = ("gameweeks", "fixtures", "players", "appearances", "picks", "managers", "manager_gameweeks")
+    return review.gameweek_review(*read_tables(spark, folder, *names))
+
+
+def snapshot_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, responses_per_run: int = RESPONSES_PER_RUN
+) -> DataFrame:
     """Publish all typed and derived tables of every snapshot, restartably, and return the manifest."""
-    return publish.publish(read_table(spark, data_dir, "payloads"), output_folder(spark, output))
+    return publish.publish(read_table(spark, data_dir, "payloads"), output_folder(spark, output), responses_per_run)
 
 
 def fixture_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

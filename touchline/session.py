@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Applied to any session that the library is handed, unless its owner has set them.
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# Tuning for the sessions that the library starts or is asked to ``configure``. None affects a result.
 RUNTIME_SETTINGS = {
-    # When a JSON object repeats a key the last value counts; Spark would reject the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # These tables compress twentyfold or more. A few megabytes are work for several cores, and
     # estimates from file sizes run low, so all but tiny broadcasts wait for a measured size.
     "spark.sql.files.openCostInBytes": "128k",
@@ -50,8 +50,18 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value count where a JSON object repeats a key, unless the session's owner has decided.
+
+    Spark would reject the document. This is the only setting that the library leaves changed unasked.
+    """
+    if spark.conf.get(_REPEATED_KEYS_SETTING, None) is None:
+        spark.conf.set(_REPEATED_KEYS_SETTING, "true")
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the session leaves unset. One machine gets a partition per core."""
+    accept_repeated_keys(spark)
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for key, value in (RUNTIME_SETTINGS | (per_core if is_local(spark) else CLUSTER_SETTINGS)).items():
         if spark.conf.get(key, None) is None:
@@ -75,9 +85,10 @@ def changed_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
     try:
         yield
     finally:
+        # A block that found the value in place leaves it to whoever set it, who may be another thread.
         if previous is None:
             spark.conf.unset(key)
-        else:
+        elif previous != str(value):
             spark.conf.set(key, previous)
 
 

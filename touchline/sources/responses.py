@@ -11,7 +11,7 @@ from touchline.functions.columns import is_true, named
 from touchline.functions.documents import array_length, parse_document
 from touchline.functions.endpoints import SUMMARY, Endpoint, endpoint_kind
 from touchline.operators.selection import earliest
-from touchline.session import configure
+from touchline.session import accept_repeated_keys
 
 HTTP_OK = 200
 
@@ -30,7 +30,7 @@ def checked(payloads: DataFrame) -> DataFrame:
     The reason is the first of 'http_status', 'bad_json' and, for a player summary without a
     history array, 'missing_key'. Works on streams too.
     """
-    configure(payloads.sparkSession)
+    accept_repeated_keys(payloads.sparkSession)
     # Filters cannot move below a generator, so each body is parsed once and not once per filter.
     parsed = payloads.withColumn("doc", F.explode(F.array(F.when(answered(), parse_document(F.col("body"))))))
     reason = (

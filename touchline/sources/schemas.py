@@ -87,7 +87,10 @@ TABLES = {
     "picks": {"manager_id": "bigint", "gw": "bigint", **PICK},
 }
 
+# Tables that a data folder may lack.
+OPTIONAL_TABLES = {"wallets": {"manager_id": "bigint", "next_gw": "bigint", "bank": "int", "free_transfers": "int"}}
+
 
 def table_schema(name: str) -> str:
     """The schema string of a stored table."""
-    return ddl({"snapshot_id": "bigint", **TABLES[name]})
+    return ddl({"snapshot_id": "bigint", **(TABLES | OPTIONAL_TABLES)[name]})

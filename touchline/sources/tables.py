@@ -1,11 +1,13 @@
 """Read the stored tables, whole or as a stream of arriving files, always with a declared schema.
 
 A data folder holds each table as ``<name>.parquet`` or ``<name>.jsonl``: a file or a folder of files.
+A folder of published tables can be read as a data folder too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from touchline.session import configure
+from touchline.sinks.published import is_published, read_published
 from touchline.sources.schemas import table_schema
 from touchline.storage import glob, is_file
 
@@ -17,14 +19,25 @@ _OPTIONS = {"parquet": {}, "jsonl": {"mode": "FAILFAST", "timeZone": "UTC"}}
 
 def read_files(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read the files at ``path`` as the table ``name``."""
-    reader = configure(spark).read.schema(table_schema(name))
+    reader = spark.read.schema(table_schema(name))
     return reader.load(path, FORMATS[file_format], **_OPTIONS[file_format])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    file_format = _stored_format(spark, folder, name)
-    return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format)
+    rows = optional_table(spark, folder, name)
+    if rows is None:
+        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.jsonl nor a written table {name}")
+    return rows
+
+
+def optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """``read_table``, or None if the folder lacks the table."""
+    if file_format := _stored_format(spark, folder, name):
+        return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format)
+    if is_published(spark, folder, name):
+        return read_published(spark, folder, name).select(*StructType.fromDDL(table_schema(name)).names)
+    return None
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -35,7 +48,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read one table of a data folder as its files arrive, at most ``files_per_batch`` at a time."""
     file_format = _stored_format(spark, folder, name)
-    reader = configure(spark).readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch)
+    if file_format is None:
+        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.jsonl")
+    reader = spark.readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder}/{name}.{file_format}"
     if is_file(spark, path):
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
@@ -43,8 +58,5 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.load(path, FORMATS[file_format], **_OPTIONS[file_format])
 
 
-def _stored_format(spark: SparkSession, folder: str, name: str) -> str:
-    for file_format in FORMATS:
-        if glob(spark, f"{folder}/{name}.{file_format}"):
-            return file_format
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.jsonl")
+def _stored_format(spark: SparkSession, folder: str, name: str) -> str | None:
+    return next((file_format for file_format in FORMATS if glob(spark, f"{folder}/{name}.{file_format}")), None)
