@@ -13,6 +13,7 @@ from tests.support import at, data_folder, grid, rows, squad, table
 from touchline.models import transfer_search
 from touchline.models.best_squad import best_squad
 from touchline.models.transfer_plan import points_outlook, transfer_plan
+from touchline.operators.calendar import next_gameweek
 from touchline.operators.players import gameweek_points
 from touchline.rules import BUDGET, SQUAD_PLACES
 from touchline.sources.tables import read_tables
@@ -81,7 +82,7 @@ def test_plans_gain_nearly_as_much_as_the_best_possible_plan():
     for _ in range(25):
         pool = [
             {
-                "id": id,
+                "player_id": id,
                 "element_type": kind,
                 "team": id % 6,
                 "team_id": id % 6,
@@ -90,7 +91,8 @@ def test_plans_gain_nearly_as_much_as_the_best_possible_plan():
             }
             for id, (kind, level) in enumerate(zip([*PLACE_TYPES, 2, 3, 3, 4], random.choices(range(2, 12), k=19)))
         ]
-        states = list(legal_squads(pool, max(BUDGET, sum(player["now_cost"] for player in pool[:15]))))
+        wealth = max(BUDGET, sum(player["now_cost"] for player in pool[:15]))
+        states = list(legal_squads(pool, wealth))
         holds = np.array([[player in state for player in pool] for state in states], dtype=int)
         moves = 15 - holds @ holds.T
         forecasts = np.array([[player["forecast"] for player in state] for state in states])
@@ -102,14 +104,14 @@ def test_plans_gain_nearly_as_much_as_the_best_possible_plan():
                 for free in (1, 2)
             }
         search_pool = transfer_search.Pool.of(pa.Table.from_pylist(pool))
-        plan = transfer_search.best_plans(search_pool, np.arange(15)[None], np.array([1]))
+        plan = transfer_search.best_plans(search_pool, np.arange(15)[None], np.array([wealth]), np.array([1]))
         net, unchanged, best = (plan.points - plan.costs).sum(), scores[:, 0].sum(), ahead[1][0]
         assert unchanged - 1e-9 <= net <= best + 1e-9
         planned, possible = planned + net - unchanged, possible + best - unchanged
     assert planned >= 0.85 * possible
 
 
-def test_a_plan_sells_an_injured_player_fills_a_vacancy_and_stops_with_the_season():
+def test_a_plan_sells_an_injured_and_an_unlisted_player_and_stops_with_the_season():
     listed = [{"id": id, "element_type": kind, "team": id, "now_cost": 50} for id, kind in enumerate([*PLACE_TYPES, 4])]
     listed[14]["status"] = "i"
     history = [{"player_id": id, "gw": 1, "total_points": 11 if id == 15 else 2} for id in range(16)]
@@ -125,42 +127,86 @@ def test_a_plan_sells_an_injured_player_fills_a_vacancy_and_stops_with_the_seaso
     assert rows(plan.drop("snapshot_id")) == [
         (1, 2, "14", "15", 15, 30.0, 0, 24.0, 250),
         (1, 3, "", "", 15, 30.0, 0, 24.0, 250),
-        (2, 2, "", "15", 15, 30.0, 0, 24.0, 250),
+        (2, 2, "99", "15", 15, 30.0, 0, 24.0, 250),
         (2, 3, "", "", 15, 30.0, 0, 24.0, 250),
     ]
 
 
-def test_plans_for_the_sample_data_obey_the_rules_however_managers_are_split(spark):
-    names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks")
+def one_week_plan(listed, points, picks, wallets):
+    """Plans for a last gameweek in which every player has a match, and a forecast of (``points`` + 4) / 3."""
+    return transfer_plan(
+        table("picks", picks),
+        table("players", listed),
+        table("appearances", [{"player_id": id, "gw": 1, "total_points": made} for id, made in points.items()]),
+        table("fixtures", [{"id": id, "event": 2, "team_h": id, "team_a": id + 10} for id in range(10)]),
+        table("gameweeks", grid("id is_next", (1, False), (2, True))),
+        table("manager_gameweeks"),
+        table("wallets", [{"next_gw": 2, **wallet} for wallet in wallets]),
+    )
+
+
+def test_a_plan_downgrades_one_place_to_afford_a_star_in_another():
+    types, prices = [*PLACE_TYPES, 2, 4], [50] * 15 + [30, 70]
+    listed = [{"id": id, "element_type": types[id], "team": id, "now_cost": prices[id]} for id in range(17)]
+    wallets = grid("manager_id bank free_transfers", (1, 0, 2), (2, 0, 1), (3, 20, 1))
+    picks = [pick for manager in (1, 2, 3) for pick in squad(manager, range(15))]
+    assert rows(one_week_plan(listed, {15: -1, 16: 26}, picks, wallets).drop("snapshot_id", "gw")) == [
+        (1, "2,12", "15,16", 16, 40.0, 0, 24.0, 0),
+        (2, "2,12", "15,16", 16, 40.0, 4, 24.0, 0),
+        (3, "12", "16", 16, 40.0, 0, 24.0, 0),
+    ]
+
+
+def test_players_who_fit_no_place_are_kept_until_they_are_sold():
+    listed = [{"id": id, "element_type": kind, "team": id, "now_cost": 50} for id, kind in enumerate([*PLACE_TYPES, 2])]
+    six_defenders, seventeen, unlisted_keeper = [*range(14), 15], [*range(16), 99], [99, *range(1, 15)]
+    picks = squad(1, six_defenders) + squad(2, seventeen) + squad(3, unlisted_keeper) + squad(4, range(14))
+    wallets = [{"manager_id": manager, "bank": 0, "free_transfers": 1} for manager in (1, 2, 3)]
+    assert rows(one_week_plan(listed, {14: 8}, picks, wallets), "manager_id players_out players_in bank") == [
+        (1, "15", "14", 0),
+        (2, "15,99", "", 50),
+        (3, "", "", 0),
+        (4, "", "14", 250),
+    ]
+
+
+def test_every_managers_plan_can_be_carried_out_from_the_raw_picks(spark):
+    names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks", "wallets")
     tables = read_tables(spark, data_folder("sf0.01"), *names)
     plans = rows(transfer_plan(*tables))
     assert rows(transfer_plan(*tables, managers_per_shard=7)) == [pytest.approx(week) for week in plans]
 
     pool = {(player.snapshot_id, player.player_id): player for player in points_outlook(*tables[1:5], 5).collect()}
-    picks = tables[0].toPandas().groupby(["snapshot_id", "manager_id"])
-    replayed = 0
+    wallets = {wallet[:3]: wallet for wallet in tables[-1].collect()}
+    picks = tables[0].join(next_gameweek(tables[4]), "snapshot_id").where("gw < next_gw").toPandas()
+    by_manager = picks.groupby(["snapshot_id", "manager_id"])
+    assert {week[:2] for week in plans} == set(by_manager.groups)
     for (snapshot_id, manager_id), weeks in groupby(plans, key=lambda week: week[:2]):
-        weeks = list(weeks)
+
+        def listed(ids):
+            return [pool[snapshot_id, id] for id in ids if (snapshot_id, id) in pool]
+
+        def worth(ids):
+            return sum(player.now_cost or 0 for player in listed(ids))
+
+        weeks, own = list(weeks), by_manager.get_group((snapshot_id, manager_id))
         assert sum(points - cost - unchanged for *_, points, cost, unchanged, _ in weeks) >= -1e-9
-        own = picks.get_group((snapshot_id, manager_id)).query(f"gw < {weeks[0][2]}")
-        held = {id for id in own.player_id[own.gw == own.gw.max()] if (snapshot_id, id) in pool}
-        start = [pool[snapshot_id, id] for id in held]
-        if sorted(player.element_type for player in start) != PLACE_TYPES:
-            continue
-        replayed += 1
+        held, wallet = set(own.player_id[own.gw == own.gw.max()]), wallets.get(weeks[0][:3])
+        wealth = worth(held) + wallet.bank if wallet else max(BUDGET, worth(held))
         for index, (*_, sold, bought, captain, points, cost, _, bank) in enumerate(weeks):
             sold, bought = ({int(id) for id in ids.split(",") if id} for ids in (sold, bought))
             assert sold <= held and not bought & held
             held = held - sold | bought
-            members = [pool[snapshot_id, id] for id in held]
-            forecasts, types = [p.forecast[index] for p in members], [p.element_type for p in members]
-            assert sorted(types) == PLACE_TYPES
-            assert 0 <= bank == max(BUDGET, sum(p.now_cost for p in start)) - sum(p.now_cost for p in members)
-            assert all(Counter(p.team_id for p in members)[pool[snapshot_id, id].team_id] <= 3 for id in bought)
+            assert len(held) <= 15 and captain in held
+            assert 0 <= bank == wealth - worth(held)
             assert 4 * (len(bought) - 2) <= cost <= 4 * max(len(bought) - 1, 0)
-            assert captain in held and pool[snapshot_id, captain].forecast[index] == max(forecasts)
-            assert points == pytest.approx(best_lineup(forecasts, types))
-    assert replayed > 200
+            forecasts, types = [p.forecast[index] for p in listed(held)], [p.element_type for p in listed(held)]
+            for player in (pool[snapshot_id, id] for id in bought):
+                assert Counter(p.team_id for p in listed(held))[player.team_id] <= 3 and player.now_cost > 0
+            # Only a squad of the legal shape has a best eleven to compare with.
+            if Counter(types) == SQUAD_PLACES:
+                assert pool[snapshot_id, captain].forecast[index] == max(forecasts)
+                assert points == pytest.approx(best_lineup(forecasts, types))
 
 
 def test_plans_made_five_gameweeks_ago_would_have_paid_off(spark):

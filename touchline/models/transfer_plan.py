@@ -7,11 +7,11 @@ snapshot's player pool.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.functions.columns import array_total, lookup, named, or_zero
+from touchline.functions.columns import array_total, lookup, or_zero
 from touchline.models.transfer_search import VACANT, Pool, best_plans, lineup_points
 from touchline.operators.calendar import next_gameweek
 from touchline.operators.matches import TEAM_KEY
@@ -20,7 +20,7 @@ from touchline.operators.schedule import coming_matches
 from touchline.operators.selection import distinct_appearances, latest, listed_players
 from touchline.operators.skew import Salts, each_shard, shard_counts, sharded, spread_groups
 from touchline.operators.squads import MANAGER_KEY, player_sets
-from touchline.rules import MOST_FREE_TRANSFERS, SQUAD_PLACES
+from touchline.rules import BUDGET, MOST_FREE_TRANSFERS, SQUAD_PLACES
 from touchline.storage import checkpoint
 
 MANAGERS_PER_SHARD = 100
@@ -60,6 +60,7 @@ def transfer_plan(
     fixtures: DataFrame,
     gameweeks: DataFrame,
     manager_gameweeks: DataFrame,
+    wallets: DataFrame | None = None,
     weeks: int = 5,
     managers_per_shard: int = MANAGERS_PER_SHARD,
 ) -> DataFrame:
@@ -69,12 +70,15 @@ def transfer_plan(
     ``unchanged_points`` the same for the squad left as it is. Over all weeks a plan never forecasts
     less than that after costs. It is a good plan rather than a proven best one.
 
-    Money in the bank is not recorded, so it is taken as what the squad leaves of the starting
-    budget. Places that a damaged squad leaves open count as vacant, and the plan may fill them.
-    Seasons without a next gameweek give no rows.
+    Money and free transfers come from ``wallets``. A manager without one is taken to have what the
+    squad leaves of the starting budget, and two free transfers after a week without any.
+
+    Every held player stays until ``players_out`` names them. One who is unlisted, has no valid type or
+    exceeds a type's quota holds an open place with a forecast of 0; beyond fifteen, such players are
+    sold at once. The plan may fill places that stay open. Seasons without a next gameweek give no rows.
     """
     pool = checkpoint(points_outlook(players, appearances, fixtures, gameweeks, weeks))
-    managers = checkpoint(_starting_positions(picks, manager_gameweeks, gameweeks, pool))
+    managers = checkpoint(_starting_positions(picks, manager_gameweeks, gameweeks, wallets))
     counts = shard_counts(managers, managers_per_shard)
     pools = pool.join(counts, "snapshot_id").select(*pool.columns, each_shard(F.col("shards")).alias("shard"))
     shards = spread_groups(sharded(managers, counts), "snapshot_id", "shard")
@@ -85,7 +89,7 @@ def transfer_plan(
 def points_outlook(
     players: DataFrame, appearances: DataFrame, fixtures: DataFrame, gameweeks: DataFrame, weeks: int
 ) -> DataFrame:
-    """Each player who can be picked, with a ``forecast`` for each of the coming gameweeks ``gws``."""
+    """Each listed player, with a ``forecast`` for each of the coming gameweeks ``gws``."""
     coming = next_gameweek(gameweeks)
     horizons = (
         gameweeks.join(coming, "snapshot_id")
@@ -115,63 +119,90 @@ def points_outlook(
 
     return (
         listed_players(players)
-        .where(F.col("element_type").isin(*SQUAD_PLACES) & F.col("team").isNotNull() & (F.col("now_cost") > 0))
         .withColumnRenamed("team", "team_id")
         .join(rates, PLAYER_KEY, "left")
         .join(schedules, TEAM_KEY, "left")
         .join(horizons, "snapshot_id")
         .withColumn("forecast", F.transform("gws", forecast))
         .select(*PLAYER_KEY, "team_id", "element_type", "now_cost", "gws", "forecast")
-        .withColumn("number", F.row_number().over(Window.partitionBy("snapshot_id").orderBy("player_id")) - 1)
     )
 
 
 def _starting_positions(
-    picks: DataFrame, manager_gameweeks: DataFrame, gameweeks: DataFrame, pool: DataFrame
+    picks: DataFrame, manager_gameweeks: DataFrame, gameweeks: DataFrame, wallets: DataFrame | None
 ) -> DataFrame:
-    """Each manager's last ``squad`` as pool numbers in order of type, and their ``free`` transfers."""
+    """All ``players`` of each manager's last squad, their ``free`` transfers, and their ``bank`` if it is known."""
     salts = Salts(picks)
 
     def before_next(rows: DataFrame) -> DataFrame:
         return salts.join(rows, next_gameweek(gameweeks), ["snapshot_id"]).where("gw < next_gw")
 
-    def places(element_type: int) -> Column:
-        of_type = F.filter("held", lambda player: player["element_type"] == element_type)["number"]
-        size = SQUAD_PLACES[element_type]
-        return F.slice(F.concat(of_type, F.array_repeat(F.lit(VACANT), size)), 1, size)
-
-    last_squads = latest(before_next(player_sets(picks)), MANAGER_KEY, "gw")
-    squads = (
-        salts.join(last_squads.withColumn("player_id", F.explode("players")), pool, PLAYER_KEY, "left")
-        .groupBy(*MANAGER_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("element_type", "number"))).alias("held"))
-    )
     last_results = latest(before_next(manager_gameweeks), MANAGER_KEY, "gw", "fetched_at")
-    free = F.when(F.col("transfers") == 0, MOST_FREE_TRANSFERS).otherwise(1)
-    positions = named(squad=F.concat(*map(places, SQUAD_PLACES)), free=free)
-    return squads.join(last_results, MANAGER_KEY, "left").select(*MANAGER_KEY, *positions)
+    positions = latest(before_next(player_sets(picks)), MANAGER_KEY, "gw").join(
+        last_results.select(*MANAGER_KEY, "transfers"), MANAGER_KEY, "left"
+    )
+    free, bank = F.when(F.col("transfers") == 0, MOST_FREE_TRANSFERS).otherwise(1), F.lit(None).cast("int")
+    if wallets is not None:
+        positions = positions.join(wallets.distinct(), [*MANAGER_KEY, "next_gw"], "left")
+        free, bank = F.coalesce("free_transfers", free), F.col("bank")
+    return positions.select(*MANAGER_KEY, "players", free.alias("free"), bank.alias("bank"))
 
 
-def _plan_shard(managers: pa.Table, players: pa.Table) -> pa.Table:
-    if not len(managers) or not len(players):
+def _plan_shard(positions: pa.Table, players: pa.Table) -> pa.Table:
+    if not len(positions) or not len(players):
         return _PLAN.empty_table()
-    players = players.sort_by("number")
-    pool, ids, gws = Pool.of(players), players["player_id"].to_pylist(), players["gws"][0].as_py()
-    start = np.stack(managers["squad"].to_numpy())
-    plans = best_plans(pool, start, managers["free"].to_numpy())
-    unchanged = lineup_points(pool.forecast[start.T])
-
-    def listing(numbers: set[int]) -> str:
-        return ",".join(str(ids[number]) for number in sorted(numbers - {VACANT}))
+    managers, gws = positions.to_pylist(), players["gws"][0].as_py()
+    seating = _Seating(players.sort_by("player_id").to_pylist(), len(gws))
+    start = np.array([seating.seat(manager["players"]) for manager in managers])
+    wealth = np.array([seating.wealth(manager["players"], manager["bank"]) for manager in managers])
+    pool, ids = Pool.of(pa.Table.from_pylist(seating.entries)), [entry["player_id"] for entry in seating.entries]
+    plans = best_plans(pool, start, wealth, positions["free"].to_numpy())
+    figures = (plans.points, plans.costs, lineup_points(pool.forecast[start.T]), plans.banks)
 
     rows = []
-    for index, (snapshot_id, manager_id) in enumerate(zip(*managers.select(MANAGER_KEY).to_pydict().values())):
-        held = set(start[index].tolist())
+    for index, manager in enumerate(managers):
+        held = set(manager["players"])
         for week, gw in enumerate(gws):
-            squad = set(plans.squads[index, week].tolist())
-            captain = max(sorted(squad - {VACANT}), key=pool.forecast[:, week].item, default=None)
-            moves = (listing(held - squad), listing(squad - held), None if captain is None else ids[captain])
-            figures = (plans.points, plans.costs, unchanged, plans.banks)
-            rows.append((snapshot_id, manager_id, gw, *moves, *[figure.item(index, week) for figure in figures]))
-            held = squad
+            squad = {ids[at]: pool.forecast[at, week] for at in plans.squads[index, week] if at != VACANT}
+            moves = [",".join(map(str, sorted(moved))) for moved in (held - squad.keys(), squad.keys() - held)]
+            captain = max(sorted(squad), key=squad.get)
+            key = (manager["snapshot_id"], manager["manager_id"], gw)
+            rows.append((*key, *moves, captain, *[figure.item(index, week) for figure in figures]))
+            held = set(squad)
     return pa.table(list(zip(*rows)), schema=_PLAN)
+
+
+class _Seating:
+    """Puts held players into the fifteen places, and keeps the pool ``entries`` that those refer to."""
+
+    def __init__(self, listed: list[dict], weeks: int):
+        self._listed = {player["player_id"]: player | {"number": number} for number, player in enumerate(listed)}
+        self._blank = {"element_type": 0, "team_id": None, "now_cost": 0, "forecast": [0.0] * weeks}
+        self.entries = list(map(self._entry, listed))
+
+    def seat(self, held: list[int]) -> list[int]:
+        """Pool numbers in order of type. The best of each type take its places, and the others what is left."""
+        listed = sorted(filter(None, map(self._listed.get, held)), key=lambda player: -sum(player["forecast"]))
+        places = []
+        for element_type, size in SQUAD_PLACES.items():
+            fitting = [player["number"] for player in listed if player["element_type"] == element_type]
+            places += (fitting + [VACANT] * size)[:size]
+        seated = {self.entries[number]["player_id"] for number in places if number != VACANT}
+        open_places = [place for place, number in enumerate(places) if number == VACANT]
+        for place, player_id in zip(open_places, sorted(set(held) - seated)):
+            known = self._listed.get(player_id, self._blank | {"player_id": player_id})
+            places[place] = len(self.entries)
+            self.entries.append(self._entry(known | {"element_type": 0, "forecast": self._blank["forecast"]}))
+        return places
+
+    def wealth(self, held: list[int], bank: int | None) -> int:
+        """What selling every held player would leave in the bank."""
+        worth = sum(self.entries[player["number"]]["now_cost"] for player in filter(None, map(self._listed.get, held)))
+        return max(worth, BUDGET) if bank is None else worth + bank
+
+    @staticmethod
+    def _entry(player: dict) -> dict:
+        price = max(player["now_cost"] or 0, 0)
+        on_sale = price and player["team_id"] is not None and player["element_type"] in SQUAD_PLACES
+        kept = {name: player[name] for name in ("player_id", "team_id", "forecast")}
+        return kept | {"now_cost": price, "element_type": player["element_type"] if on_sale else 0}

@@ -1,7 +1,8 @@
 """The search behind ``transfer_plan``, for one shard of managers at a time.
 
-A squad is fifteen pool numbers in order of type. Every week each manager keeps making the single
-transfer that adds the most to the remaining weeks, while it is free or worth its cost.
+A squad is fifteen pool numbers in order of type. Every week each manager keeps making the transfer, or
+pair of transfers, that adds the most to the remaining weeks, while that is free or worth its cost. A
+pair may sell a dear player for a worse one in order to afford a better one elsewhere.
 """
 
 from collections.abc import Iterable
@@ -12,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 
 from touchline.rules import (
-    BUDGET,
     FEWEST_STARTERS,
     GOALKEEPER,
     MOST_FREE_TRANSFERS,
@@ -34,8 +34,12 @@ _PLACE_TYPES = np.repeat(list(SQUAD_PLACES), list(SQUAD_PLACES.values()))
 
 
 class Pool(NamedTuple):
-    """A snapshot's players by number. The last entry is ``VACANT``: free, clubless and worth nothing."""
+    """A snapshot's players by number. The last entry is ``VACANT``: free, clubless and worth nothing.
 
+    Entries of type 0 can be held and sold but not bought. Entries for one player share their ``identities``.
+    """
+
+    identities: np.ndarray
     types: np.ndarray
     teams: np.ndarray
     prices: np.ndarray
@@ -43,8 +47,8 @@ class Pool(NamedTuple):
 
     @classmethod
     def of(cls, players: pa.Table) -> Self:
-        teams = np.unique(players["team_id"], return_inverse=True)[1] + 1
-        columns = [np.append(values, 0) for values in (players["element_type"], teams, players["now_cost"])]
+        who, teams = (np.unique(players[name], return_inverse=True)[1] + 1 for name in ("player_id", "team_id"))
+        columns = [np.append(values, 0) for values in (who, players["element_type"], teams, players["now_cost"])]
         return cls(*columns, np.pad(np.stack(players["forecast"].to_numpy()), ((0, 1), (0, 0))))
 
 
@@ -82,27 +86,30 @@ def _lowest(arrays: Iterable[np.ndarray], count: int) -> list[np.ndarray]:
     return kept
 
 
-def best_plans(pool: Pool, squads: np.ndarray, free: np.ndarray) -> Plans:
-    """For each manager, the plan with the most points after costs among all ``PAID_TRANSFER_BARS``."""
-    tries = len(PAID_TRANSFER_BARS)
-    plans = _plan(pool, squads.repeat(tries, axis=0), free.repeat(tries), np.tile(PAID_TRANSFER_BARS, len(squads)))
-    net = (plans.points - plans.costs).sum(axis=1).reshape(-1, tries)
-    chosen = np.arange(len(squads)) * tries + net.argmax(axis=1)
-    return Plans(*[values[chosen] for values in plans])
+def best_plans(pool: Pool, squads: np.ndarray, wealth: np.ndarray, free: np.ndarray) -> Plans:
+    """For each manager, the plan with the most points after costs among all ``PAID_TRANSFER_BARS``.
+
+    ``wealth`` is the price of a manager's players plus the money in the bank.
+    """
+    tries = [_plan(pool, squads, wealth, free, bar) for bar in PAID_TRANSFER_BARS]
+    chosen = np.argmax([(plans.points - plans.costs).sum(axis=1) for plans in tries], axis=0)
+    return Plans(*[np.stack(values)[chosen, np.arange(len(squads))] for values in zip(*tries)])
 
 
-def _plan(pool: Pool, squads: np.ndarray, free: np.ndarray, bars: np.ndarray) -> Plans:
-    wealth = np.maximum(pool.prices[squads].sum(axis=1), BUDGET)
+def _plan(pool: Pool, squads: np.ndarray, wealth: np.ndarray, free: np.ndarray, bar: float) -> Plans:
     weeks = []
     for week in range(pool.forecast.shape[1]):
-        before, squads = squads, squads.copy()
-        trading, made = np.arange(len(squads)), 0
+        before, squads = pool.identities[squads], squads.copy()
+        trading, made = np.arange(len(squads)), np.zeros(len(squads), int)
         while len(trading):
-            place, player, gain = _best_transfers(pool, squads[trading], wealth[trading], week)
-            worth_it = gain > np.where(made < free[trading], _NEGLIGIBLE, bars[trading])
-            trading, made = trading[worth_it], made + 1
-            squads[trading, place[worth_it]] = player[worth_it]
-        transfers = (squads[:, :, None] != before[:, None, :]).all(axis=2).sum(axis=1)
+            options = _best_moves(pool, squads[trading], wealth[trading], week)
+            outlooks = lineup_points(pool.forecast[options.T, week:]).sum(axis=-1).T
+            bars = np.where(made[trading] + np.arange(2)[:, None] < free[trading], _NEGLIGIBLE, bar).cumsum(axis=0)
+            moves = np.vstack([outlooks[0], outlooks[1:] - bars]).argmax(axis=0)
+            squads[trading] = options[moves, np.arange(len(trading))]
+            made[trading] += moves
+            trading = trading[moves > 0]
+        transfers = (pool.identities[squads][:, :, None] != before[:, None, :]).all(axis=2).sum(axis=1)
         costs = TRANSFER_COST * np.maximum(transfers - free, 0)
         free = np.minimum(np.maximum(free - transfers, 0) + 1, MOST_FREE_TRANSFERS)
         bank = wealth - pool.prices[squads].sum(axis=1)
@@ -110,34 +117,52 @@ def _plan(pool: Pool, squads: np.ndarray, free: np.ndarray, bars: np.ndarray) ->
     return Plans(*[np.stack(values, axis=1) for values in zip(*weeks)])
 
 
-def _best_transfers(pool: Pool, squads: np.ndarray, wealth: np.ndarray, week: int) -> tuple[np.ndarray, ...]:
-    """Per squad: the place to change, the player to put there, and the gain from ``week`` on."""
-    remaining = pool.forecast[:, week:]
-    value = remaining.sum(axis=1)
-    replacements = _best_replacements(pool, squads, wealth, value)
-    # By place, trial and squad. Each trial changes one place, and the last changes none.
-    changed = np.eye(SQUAD_SIZE, SQUAD_SIZE + 1, dtype=bool)[:, :, None]
-    trials = np.where(changed, replacements.T[:, None, :], squads.T[:, None, :])
+def _best_moves(pool: Pool, squads: np.ndarray, wealth: np.ndarray, week: int) -> np.ndarray:
+    """The squads as they are, after their best transfer, and after their best pair; unchanged if there is none."""
+    remaining, rows = pool.forecast[:, week:], np.arange(len(squads))
+    value, options = remaining.sum(axis=1), np.stack([squads] * 3)
+    if not np.isin(pool.types, _PLACE_TYPES).any():
+        return options
+    places, players, allowed, fills_team = _offers(pool, squads, value)
+    # By place, squad and offer. Of equally good offers, take the one that leaves the stronger bench.
+    trials = np.where((np.arange(SQUAD_SIZE)[:, None] == places)[:, None], players, squads.T[:, :, None])
     outlooks = lineup_points(remaining.take(trials, axis=0)).sum(axis=-1)
-    # Of equally good transfers, take the one that leaves the stronger bench.
-    depth = (value[replacements] - value[squads]).T
-    rows, place = np.arange(len(squads)), (outlooks[:-1] + _NEGLIGIBLE * depth).argmax(axis=0)
-    return place, replacements[rows, place], outlooks[place, rows] - outlooks[-1]
-
-
-def _best_replacements(pool: Pool, squads: np.ndarray, wealth: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """For each place, the most valuable player who may legally take it; its holder if nobody may."""
-    bank = wealth - pool.prices[squads].sum(axis=1)
+    outlooks = np.where(allowed, outlooks + _NEGLIGIBLE * (value[players] - value[squads[:, places]]), -np.inf)
+    outlays = pool.prices[players] - pool.prices[squads[:, places]]
+    left = (wealth - pool.prices[squads].sum(axis=1))[:, None] - outlays
+    singles = np.where(left >= 0, outlooks, -np.inf)
+
+    # Pairs are ranked by the sum of what their transfers do alone.
+    contended = np.where(fills_team, -pool.teams[players], players)
+    compatible = (outlays[:, None, :] <= left[:, :, None]) & (places[:, None] < places)
+    for claims in (players, contended):
+        compatible &= claims[:, :, None] != claims[:, None, :]
+    pairs = np.where(compatible, outlooks[:, :, None] + outlooks[:, None, :], -np.inf).reshape(len(squads), -1)
+
+    for option, ranked in ((1, singles), (2, pairs)):
+        found = rows[ranked.max(axis=1) > -np.inf]
+        for offer in np.unravel_index(ranked.argmax(axis=1)[found], (len(places),) * option):
+            options[option, found, places[offer]] = players[found, offer]
+    return options
+
+
+def _offers(pool: Pool, squads: np.ndarray, value: np.ndarray) -> list[np.ndarray]:
+    """Every legal replacement for every place, unless another is worth as much and costs no more.
+
+    Returns each offer's place and, by squad and offer: the player, whether the offer stands rather
+    than pads the array, and whether it takes the last place that the team limit leaves.
+    """
     from_team = (pool.teams[squads][:, :, None] == np.arange(pool.teams.max() + 1)).sum(axis=1)
-    best_first = np.argsort(-value, kind="stable")
-    replacements = squads.copy()
+    cheapest_first, parts = np.lexsort((-value, pool.prices)), []
     for element_type in np.intersect1d(_PLACE_TYPES, pool.types):
-        places, offer = _PLACE_TYPES == element_type, best_first[pool.types[best_first] == element_type]
-        leaving = squads[:, places, None]
-        allowed = (
-            (leaving != offer).all(axis=1, keepdims=True)
-            & (pool.prices[offer] <= bank[:, None, None] + pool.prices[leaving])
-            & (from_team[:, None, pool.teams[offer]] - (pool.teams[leaving] == pool.teams[offer]) < TEAM_LIMIT)
-        )
-        replacements[:, places] = np.where(allowed.any(axis=2), offer[allowed.argmax(axis=2)], leaving[:, :, 0])
-    return replacements
+        market = cheapest_first[pool.types[cheapest_first] == element_type]
+        unowned = (pool.identities[squads][:, :, None] != pool.identities[market]).all(axis=1)
+        for place in np.flatnonzero(_PLACE_TYPES == element_type):
+            same_team = pool.teams[squads[:, place, None]] == pool.teams[market]
+            room = TEAM_LIMIT - from_team[:, pool.teams[market]] + same_team
+            best = np.maximum.accumulate(np.where(unowned & (room > 0), value[market], -np.inf), axis=1)
+            stands = best > np.insert(best[:, :-1], 0, -np.inf, axis=1)
+            kept = np.argsort(~stands, axis=1, kind="stable")[:, : max(stands.sum(axis=1).max(), 1)]
+            flags = (np.take_along_axis(flag, kept, axis=1) for flag in (stands, room == 1))
+            parts.append((np.full(kept.shape[1], place), market[kept], *flags))
+    return [np.concatenate(part, axis=-1) for part in zip(*parts)]
