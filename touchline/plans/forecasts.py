@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.models import manager_behaviour, match_outcomes, player_forecasts, ratings, recommendations
 from touchline.models.best_squad import best_squad as choose_squad
 from touchline.models.fitting import Forecast
+from touchline.models.season_outlook import final_positions
 from touchline.models.transfer_plan import transfer_plan as plan_transfers
 from touchline.sinks.reports import report_figures
-from touchline.sources.tables import read_table, read_tables
+from touchline.sources.tables import optional_table, read_table, read_tables
 from touchline.storage import output_folder
 
 
@@ -36,6 +37,11 @@ def team_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.goal_forecasts(read_table(spark, data_dir, "fixtures"))
 
 
+def season_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's chance of each final position, and its expected points, by the difficulty of its open matches."""
+    return final_positions(*read_tables(spark, data_dir, "fixtures", "teams"))
+
+
 def manager_dropout_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each manager stays idle for the next four gameweeks."""
     return _reported(manager_behaviour.dropout_forecast(read_table(spark, data_dir, "manager_gameweeks")), output)
@@ -60,4 +66,4 @@ def best_squad(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's transfers and captains for the next five gameweeks."""
     names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks")
-    return plan_transfers(*read_tables(spark, data_dir, *names))
+    return plan_transfers(*read_tables(spark, data_dir, *names), optional_table(spark, data_dir, "wallets"))
