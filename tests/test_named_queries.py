@@ -1,6 +1,7 @@
 """Every named query end to end: on the sample data, a damaged copy of it, arbitrary values and empty tables."""
 
 import re
+from itertools import pairwise
 from unittest import mock
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.arbitrary import write_arbitrary_tables
-from tests.support import assert_same_as_sql, data_folder, rows, side_by_side
+from tests.support import assert_same_as_sql, data_folder, physical_plan, recorded_plans, rows, side_by_side
 from touchline.operators import skew
 from touchline.operators.skew import ROWS_PER_SALT_SETTING
 from touchline.plans import catalogue, sql
@@ -78,14 +79,23 @@ def on_sample(spark):
 
 
 @pytest.fixture(scope="module")
-def on_damaged(spark, damaged):
+def inner_plans():
+    """For each query, the plans behind its checkpoints and writes on the damaged tables."""
+    return {}
+
+
+@pytest.fixture(scope="module")
+def on_damaged(spark, damaged, inner_plans):
     """With salting forced on for these small snapshots, and in a time zone far from UTC."""
     with (
         changed_setting(spark, ROWS_PER_SALT_SETTING, 10),
         mock.patch.multiple(skew, MOST_SALTS=7, MOST_BROADCAST_ROWS=0),
         changed_setting(spark, "spark.sql.session.timeZone", "Pacific/Chatham"),
+        recorded_plans(spark) as plans,
     ):
-        return run_all(spark, damaged, QUERIES)
+        results = run_all(spark, damaged, QUERIES)
+    inner_plans.update(plans)
+    return results
 
 
 @pytest.fixture(scope="module")
@@ -123,11 +133,27 @@ def test_models_and_estimates_cope_with_damaged_data(on_damaged, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_plan_has_a_cross_join_a_row_udf_or_a_single_partition(on_damaged, name, capsys):
-    result, _ = on_damaged[name].result()
-    result.explain()
-    unscalable = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition"
-    assert not re.findall(unscalable, capsys.readouterr().out)
+def test_no_plan_has_a_cross_join_a_row_udf_or_a_single_partition(on_damaged, inner_plans, name):
+    last = physical_plan(on_damaged[name].result()[0])
+    assert "Exchange SinglePartition" not in last
+    for plan in [last, *inner_plans.get(name, [])]:
+        assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        # A figure about a whole table may be gathered, from one row per task.
+        assert all("keys=[]" in below or "key=[]" in below for below in re.findall(r"SinglePartition.*\n.*", plan))
+
+
+@pytest.mark.parametrize(("name", "source"), [("snapshot_publish", "body"), ("transfer_recommendations", "player_id")])
+def test_the_plans_checked_include_those_that_scan_and_shuffle(on_damaged, inner_plans, name, source):
+    assert any(re.search(f"FileScan parquet .*{source}", plan) and "Exchange" in plan for plan in inner_plans[name])
+
+
+@pytest.mark.parametrize("name", ["squad_validation", "automatic_substitutions", "squad_scores"])
+def test_picks_are_never_shuffled_one_by_one(on_damaged, inner_plans, name):
+    plans = "\n".join([physical_plan(on_damaged[name].result()[0]), *inner_plans.get(name, [])])
+    in_place = r"- (\*\(\d+\) )?(Project|Filter|ColumnarToRow)"
+    steps = [line for line in plans.splitlines() if not re.search(in_place, line)]
+    above_picks = [above for above, step in pairwise(steps) if re.search(r"FileScan parquet \[[^]]*slot#", step)]
+    assert above_picks and all("partial_collect_set" in above for above in above_picks)
 
 
 def test_discovering_history_fields_finds_the_declared_ones(on_sample):
