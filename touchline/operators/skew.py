@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import total
 from touchline.session import shuffle_partitions
 from touchline.storage import checkpoint
 
 MOST_BROADCAST_ROWS = 500_000
+MOST_BROADCAST_BYTES = 16 << 20
 
 ROWS_PER_SALT_SETTING = "spark.touchline.rowsPerSalt"
 ROWS_PER_SALT = 250_000
@@ -71,8 +73,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Hint that a narrow ``lookup`` be broadcast if a count finds it small. A larger one is joined by shuffle."""
-    return F.broadcast(lookup) if lookup.count() <= MOST_BROADCAST_ROWS else lookup
+    """Hint that a ``lookup`` of flat columns be broadcast if its rows and bytes, counted now, are few.
+
+    A larger one is left to be joined by shuffle.
+    """
+    widths = (F.octet_length(name) if kind in ("string", "binary") else F.lit(8) for name, kind in lookup.dtypes)
+    rows, size = lookup.agg(F.count("*"), sum(map(total, widths))).first()
+    return F.broadcast(lookup) if rows <= MOST_BROADCAST_ROWS and size <= MOST_BROADCAST_BYTES else lookup
 
 
 def shard(shards: Column, *spread_by: str) -> Column:
