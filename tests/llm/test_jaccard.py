@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, count
 from unittest import mock
 
 import numpy as np
@@ -62,6 +62,19 @@ def test_the_threshold_itself_links_and_links_form_chains():
     assert {component for _, _, component in found[4:]} == {4}
 
 
+def test_a_set_whose_shingles_all_share_a_segment_still_finds_its_partner():
+    def is_lopsided(words):
+        home = next(similarity.visits(*similarity.hashed_sets(pa.array([" ".join(words)]))))
+        return len(home.subsets().row) == 1
+
+    similarity = Similarity(shingle_words=1)
+    words = next(filter(is_lopsided, ([f"{seed}w{number}" for number in range(8)] for seed in count())))
+    assert rows(jaccard.near_duplicates(corpus([" ".join(words[:6]), " ".join(words)]), similarity)) == [
+        (0, 6, 0),
+        (1, 8, 0),
+    ]
+
+
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs():
     base, counts = prose("base", 200), []
     texts = [" ".join(edited(base, copy, 2)) for copy in range(1500)]

@@ -97,14 +97,17 @@ def _screen_finely(distinct_texts: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _sketched(distinct_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text with its set's ``size`` and ``sketch``."""
+    """Each text with its set's ``size`` and ``sketch``, and its home band if it must probe empty subsets."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             hashes, sizes = similarity.hashed_sets(batch["text"])
-            yield [batch["doc_id"], batch["text"], sizes, parity_sketches(hashes, sizes)]
+            home = next(similarity.visits(hashes, sizes))
+            needy_band = pa.array(home.band, mask=home.telling_steps() > similarity.gap(sizes, sizes))
+            yield [batch["doc_id"], batch["text"], sizes, parity_sketches(hashes, sizes), needy_band]
 
-    return map_slices(distinct_texts, convert, "doc_id bigint, text string, size bigint, sketch array<bigint>")
+    schema = "doc_id bigint, text string, size bigint, sketch array<bigint>, needy_band int"
+    return map_slices(distinct_texts, convert, schema)
 
 
 def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Save) -> DataFrame:
@@ -118,7 +121,7 @@ def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Sav
     reach = 1
     while True:
         postings = save(_contested(_labelled(postings, roots), save))
-        probes = save(_allocate(postings, broadcast_if_small(save(_list_sizes(postings)))))
+        probes = save(_allocate(postings, save(_list_sizes(postings))))
         mean_cost = probes.agg(F.avg("cost")).first()[0]
         if mean_cost is None:
             return roots
@@ -146,20 +149,25 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     Probing a segment's subset is one step, and its neighbourhood a second. A set's ``allowance`` is how
     many of these steps it can leave out at home and still find every partner that is no larger.
+
+    Nearly every set has empty subsets, so theirs are the longest lists. They are indexed only in the
+    bands where some set has too few steps without them.
     """
+    needy_bands = sets.agg(F.collect_set("needy_band")).first()[0]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for visit in similarity.visits(*similarity.hashed_sets(batch["text"])):
-                allowance = 2 * visit.segments - similarity.gap(visit.sizes, visit.sizes) - 1
+                with_empty = np.isin(visit.band, needy_bands)
+                steps = np.where(with_empty, 2 * visit.segments, visit.telling_steps())
+                allowance = steps - similarity.gap(visit.sizes, visit.sizes) - 1
                 per_set = [batch["doc_id"].to_numpy()[visit.rows], np.full(len(visit.rows), visit.home), allowance]
-                for (row, segment, signature), deleted, seeds in (
-                    (visit.subsets(), False, _SEED_SEGMENTS),
-                    (visit.empty_subsets(), False, 0),
-                    (visit.neighbourhoods(), True, 0),
-                ):
-                    flags = [np.full(len(row), deleted), segment < seeds]
-                    yield [*(column[row] for column in per_set), segment, signature, *flags]
+                kinds = ((visit.subsets(), False), (visit.empty_subsets(), False), (visit.neighbourhoods(), True))
+                for found, deleted in kinds:
+                    kept = (found.shingles > 0) | with_empty[found.row]
+                    row, segment, signature, shingles = (column[kept] for column in found)
+                    seed = (segment < _SEED_SEGMENTS) & (shingles > 0) & (not deleted)
+                    yield [*(column[row] for column in per_set), segment, signature, np.full(len(row), deleted), seed]
 
     return map_slices(sets.select("doc_id", "text"), convert, _POSTING)
 
@@ -178,7 +186,7 @@ def _contested(postings: DataFrame, save: Save) -> DataFrame:
     """The postings at which two components can meet. Neighbourhoods are never matched with each other."""
     meeting = F.expr("min(component) < max(component) AND NOT bool_and(deleted) AS contested")
     contested = save(postings.groupBy("signature").agg(meeting).where("contested"))
-    return postings.join(broadcast_if_small(contested), "signature", "semi")
+    return postings.join(contested, "signature", "semi")
 
 
 def _list_sizes(postings: DataFrame) -> DataFrame:

@@ -25,11 +25,12 @@ _SPARE_SEGMENTS_PERCENT = 30
 
 
 class Signatures(NamedTuple):
-    """Hashes of segment subsets, each with the row of its set and its segment."""
+    """Hashes of segment subsets, each with the row of its set, its segment and its number of shingles."""
 
     row: np.ndarray
     segment: np.ndarray
     signature: np.ndarray
+    shingles: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class Visit:
     def subsets(self) -> Signatures:
         """The signature of every segment that is not empty. Rows count within this visit."""
         row, segment, heads, sums = self._split()
-        return self._signed(row[heads], segment[heads], sums)
+        return self._signed(row[heads], segment[heads], sums, np.diff(heads, append=len(row)))
 
     def empty_subsets(self) -> Signatures:
         """The signature of every other segment."""
@@ -54,12 +55,18 @@ class Visit:
         row, segment = enumerate_items(self.segments)
         empty = np.ones(len(row), bool)
         empty[bounds_of(self.segments)[taken_row] + taken_segment] = False
-        return self._signed(row[empty], segment[empty], np.uint64(0))
+        return self._signed(row[empty], segment[empty], np.uint64(0), np.zeros(np.count_nonzero(empty), int))
 
     def neighbourhoods(self) -> Signatures:
         """For every shingle, the signature that its segment would have without it."""
         row, segment, heads, sums = self._split()
-        return self._signed(row, segment, np.repeat(sums, np.diff(heads, append=len(row))) - self.shingles)
+        counts = np.diff(heads, append=len(row))
+        return self._signed(row, segment, np.repeat(sums, counts) - self.shingles, np.repeat(counts - 1, counts))
+
+    def telling_steps(self) -> np.ndarray:
+        """How many steps each set can probe without the empty subset: two per segment, or one for a lone shingle."""
+        subsets = self.subsets()
+        return np.bincount(subsets.row, np.minimum(subsets.shingles, 2)).astype(int)
 
     def _split(self) -> tuple[np.ndarray, ...]:
         row = np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -67,8 +74,8 @@ class Visit:
         heads = run_starts(row, segment)
         return row, segment, heads, np.add.reduceat(self.shingles, heads)
 
-    def _signed(self, row: np.ndarray, segment: np.ndarray, sums: np.ndarray) -> Signatures:
-        return Signatures(row, segment, (sums + mix(self.band[row] << 32 | segment)).view(np.int64))
+    def _signed(self, row: np.ndarray, segment: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> Signatures:
+        return Signatures(row, segment, (sums + mix(self.band[row] << 32 | segment)).view(np.int64), counts)
 
 
 @dataclass(frozen=True)
