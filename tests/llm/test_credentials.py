@@ -28,7 +28,8 @@ def brute_force(number, text):
 
 
 def test_spans_equal_those_of_plain_matching(spark, output):
-    parts = ["Token", "API_KEY", "paſſwd", "toKen", "secret=", "=", ": ", " ", '"', "AKIA", "0123456789", "abcdef", "😀", "\n"]
+    parts = ["Token", "API_KEY", "paſſwd", "toKen", "secret=", "=", ": ", " ", '"']
+    parts += ["AKIA", "0123456789", "abcdef", "😀", "\n"]
     chance = random.Random(10)
     texts = ["".join(chance.choices(parts, k=size)) for size in range(300)]
     texts += [*ODD_TEXTS, "token: token: abcdefg", "AKIA" + "7" * 15, "AKIA" + "7" * 24, "é token=abcdef " * 5000]

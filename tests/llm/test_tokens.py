@@ -93,7 +93,7 @@ def test_sequences_hold_every_token_once_with_little_padding():
 
 
 def test_packing_ignores_partitioning_and_carries_clashing_columns(spark):
-    pieces = spark.range(900).selectExpr("id AS doc_id", "0 AS start", "1 + id % 3 AS length", "id AS rank", "7 AS shard")
+    pieces = spark.range(900).selectExpr("id doc_id", "0 start", "1 + id % 3 length", "id rank", "7 shard")
     packed = rows(packing.pack(pieces, 8))
     assert packed == rows(packing.pack(pieces.repartition(5), 8))
     assert [row[:5] for row in packed] == rows(pieces)

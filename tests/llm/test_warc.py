@@ -13,7 +13,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def record(body=b"hello", version=b"WARC/1.0", date=b"WARC-Date: 2024-08-01T00:00:00Z\r\n", length=None):
-    head = b"WARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:x:1>\r\n%scontent-length: %s" % (date, length or b"%d" % len(body))
+    length = length or b"%d" % len(body)
+    head = b"WARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:x:1>\r\n%scontent-length: %s" % (date, length)
     return b"%s\r\n%s\r\n\r\n%s\r\n\r\n" % (version, head, body)
 
 
@@ -27,8 +28,9 @@ def test_equal_payloads_of_a_hundred_bytes_become_revisits(spark, output):
     htmls = {9: "é" * 50, 3: "é" * 50, 5: "é" * 50, 1: "x" * 99, 2: "x" * 99, 4: None, 6: "", -7: "a\r\n\r\nWARC/1.1"}
     pages = spark.createDataFrame([(page_id, None, html) for page_id, html in [*htmls.items(), (None, "z")]] * 2, PAGES)
     pages.selectExpr("*", "1 AS digest", "2 AS payload", "3 AS original").write.parquet(f"{output}/pages.parquet")
+    revisits = dict.fromkeys((5, 9), ("revisit", 3))
     expected = [
-        (page_id, len(data), hashlib.sha256(data).hexdigest(), *(("revisit", 3) if page_id in (5, 9) else ("response", None)))
+        (page_id, len(data), hashlib.sha256(data).hexdigest(), *revisits.get(page_id, ("response", None)))
         for page_id, data in sorted((page_id, (html or "").encode()) for page_id, html in htmls.items())
     ]
     assert rows(queries.archive_report(spark, output)) == expected
@@ -68,7 +70,7 @@ def test_the_dictionary_may_be_plain_or_compressed(spark, tmp_path, pack):
 def test_damage_is_reported_and_later_records_are_still_read(spark, tmp_path):
     # These records are corrupted on purpose for the test.
     compress = zstandard.ZstdCompressor(write_checksum=True).compress
-    good = compress(record())
+    good, other_digest = compress(record()), b"WARC-Payload-Digest: sha256:%s\r\n" % (b"0" * 64)
     outcomes = {
         struct.pack("<II", 0x184D2A5D, 9) + b"not a one": "unreadable dictionary",
         compress(record(length=b"4")): "wrong content length",
@@ -76,7 +78,7 @@ def test_damage_is_reported_and_later_records_are_still_read(spark, tmp_path):
         compress(record() * 2): "wrong content length",
         compress(record(date=b"")): "missing warc-date",
         compress(record(date=b"no colon\r\n")): "malformed headers",
-        compress(record(date=b"WARC-Date: 1\r\nWARC-Payload-Digest: sha256:%s\r\n" % (b"0" * 64))): "wrong payload digest",
+        compress(record(date=b"WARC-Date: 1\r\n" + other_digest)): "wrong payload digest",
         compress(record(version=b"WARC/9")): "unknown version",
         compress(record(b"x" * 2000)): "record too large",
         good[:-1] + bytes([good[-1] ^ 1]): "unreadable frame",

@@ -137,3 +137,6 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         *named(base_sha256=F.sha2(listed(base), 256), spans=listed(kinds)),
         *[F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in ("live", "example")],
     )
+
+
+REPORTS = {name: report for name, report in globals().items() if name.endswith("_report")}
