@@ -36,7 +36,8 @@ def test_a_stopped_or_repeated_run_adds_no_duplicates_and_a_lower_attempt_replac
 
 
 def test_a_lookup_returns_whole_documents_and_filters_at_the_scan(spark, output, capsys):
-    paths = ["element-summary/5/", "entry/5/", "entry/5/event/1/picks/", "entry/5/history/", "entry/5/cup/", "entry/55/"]
+    paths = ["element-summary/5/", "entry/5/", "entry/5/event/1/picks/", "entry/5/history/"]
+    paths += ["entry/5/cup/", "entry/55/"]
     fetched = [response(path, {"from": [id, path]}, snapshot_id=id) for id in (1, 2) for path in paths]
     update_catalog(payloads(*fetched), output)
 
