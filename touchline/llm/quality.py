@@ -5,6 +5,8 @@ threshold in place of resampling: one multinomial is fitted to trusted documents
 corpus, and a document scores the mean log ratio of its unigrams and bigrams.
 """
 
+import re
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +21,9 @@ from touchline.storage import saved
 # The weights are broadcast, one row per bucket at most.
 MOST_BUCKETS = 1 << 20
 
-# A token is a run of ASCII punctuation, or a run of anything else but ASCII white space.
-_TOKEN = r"[^\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+|\p{Punct}+"
+# A token is a run of ASCII punctuation, or a run of anything else but ASCII white space. The JVM
+# matches a class of listed characters by one lookup, and a class of ranges range by range.
+_TOKEN = f"[^{re.escape(string.punctuation + string.whitespace)}]+|[{re.escape(string.punctuation)}]+"
 _SYMBOL = r"[#*$%&|<>]"
 
 # Weights are whole millionths, so that their sum, and with it the verdict, is the same in any order.
@@ -121,16 +124,19 @@ def _repeated_words(words: Column) -> Column:
     then sorted and compared as text.
     """
 
-    def run(place: Column) -> list[Column]:
-        return [words[place], words[place + 1], words[place + 2]]
+    def numbered(hashes: Column) -> Column:
+        def packed(first: Column, place: Column) -> Column:
+            run = first.bitwiseXOR(F.shiftright(hashes[place + 1], 11)).bitwiseXOR(F.shiftright(hashes[place + 2], 22))
+            return F.shiftleft(run, 31).bitwiseOR(place)
+
+        return F.transform(F.slice(hashes, 1, F.size(hashes) - 2), packed)
 
     def spelled(packed: Column) -> Column:
         place = packed.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *run(place)).alias("run"), place.alias("place"))
+        return F.struct(*named(run=F.concat_ws(" ", words[place], words[place + 1], words[place + 2]), place=place))
 
-    places = F.sequence(F.lit(0), F.size(words) - 3)
-    packed = F.transform(places, lambda place: F.shiftleft(F.xxhash64(*run(place)), 31).bitwiseOR(place))
-    suspects = F.transform(_sharing(packed, lambda number: F.shiftright(number, 31)), spelled)
+    numbers = bind(F.transform(words, lambda word: F.xxhash64(word)), numbered)
+    suspects = F.transform(_sharing(numbers, lambda number: F.shiftright(number, 31)), spelled)
     repeats = _sharing(suspects, lambda suspect: suspect["run"])["place"]
     return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda place: F.sequence(place, place + 2)))))
 
