@@ -43,7 +43,8 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     weights = {gram: math.log((target[gram] + 4) / (raw[gram] * target.total() / raw.total() + 4)) for gram in raw}
     trusted = spark.createDataFrame([(0,), (1,), (1,), (None,), (99,)], "doc_id bigint")
     found = rows(judge_quality(corpus(texts), trusted, threshold=0, least_words=1), "doc_id log_ratio kept")
-    assert [row[1] for row in found] == pytest.approx([sum(map(weights.get, own)) / len(own) for own in grams], abs=1e-6)
+    means = [sum(map(weights.get, own)) / len(own) for own in grams]
+    assert [row[1] for row in found] == pytest.approx(means, abs=1e-6)
     assert [row[2] for row in found] == [True, True, False]
 
 
@@ -61,3 +62,8 @@ def test_junk_at_the_end_of_a_long_text_counts(spark):
     texts.append(f"{passage('head', 3000)} {passage('tail', 6000).replace(' ', '||| ')}")
     judged = judge_quality(corpus(texts), spark.range(30).toDF("doc_id"))
     assert rows(judged.where("NOT kept"), "doc_id base_failed") == [(40, False)]
+
+
+def test_a_good_text_is_kept_however_often_it_is_copied(spark):
+    texts = [passage(seed, 300) for seed in range(40)] + [passage("copied", 300)] * 500
+    assert judge_quality(corpus(texts), spark.range(30).toDF("doc_id")).where("NOT kept").isEmpty()

@@ -16,7 +16,7 @@ from touchline.functions.columns import bind, named, or_zero
 from touchline.llm.corpus import texts
 from touchline.llm.expressions import spaced_words
 from touchline.operators.skew import broadcast_if_small
-from touchline.storage import saved
+from touchline.storage import Save, saved, scratch_tables
 
 # The weights are broadcast, one row per bucket at most.
 MOST_BUCKETS = 1 << 20
@@ -52,7 +52,8 @@ def judge_quality(
     unknown trusted ids are ignored. For other odd rows see ``touchline.llm.corpus``.
     """
     documents = texts(documents)
-    weights = saved(bucket_weights(documents, trusted, buckets, smoothing))
+    with scratch_tables(documents.sparkSession) as save:
+        weights = saved(_bucket_weights(documents, trusted, buckets, smoothing, save))
     scores = (
         _hashed_ngrams(documents, buckets, "doc_id")
         .join(F.broadcast(weights), "bucket")
@@ -67,16 +68,19 @@ def judge_quality(
     return saved(statistics.join(scores, "doc_id", "left").select(*statistics.columns, *verdict))
 
 
-def bucket_weights(documents: DataFrame, trusted: DataFrame, buckets: int, smoothing: float) -> DataFrame:
+def _bucket_weights(documents: DataFrame, trusted: DataFrame, buckets: int, smoothing: float, save: Save) -> DataFrame:
     """Each occupied ``bucket`` and its ``weight``: the log of its trusted over its corpus probability.
 
     ``smoothing`` is added both to the count seen in trusted text and to the count that the corpus
-    predicts there, so that a rare n-gram weighs next to nothing.
+    predicts there, so that a rare n-gram weighs next to nothing. Copies of a text count once, as
+    trusted if any of them is; otherwise a good text would be marked down just for being copied.
     """
     if not 0 < buckets <= MOST_BUCKETS:
         raise ValueError(f"buckets must lie between 1 and {MOST_BUCKETS}")
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = documents.join(broadcast_if_small(marks), "doc_id", "left")
+    copies = documents.select("doc_id", F.xxhash64("text").alias("content")).join(marks, "doc_id", "left")
+    firsts = copies.groupBy("content").agg(*named(doc_id=F.min("doc_id"), trusted=F.max("trusted"))).drop("content")
+    marked = documents.join(broadcast_if_small(save(firsts)), "doc_id")
     counts = _hashed_ngrams(marked, buckets, "trusted").groupBy("bucket")
     counts = counts.agg(*named(raw=F.count("*"), target=F.count("trusted")))
     all_buckets = Window.partitionBy()
