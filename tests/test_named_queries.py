@@ -12,7 +12,7 @@ import pytest
 
 from tests.arbitrary import write_arbitrary_tables
 from tests.support import assert_same_as_sql, data_folder, physical_plan, recorded_plans, rows, side_by_side
-from touchline.operators import skew
+from touchline.operators import components, skew
 from touchline.operators.skew import ROWS_PER_SALT_SETTING
 from touchline.plans import catalogue, sql
 from touchline.session import changed_setting
@@ -90,6 +90,7 @@ def on_damaged(spark, damaged, inner_plans):
     with (
         changed_setting(spark, ROWS_PER_SALT_SETTING, 10),
         mock.patch.multiple(skew, MOST_SALTS=7, MOST_BROADCAST_ROWS=0),
+        mock.patch.object(components, "FEW_EDGES", 0),
         changed_setting(spark, "spark.sql.session.timeZone", "Pacific/Chatham"),
         recorded_plans(spark) as plans,
     ):

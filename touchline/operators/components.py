@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from touchline.storage import Save, checkpoint
 
+FEW_EDGES = 100_000
+
 
 def component_roots(edges: DataFrame, save: Save = checkpoint) -> DataFrame:
     """One edge per node that is not the lowest of its component, to that lowest node.
@@ -18,8 +20,14 @@ def component_roots(edges: DataFrame, save: Save = checkpoint) -> DataFrame:
     """
     graph = [name for name in edges.columns if name not in ("node", "target")]
     edges = save(edges.distinct())
-    while not _are_stars(edges, graph):
-        lowest = save(edges.groupBy(*graph, "node").agg(F.min("target").alias("lowest")))
+    # No pass adds edges. So few that adaptive execution would merge every shuffle of them need none at all.
+    few = edges.count() <= FEW_EDGES
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1) if few else rows
+
+    while not _are_stars(edges := placed(edges), graph):
+        lowest = placed(save(edges.groupBy(*graph, "node").agg(F.min("target").alias("lowest"))))
         # Point each node, and all its other targets, at its lowest target.
         gathered = edges.join(lowest, [*graph, "node"]).selectExpr(
             *graph, "if(target = lowest, node, target) AS node", "lowest AS target"
