@@ -4,6 +4,7 @@ Many values travel as one flat array and its ``bounds``: value ``i`` is ``flat[b
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.session import changed_setting
+
 T = TypeVar("T")
 
 SLICE_BYTES = 2 << 20
@@ -45,6 +48,11 @@ def map_slices(
     return rows.mapInArrow(run, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark hands tasks a few slices at a time, which leaves memory for their arrays."""
+    return changed_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES)
+
+
 def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
     """``make`` for use in tasks, called only once by each Python worker however many tasks that runs."""
     # A worker unpacks a broadcast value once and keeps it, so an empty one is a place to leave things.

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.llm.batches import map_slices
+from touchline.llm.batches import map_slices, small_batches
 from touchline.llm.corpus import text_bytes, texts
 from touchline.llm.repeated_keys import Keys, repeated_keys
 from touchline.llm.segments import SKETCH_WORDS, Similarity, parity_sketches
 from touchline.operators.components import component_roots
+from touchline.operators.selection import earliest
 from touchline.operators.skew import broadcast_if_small, each_shard, shard, spread
 from touchline.storage import Save, saved, scratch_tables
 
@@ -34,7 +35,7 @@ _SEEDS_PER_SET = 2
 _REACH_GROWTH = 64
 
 # ``margin`` is how many of its segments a set must share in this band before it can have a partner.
-_VISITOR = np.dtype([("doc_id", "i8"), ("size", "i4"), ("margin", "i4"), ("band", "i1")])
+_VISITOR = np.dtype([("doc_id", "i8"), ("size", "i4"), ("margin", "i4"), ("home", "i1")])
 _SET = np.dtype([("doc_id", "i8"), ("size", "i8")])
 _POSTING = "doc_id bigint, home boolean, allowance int, segment int, signature bigint, deleted boolean, seed boolean"
 _LIST = ["signature", "deleted"]
@@ -51,38 +52,37 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(),
     Long posting lists are joined in blocks of ``block_rows``, which does not affect the result.
     """
     documents = texts(documents)
-    with scratch_tables(documents.sparkSession) as save:
+    with small_batches(documents.sparkSession), scratch_tables(documents.sparkSession) as save:
         screened = save(_screen(documents, similarity))
-        suspect_ids = broadcast_if_small(screened.where("suspect").select("doc_id"))
+        suspect_ids = broadcast_if_small(screened.where("size > 0 AND repeats >= margin").select("doc_id"))
         suspects = save(documents.join(suspect_ids, "doc_id", "semi"))
         distinct = save(suspects.groupBy("text").agg(F.min("doc_id").alias("doc_id")))
         sets = save(_sketched(distinct.join(_screen_finely(distinct, similarity), "doc_id", "semi"), similarity))
         digest = F.sha2("text", 256).alias("digest")
         labels = save(_labelled(distinct.select("doc_id", digest), _connect(sets, similarity, block_rows, save)))
-        members = suspects.select("doc_id", digest).join(labels.drop("doc_id"), "digest")
+        members = suspects.select("doc_id", digest).join(broadcast_if_small(labels.drop("doc_id")), "digest")
         result = named(n_shingles=F.col("size").cast("bigint"), component_id=F.coalesce("component", "doc_id"))
-        return saved(screened.join(members, "doc_id", "left").select("doc_id", *result))
+        return saved(screened.where("home = 1").join(members, "doc_id", "left").select("doc_id", *result))
 
 
 def _screen(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's set ``size``, and whether it shares enough segments to be a ``suspect``."""
+    """Per document and band: its set's ``size``, its ``margin``, and how many of its segments are ``repeats``."""
 
     def extract(batch: pa.RecordBatch) -> Keys:
         ids = batch["doc_id"].to_numpy()
         hashes, sizes = similarity.hashed_sets(batch["text"])
         blank = np.zeros(np.count_nonzero(sizes == 0), _VISITOR)
-        blank["doc_id"] = ids[sizes == 0]
+        blank["doc_id"], blank["home"] = ids[sizes == 0], 1
         parts = [Keys(blank, blank["size"], np.empty(0, np.int64))]
         for visit in similarity.visits(hashes, sizes):
             subsets = visit.subsets()
-            filled = np.bincount(subsets.row)
-            fields = [ids[visit.rows], visit.sizes, filled - similarity.widest_gap(visit), visit.band]
+            filled, home = np.bincount(subsets.row), np.full(len(visit.rows), visit.home)
+            fields = [ids[visit.rows], visit.sizes, filled - similarity.widest_gap(visit), home]
             parts.append(Keys(np.rec.fromarrays(fields, _VISITOR), filled, subsets.signature))
         return Keys(*map(np.concatenate, zip(*parts)))
 
     expected = text_bytes(documents) // _TEXT_BYTES_PER_SIGNATURE
-    by_band = repeated_keys(documents, extract, _VISITOR, expected, all_owners=True)
-    return by_band.groupBy("doc_id", "size").agg(F.expr("bool_or(size > 0 AND repeats >= margin) AS suspect"))
+    return repeated_keys(documents, extract, _VISITOR, expected, all_owners=True)
 
 
 def _screen_finely(distinct_texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,8 +113,9 @@ def _sketched(distinct_texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Save) -> DataFrame:
     """The root (``target``) of every set (``node``) that is not the lowest of its component.
 
-    While the lists to be probed are long, a pass reads only their first blocks. The links found there
-    merge components, which shortens the lists. The last pass always reads every block.
+    While the lists to be probed are long, a pass reads only their first blocks, and tries only the
+    likeliest pair of each two components. The links found merge components, which shortens the lists.
+    The last pass always reads every block and tries every pair.
     """
     postings = save(_postings(sets, similarity))
     roots = component_roots(_verified(_seed_pairs(postings, save), sets, similarity), save)
@@ -127,13 +128,10 @@ def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Sav
             return roots
         complete = mean_cost <= reach * block_rows
         tiles = _tiles(probes, postings, block_rows, None if complete else reach, save)
-        pairs = save(_candidates(*tiles, _labelled(sets, roots), similarity))
-
-        # One link settles a pair of components, so the likeliest is tried before the others.
-        likeliest = pairs.groupBy("node", "target").agg(F.min(F.struct("distance", "doc_id", "other")).alias("pair"))
-        links = save(_verified(likeliest.select("node", "target", "pair.*"), sets, similarity))
-        later_links = _verified(pairs.join(links, ["node", "target"], "anti"), sets, similarity)
-        roots = component_roots(roots.union(links).union(later_links), save)
+        pairs = _candidates(*tiles, _labelled(sets, roots), similarity)
+        if not complete:
+            pairs = earliest(pairs, ["node", "target"], "distance", "doc_id", "other")
+        roots = component_roots(roots.union(_verified(pairs, sets, similarity)), save)
         if complete:
             return roots
         reach *= _REACH_GROWTH
@@ -177,8 +175,9 @@ def _seed_pairs(postings: DataFrame, save: Save) -> DataFrame:
     early = postings.where("seed")
     holders = early.groupBy("signature").agg(*named(other=F.min("doc_id"), last=F.max("doc_id")))
     votes = early.join(broadcast_if_small(save(holders.where("other < last"))), "signature").where("other < doc_id")
+    tallies = votes.repartition("doc_id").groupBy("doc_id", "other").count()
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "other"))
-    best = votes.groupBy("doc_id", "other").count().withColumn("place", place).where(F.col("place") <= _SEEDS_PER_SET)
+    best = tallies.withColumn("place", place).where(F.col("place") <= _SEEDS_PER_SET)
     return best.selectExpr("doc_id AS node", "other AS target", "doc_id", "other")
 
 
@@ -253,7 +252,7 @@ def _tiles(
 def _candidates(probing: DataFrame, posted: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of different components that meet in a tile and that sizes and sketches cannot rule out."""
     sketch = [F.col("sketch")[word].alias(f"bits_{word}") for word in range(SKETCH_WORDS)]
-    facts = sets.select("doc_id", "component", "size", *sketch)
+    facts = broadcast_if_small(sets.select("doc_id", "component", "size", *sketch))
     one, other = (spread(side.join(facts, "doc_id"), *_TILE) for side in (probing, posted))
     distance = sum(F.expr(f"bit_count(one.bits_{word} ^ other.bits_{word})") for word in range(SKETCH_WORDS))
     percent = similarity.percent
