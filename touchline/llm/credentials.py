@@ -61,7 +61,10 @@ def scan_secrets(
     - ``weak``: fewer do, but it looks too regular to have been generated.
 
     Matches of one kind are leftmost and never overlap; those of different kinds may. All null owners
-    count as one owner, and so do an owner's null repositories. For other odd rows see ``touchline.llm.corpus``.
+    count as one owner, and so do an owner's null repositories.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
     """
     placed = documents.select("doc_id", "text", *named(repository=F.col(repository), owner=F.col(owner)))
     with scratch_tables(documents.sparkSession) as save:

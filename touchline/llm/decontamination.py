@@ -131,7 +131,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Items are ids sorted as strings.
 
     Items without words match nothing, and repeated items count once. An item without an id marks its
-    words but is not listed. For odd documents see ``touchline.llm.corpus``.
+    words but is not listed.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
     """
     with scratch_tables(documents.sparkSession) as save:
         windows = save(item_windows(benchmark, window))

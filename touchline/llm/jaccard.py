@@ -47,7 +47,10 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(),
 
     Words are the runs between ASCII white space, with A-Z lower-cased. A text with fewer words than a
     shingle is one shingle. A null or blank text has none and links with nothing, not even its like.
-    A similarity exactly at the threshold links. For other odd rows see ``touchline.llm.corpus``.
+    A similarity exactly at the threshold links.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
 
     Long posting lists are joined in blocks of ``block_rows``, which does not affect the result.
     """

@@ -90,7 +90,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every document's likeliest language ``lang_pred`` and its posterior probability ``score``, from its text alone.
 
     A tie goes to the first language in sorted order. A text without a letter, and every text if the
-    model knows no language, is ``und`` with score 0. For other odd rows see ``touchline.llm.corpus``.
+    model knows no language, is ``und`` with score 0.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

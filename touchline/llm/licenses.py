@@ -37,7 +37,10 @@ def scan_licenses(
     beyond ASCII, with A-Z lower-cased. A template's words may stand up to ``slack`` positions from
     their place, and those found must make up ``least_coverage`` of its weight.
 
-    Matches may overlap. An empty text has none. For other odd rows see ``touchline.llm.corpus``.
+    Matches may overlap. An empty text has none.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
     """
     index = TemplateIndex(templates, least_coverage, slack)
 

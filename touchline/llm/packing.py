@@ -42,7 +42,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacit
 
     Returns ``doc_id``, the ``start`` and ``length`` of each piece among the ``doc_tokens`` of its document,
     and its ``ids`` as little-endian unsigned 32-bit numbers. An empty text is one piece, its end id.
-    For other odd rows see ``touchline.llm.corpus``.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
     """
     tokenizer = per_worker(documents.sparkSession, lambda: JsonTokenizer(tokenizer_path))
 

@@ -49,7 +49,10 @@ def judge_quality(
       corpus model. Ordinary text of a mostly good corpus scores near 0, hence the negative default.
 
     A text without tokens scores 0, and so does every text if nothing is trusted. Null, repeated and
-    unknown trusted ids are ignored. For other odd rows see ``touchline.llm.corpus``.
+    unknown trusted ids are ignored.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
     """
     documents = texts(documents)
     with scratch_tables(documents.sparkSession) as save:

@@ -53,7 +53,10 @@ def remove_repeats(documents: DataFrame, window: int = 200, most_fragments: int
     Every occurrence goes, the first too. Occurrences may overlap or lie in one document, but never
     span two. Returns ``doc_id``, ``n_bytes``, the removed byte ``spans`` and their size ``n_removed``, and
     the ``kept`` bytes, which a cut inside a character leaves as invalid UTF-8. A text shorter than the
-    window is kept whole. For other odd rows see ``touchline.llm.corpus``.
+    window is kept whole.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
 
     An anchor with more than ``most_fragments`` different fragments is split up by longer anchors,
     which does not affect the result.

@@ -27,8 +27,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, chunk_chars: int = 1
 
     No special tokens are added, and an empty text has no tokens. Texts of more than ``chunk_chars``
     characters are chunked; neither that nor ``overlap`` affects the result. At worst, as for a text of
-    one repeated letter, the overlap grows until it holds the whole text. For other odd rows see
-    ``touchline.llm.corpus``.
+    one repeated letter, the overlap grows until it holds the whole text.
+
+    A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunks and overlaps must hold a character")
