@@ -17,13 +17,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.llm.batches import binary_values, flat_bytes, has_equal_neighbour, map_slices, mix, run_starts
 from touchline.operators.skew import spread_groups
-from touchline.session import shuffle_partitions
 
 KEYS_AT_ONCE = 1 << 20
 
-# A load has one parcel of its owners and their settled repeats. Its others hold keys (tags) and their holders.
-_ANSWER = "load bigint, owners binary, settled binary, holders binary"
-_PARCEL = f"bucket bigint, {_ANSWER}, tags binary"
+# A parcel holds keys (tags) and the numbers of their holders. It also carries an even share of its load's
+# owners and their settled repeats there and back.
+_ANSWER = "bucket bigint, load bigint, owners binary, settled binary, holders binary"
+_PARCEL = f"{_ANSWER}, tags binary"
 
 
 class Keys(NamedTuple):
@@ -46,16 +46,15 @@ def repeated_keys(
     No repeat is missed, and about one lone key in two thousand is taken for one. Owners without
     repeats have no row unless ``all_owners`` is set. ``expected_keys`` only sizes the buckets.
     """
-    buckets = max(expected_keys // KEYS_AT_ONCE, shuffle_partitions(documents.sparkSession))
+    buckets = max(expected_keys // KEYS_AT_ONCE, 2 * documents.sparkSession.sparkContext.defaultParallelism)
     fields = [(name, pa.from_numpy_dtype(owner_type[name])) for name in owner_type.names]
     schema = pa.schema([*fields, ("repeats", pa.int32())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for load in _loads(map(extract, batches)):
-            if len(load.owners):
-                yield from _parcels(load, buckets)
+        return (_parcels(load, buckets) for load in _loads(map(extract, batches)) if len(load.owners))
 
     def add_up(answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
         owners, holders = _unpacked(answers, "owners", owner_type), _unpacked(answers, "holders", np.int32)
         repeats = _unpacked(answers, "settled", np.int32) + np.bincount(holders, minlength=len(owners))
         told = (repeats > 0) | all_owners
@@ -75,7 +74,7 @@ def _loads(parts: Iterator[Keys]) -> Iterator[Keys]:
         yield Keys(*map(np.concatenate, zip(*held)))
 
 
-def _parcels(load: Keys, buckets: int) -> Iterator[list]:
+def _parcels(load: Keys, buckets: int) -> list:
     name, keys = load.owners["doc_id"][0], mix(load.keys)
     holder = np.repeat(np.arange(len(load.owners), dtype=np.int32), load.counts)
     order = np.argsort(keys)
@@ -84,7 +83,8 @@ def _parcels(load: Keys, buckets: int) -> Iterator[list]:
     repeated[order[has_equal_neighbour(ordered)]] = True
     sent[order[run_starts(ordered)]] = True
     settled = np.bincount(holder[repeated], minlength=len(load.owners)).astype(np.int32)
-    yield [[name % buckets], [name], [load.owners.tobytes()], [settled.tobytes()], [None], [None]]
+    if not len(keys):
+        return [[name % buckets], [name], [load.owners.tobytes()], [settled.tobytes()], [b""], [b""]]
 
     keys = keys[sent]
     bucket = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
@@ -95,22 +95,22 @@ def _parcels(load: Keys, buckets: int) -> Iterator[list]:
     # Holders rise within a parcel, and the steps between them compress to almost nothing.
     firsts, steps = run_starts(bucket), np.diff(holder, prepend=np.int32(0))
     steps[firsts] = holder[firsts]
-    bounds, absent = np.append(firsts, len(tags)), pa.nulls(len(firsts), pa.binary())
-    packed = [binary_values(column, bounds) for column in (steps, tags)]
-    yield [bucket[firsts], np.full(len(firsts), name), absent, absent, *packed]
+    bounds, shares = np.append(firsts, len(tags)), np.arange(len(firsts) + 1) * len(settled) // len(firsts)
+    packed = map(binary_values, (load.owners, settled, steps, tags), (shares, shares, bounds, bounds))
+    return [bucket[firsts], np.full(len(firsts), name), *packed]
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
     """Return one bucket's parcels with only the holders of those repeats that their loads do not know yet."""
-    steps, bounds = flat_bytes(parcels["holders"].fill_null(b"").combine_chunks())
+    steps, bounds = flat_bytes(parcels["holders"].combine_chunks())
     climbed, bounds = np.cumsum(np.append(0, steps.view(np.int32))), bounds // 4
     holders = (climbed[1:] - np.repeat(climbed[bounds[:-1]], np.diff(bounds))).astype(np.int32)
     tags = _unpacked(parcels, "tags", np.uint32).astype(np.uint64)
     ordered = np.sort(tags << 32 | np.arange(len(tags), dtype=np.uint64))
     news = np.sort(ordered[has_equal_neighbour(ordered >> 33) & (ordered >> 32 & 1 == 0)].astype(np.uint32))
     answers = binary_values(holders[news], np.searchsorted(news, bounds)).cast(parcels["holders"].type)
-    return parcels.select(["load", "owners", "settled"]).append_column("holders", answers)
+    return parcels.drop_columns(["holders", "tags"]).append_column("holders", answers)
 
 
 def _unpacked(parcels: pa.Table, column: str, dtype: np.dtype) -> np.ndarray:
-    return flat_bytes(parcels[column].drop_null().combine_chunks())[0].view(dtype)
+    return flat_bytes(parcels[column].combine_chunks())[0].view(dtype)
