@@ -1,6 +1,6 @@
 """Squad selection and transfer planning against exhaustive search, and replayed against the rules."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import chain, combinations, groupby, product
 from random import Random
 
@@ -132,7 +132,7 @@ def test_a_plan_sells_an_injured_and_an_unlisted_player_and_stops_with_the_seaso
     ]
 
 
-def one_week_plan(listed, points, picks, wallets):
+def one_week_plan(listed, points, picks, wallets, holdings=()):
     """Plans for a last gameweek in which every player has a match, and a forecast of (``points`` + 4) / 3."""
     return transfer_plan(
         table("picks", picks),
@@ -142,6 +142,7 @@ def one_week_plan(listed, points, picks, wallets):
         table("gameweeks", grid("id is_next", (1, False), (2, True))),
         table("manager_gameweeks"),
         table("wallets", [{"next_gw": 2, **wallet} for wallet in wallets]),
+        table("holdings", holdings),
     )
 
 
@@ -170,33 +171,69 @@ def test_players_who_fit_no_place_are_kept_until_they_are_sold():
     ]
 
 
-def test_every_managers_plan_can_be_carried_out_from_the_raw_picks(spark):
-    names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks", "wallets")
-    tables = read_tables(spark, data_folder("sf0.01"), *names)
-    plans = rows(transfer_plan(*tables))
-    assert rows(transfer_plan(*tables, managers_per_shard=7)) == [pytest.approx(week) for week in plans]
+def bought_at(manager_id, player_ids, price):
+    return [{"manager_id": manager_id, "player_id": id, "purchase_price": price} for id in player_ids]
 
+
+def test_a_seller_keeps_half_of_a_rise_and_bears_all_of_a_fall():
+    types, prices = [*PLACE_TYPES, 4], [50] * 15 + [60]
+    listed = [{"id": id, "element_type": types[id], "team": id, "now_cost": prices[id]} for id in range(16)]
+    paid = {1: 50, 2: 58, 3: 45, 4: 43}
+    holdings = [holding for manager, price in paid.items() for holding in bought_at(manager, range(15), price)]
+    wallets = [{"manager_id": manager, "bank": 13, "free_transfers": 1} for manager in paid]
+    plan = one_week_plan(listed, {15: 26}, [], wallets, holdings * 2)
+    assert rows(plan, "manager_id players_out players_in bank") == [
+        (1, "12", "15", 3),
+        (2, "12", "15", 3),
+        (3, "12", "15", 0),
+        (4, "", "", 13),
+    ]
+
+
+def test_holdings_replace_the_last_picks_unless_they_are_cut_shorter():
+    listed = [{"id": id, "element_type": kind, "team": id, "now_cost": 50} for id, kind in enumerate(PLACE_TYPES)]
+    picks = squad(1, range(9)) + squad(2, range(15)) + squad(3, [*range(14), 99]) + squad(4, range(14))
+    holdings = bought_at(1, range(15), 50) + bought_at(2, range(9), 50) + bought_at(3, range(15), 50)
+    plan = one_week_plan(listed, {14: 8}, picks, [], holdings)
+    assert rows(plan, "manager_id players_out players_in") == [(1, "", ""), (2, "", ""), (3, "", ""), (4, "", "14")]
+
+
+@pytest.mark.parametrize("with_holdings", [False, True])
+def test_every_managers_plan_can_be_carried_out_from_the_raw_tables(spark, with_holdings):
+    names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks", "wallets", "holdings")
+    *tables, holdings = read_tables(spark, data_folder("sf0.01"), *names)
+    inputs = [*tables, holdings] if with_holdings else tables
+    plans = rows(transfer_plan(*inputs))
+    assert rows(transfer_plan(*inputs, managers_per_shard=7)) == [pytest.approx(week) for week in plans]
+
+    purchases = defaultdict(dict)
+    for snapshot_id, manager_id, player_id, price in rows(holdings) if with_holdings else ():
+        purchases[snapshot_id, manager_id][player_id] = price
     pool = {(player.snapshot_id, player.player_id): player for player in points_outlook(*tables[1:5], 5).collect()}
     wallets = {wallet[:3]: wallet for wallet in tables[-1].collect()}
     picks = tables[0].join(next_gameweek(tables[4]), "snapshot_id").where("gw < next_gw").toPandas()
     by_manager = picks.groupby(["snapshot_id", "manager_id"])
-    assert {week[:2] for week in plans} == set(by_manager.groups)
+    last_picks = {manager: set(own.player_id[own.gw == own.gw.max()]) for manager, own in by_manager}
+    running = {snapshot_id for snapshot_id, _ in pool}
+    assert {week[:2] for week in plans} == {*last_picks, *(manager for manager in purchases if manager[0] in running)}
     for (snapshot_id, manager_id), weeks in groupby(plans, key=lambda week: week[:2]):
+        paid, picked = purchases[snapshot_id, manager_id], last_picks.get((snapshot_id, manager_id), set())
 
         def listed(ids):
             return [pool[snapshot_id, id] for id in ids if (snapshot_id, id) in pool]
 
         def worth(ids):
-            return sum(player.now_cost or 0 for player in listed(ids))
+            today = {player.player_id: player.now_cost or 0 for player in listed(ids)}
+            return sum(price - (max(price - paid.get(id, price), 0) + 1) // 2 for id, price in today.items())
 
-        weeks, own = list(weeks), by_manager.get_group((snapshot_id, manager_id))
+        weeks = list(weeks)
         assert sum(points - cost - unchanged for *_, points, cost, unchanged, _ in weeks) >= -1e-9
-        held, wallet = set(own.player_id[own.gw == own.gw.max()]), wallets.get(weeks[0][:3])
+        held, wallet = set(paid) if len(paid) >= min(len(picked), 15) else picked, wallets.get(weeks[0][:3])
         wealth = worth(held) + wallet.bank if wallet else max(BUDGET, worth(held))
         for index, (*_, sold, bought, captain, points, cost, _, bank) in enumerate(weeks):
             sold, bought = ({int(id) for id in ids.split(",") if id} for ids in (sold, bought))
             assert sold <= held and not bought & held
-            held = held - sold | bought
+            held, paid = held - sold | bought, {id: price for id, price in paid.items() if id in held - sold}
             assert len(held) <= 15 and captain in held
             assert 0 <= bank == wealth - worth(held)
             assert 4 * (len(bought) - 2) <= cost <= 4 * max(len(bought) - 1, 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.functions.columns import array_total, lookup, or_zero
+from touchline.functions.columns import array_total, lookup, named, or_zero
 from touchline.models.transfer_search import VACANT, Pool, best_plans, lineup_points
 from touchline.operators.calendar import next_gameweek
 from touchline.operators.matches import TEAM_KEY
@@ -20,7 +20,7 @@ from touchline.operators.schedule import coming_matches
 from touchline.operators.selection import distinct_appearances, latest, listed_players
 from touchline.operators.skew import Salts, each_shard, shard_counts, sharded, spread_groups
 from touchline.operators.squads import MANAGER_KEY, player_sets
-from touchline.rules import BUDGET, MOST_FREE_TRANSFERS, SQUAD_PLACES
+from touchline.rules import BUDGET, MOST_FREE_TRANSFERS, SQUAD_PLACES, SQUAD_SIZE, selling_price
 from touchline.storage import checkpoint
 
 MANAGERS_PER_SHARD = 100
@@ -61,6 +61,7 @@ def transfer_plan(
     gameweeks: DataFrame,
     manager_gameweeks: DataFrame,
     wallets: DataFrame | None = None,
+    holdings: DataFrame | None = None,
     weeks: int = 5,
     managers_per_shard: int = MANAGERS_PER_SHARD,
 ) -> DataFrame:
@@ -70,6 +71,10 @@ def transfer_plan(
     ``unchanged_points`` the same for the squad left as it is. Over all weeks a plan never forecasts
     less than that after costs. It is a good plan rather than a proven best one.
 
+    A manager starts with the players in ``holdings``, who sell by ``rules.selling_price``. Where holdings
+    are missing, or cut shorter than the last squad in ``picks``, that squad stands in. A player whose
+    purchase price is unknown sells at today's price.
+
     Money and free transfers come from ``wallets``. A manager without one is taken to have what the
     squad leaves of the starting budget, and two free transfers after a week without any.
 
@@ -78,7 +83,7 @@ def transfer_plan(
     sold at once. The plan may fill places that stay open. Seasons without a next gameweek give no rows.
     """
     pool = checkpoint(points_outlook(players, appearances, fixtures, gameweeks, weeks))
-    managers = checkpoint(_starting_positions(picks, manager_gameweeks, gameweeks, wallets))
+    managers = checkpoint(_starting_positions(picks, manager_gameweeks, gameweeks, wallets, holdings))
     counts = shard_counts(managers, managers_per_shard)
     pools = pool.join(counts, "snapshot_id").select(*pool.columns, each_shard(F.col("shards")).alias("shard"))
     shards = spread_groups(sharded(managers, counts), "snapshot_id", "shard")
@@ -129,23 +134,35 @@ def points_outlook(
 
 
 def _starting_positions(
-    picks: DataFrame, manager_gameweeks: DataFrame, gameweeks: DataFrame, wallets: DataFrame | None
+    picks: DataFrame,
+    manager_gameweeks: DataFrame,
+    gameweeks: DataFrame,
+    wallets: DataFrame | None,
+    holdings: DataFrame | None,
 ) -> DataFrame:
-    """All ``players`` of each manager's last squad, their ``free`` transfers, and their ``bank`` if it is known."""
+    """Each manager's ``players`` and ``free`` transfers and, as far as they are known, ``bank`` and ``purchases``."""
     salts = Salts(picks)
 
-    def before_next(rows: DataFrame) -> DataFrame:
-        return salts.join(rows, next_gameweek(gameweeks), ["snapshot_id"]).where("gw < next_gw")
-
-    last_results = latest(before_next(manager_gameweeks), MANAGER_KEY, "gw", "fetched_at")
-    positions = latest(before_next(player_sets(picks)), MANAGER_KEY, "gw").join(
-        last_results.select(*MANAGER_KEY, "transfers"), MANAGER_KEY, "left"
-    )
+    def with_next(rows: DataFrame) -> DataFrame:
+        return salts.join(rows, next_gameweek(gameweeks), ["snapshot_id"])
+
+    positions = latest(with_next(player_sets(picks)).where("gw < next_gw"), MANAGER_KEY, "gw")
+    players, purchases = F.col("players"), F.lit(None).cast("array<struct<player_id: bigint, purchase_price: int>>")
+    if holdings is not None:
+        bought = F.sort_array(F.collect_set(F.struct("player_id", "purchase_price"))).alias("purchases")
+        owned = with_next(holdings.dropna().groupBy(*MANAGER_KEY).agg(bought))
+        positions, purchases = positions.join(owned, [*MANAGER_KEY, "next_gw"], "full"), F.col("purchases")
+        held = F.array_distinct(purchases["player_id"])
+        cut_short = F.array_size(held) < F.least(F.array_size(players), F.lit(SQUAD_SIZE))
+        players = F.coalesce(F.when(cut_short, players), held, players)
+
+    last_results = latest(with_next(manager_gameweeks).where("gw < next_gw"), MANAGER_KEY, "gw", "fetched_at")
+    positions = positions.join(last_results.select(*MANAGER_KEY, "transfers"), MANAGER_KEY, "left")
     free, bank = F.when(F.col("transfers") == 0, MOST_FREE_TRANSFERS).otherwise(1), F.lit(None).cast("int")
     if wallets is not None:
         positions = positions.join(wallets.distinct(), [*MANAGER_KEY, "next_gw"], "left")
         free, bank = F.coalesce("free_transfers", free), F.col("bank")
-    return positions.select(*MANAGER_KEY, "players", free.alias("free"), bank.alias("bank"))
+    return positions.select(*MANAGER_KEY, *named(players=players, free=free, bank=bank, purchases=purchases))
 
 
 def _plan_shard(positions: pa.Table, players: pa.Table) -> pa.Table:
@@ -154,9 +171,12 @@ def _plan_shard(positions: pa.Table, players: pa.Table) -> pa.Table:
     managers, gws = positions.to_pylist(), players["gws"][0].as_py()
     seating = _Seating(players.sort_by("player_id").to_pylist(), len(gws))
     start = np.array([seating.seat(manager["players"]) for manager in managers])
-    wealth = np.array([seating.wealth(manager["players"], manager["bank"]) for manager in managers])
+    sales = [seating.selling_prices(manager["players"], manager["purchases"] or []) for manager in managers]
+    wealth = np.array([_wealth(sum(own.values()), manager["bank"]) for own, manager in zip(sales, managers)])
     pool, ids = Pool.of(pa.Table.from_pylist(seating.entries)), [entry["player_id"] for entry in seating.entries]
-    plans = best_plans(pool, start, wealth, positions["free"].to_numpy())
+    listed_prices = pool.prices.tolist()
+    prices = np.array([list(map(own.get, [*ids, None], listed_prices)) for own in sales])
+    plans = best_plans(pool, start, wealth, positions["free"].to_numpy(), prices)
     figures = (plans.points, plans.costs, lineup_points(pool.forecast[start.T]), plans.banks)
 
     rows = []
@@ -172,6 +192,11 @@ def _plan_shard(positions: pa.Table, players: pa.Table) -> pa.Table:
     return pa.table(list(zip(*rows)), schema=_PLAN)
 
 
+def _wealth(worth: int, bank: int | None) -> int:
+    """What selling a whole squad of this ``worth`` would leave in the bank."""
+    return max(worth, BUDGET) if bank is None else worth + bank
+
+
 class _Seating:
     """Puts held players into the fifteen places, and keeps the pool ``entries`` that those refer to."""
 
@@ -195,10 +220,12 @@ class _Seating:
             self.entries.append(self._entry(known | {"element_type": 0, "forecast": self._blank["forecast"]}))
         return places
 
-    def wealth(self, held: list[int], bank: int | None) -> int:
-        """What selling every held player would leave in the bank."""
-        worth = sum(self.entries[player["number"]]["now_cost"] for player in filter(None, map(self._listed.get, held)))
-        return max(worth, BUDGET) if bank is None else worth + bank
+    def selling_prices(self, held: list[int], purchases: list[dict]) -> dict[int, int]:
+        """What each listed one of the ``held`` players would fetch. The others fetch nothing."""
+        paid = {purchase["player_id"]: max(purchase["purchase_price"], 0) for purchase in purchases}
+        listed = filter(None, map(self._listed.get, held))
+        today = {player["player_id"]: self.entries[player["number"]]["now_cost"] for player in listed}
+        return {player_id: selling_price(paid.get(player_id, price), price) for player_id, price in today.items()}
 
     @staticmethod
     def _entry(player: dict) -> dict:

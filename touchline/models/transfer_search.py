@@ -86,23 +86,30 @@ def _lowest(arrays: Iterable[np.ndarray], count: int) -> list[np.ndarray]:
     return kept
 
 
-def best_plans(pool: Pool, squads: np.ndarray, wealth: np.ndarray, free: np.ndarray) -> Plans:
+def best_plans(
+    pool: Pool, squads: np.ndarray, wealth: np.ndarray, free: np.ndarray, prices: np.ndarray | None = None
+) -> Plans:
     """For each manager, the plan with the most points after costs among all ``PAID_TRANSFER_BARS``.
 
-    ``wealth`` is the price of a manager's players plus the money in the bank.
+    ``prices`` holds, by manager and pool number, what a held player sells for and what any other costs;
+    by default, the pool's price. ``wealth`` is what a manager's players sell for plus the money in the bank.
     """
-    tries = [_plan(pool, squads, wealth, free, bar) for bar in PAID_TRANSFER_BARS]
+    if prices is None:
+        prices = np.tile(pool.prices, (len(squads), 1))
+    tries = [_plan(pool, squads, wealth, free, prices, bar) for bar in PAID_TRANSFER_BARS]
     chosen = np.argmax([(plans.points - plans.costs).sum(axis=1) for plans in tries], axis=0)
     return Plans(*[np.stack(values)[chosen, np.arange(len(squads))] for values in zip(*tries)])
 
 
-def _plan(pool: Pool, squads: np.ndarray, wealth: np.ndarray, free: np.ndarray, bar: float) -> Plans:
+def _plan(
+    pool: Pool, squads: np.ndarray, wealth: np.ndarray, free: np.ndarray, prices: np.ndarray, bar: float
+) -> Plans:
     weeks = []
     for week in range(pool.forecast.shape[1]):
         before, squads = pool.identities[squads], squads.copy()
         trading, made = np.arange(len(squads)), np.zeros(len(squads), int)
         while len(trading):
-            options = _best_moves(pool, squads[trading], wealth[trading], week)
+            options = _best_moves(pool, squads[trading], wealth[trading], prices[trading], week)
             outlooks = lineup_points(pool.forecast[options.T, week:]).sum(axis=-1).T
             bars = np.where(made[trading] + np.arange(2)[:, None] < free[trading], _NEGLIGIBLE, bar).cumsum(axis=0)
             moves = np.vstack([outlooks[0], outlooks[1:] - bars]).argmax(axis=0)
@@ -112,12 +119,15 @@ def _plan(pool: Pool, squads: np.ndarray, wealth: np.ndarray, free: np.ndarray,
         transfers = (pool.identities[squads][:, :, None] != before[:, None, :]).all(axis=2).sum(axis=1)
         costs = TRANSFER_COST * np.maximum(transfers - free, 0)
         free = np.minimum(np.maximum(free - transfers, 0) + 1, MOST_FREE_TRANSFERS)
-        bank = wealth - pool.prices[squads].sum(axis=1)
+        bank = wealth - np.take_along_axis(prices, squads, axis=1).sum(axis=1)
         weeks.append((squads, lineup_points(pool.forecast[squads.T, week]), costs, bank))
+        # Within a week a sale can be undone. Later, the player costs the full price again.
+        still_held = (pool.identities[squads][:, :, None] == pool.identities).any(axis=1)
+        prices = np.where(still_held, prices, pool.prices)
     return Plans(*[np.stack(values, axis=1) for values in zip(*weeks)])
 
 
-def _best_moves(pool: Pool, squads: np.ndarray, wealth: np.ndarray, week: int) -> np.ndarray:
+def _best_moves(pool: Pool, squads: np.ndarray, wealth: np.ndarray, prices: np.ndarray, week: int) -> np.ndarray:
     """The squads as they are, after their best transfer, and after their best pair; unchanged if there is none."""
     remaining, rows = pool.forecast[:, week:], np.arange(len(squads))
     value, options = remaining.sum(axis=1), np.stack([squads] * 3)
@@ -128,8 +138,9 @@ def _best_moves(pool: Pool, squads: np.ndarray, wealth: np.ndarray, week: int) -
     trials = np.where((np.arange(SQUAD_SIZE)[:, None] == places)[:, None], players, squads.T[:, :, None])
     outlooks = lineup_points(remaining.take(trials, axis=0)).sum(axis=-1)
     outlooks = np.where(allowed, outlooks + _NEGLIGIBLE * (value[players] - value[squads[:, places]]), -np.inf)
-    outlays = pool.prices[players] - pool.prices[squads[:, places]]
-    left = (wealth - pool.prices[squads].sum(axis=1))[:, None] - outlays
+    proceeds, asked = (np.take_along_axis(prices, numbers, axis=1) for numbers in (squads, players))
+    outlays = asked - proceeds[:, places]
+    left = (wealth - proceeds.sum(axis=1))[:, None] - outlays
     singles = np.where(left >= 0, outlooks, -np.inf)
 
     # Pairs are ranked by the sum of what their transfers do alone.

@@ -66,4 +66,5 @@ def best_squad(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's transfers and captains for the next five gameweeks."""
     names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks")
-    return plan_transfers(*read_tables(spark, data_dir, *names), optional_table(spark, data_dir, "wallets"))
+    wallets, holdings = (optional_table(spark, data_dir, name) for name in ("wallets", "holdings"))
+    return plan_transfers(*read_tables(spark, data_dir, *names), wallets, holdings)

@@ -88,7 +88,10 @@ TABLES = {
 }
 
 # Tables that a data folder may lack.
-OPTIONAL_TABLES = {"wallets": {"manager_id": "bigint", "next_gw": "bigint", "bank": "int", "free_transfers": "int"}}
+OPTIONAL_TABLES = {
+    "wallets": {"manager_id": "bigint", "next_gw": "bigint", "bank": "int", "free_transfers": "int"},
+    "holdings": {"manager_id": "bigint", "player_id": "bigint", "purchase_price": "int"},
+}
 
 
 def table_schema(name: str) -> str:
