@@ -190,3 +190,14 @@ def test_bodies_are_parsed_once_and_filters_reach_the_scan(spark, setting, capsy
     assert "EqualNullSafe(status,200)" in plan
     assert "StringStartsWith(endpoint,element-summary/)" in plan
     assert "stored_at" not in plan
+
+
+def test_history_documents_carry_the_history_and_nothing_else():
+    history = [{"gw": 1, "note": "2", "parts": [1.5, None], "was_home": True}, 7]
+    fetched = payloads(
+        response("element-summary/1/", {"fixtures": []}),
+        response("element-summary/1/", {"fixtures": [{"gw": 2}], "history": history, "news": "x"}, attempt=2),
+        response("element-summary/2/", {"history": []}),
+    )
+    found = rows(histories.history_documents(fetched).selectExpr("player_id", "to_json(doc)"))
+    assert [(id, json.loads(doc)) for id, doc in found] == [(1, [{"history": history}]), (2, [{"history": []}])]

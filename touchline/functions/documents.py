@@ -57,6 +57,11 @@ def whole_value(document: Column | str) -> Column:
     return _get(document, None, "variant")
 
 
+def narrowed(document: Column | str, key: str) -> Column:
+    """The document with nothing but its top-level ``key``, which is lighter to shuffle and to cache."""
+    return F.to_variant_object(F.array(F.struct(_get(document, key, "variant").alias(key))))
+
+
 def record(document: Column | str, key: str | None = None) -> Column:
     """The object at ``key`` as a record. Anything else has no fields."""
     text, quoted = (_get(document, key, f"map<string, {values}>") for values in ("string", _QUOTED))

@@ -85,7 +85,7 @@ def collect_histories(payloads: DataFrame, output: str) -> DataFrame:
 
 def combine_histories(payloads: DataFrame, output: str) -> DataFrame:
     """Write all listed players' histories to ``output/player_history``, and report who lacks one."""
-    with cached(season.player_ids(payloads)) as listed, cached(responses.documents(payloads, SUMMARY)) as summaries:
+    with cached(season.player_ids(payloads)) as listed, cached(histories.history_documents(payloads)) as summaries:
         lacking = listed.toDF(*PLAYER_KEY).join(summaries, PLAYER_KEY, "left_anti")
         writes = [
             partial(write_table, histories.player_history(summaries, listed), output, "player_history"),

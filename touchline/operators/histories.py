@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.functions.documents import elements, json_type, read_as, variant_elements
+from touchline.functions.documents import elements, json_type, narrowed, read_as, variant_elements
 from touchline.functions.endpoints import SUMMARY
 from touchline.operators.players import PLAYER_KEY
 from touchline.operators.selection import listed_players
@@ -16,6 +16,11 @@ from touchline.sources.sections import section
 from touchline.storage import checkpoint
 
 
+def history_documents(payloads: DataFrame) -> DataFrame:
+    """The summary that counts for each player, cut down to its ``history`` where the response is read."""
+    return responses.documents(payloads, SUMMARY, doc=narrowed("doc", "history"))
+
+
 def player_history(summaries: DataFrame, players: DataFrame) -> DataFrame:
     """Every history record of every listed player, tagged with the player.
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.endpoints import SUMMARY
 from touchline.jobs import intake, loads, merges
 from touchline.operators import histories, linking, ownership, player_groups, players
-from touchline.sources import responses, season
+from touchline.sources import season
 from touchline.sources.tables import read_table, read_tables
 from touchline.storage import output_folder
 
@@ -29,7 +28,7 @@ def player_history(spark: SparkSession, data_dir: str, output: str | None = None
 def player_history_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed player's match history with one column for each field found in the data."""
     payloads = read_table(spark, data_dir, "payloads")
-    return histories.history_with_all_fields(responses.documents(payloads, SUMMARY), season.player_ids(payloads))
+    return histories.history_with_all_fields(histories.history_documents(payloads), season.player_ids(payloads))
 
 
 def player_history_collect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
