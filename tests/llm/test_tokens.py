@@ -8,12 +8,13 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, passage, sample_column
 from tests.support import rows
 from touchline.llm import packing
 from touchline.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER
-from touchline.llm.token_counts import count_tokens
+from touchline.llm.token_counts import count_tokens, spliced_parts
 from touchline.llm.tokenization import JsonTokenizer, PieceTokenizer, tokenizer_file
 
 AWKWARD_PARTS = [*"ab1 \n\t.'é  \x85\x1c𠀀▁", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>", "<s>", "</s>"]
@@ -65,6 +66,18 @@ def test_spliced_counts_equal_those_of_whole_texts(name):
     assert rows(count_tokens(corpus(texts), tokenizer_file(name), chunk_chars=50, overlap=6)) == expected
 
 
+@pytest.mark.parametrize("name", [PIECE_TOKENIZER, BYTE_TOKENIZER])
+def test_only_the_stretches_around_failed_seams_are_encoded_again(name):
+    text = f"{passage(1, 2000)} {'a' * 300} {passage(2, 2000)} {'ab' * 1000} {passage(3, 2000)}"
+    documents = corpus([text]).withColumn("n_bytes", F.octet_length("text"))
+    parts = rows(spliced_parts(documents, tokenizer_file(name), 200, 20), "head tail n_tokens overlap")
+    heads, tails, counts, overlaps = map(np.array, zip(*parts))
+    assert [*heads, len(text)] == [-1, *tails]
+    assert counts.sum() == len(whole_text_encoder(name)(text))
+    assert len(set(overlaps)) == 3
+    assert 2300 <= (tails - heads)[overlaps > 20].sum() <= 2300 + 4 * 220
+
+
 @given(st.lists(st.integers(1, 16), max_size=200))
 def test_packing_the_histogram_equals_placing_one_piece_at_a_time(lengths):
     used = []

@@ -2,10 +2,12 @@
 
 A chunk's tokens can be wrong near its two cut ends. So neighbouring chunks overlap, and their counts
 are spliced at an offset that ends a token in both and that the tokenizer proves stable: no token can
-reach across it, whatever text lies beyond. Where an overlap holds no such offset, it is widened.
+reach across it, whatever text lies beyond. Where an overlap holds no such offset, the stretch
+between the nearest good seams is cut again with a wider overlap, and the rest of the text keeps its counts.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,15 @@ from touchline.operators.skew import broadcast_if_small, spread
 from touchline.storage import saved
 
 _WIDENING = 32
+_CHUNK = "doc_id bigint, n_bytes bigint, stretch bigint, start bigint"
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384, overlap: int = 64) -> DataFrame:
     """Every document's ``n_bytes`` in UTF-8 and ``n_tokens``, as if its whole text were encoded at once.
 
     No special tokens are added, and an empty text has no tokens. Texts of more than ``chunk_chars``
-    characters are chunked; neither that nor ``overlap`` affects the result. At worst, as for a text of
-    one repeated letter, the overlap grows until it holds the whole text.
+    characters are chunked; neither that nor ``overlap`` affects the result. A stretch without any stable
+    offset, such as a run of one letter, is encoded in one piece however long it is.
 
     A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
     one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
@@ -42,61 +45,81 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, chunk_chars: int = 1
 
     huge = F.length("text") > chunk_chars
     counted = map_slices(documents.where(~huge), count_whole, "doc_id bigint, n_bytes bigint, n_tokens bigint")
-    pending = documents.where(huge)
+    parts = spliced_parts(documents.where(huge), tokenizer_path, chunk_chars, overlap)
+    return counted.union(parts.groupBy("doc_id", "n_bytes").agg(F.sum("n_tokens")))
+
+
+def spliced_parts(documents: DataFrame, tokenizer_path: str, chunk_chars: int, overlap: int) -> DataFrame:
+    """Split texts (``doc_id``, ``n_bytes``, ``text``) into parts that meet at stable offsets.
+
+    A part holds the ``n_tokens`` tokens that end after ``head`` and no later than ``tail``, and names the
+    ``overlap`` that settled it. A text's first ``head`` is -1, as a tokenizer may put a token in front.
+    """
+    whole = F.struct(*named(head=F.lit(-1), tail=F.length("text")))
+    pending, settled = documents.withColumn("stretches", F.array(whole)), []
     while True:
         chunks = spread(_chunks(pending, max(chunk_chars, overlap), overlap), "doc_id", "start")
-        spliced = saved(_splice(_encode_chunks(chunks, tokenizer_path, overlap)))
-        counted = counted.union(spliced.where("aligned").drop("aligned"))
-        failed = spliced.where("NOT aligned").select("doc_id")
+        runs = saved(_splice(_encode_chunks(chunks, tokenizer_path, overlap)))
+        settled.append(runs.where("aligned").drop("aligned").withColumn("overlap", F.lit(overlap).cast("bigint")))
+        failed = runs.where("NOT aligned")
         if failed.isEmpty():
-            return counted
-        pending = pending.join(broadcast_if_small(failed), "doc_id", "semi")
-        overlap *= _WIDENING
+            return reduce(DataFrame.union, settled)
+        stretches = failed.groupBy("doc_id").agg(F.collect_list(F.struct("head", "tail")).alias("stretches"))
+        unfinished = documents.join(broadcast_if_small(stretches.select("doc_id")), "doc_id", "semi")
+        pending, overlap = unfinished.join(stretches, "doc_id"), overlap * _WIDENING
 
 
 def _chunks(documents: DataFrame, stride: int, overlap: int) -> DataFrame:
-    """Cut each text every ``stride`` characters; a chunk runs ``overlap`` characters into the next."""
+    """Cut each of a text's ``stretches`` every ``stride`` characters; a chunk runs ``overlap`` into the next.
+
+    A stretch is named by its head, and is read from one character before that, so that whatever the
+    tokenizer does at the start of a text stays outside it.
+    """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for document in (row for batch in batches for row in batch.to_pylist()):
-            text = document["text"]
-            starts = np.arange(0, max(len(text) - overlap, 1), stride)
-            chunks = [text[start : start + stride + overlap] for start in starts]
-            shared = [np.full(len(starts), document[name]) for name in ("doc_id", "n_bytes")]
-            yield [*shared, starts, starts == starts[-1], chunks]
+            for stretch in document["stretches"]:
+                begin, end = max(stretch["head"] - 1, 0), stretch["tail"]
+                starts = np.arange(begin, max(end - overlap, begin + 1), stride)
+                chunks = [document["text"][start : min(start + stride + overlap, end)] for start in starts]
+                shared = (document["doc_id"], document["n_bytes"], stretch["head"])
+                first, last = starts == begin, starts == starts[-1]
+                yield [*(np.full(len(starts), value) for value in shared), starts, first, last, chunks]
 
-    return map_slices(documents, convert, "doc_id bigint, n_bytes bigint, start bigint, last boolean, text string")
+    return map_slices(documents, convert, f"{_CHUNK}, first boolean, last boolean, text string")
 
 
 def _encode_chunks(chunks: DataFrame, tokenizer_path: str, overlap: int) -> DataFrame:
-    """Each chunk's ``n_tokens`` between its stable offsets ``head`` and ``tail``; nulls where one is missing."""
+    """Each chunk's stable offsets ``head`` and ``tail``, null where none is found, and the ``n_tokens`` between."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         tokenizer = load_tokenizer(tokenizer_path)
         for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in ("text", "start", "last")))
-            yield [*batch.columns[:3], *zip(*(_stable_part(tokenizer, *row, overlap) for row in rows))]
+            yield [*batch.columns[:4], *zip(*(_stable_part(tokenizer, chunk, overlap) for chunk in batch.to_pylist()))]
 
-    schema = "doc_id bigint, n_bytes bigint, start bigint, head bigint, tail bigint, n_tokens bigint"
-    return map_slices(chunks, convert, schema)
+    return map_slices(chunks, convert, f"{_CHUNK}, head bigint, tail bigint, n_tokens bigint")
 
 
-def _stable_part(tokenizer: PieceTokenizer | JsonTokenizer, text: str, start: int, last: bool, overlap: int) -> tuple:
+def _stable_part(tokenizer: PieceTokenizer | JsonTokenizer, chunk: dict, overlap: int) -> tuple:
+    text, start = chunk["text"], chunk["start"]
     ends = tokenizer.token_ends(text)
 
     def first_stable(low: int) -> int | None:
         inside = ends[(ends > low) & (ends < low + overlap)].tolist()
-        return next((end for end in inside if tokenizer.separates(text[end - 1], text[end])), None)
+        return next((start + end for end in inside if tokenizer.separates(text[end - 1], text[end])), None)
 
-    head = first_stable(0) if start else -1
-    tail = len(text) if last else first_stable(len(text) - overlap)
+    head = chunk["stretch"] if chunk["first"] else first_stable(0)
+    tail = start + len(text) if chunk["last"] else first_stable(len(text) - overlap)
     if head is None or tail is None:
-        return None, None, None
-    return start + head, start + tail, np.count_nonzero((ends > head) & (ends <= tail))
+        return head, tail, None
+    return head, tail, np.count_nonzero((ends > head - start) & (ends <= tail - start))
 
 
 def _splice(parts: DataFrame) -> DataFrame:
-    """Add up each document's chunks. It is ``aligned`` if each begins where the one before it ends."""
-    previous_tail = F.lag("tail", default=-1).over(Window.partitionBy("doc_id").orderBy("start"))
-    seams = parts.withColumn("aligned", is_true(F.col("head") == previous_tail))
-    return seams.groupBy("doc_id", "n_bytes").agg(*named(n_tokens=F.sum("n_tokens"), aligned=F.bool_and("aligned")))
+    """Group chunks into runs between the seams on which both sides agree. A run of one chunk is ``aligned``."""
+    in_order = Window.partitionBy("doc_id", "stretch").orderBy("start")
+    agreed = is_true(F.col("head") == F.lag("tail").over(in_order))
+    numbered = parts.withColumn("agreed", agreed).withColumn("run", F.count_if("agreed").over(in_order))
+    extent = named(head=F.min_by("head", "start"), tail=F.max_by("tail", "start"))
+    runs = numbered.groupBy("doc_id", "n_bytes", "stretch", "run")
+    return runs.agg(*extent, *named(n_tokens=F.sum("n_tokens"), aligned=F.count("*") == 1)).drop("stretch", "run")
