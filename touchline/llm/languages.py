@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import (
@@ -86,6 +86,29 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, iterations: int = 3
     return LanguageModel(trie, list(sizes), documents / documents.sum(), probabilities)
 
 
+def write_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store ``model`` as a new Parquet table with a row per language, so that later corpora need no labels."""
+    columns = {
+        "lang": pa.array(model.languages, pa.string()),
+        "prior": pa.array(model.priors, pa.float64()),
+        "probabilities": pa.array(list(model.probabilities.T), pa.list_(pa.float64())),
+        "vocabulary": pa.repeat(model.trie.digest(), len(model.languages)),
+    }
+    spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+
+def read_model(spark: SparkSession, path: str, vocabulary_path: str) -> LanguageModel:
+    """The model that ``write_model`` stored at ``path``. Its vocabulary must be the one it was fitted on."""
+    stored = spark.read.parquet(path).limit(MOST_LANGUAGES + 1).toArrow().sort_by("lang")
+    if len(stored) > MOST_LANGUAGES:
+        raise ValueError(f"{path} holds more than {MOST_LANGUAGES} languages")
+    trie = PieceTrie(PieceTokenizer(vocabulary_path).spellings)
+    if set(stored["vocabulary"].to_pylist()) - {trie.digest()}:
+        raise ValueError(f"{path} was fitted on another vocabulary than {vocabulary_path}")
+    probabilities = pc.list_flatten(stored["probabilities"]).to_numpy().reshape(len(stored), trie.size)
+    return LanguageModel(trie, stored["lang"].to_pylist(), stored["prior"].to_numpy(), probabilities.T)
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every document's likeliest language ``lang_pred`` and its posterior probability ``score``, from its text alone.
 

@@ -1,5 +1,6 @@
 """Every way to spell words with the pieces of a vocabulary, and sums over all those ways."""
 
+import hashlib
 from collections.abc import Iterable
 
 import numpy as np
@@ -24,6 +25,10 @@ class PieceTrie:
         self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
         self.size = len(pieces)
 
+    def digest(self) -> str:
+        """Equal for two tries exactly when they give the same pieces the same numbers."""
+        return hashlib.sha256(np.concatenate([self._edges, self._piece_at]).astype("<i8")).hexdigest()
+
     def step(self, nodes: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which walks go on with their next byte, the nodes that they reach, and the piece there or -1."""
         wanted = nodes << 8 | next_bytes
