@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from touchline.functions.columns import total
+from touchline.functions.columns import array_total, or_zero, total
 from touchline.session import shuffle_partitions
 from touchline.storage import checkpoint
 
@@ -67,19 +68,37 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     Adaptive execution would also broadcast it, but only after it had shuffled ``rows``.
     """
     lookup = checkpoint(lookup)
-    if lookup.count() <= MOST_BROADCAST_ROWS:
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return Salts(rows).join(rows, lookup, on, how)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Hint that a ``lookup`` of flat columns be broadcast if its rows and bytes, counted now, are few.
+    """Hint that a ``lookup`` be broadcast if its rows and bytes, counted now, are few.
 
     A larger one is left to be joined by shuffle.
     """
-    widths = (F.octet_length(name) if kind in ("string", "binary") else F.lit(8) for name, kind in lookup.dtypes)
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    widths = (_width(F.col(field.name), field.dataType) for field in lookup.schema)
     rows, size = lookup.agg(F.count("*"), sum(map(total, widths))).first()
-    return F.broadcast(lookup) if rows <= MOST_BROADCAST_ROWS and size <= MOST_BROADCAST_BYTES else lookup
+    return rows <= MOST_BROADCAST_ROWS and size <= MOST_BROADCAST_BYTES
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """The bytes of all texts in ``value``, however deeply nested, and 8 for every other scalar."""
+    match kind:
+        case StringType() | BinaryType():
+            return or_zero(F.octet_length(value)).cast("bigint")
+        case StructType():
+            return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case ArrayType(elementType=element):
+            return or_zero(array_total(value, lambda item: _width(item, element), "bigint"))
+        case MapType(keyType=key, valueType=item):
+            return _width(F.map_keys(value), ArrayType(key)) + _width(F.map_values(value), ArrayType(item))
+    return F.lit(8)
 
 
 def shard(shards: Column, *spread_by: str) -> Column:
