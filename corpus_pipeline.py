@@ -1,11 +1,12 @@
 """Turn a raw corpus into packed training sequences.
 
-    python corpus_pipeline.py DATA OUTPUT
+    python corpus_pipeline.py DATA OUTPUT [--work FOLDER]
 
 DATA holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage sees only what the one
 before it kept, and all but the last return the documents with all their columns. Odd rows follow
 ``touchline.llm.corpus``: rows without an id go, rows that share one become one, and a null text
-counts as empty but stays null.
+counts as empty but stays null. With ``--work``, every stage's result is kept in that folder, and the
+same command goes on from the last finished stage.
 """
 
 import argparse
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from touchline.llm import credentials, decontamination, jaccard, packing, quality
 from touchline.llm.corpus import one_row_per_id, read_corpus_table
 from touchline.llm.queries import BYTE_TOKENIZER, END_OF_DOCUMENT, trusted_documents
+from touchline.llm.stages import documents_left, resume
 from touchline.llm.tokenization import tokenizer_file
 from touchline.operators.skew import broadcast_if_small
 from touchline.session import build_session
@@ -74,9 +76,20 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "anti")
 
 
-if __name__ == "__main__":
+def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn a raw corpus into packed training sequences.")
     parser.add_argument("data", metavar="DATA", help="folder with documents, labels and benchmark")
     parser.add_argument("output", metavar="OUTPUT", help="new folder for the packed pieces")
-    options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    parser.add_argument("--work", metavar="FOLDER", help="keep each stage's result here, and reuse finished ones")
+    options, spark = parser.parse_args(arguments), build_session()
+    if options.work:
+        results = resume(spark, STAGES, options.data, options.work)
+        documents_left(results).show(truncate=False)
+        *_, packed = results.values()
+    else:
+        packed = run(spark, options.data)
+    packed.write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
