@@ -68,7 +68,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     Adaptive execution would also broadcast it, but only after it had shuffled ``rows``.
     """
     lookup = checkpoint(lookup)
-    if _is_small(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return Salts(rows).join(rows, lookup, on, how)
 
@@ -78,10 +78,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A larger one is left to be joined by shuffle.
     """
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def _is_small(lookup: DataFrame) -> bool:
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the rows and bytes of ``lookup``, counted now, are few enough for a broadcast."""
     widths = (_width(F.col(field.name), field.dataType) for field in lookup.schema)
     rows, size = lookup.agg(F.count("*"), sum(map(total, widths))).first()
     return rows <= MOST_BROADCAST_ROWS and size <= MOST_BROADCAST_BYTES
