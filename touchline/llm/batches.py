@@ -131,6 +131,14 @@ def has_equal_neighbour(ordered: np.ndarray) -> np.ndarray:
     return equal[1:] | equal[:-1]
 
 
+def highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The indexes of the ``count`` highest scores, highest first. Equal scores keep their order."""
+    contenders = np.arange(len(scores))
+    if len(scores) > count:
+        contenders = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
+    return contenders[np.argsort(-scores[contenders], kind="stable")[:count]]
+
+
 def mix(numbers: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one. The constants are those of the SplitMix64 generator."""
     numbers = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
