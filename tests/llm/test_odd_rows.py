@@ -16,6 +16,7 @@ from touchline.operators import skew
 STAGES = dict(corpus_pipeline.STAGES)
 NATIVE = ["quality_report", "contamination_report", "secret_report"]
 NATIVE += ["quality_rules", "benchmark_decontamination", "secret_scans"]
+RANKINGS = ["hard_negative_report", "search_report"]
 
 CLASHING = "count row words size start length spans kept digest component_id n_hit n_words n_bytes owner score rank"
 LONG_WORDS = 400_000
@@ -29,7 +30,10 @@ def odd_tables():
     ids, texts = pa.array([*IDS, *IDS, LONG, None]), pa.array([*TEXTS, *TEXTS, "A lesser text", "No id"])
     sparse = pa.array(["en", None] * (len(IDS) + 1))
     extra = {name: pa.array(range(len(ids))) for name in ["n_chars", *CLASHING.split()]}
+    vectors = [None if id is None or id == 2 else [1 - id / 20] for id in ids.to_pylist()]
+    classes = [None if id is None or id == 4 else id % 2 for id in ids.to_pylist()]
     return {
+        "embeddings": pa.table({"vec_id": ids, "embedding": vectors, "label": classes, **extra}),
         "documents": pa.table({"doc_id": ids, "text": texts, "lang": sparse, "source": sparse, **extra}),
         "pages": pa.table({"page_id": ids, "url": sparse, "html": texts, **extra}),
         "labels": pa.table({"doc_id": [LONG, LONG, 9, None], "quality": [1, 1, None, 1], "toxic": [None, 0, 0, 0]}),
@@ -63,7 +67,13 @@ def on_empty(spark, tmp_path_factory):
     return run_everything(spark, tmp_path_factory.mktemp("empty"), emptied)
 
 
-@pytest.mark.parametrize("name", REPORTS)
+def test_the_rankings_hold_each_usable_row_once(on_odd):
+    triplets, matches = (on_odd[name].result()[0].to_pylist() for name in RANKINGS)
+    assert sorted(row["negative_id"] for row in triplets if row["positive_id"] == 6) == [9, 11]
+    assert [(row["item_id"], row["rank"], row["doc_id"]) for row in matches] == [(1, 1, TEXTS.index("x"))]
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in RANKINGS])
 def test_a_report_covers_each_document_once(on_odd, name):
     found = on_odd[name].result()[0].to_pylist()
     assert sorted(row.get("doc_id", row.get("page_id")) for row in found if not row.get("start")) == IDS

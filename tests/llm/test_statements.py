@@ -9,6 +9,8 @@ from tests.support import assert_same_as_sql, data_folder, side_by_side
 from touchline.llm import statements
 from touchline.llm.queries import REPORTS
 
+TABLES = ("documents", "pages", "benchmark", "embeddings")
+
 # Each report's statement, and the columns that come from a model or a fuzzy match and have none.
 STATED = {
     "near_duplicate_report": (statements.NEAR_DUPLICATE_GROUPS_SQL, []),
@@ -16,6 +18,8 @@ STATED = {
     "archive_report": (statements.ARCHIVE_RECORDS_SQL, []),
     "contamination_report": (statements.EXACT_CONTAMINATION_SQL, ["n_near_items"]),
     "quality_report": (statements.TEXT_STATISTICS_SQL, ["kept", "log_ratio"]),
+    "hard_negative_report": (statements.HARD_NEGATIVES_SQL, []),
+    "search_report": (statements.BEST_MATCHES_SQL, []),
 }
 
 
@@ -24,7 +28,9 @@ def write_odd_tables(folder):
     copies = [" ".join(edited(words, seed, seed // 2)) for seed in range(12)]
     texts = [*ODD_TEXTS * 2, *copies, f"{leak.upper()}, {leak}", "MIT-License\nGeneral Public License\nMIT-License"]
     ids = list(range(len(texts)))
+    vectors = [[1.0, 0.5], None, [], [None], [float("nan")], [0.7], *([number / 10, 0.25] for number in range(12))]
     tables = {
+        "embeddings": {"vec_id": ids[:18], "embedding": vectors, "label": [0, 1, 0, 1, 0, 1, None, 1, 0] * 2},
         "documents": {"doc_id": ids, "text": texts},
         "pages": {"page_id": ids, "url": pa.nulls(len(ids), pa.string()), "html": texts},
         "benchmark": {"item_id": [2, 10, 11, 12, 13], "text": [leak, leak, "ab AB", "--", None]},
@@ -44,6 +50,6 @@ def reported(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STATED)
 def test_a_report_equals_its_statement(reported, name):
     (folder, results), (statement, unstated) = reported, STATED[name]
-    views = ", ".join(f"{table} AS (FROM '{folder}/{table}.parquet')" for table in ("documents", "pages", "benchmark"))
+    views = ", ".join(f"{table} AS (FROM '{folder}/{table}.parquet')" for table in TABLES)
     found = results[name].result().drop_columns(unstated)
     assert_same_as_sql(found, data_folder("sf0.001"), f"WITH {views} SELECT * FROM ({statement})")

@@ -1,7 +1,7 @@
 """Reports that apply each corpus operator to a whole data folder.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as Parquet. Reports carry counts
-and digests in place of the operators' texts and spans, so that two runs are cheap to compare.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` as Parquet. Reports carry
+counts and digests in place of the operators' texts and spans, so that two runs are cheap to compare.
 """
 
 from datetime import UTC, datetime
@@ -13,24 +13,30 @@ from touchline.functions.columns import named, or_zero
 from touchline.llm import (
     credentials,
     decontamination,
+    hard_negatives,
     jaccard,
     languages,
     license_notices,
     licenses,
     packing,
     quality,
+    search,
     substrings,
     token_counts,
+    toxicity,
     warc,
 )
-from touchline.llm.corpus import read_corpus_table
+from touchline.llm.corpus import read_corpus_table, texts
 from touchline.llm.tokenization import tokenizer_file
+from touchline.operators.skew import broadcast_if_small
 from touchline.storage import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 4096
+TOXIC_SCORE = 0.7
+ROWS_PER_ANCHOR = 100
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,4 +145,29 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives from all ``embeddings`` for the anchors whose id is a multiple of a hundred."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
+
+
+def hard_negative_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth embedding."""
+    return training_triplets(read_corpus_table(spark, folder, "embeddings"))
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model from which the labels of a third of the documents are held out."""
+    documents, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    known = broadcast_if_small(labels.select("doc_id", "toxic").where(~held_out))
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(texts(documents).join(known, "doc_id")))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def search_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item, by BM25."""
+    return search.rank_documents(*(read_corpus_table(spark, folder, name) for name in ("documents", "benchmark")))
+
+
 REPORTS = {name: report for name, report in globals().items() if name.endswith("_report")}

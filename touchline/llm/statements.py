@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the reports return, which the tests compare them with.
 
-They expect ``documents``, ``pages`` and ``benchmark`` as views with unique ids, and spell out every
-shingle, window and pair that the operators take care to avoid.
+They expect ``documents``, ``pages``, ``benchmark`` and ``embeddings`` as views with unique ids, and spell out
+every shingle, window and pair that the operators take care to avoid.
 """
 
 import string
@@ -98,3 +98,42 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+BEST_MATCHES_SQL = f"""
+WITH
+counts AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '{_ALPHANUMERIC}')) AS term FROM documents)
+    GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS own_terms FROM counts GROUP BY ALL),
+corpus AS (SELECT count(*) AS size, sum(own_terms) AS all_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * size + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts, corpus GROUP BY term, size),
+relative AS (SELECT doc_id, 25 + 75 * own_terms * size // all_terms AS relative_length FROM lengths, corpus),
+asked AS (SELECT item_id, unnest(regexp_extract_all({_LOWERED}, '{_ALPHANUMERIC}')) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * relative_length)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN relative USING (doc_id) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+HARD_NEGATIVES_SQL = """
+WITH
+usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS MATERIALIZED (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(anchor.vector, other.vector)]), 0)::BIGINT AS score
+    FROM usable anchor JOIN usable other ON anchor.vec_id != other.vec_id WHERE anchor.vec_id % 100 = 0),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, positive_id,
+    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score QUALIFY rank <= 10
+"""
