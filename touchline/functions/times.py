@@ -3,24 +3,43 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A calendar date and a time of day, in the extended or the basic notation of ISO 8601.
-_DATE = r"(\d{4})-?(\d{2})-?(\d{2})"
+# The three kinds of date and a time of day, in the extended or the basic notation of ISO 8601.
+_CALENDAR_DATE = r"(\d{4})-?(\d{2})-?(\d{2})"
+_COUNTED_DATE = r"\A(\d{4})-?(?:W(\d{2})-?([1-7])|(\d{3}))(?=[T ])"
 _TIME = r"[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
 _ZONE = r"(Z|[+-]\d{2}(?::?\d{2})?)?"
-_INSTANT = rf"\A{_DATE}{_TIME}{_ZONE}\z"
+_INSTANT = rf"\A{_CALENDAR_DATE}{_TIME}{_ZONE}\z"
+
+_DAY_MICROSECONDS = 86_400_000_000
+_THURSDAY = 4
 
 
 def utc_instant(text: Column) -> Column:
     """The instant that an ISO 8601 date and time names, or null. Text without a zone is UTC.
 
+    The date may be a calendar date, a week date such as 2024-W33-5 or an ordinal one such as 2024-229.
     Minutes, seconds and their fraction may be left out. A date without a time names no instant.
     """
+    time_of_day = F.unix_micros(_calendar_instant(F.regexp_replace(text, _COUNTED_DATE, "1970-01-01")))
+    counted = F.timestamp_micros(F.unix_date(_counted_date(text)) * _DAY_MICROSECONDS + time_of_day)
+    return F.when(text.rlike(_COUNTED_DATE), counted).otherwise(_calendar_instant(text))
+
+
+def _calendar_instant(text: Column) -> Column:
     # Spark reads an empty fraction, but neither empty minutes nor empty seconds.
     spelled = F.regexp_replace(F.regexp_replace(text, _INSTANT, "$1-$2-$3T$4:$5:$6.$7$8"), r":(?=[:.])", ":00")
     zoned = F.regexp_replace(spelled, r"\.\d*\z", "$0Z")
     return F.when(text.rlike(_INSTANT), zoned.try_cast("timestamp"))
 
 
+def _counted_date(text: Column) -> Column:
+    """The week or ordinal date that ``text`` begins with, if its year has one. A week is in its Thursday's year."""
+    year, week, weekday, day = (F.regexp_extract(text, _COUNTED_DATE, group).try_cast("int") for group in range(1, 5))
+    eve = F.make_date(year - 1, F.lit(12), F.lit(31))
+    deciding = F.coalesce(F.date_add(eve, day), F.date_add(F.next_day(eve, "Thursday"), 7 * (week - 1)))
+    return F.when(F.year(deciding) == year, F.date_add(deciding, F.coalesce(weekday - _THURSDAY, F.lit(0))))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end``, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
