@@ -1,6 +1,7 @@
 """Written tables and shared storage."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from tests.support import data_folder, rows, scan_figures
 from touchline import storage
 from touchline.session import configure
+from touchline.sinks import clustering
 from touchline.sinks import table as table_module
 from touchline.sinks.table import Table
 from touchline.sources.tables import read_table
@@ -73,6 +75,31 @@ def test_a_low_and_a_high_key_are_read_from_few_files_and_rows_of_a_clustered_ta
     assert scanned <= 100_000
 
 
+def test_scattered_snapshots_are_read_from_under_a_tenth_of_a_clustered_table(spark, output):
+    keys, stored = "snapshot_id bigint, endpoint string", 70_000 * 12
+    table = Table(spark, output, ["snapshot_id", "endpoint"], clustered=True)
+    table.upsert(spark.range(stored).selectExpr("id % 70000 AS snapshot_id", "'entry/' || id div 70000 AS endpoint"))
+    wanted = sorted((id, f"entry/{entry}") for id in Random(1).sample(range(70_000), 350) for entry in (id % 7, 9))
+    late = [(wanted[-1][0], "late")]
+    table.upsert(spark.createDataFrame(late, keys))
+
+    found = Table(spark, output, table.keys, clustered=True).rows_of(spark.createDataFrame(wanted + late, keys))
+    assert sorted(found.collect()) == wanted + late
+    assert scan_figures(found, "numOutputRows")[0] < stored / 10
+
+
+@pytest.mark.parametrize(("terms", "cells"), [(100, 1000), (2, 1000), (2, 3)])
+def test_every_width_of_filter_finds_the_same_rows_whatever_the_keys_spell(spark, output, monkeypatch, terms, cells):
+    monkeypatch.setattr(clustering, "MOST_TERMS", terms)
+    monkeypatch.setattr(clustering, "MOST_CELLS", cells)
+    texts = ["", "it's", "a\\", "${x}", "\uffff", "😀"]
+    held = [(id, text) for id in (-(2**63), -1, 0, 7, 2**63 - 1) for text in texts]
+    table = Table(spark, output, ["key", "value"], clustered=True)
+    table.upsert(spark.createDataFrame(held, "key bigint, value string"))
+    asked = spark.createDataFrame([*held[::4], (7, None), (None, ""), (8, "")], "key bigint, value string")
+    assert rows(table.rows_of(asked)) == sorted(held[::4])
+
+
 def test_scratch_tables_are_removed_and_saved_ones_stay(spark, pairs):
     with storage.scratch_tables(spark) as save:
         scratch = save(pairs((1, "a")))

@@ -1,15 +1,15 @@
 """Upserts on plain Parquet: append a batch, and let the newest batch win for each key."""
 
-import functools
-import operator
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from touchline.operators.skew import MOST_BROADCAST_ROWS
+from touchline.operators.skew import broadcast_if_small
+from touchline.sinks import clustering
+from touchline.sinks.clustering import BUCKET, CELL
 from touchline.storage import glob, stored_bytes
 
 # A table is rewritten as one batch once it has this many, and the later ones hold this share of the
@@ -17,7 +17,7 @@ from touchline.storage import glob, stored_bytes
 COMPACT_AFTER_BATCHES = 32
 COMPACT_AFTER_GROWTH = 0.25
 
-BUCKETS = 32
+RESERVED_COLUMNS = ("batch", "_removed", BUCKET, CELL)
 
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("batch", StringType())]
 
@@ -32,8 +32,8 @@ class Table:
     ``keys`` are never null and name the unit of replacement: a row, or all rows of a document. A
     partitioned table needs its ``schema``, because an empty batch of it leaves no file to tell by.
 
-    A ``clustered`` table is made for reading a few keys at a time. Its rows lie in ``BUCKETS`` folders
-    by the first key and are sorted by all keys, so such a read opens few files and skips within them.
+    A ``clustered`` table is made for reading some keys at a time, however scattered they are
+    (``touchline.sinks.clustering``).
     """
 
     def __init__(
@@ -71,27 +71,18 @@ class Table:
 
     def rows_under(self, first_key: object, only: Column) -> DataFrame:
         """The current rows with this value of the first key whose keys also meet ``only``."""
-        return self.read(self._in_bucket(_bucket(F.lit(first_key))) & (F.col(self.keys[0]) == first_key) & only)
+        wanted = (F.col(self.keys[0]) == first_key) & only
+        return self.read(clustering.in_cell_of(first_key) & wanted if self.clustered else wanted)
 
     def rows_of(self, groups: DataFrame) -> DataFrame:
         """The current rows that match a row of ``groups`` in all its columns.
 
-        The buckets that the groups touch, and the range of their keys in each, reach the file scan.
+        If those include the first key of a clustered table, only the pages that hold the groups are read.
         Unless the groups are very many, they are broadcast and the table is not shuffled.
         """
-        keys = [key for key in self.keys if key in groups.columns]
-        bucket = _bucket(F.col(self.keys[0])) if self.clustered else F.lit("all")
-        ends = [F.array(F.min(key), F.max(key)) for key in keys]
-        touched, size = F.lit(False), 0
-        for number, count, *ranges in groups.groupBy(bucket).agg(F.count("*"), *ends).take(BUCKETS):
-            within = (F.col(key).between(*pair) for key, pair in zip(keys, ranges))
-            touched |= functools.reduce(operator.and_, within, self._in_bucket(number))
-            size += count
-        wanted = F.broadcast(groups) if size <= MOST_BROADCAST_ROWS else groups.distinct()
-        return self.read(touched).join(wanted, groups.columns, "left_semi")
-
-    def _in_bucket(self, number: Column | int) -> Column:
-        return F.col("_bucket") == number if self.clustered else F.lit(True)
+        findable = self.clustered and self.keys[0] in groups.columns
+        nearby = self.read(clustering.around(groups, self.keys) if findable else "true")
+        return nearby.join(broadcast_if_small(groups.distinct()), groups.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Replace what is held under the keys in ``rows``, and return those rows as written.
@@ -115,17 +106,15 @@ class Table:
         batches = self._batches()
         number = int(batches[-1].split("-")[0]) + 1 if batches else 0
         name = f"{number:09d}-{extent}-{uuid.uuid4().hex[:8]}"
-        folder, partition_by = f"{self.path}/batch={name}", self.partition_by
+        folder, options = f"{self.path}/batch={name}", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         self._schema = rows.drop("_removed").schema
         if self.clustered:
+            rows, options = clustering.laid_out(rows, self.keys), options | clustering.WRITE_OPTIONS
             if extent == "whole" or not batches:
                 # A file without rows tells later readers the columns, should the batch be empty.
-                rows.limit(0).write.parquet(f"{folder}/_bucket=0")
-            bucketed = rows.withColumn("_bucket", _bucket(F.col(self.keys[0]))).hint("rebalance", "_bucket")
-            partition_by = ["_bucket"]
-            rows = bucketed.sortWithinPartitions(*partition_by, *self.keys)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder, mode="append")
+                rows.drop(BUCKET).limit(0).write.parquet(f"{folder}/{BUCKET}=0")
+        partition_by = [BUCKET] if self.clustered else self.partition_by
+        rows.write.options(**options).partitionBy(*partition_by).parquet(folder, mode="append")
         return _live(self._scan([name]))
 
     def _worth_compacting(self) -> bool:
@@ -145,16 +134,13 @@ class Table:
     def _scan(self, batches: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
-            reader = reader.schema(StructType([*self._schema, *_BOOKKEEPING]))
+            cell = [StructField(CELL, LongType())] if self.clustered else []
+            reader = reader.schema(StructType([*self._schema, *cell, *_BOOKKEEPING]))
         return reader.parquet(*[f"{self.path}/batch={name}" for name in batches])
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT _removed").drop("batch", "_bucket", "_removed")
-
-
-def _bucket(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key.cast("string")), F.lit(BUCKETS)).cast("int")
+    return rows.where("NOT _removed").drop(*RESERVED_COLUMNS)
 
 
 def refresh(facts: Table, changes: DataFrame, derived: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
