@@ -56,3 +56,11 @@ def test_a_lookup_returns_whole_documents_and_filters_at_the_scan(spark, output,
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: .*_bucket#\d+ = \d+", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(snapshot_id,2\).*EqualTo\(endpoint,element-summary/5/\)", plan)
+
+
+def test_a_deep_document_takes_fewer_jobs_than_it_has_levels(spark, output):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    fields = update_catalog(payloads(response("entry/5/", '{"k": ' * 30 + "7" + "}" * 30)), output)
+    assert len(set(jobs()) - before) < 30
+    assert rows(fields, "path number_value") == [("/k" * depth, 7 if depth == 30 else None) for depth in range(31)]

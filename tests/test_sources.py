@@ -123,7 +123,7 @@ def summaries():
 
 def test_histories_are_combined_by_field_name_for_listed_players(summaries):
     documents = responses.documents(summaries, SUMMARY)
-    fields = histories.merged_fields(documents)
+    fields = {field.name: field.dataType.simpleString() for field in histories.merged_fields(documents)}
     assert fields == {"a": "string", "b": "string", "c": "boolean", "player_id": "bigint"}
     listed = table("players", [{"id": id} for id in (10, 10, 11, 12, 13)])
     assert rows(histories.history_with_all_fields(documents, listed).drop("snapshot_id")) == [
@@ -145,10 +145,28 @@ def test_fields_of_any_name_and_number_become_columns_that_can_be_written(spark,
     found = histories.history_with_all_fields(responses.documents(fetched, SUMMARY), table("players", [{"id": 1}]))
     found.write.parquet(output)
     renamed = {"gw": 1, "GW_3": 2, "gw_2": 3, "ord_2": 4, "extra": 5, "snapshot_id_2": 6, "a.b `c`": 7, "_2": 8}
-    expected = {"snapshot_id": 1, "player_id": 1, "ord": 0, "record": "[9]"} | renamed | many
+    expected = {"snapshot_id": 1, "player_id": 1, "ord": 0, "record": [9]} | renamed | many
     assert spark.read.parquet(output).toArrow().to_pylist() == [expected]
 
 
+def test_nested_history_fields_become_structs_and_arrays_merged_over_all_players():
+    one = [{"shots": [{"minute": 3, "xg": 0.25}], "cards": {"red": False}}, {"shots": []}]
+    other = [{"shots": [{"minute": 9.0, "xg": 1, "foot": "left"}, None], "cards": {"at": [[1], [2, 3]]}}]
+    fetched = payloads(*[response(f"element-summary/{id}/", {"history": own}) for id, own in ((1, one), (2, other))])
+    found = histories.history_with_all_fields(
+        histories.history_documents(fetched), table("players", [{"id": 1}, {"id": 2}])
+    )
+    assert found.dtypes[3:] == [
+        ("cards", "struct<at:array<array<bigint>>,red:boolean>"),
+        ("shots", "array<struct<foot:string,minute:bigint,xg:double>>"),
+    ]
+    assert rows(found.drop("snapshot_id")) == [
+        (1, 0, {"at": None, "red": False}, [{"foot": None, "minute": 3, "xg": 0.25}]),
+        (1, 1, None, []),
+        (2, 0, {"at": [[1], [2, 3]], "red": None}, [{"foot": "left", "minute": 9, "xg": 1.0}, None]),
+    ]
+
+
 def test_an_empty_history_is_not_missing(summaries):
     listed = table("players", [{"id": id, "web_name": f"P{id}"} for id in (10, 11, 12, 13, 14)])
     assert rows(histories.missing_histories(summaries, listed)) == [(1, 13, "P13", 1), (1, 14, "P14", 0)]

@@ -1,8 +1,8 @@
 """Strict JSON parsing, and typed reads that never fail a job.
 
 A *document* is a parsed response, addressed by dotted keys such as 'entry_history.points'; without
-a key, the whole value is meant. A *record* is one JSON object: the ``text`` of its fields by name,
-and again, in ``quoted``, those that are JSON strings.
+a key, the whole value is meant. A *record* is one JSON object as its fields by name, each still a
+variant. So an array is taken apart once, and only the fields that a query uses are ever converted.
 
 A field is read by its JSON type. Only true and false are booleans. A whole number is an integer in
 any notation, quoted or not. Any scalar can be read as text, but an array or object cannot.
@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import bind, lookup, named
+from touchline.functions.columns import bind, lookup
 from touchline.functions.times import utc_instant
 
 # The JSON type behind each Spark type that parsing can give, by the first letters of its name.
@@ -30,6 +30,8 @@ _JSON_TYPES = {
 # Of all JSON values, only a string can be cast to this type.
 _QUOTED = "binary"
 
+RECORD = "map<string, variant>"
+
 
 def parse_document(text: Column) -> Column:
     """The document for exactly one complete JSON value, else null.
@@ -49,7 +51,7 @@ def _get(document: Column | str, key: str | None, data_type: str) -> Column:
 
 def field(document: Column | str, key: str, data_type: str) -> Column:
     """The value at ``key`` as ``data_type``, null if it is absent or unreadable."""
-    return _by_json_type(_get(document, key, "string"), _get(document, key, _QUOTED), data_type)
+    return typed_value(_get(document, key, "variant"), data_type)
 
 
 def whole_value(document: Column | str) -> Column:
@@ -64,48 +66,34 @@ def narrowed(document: Column | str, key: str) -> Column:
 
 def record(document: Column | str, key: str | None = None) -> Column:
     """The object at ``key`` as a record. Anything else has no fields."""
-    text, quoted = (_get(document, key, f"map<string, {values}>") for values in ("string", _QUOTED))
-    return F.struct(*named(text=text, quoted=quoted))
-
-
-def elements(document: Column | str, key: str | None = None, fields: Mapping[str, str] | None = None) -> Column:
-    """The array at ``key`` as records, null if that is not an array. Naming the ``fields`` to be read saves work."""
-    return _zipped(document, key, "map<string, string>", fields)
-
-
-def partial_elements(document: Column | str, key: str | None, fields: Mapping[str, str]) -> Column:
-    """The array at ``key`` as records of only these ``fields``; the others are never decoded."""
-    return _zipped(document, key, _struct_of(fields, "string"), fields)
-
+    return _get(document, key, RECORD)
 
-def variant_elements(document: Column | str, key: str) -> Column:
-    """The array at ``key`` as maps from field name to variant. Elements that are no objects are null."""
-    return _get(document, key, "array<map<string, variant>>")
 
+def elements(document: Column | str, key: str | None = None, element_type: str = RECORD) -> Column:
+    """The array at ``key`` as records, null if that is not an array. Elements that are no objects are null."""
+    return _get(document, key, f"array<{element_type}>")
 
-def _zipped(document: Column | str, key: str | None, text: str, fields: Mapping[str, str] | None) -> Column:
-    parts = {"text": text}
-    if fields is None:
-        parts["quoted"] = f"map<string, {_QUOTED}>"
-    elif ambiguous := [name for name, data_type in fields.items() if data_type in ("string", "boolean")]:
-        parts["quoted"] = _struct_of(ambiguous, _QUOTED)
-    return F.arrays_zip(*[_get(document, key, f"array<{element}>").alias(part) for part, element in parts.items()])
 
-
-def _struct_of(names: Iterable[str], data_type: str) -> str:
-    return f"struct<{', '.join(f'{name}: {data_type}' for name in names)}>"
+def partial_elements(document: Column | str, key: str | None, names: Iterable[str]) -> Column:
+    """``elements`` with only these fields; the others are never decoded."""
+    return elements(document, key, f"struct<{', '.join(f'{name}: variant' for name in names)}>")
 
 
 def each_field(document: Column | str, key: str, name: str, data_type: str) -> Column:
     """One typed field of every element of the array at ``key``."""
-    found = partial_elements(document, key, {name: data_type})
+    found = partial_elements(document, key, [name])
     return F.transform(found, lambda element: typed_field(element, name, data_type))
 
 
 def array_length(document: Column | str, key: str | None = None) -> Column:
     """The length of the array at ``key``, null if that is not an array."""
     # Asking for a scalar element type spares decoding the records.
-    return F.array_size(_get(document, key, "array<boolean>"))
+    return F.array_size(elements(document, key, "boolean"))
+
+
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object. None of its fields is decoded."""
+    return value.try_cast("struct<>").isNotNull()
 
 
 def json_type(value: Column | str) -> Column:
@@ -128,17 +116,22 @@ def read_as(text: Column, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
-def _by_json_type(text: Column, quoted: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return F.when(quoted.isNotNull() | ~F.substring(text, 1, 1).isin("[", "{"), text)
+def typed_value(value: Column, data_type: str) -> Column:
+    """A variant as ``data_type``, null if it is unreadable."""
+    # A value's JSON text shows its type, and is several times cheaper to get than a cast.
+    spelled, quoted = F.to_json(value), value.try_cast(_QUOTED).cast("string")
     if data_type == "boolean":
-        return F.when(quoted.isNull(), read_as(text, data_type))
-    return read_as(text, data_type)
+        return read_as(spelled, data_type)
+    if data_type == "string":
+        return F.coalesce(quoted, F.when(~F.substring(spelled, 1, 1).isin("[", "{", "n"), spelled))
+    if data_type in ("int", "bigint"):
+        return F.coalesce(spelled.try_cast(data_type), read_as(value.cast("string"), data_type))
+    return read_as(value.cast("string"), data_type)
 
 
 def typed_field(source: Column, name: str, data_type: str) -> Column:
     """One field of a record as ``data_type``, null if it is absent or unreadable."""
-    return _by_json_type(source["text"][name], source["quoted"][name], data_type)
+    return typed_value(source[name], data_type)
 
 
 def typed_fields(source: Column, fields: Mapping[str, str]) -> list[Column]:
@@ -148,7 +141,8 @@ def typed_fields(source: Column, fields: Mapping[str, str]) -> list[Column]:
 
 def other_fields(source: Column, known: Sequence[str]) -> Column:
     """The text of a record's fields that are not ``known``."""
-    return F.map_filter(source["text"], lambda name, _: ~name.isin(*known))
+    unknown = F.map_filter(source, lambda name, _: ~name.isin(*known))
+    return F.transform_values(unknown, lambda _, value: value.cast("string"))
 
 
 def records(

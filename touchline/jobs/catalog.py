@@ -1,13 +1,12 @@
 """A catalog of every fetched document: kept whole for lookups, and listed field by field."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.functions.documents import json_type, parse_document, whole_value
+from touchline.functions.documents import parse_document, whole_value
 from touchline.functions.endpoints import PICKS, PROFILE, SUMMARY, path_ids
+from touchline.operators.unfolding import every_value
 from touchline.sinks.table import Table
 from touchline.sources import responses
 from touchline.sources.responses import DOCUMENT_KEY
@@ -59,36 +58,16 @@ def document_fields(documents: DataFrame, save: Save) -> DataFrame:
     """One row per document ``body``, and per value that object keys alone lead to, at any depth.
 
     ``path`` is the value's JSON Pointer. Strings and booleans have a ``text_value``, numbers a
-    ``number_value``, and arrays and objects a count of their ``entries``. Each pass opens one level
-    of objects, and carries on with only the objects found there.
+    ``number_value``, and arrays and objects a count of their ``entries``.
     """
-    values = documents.select(*DOCUMENT_KEY, *named(path=F.lit(""), value=whole_value(parse_document(F.col("body")))))
-    levels = []
-    while True:
-        level = save(_described(values))
-        levels.append(level.drop("members"))
-        members = level.select(*DOCUMENT_KEY, "path", F.explode("members").alias("key", "value"))
-        if members.isEmpty():
-            break
-        pointer = "path || '/' || replace(replace(key, '~', '~0'), '/', '~1') AS path"
-        values = members.selectExpr(*DOCUMENT_KEY, pointer, "value")
-    described = ["json_type", "text_value", "number_value", "entries"]
-    return functools.reduce(DataFrame.union, levels).select(*DOCUMENT_KEY, "path", *named(**path_ids()), *described)
-
-
-def _described(values: DataFrame) -> DataFrame:
     value, kind = F.col("value"), F.col("json_type")
-    # Asking for scalar elements spares decoding what an array holds.
-    length = F.array_size(value.try_cast("array<boolean>"))
-    opened = {"members": value.try_cast("map<string, variant>"), "length": length}
-    container = F.when(F.isnotnull("members"), "object").when(F.isnotnull("length"), "array")
-    described = named(
+    scalars = named(
         text_value=F.when(kind.isin("string", "boolean"), value.cast("string")),
         number_value=F.when(kind == "number", value.cast("double")),
-        entries=F.coalesce("length", F.array_size(F.map_keys("members"))).cast("bigint"),
     )
-    typed = values.withColumns(opened).withColumn("json_type", F.coalesce(container, json_type(value), F.lit("null")))
-    return typed.select(*DOCUMENT_KEY, "path", kind, *described, "members")
+    roots = documents.select(*DOCUMENT_KEY, whole_value(parse_document(F.col("body"))).alias("value"))
+    fields = every_value(roots, save, enter_arrays=False)
+    return fields.select(*DOCUMENT_KEY, "path", *named(**path_ids()), kind, *scalars, "entries")
 
 
 def _documents(spark: SparkSession, catalog: str) -> Table:

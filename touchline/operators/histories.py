@@ -1,14 +1,13 @@
 """Players' match histories, collected from their stored summaries."""
 
-from collections.abc import Iterable
-from itertools import chain, count
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from touchline.functions.columns import named
-from touchline.functions.documents import elements, json_type, narrowed, read_as, variant_elements
+from touchline.functions.documents import elements, is_object, json_type, narrowed
 from touchline.functions.endpoints import SUMMARY
+from touchline.operators import shapes
 from touchline.operators.players import PLAYER_KEY
 from touchline.operators.selection import listed_players
 from touchline.sources import responses
@@ -31,35 +30,18 @@ def player_history(summaries: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def history_with_all_fields(summaries: DataFrame, players: DataFrame) -> DataFrame:
-    """``player_history`` with a column for every field that any listed player's record has, however many.
+    """``player_history`` with a column for every field that any listed player's record has.
 
-    A column has a type that holds all its values, and is text where they are mixed or nested. A
-    record's own ``player_id`` gives way to the player's. Columns are named by ``column_names``.
+    Columns have the types of ``merged_fields`` and the names of ``shapes.column_names``. A record's own
+    ``player_id`` gives way to the player's, and an element that is no object gives a row of nulls.
     """
-    summaries = checkpoint(of_listed(summaries, players))
-    types = {field: data_type for field, data_type in merged_fields(summaries).items() if field != "player_id"}
-    names = column_names(types, taken=[*PLAYER_KEY, "ord"])
-
-    def column(field: str) -> Column:
-        return read_as(F.col("record")[field], types[field]).alias(names[field])
-
-    found = summaries.select(*PLAYER_KEY, F.posexplode(elements("doc", "history", {})["text"]).alias("ord", "record"))
-    return found.select(*PLAYER_KEY, "ord", *map(column, types))
+    summaries, keys = checkpoint(of_listed(summaries, players)), [*PLAYER_KEY, "ord"]
+    own_fields = StructType([field for field in merged_fields(summaries) if field.name != "player_id"])
+    return shapes.as_columns(_history_elements(summaries), keys, own_fields)
 
 
-def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
-    """A column name for each field. Spark ignores case, so names must differ in more than that.
-
-    Fields choose in sorted order, lower-case ones first. One whose name is empty or taken gets the
-    first free one of ``<name>_2``, ``<name>_3`` and so on that no other field has.
-    """
-    fields = sorted(fields, key=lambda field: (field != field.lower(), field))
-    used, own, names = {"", *(name.lower() for name in taken)}, {field.lower() for field in fields}, {}
-    for field in fields:
-        numbered = (name for number in count(2) if (name := f"{field}_{number}").lower() not in own)
-        names[field] = next(name for name in chain([field], numbered) if name.lower() not in used)
-        used.add(names[field].lower())
-    return names
+def _history_elements(summaries: DataFrame) -> DataFrame:
+    return summaries.select(*PLAYER_KEY, F.posexplode(elements("doc", "history", "variant")).alias("ord", "value"))
 
 
 def of_listed(rows: DataFrame, players: DataFrame) -> DataFrame:
@@ -88,7 +70,7 @@ def missing_histories(payloads: DataFrame, players: DataFrame) -> DataFrame:
 def _record_fields(summaries: DataFrame) -> DataFrame:
     """One row per ``field`` and ``value`` of each history record; an empty record gives a null field."""
     return (
-        summaries.select("snapshot_id", F.explode(variant_elements("doc", "history")).alias("fields"))
+        summaries.select("snapshot_id", F.explode(elements("doc", "history")).alias("fields"))
         .where("fields IS NOT NULL")
         .select("snapshot_id", F.posexplode_outer("fields").alias("place", "field", "value"))
     )
@@ -112,12 +94,12 @@ def field_census(summaries: DataFrame) -> DataFrame:
     return census.where("field IS NOT NULL")
 
 
-def merged_fields(summaries: DataFrame) -> dict[str, str]:
+def merged_fields(summaries: DataFrame) -> StructType:
     """Every field that occurs in any history record, with a type that holds all its values.
 
-    Only this schema leaves the cluster, never a value.
+    Objects are structs and arrays are arrays, merged over all records. A field whose values are of
+    several kinds is text. Only this schema leaves the cluster, never a value.
     """
-    found = _record_fields(summaries).where("field IS NOT NULL").groupBy("field").agg(F.schema_of_variant_agg("value"))
-    types = dict(sorted(found.toLocalIterator()))
-    scalars = ("BIGINT", "BOOLEAN", "DECIMAL", "DOUBLE")
-    return {name: kind.lower() if kind.startswith(scalars) else "string" for name, kind in types.items()}
+    objects = _history_elements(summaries).where(is_object(F.col("value")))
+    profile = shapes.profile(objects.select(F.lit("history").alias("kind"), "value"))
+    return shapes.merged_types(profile, whole=StringType()).get("history", StructType())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.documents import read_as
 from touchline.functions.endpoints import HISTORY, PICKS, PROFILE, SUMMARY
-from touchline.jobs import catalog, intake, loads, merges, publish
+from touchline.jobs import catalog, intake, loads, merges, nested, publish
 from touchline.operators import review
 from touchline.sinks.published import RESPONSES_PER_RUN
 from touchline.sinks.reports import write_table
@@ -105,6 +105,11 @@ def document_catalog(spark: SparkSession, data_dir: str, output: str | None = No
     return catalog.update_catalog(read_table(spark, data_dir, "payloads"), output_folder(spark, output))
 
 
+def nested_document_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load each kind of document into a table with nested columns found from the data, and profile those."""
+    return nested.load_nested_tables(read_table(spark, data_dir, "payloads"), output_folder(spark, output))
+
+
 def gameweek_review(
     spark: SparkSession, data_dir: str, output: str | None = None, responses_per_run: int = RESPONSES_PER_RUN
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from touchline.functions.documents import (
     each_field,
     elements,
     field,
+    other_fields,
     partial_elements,
     record,
     records,
@@ -50,7 +51,7 @@ def gather_lists(checked: DataFrame, *names: str) -> DataFrame:
 
     def from_first_attempt(source: SeasonList) -> Column:
         endpoint, key, fields, keeps_extra = source
-        array = (elements if keeps_extra else partial_elements)("doc", key, fields)
+        array = elements("doc", key) if keeps_extra else partial_elements("doc", key, fields)
         return F.min_by(array, F.when(endpoint.matches(), F.col("attempt")))
 
     return (
@@ -113,5 +114,5 @@ def total_players(payloads: DataFrame) -> DataFrame:
 
 def game_settings(payloads: DataFrame) -> DataFrame:
     """Each ``setting`` that a snapshot's general document states, with its ``value`` as text."""
-    documents = responses.documents(payloads, BOOTSTRAP, settings=record("doc", "game_settings")["text"])
+    documents = responses.documents(payloads, BOOTSTRAP, settings=other_fields(record("doc", "game_settings"), []))
     return documents.select("snapshot_id", F.explode("settings").alias("setting", "value"))
