@@ -4,11 +4,12 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Stopped, payloads, response, rows, stopping_before
 from touchline.jobs.publish import publish
 from touchline.plans import ingestion, league, managers, players
-from touchline.sinks.published import Run, read_published
+from touchline.sinks.published import Run, due_runs, fingerprints, read_published
 
 TABLES = {
     "teams": 2,
@@ -118,3 +119,42 @@ def test_reviewing_a_snapshot_again_replaces_only_its_own_rows(spark, tmp_path,
     for folder, top_player in (("first", 1), ("second", 2)):
         review = rows(ingestion.gameweek_review(spark, f"{tmp_path}/{folder}", output))
         assert review == [(1, 1, 1, 1, *squads), (2, 1, 1, top_player, *squads)]
+
+
+def test_a_corrected_body_replaces_its_snapshot_though_counts_attempts_and_times_are_equal(spark, tmp_path, output):
+    for folder, ids in (("first", [1]), ("corrected", [1, 2])):
+        general = response("bootstrap-static/", {"events": [{"id": id} for id in ids]})
+        payloads(general, *crawl(2)).write.parquet(f"{tmp_path}/{folder}/payloads.parquet")
+        review = ingestion.gameweek_review(spark, f"{tmp_path}/{folder}", output)
+        assert rows(review, "snapshot_id gw") == [*((1, id) for id in ids), (2, 1)]
+    assert spark.read.parquet(f"{output}/gameweeks").where("snapshot_id = 2").count() == 1
+    with pytest.raises(ValueError, match="not written by publish"):
+        publish(payloads(), output)
+
+
+def test_a_fingerprint_ignores_order_and_repeats_but_no_change_of_a_response():
+    one, other = response("entry/1/", "{}"), response("entry/2/", "")
+    changes = [{"body": " "}, {"body": None}, {"status": 500}, {"status": None}, {"attempt": 2}, {"endpoint": "x"}]
+    swapped = [one | {"body": ""}, other | {"body": "{}"}]
+    deliveries = [[one, other], [other, one, other], [one], swapped, *([one, other | change] for change in changes)]
+    stored = payloads(*[row | {"snapshot_id": id} for id, delivery in enumerate(deliveries) for row in delivery])
+    found = [fingerprint for _, fingerprint in rows(fingerprints(stored), "snapshot_id fingerprint")]
+    assert found[0] == found[1] and len(set(found)) == len(found) - 1
+
+
+@pytest.mark.parametrize("count", [1, 10])
+def test_a_shuffled_backlog_is_read_twice_however_many_runs_it_takes(spark, output, count):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    backlog = payloads(*[row for id in range(40) for row in crawl(id)]).orderBy(F.rand(1)).coalesce(1)
+    with due_runs(backlog.mapInArrow(counting, backlog.schema), output, "test", 280 // count) as runs:
+        sizes = [dict(rows(run.payloads.groupBy("snapshot_id").count())) for run in runs]
+        assert [list(own) for own in sizes] == [[id for (id,) in rows(run.snapshots, "snapshot_id")] for run in runs]
+    assert [item for own in sizes for item in own.items()] == [(id, 7) for id in range(40)]
+    assert (len(runs), read.value) == (count, 2 * 280)
+    assert max(map(len, sizes)) <= 40 // count + 1

@@ -1,4 +1,4 @@
-"""The command line: list the named queries, run one, publish stored responses, or look up documents."""
+"""The command line: list the named queries, run one, publish or refresh tables, or look up documents."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from touchline import plans
 from touchline.jobs.catalog import find_documents
 from touchline.jobs.publish import publish
+from touchline.jobs.refresh import refresh_from
 from touchline.session import build_session
 from touchline.sinks.published import RESPONSES_PER_RUN
 from touchline.sources.tables import FORMATS, read_files
@@ -22,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    result = {"run": _run, "publish": _publish, "lookup": _lookup}[options.command](options)
+    result = {"run": _run, "publish": _publish, "refresh": _refresh, "lookup": _lookup}[options.command](options)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -46,15 +47,18 @@ def _parser() -> argparse.ArgumentParser:
 
     publishing = commands.add_parser("publish", parents=[shared], help="turn stored responses into all tables")
     publishing.add_argument("responses", metavar="RESPONSES", help="file or folder of stored responses")
-    publishing.add_argument("output", metavar="OUTPUT", help="folder for the tables and their manifest")
     publishing.add_argument("--format", choices=FORMATS, default="parquet", help="format of the responses")
-    publishing.add_argument(
-        "--responses-per-run",
-        type=int,
-        default=RESPONSES_PER_RUN,
-        metavar="N",
-        help="commit after about this many responses (default: %(default)s)",
-    )
+    refreshing = commands.add_parser("refresh", parents=[shared], help="apply a delivery and report what it changed")
+    refreshing.add_argument("delivery", metavar="DELIVERY", help="folder with the table payloads")
+    for command in (publishing, refreshing):
+        command.add_argument("output", metavar="OUTPUT", help="folder for the tables and their manifest")
+        command.add_argument(
+            "--responses-per-run",
+            type=int,
+            default=RESPONSES_PER_RUN,
+            metavar="N",
+            help="commit after about this many responses (default: %(default)s)",
+        )
 
     lookup = commands.add_parser("lookup", parents=[shared], help="show one player's or manager's whole documents")
     lookup.add_argument("catalog", metavar="CATALOG", help="output folder of the query document_catalog")
@@ -88,6 +92,10 @@ def _publish(options: argparse.Namespace) -> DataFrame:
     return publish(payloads, options.output, options.responses_per_run)
 
 
+def _refresh(options: argparse.Namespace) -> DataFrame:
+    return refresh_from(build_session(options.master), options.delivery, options.output, options.responses_per_run)
+
+
 def _lookup(options: argparse.Namespace) -> DataFrame:
     if options.gameweek is not None and options.manager is None:
         raise SystemExit("--gameweek goes with --manager")

@@ -3,20 +3,17 @@
 The output folder of either job is a data folder that the named queries read as it is.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named, or_zero, total
 from touchline.functions.documents import array_length
-from touchline.functions.endpoints import HISTORY, PICKS, PROFILE, SUMMARY
-from touchline.operators import calendar, histories, schedule, standings
-from touchline.operators.players import PLAYER_KEY, with_teams
-from touchline.sinks.published import RESPONSES_PER_RUN, Run, due_runs, manifest
-from touchline.sources import responses, schemas, season, sections
-from touchline.storage import cached, checkpoint
+from touchline.functions.endpoints import SUMMARY
+from touchline.jobs.delivery import SEASON_LISTS, Changed, deliver, league_tables, player_names
+from touchline.operators import calendar, histories
+from touchline.operators.players import PLAYER_KEY
+from touchline.sinks.published import RESPONSES_PER_RUN, Run, manifest
+from touchline.sources import responses, season
 
 # The lists that a snapshot must have, and the manifest's count of each.
 _LIST_COUNTS = {
@@ -29,70 +26,42 @@ MANIFEST_COLUMNS = ["snapshot_id", *_LIST_COUNTS.values(), "history_rows", "miss
 
 
 def publish(payloads: DataFrame, output: str, responses_per_run: int = RESPONSES_PER_RUN) -> DataFrame:
-    """Publish the snapshots that are not yet published or have gained responses; return the manifest.
+    """Publish the snapshots that are new or whose documents have changed; return the manifest.
 
     ``state`` is 'refused' if a list is missing or a team id repeats, and then only the quarantine
     tables hold the snapshot; 'partial' while listed players lack a history; else 'complete'. A stop
     loses only the run under way, of about ``responses_per_run`` responses.
     """
-    for run in due_runs(payloads, output, responses_per_run):
-        with _parsed(run) as (checked, lists):
-            refused = lists.where("refusal IS NOT NULL").select("snapshot_id", "refusal")
-            typed = _typed_tables(checked, lists.where("refusal IS NULL"), refused)
-            reports = {"quarantined_responses": responses.rejected(checked), "refused_snapshots": refused}
-            written = run.write(typed | reports)
-            history = histories.of_listed(written["appearances"], written["players"])
-            run.write({"player_history": history, **_derived_tables(*[written[name] for name in _LIST_COUNTS])})
-            run.commit(_manifest_rows(lists, checked))
+    deliver(payloads, output, "publish", _build_all_tables, responses_per_run)
     return manifest(payloads.sparkSession, output).read().select(*MANIFEST_COLUMNS)
 
 
+def _build_all_tables(run: Run, changed: Changed) -> DataFrame:
+    refused = changed.lists.where("refusal IS NOT NULL").select("snapshot_id", "refusal")
+    written = run.write({**changed.typed_tables(refusing=True), "refused_snapshots": refused})
+    teams, players, gameweeks, fixtures = (written[name] for name in SEASON_LISTS)
+    run.write(
+        {
+            **league_tables(fixtures, teams),
+            "player_history": histories.of_listed(written["appearances"], players),
+            "player_names": player_names(players, teams),
+            "next_deadline": calendar.next_deadline(gameweeks),
+        }
+    )
+    return _manifest_rows(changed.lists, changed.checked)
+
+
 def load_typed_tables(payloads: DataFrame, output: str, responses_per_run: int = RESPONSES_PER_RUN) -> None:
     """Like ``publish``, but write only the stored tables, with their declared columns, and refuse no snapshot.
 
     Whatever a snapshot has is loaded, so analyses that join on teams should check them first.
     """
-    for run in due_runs(payloads, output, responses_per_run):
-        with _parsed(run) as (checked, lists):
-            typed = _typed_tables(checked, lists, refused=lists.limit(0))
-            declared = {name: rows.select("snapshot_id", *schemas.TABLES[name]) for name, rows in typed.items()}
-            run.write({**declared, "quarantined_responses": responses.rejected(checked)})
-            run.commit(run.snapshots)
-
-
-@contextmanager
-def _parsed(run: Run) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """A run's responses, each parsed once, and each of its snapshots' lists with their ``refusal``."""
-    failed_body = F.when(~responses.usable(), F.col("body"))
-    with cached(responses.checked(run.payloads).withColumn("body", failed_body)) as checked:
-        lists = run.snapshots.join(season.gather_lists(checked, *_LIST_COUNTS).hint("merge"), "snapshot_id", "left")
-        yield checked, checkpoint(lists.withColumn("refusal", season.refusal(*_LIST_COUNTS)))
-
-
-def _typed_tables(checked: DataFrame, lists: DataFrame, refused: DataFrame) -> dict[str, DataFrame]:
-    summaries, profiles, results, picks = (
-        responses.first_usable(checked, endpoint).join(refused, "snapshot_id", "left_anti")
-        for endpoint in (SUMMARY, PROFILE, HISTORY, PICKS)
-    )
-    return {
-        "appearances": sections.section(summaries, SUMMARY, "history"),
-        "picks": sections.picks(picks),
-        "manager_gameweeks": sections.gameweek_results(results),
-        "managers": sections.profiles(profiles),
-        **{name: season.entries(lists, name) for name in _LIST_COUNTS},
-    }
-
-
-def _derived_tables(
-    teams: DataFrame, players: DataFrame, gameweeks: DataFrame, fixtures: DataFrame
-) -> dict[str, DataFrame]:
-    return {
-        "league_table": standings.league_table(fixtures, teams),
-        "difficulty_grid": schedule.difficulty_grid(fixtures, teams),
-        "opponent_grid": schedule.opponent_grid(fixtures, teams),
-        "player_names": with_teams(players, teams).select(*PLAYER_KEY, "web_name", "full_name"),
-        "next_deadline": calendar.next_deadline(gameweeks),
-    }
+    deliver(payloads, output, "load", _build_typed_tables, responses_per_run)
+
+
+def _build_typed_tables(run: Run, changed: Changed) -> DataFrame:
+    run.write(changed.declared_tables())
+    return changed.lists.select("snapshot_id")
 
 
 def _manifest_rows(lists: DataFrame, checked: DataFrame) -> DataFrame:

@@ -2,74 +2,167 @@
 
 Each run writes its tables to folders of its own and only then names itself in the manifest. Readers
 go through the manifest, so they see all tables of a snapshot from one run, or none.
+
+A delivery is compared with what is published in two steps. A ``fingerprint`` of a snapshot's responses,
+which needs no parsing, shows whether anything about them is new. If so, digests of the documents that
+count show whether its tables change. A further failed attempt, say, changes only the quarantine.
 """
 
 import uuid
 from collections.abc import Iterator, Mapping
-from functools import partial
-from itertools import pairwise
+from contextlib import contextmanager
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import array_count, named, or_zero, total
 from touchline.operators.skew import broadcast_if_small
 from touchline.session import run_together
 from touchline.sinks.table import Table
-from touchline.storage import checkpoint, glob
+from touchline.storage import checkpoint, glob, scratch_folder
 
 RESPONSES_PER_RUN = 2_000_000
 
+# These two describe the last delivery, so they are written even for a snapshot whose other tables are kept.
+DOCUMENTS, QUARANTINE = "document_digests", "quarantined_responses"
+
+# Runs are cut by the quantiles of a table in which an average snapshot has this many rows.
+_WEIGHT_STEPS = 8
+
+
+class Publication:
+    """The tables in ``output`` as they are now, or only some ``snapshots`` of them. Later runs do not show.
+
+    ``entries`` is the manifest. It names the ``run`` that built each snapshot's tables and the ``intake_run``
+    that last saw new responses for it, with the ``action`` taken then and the ``changed_documents``.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, snapshots: DataFrame | None = None):
+        self._spark, self._output, self.entries = spark, output, manifest(spark, output).read()
+        if snapshots is not None:
+            self.entries = self.entries.join(snapshots, "snapshot_id", "left_semi")
+
+    def table(self, name: str) -> DataFrame:
+        """The published rows of one table. Runs that crashed or are superseded are not even listed."""
+        base, source = f"{self._output}/{name}", "intake_run" if name in (DOCUMENTS, QUARANTINE) else "run"
+        folders = [f"{base}/run={run}" for run in self._runs[source]]
+        parts = self._spark.read.option("basePath", base).parquet(*folders or [base])
+        current = self.entries.select("snapshot_id", F.col(source).alias("run"))
+        return parts.join(current, current.columns, "left_semi").drop("run")
+
+    @cached_property
+    def _runs(self) -> Row:
+        return self.entries.agg(*[F.collect_set(name).alias(name) for name in ("run", "intake_run")]).first()
+
 
 class Run:
-    """Some ``snapshots`` that are due, with their count of ``responses``, and their stored ``payloads``."""
+    """Some ``snapshots`` whose responses are new, with their ``fingerprint``, and their stored ``payloads``."""
 
     def __init__(self, snapshots: DataFrame, payloads: DataFrame, output: str):
-        self.snapshots, self.payloads = snapshots, payloads
-        self._spark, self._output, self._name = payloads.sparkSession, output, f"r{uuid.uuid4().hex}"
+        self.snapshots, self.payloads, self.name = snapshots, payloads, f"r{uuid.uuid4().hex}"
+        self._spark, self._output = payloads.sparkSession, output
+        self._manifest = manifest(self._spark, output)
+
+    def take_in(self, documents: DataFrame, quarantined: DataFrame) -> DataFrame | None:
+        """Record the ``digest`` of each ``endpoint`` that counts, and the failed responses.
+
+        Returns the snapshots whose tables must be built: the new ones and those with a document that was
+        added, removed or changed. None means that there is nothing to build.
+        """
+        new = self.write({DOCUMENTS: documents, QUARANTINE: quarantined})[DOCUMENTS]
+        old, known = new.limit(0), self.snapshots.limit(0)
+        if resuming := self._manifest.exists():
+            before = Publication(self._spark, self._output, self.snapshots)
+            old, known = before.table(DOCUMENTS), before.entries
+        differing = (
+            new.join(old.selectExpr("snapshot_id", "endpoint", "digest AS held"), ["snapshot_id", "endpoint"], "full")
+            .where("digest IS DISTINCT FROM held")
+            .groupBy("snapshot_id")
+            .count()
+        )
+        action = F.when(F.isnull("known"), "added").when(F.isnull("count"), "kept").otherwise("replaced")
+        self.snapshots = checkpoint(
+            self.snapshots.join(known.selectExpr("snapshot_id", "true AS known"), "snapshot_id", "left")
+            .join(differing, "snapshot_id", "left")
+            .select(*self.snapshots.columns, *named(action=action, changed_documents=or_zero("count")))
+        )
+        changed = self.snapshots.where("action != 'kept'").select("snapshot_id")
+        return None if resuming and changed.isEmpty() else changed
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write this run's part of some tables side by side, and read those parts back."""
         return dict(zip(tables, run_together(self._spark, [partial(self._write, *table) for table in tables.items()])))
 
-    def commit(self, entries: DataFrame) -> None:
-        """Show what was written to readers. ``entries`` are ``snapshots`` with any further columns."""
-        manifest(self._spark, self._output).upsert(entries.withColumn("run", F.lit(self._name)))
+    def commit(self, built: DataFrame | None) -> None:
+        """Show what was written to readers. ``built`` is the result of ``take_in`` with any further columns."""
+        entries = None if built is None else built.withColumn("run", F.lit(self.name))
+        if self._manifest.exists():
+            kept = self._manifest.read().join(self.snapshots.where("action = 'kept'"), "snapshot_id", "left_semi")
+            kept = kept.drop("intake_run", *self.snapshots.drop("snapshot_id").columns)
+            entries = kept if entries is None else entries.unionByName(kept)
+        self._manifest.upsert(entries.join(self.snapshots, "snapshot_id").withColumn("intake_run", F.lit(self.name)))
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        folder = f"{self._output}/{name}/run={self._name}"
+        folder = f"{self._output}/{name}/run={self.name}"
         rows.sortWithinPartitions("snapshot_id").write.parquet(folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
 
-def due_runs(payloads: DataFrame, output: str, responses_per_run: int = RESPONSES_PER_RUN) -> Iterator[Run]:
-    """The snapshots that are not yet published or have gained responses, in runs of about ``responses_per_run``.
+def fingerprints(payloads: DataFrame) -> DataFrame:
+    """Each snapshot's count of distinct ``responses``, and a ``fingerprint`` that ignores their order and repeats."""
+    # The hash passes over nulls, so they are marked.
+    response = F.xxhash64("endpoint", "attempt", "status", "body", F.isnull("status"), F.isnull("body"))
+    distinct = payloads.select("snapshot_id", response.alias("response")).distinct()
+    return distinct.groupBy("snapshot_id").agg(*named(responses=F.count("*"), fingerprint=F.bit_xor("response")))
+
+
+@contextmanager
+def due_runs(payloads: DataFrame, output: str, job: str, responses_per_run: int) -> Iterator[list[Run]]:
+    """The snapshots whose responses are not those last delivered, in runs of about ``responses_per_run``.
 
-    A snapshot is never split, so one that is larger makes its run larger.
+    A snapshot is never split, so one that is larger makes its run larger. ``payloads`` is read twice,
+    whatever its order and however many runs there are: to find those snapshots, and to stage their
+    responses in a folder per run. Each ``job`` writes other tables, so one may not carry on another's output.
     """
-    published = manifest(payloads.sparkSession, output)
-    due = payloads.groupBy("snapshot_id").agg(F.count_distinct("endpoint", "attempt").alias("responses"))
-    resuming = published.exists()
-    due = checkpoint(due.join(published.read(), ["snapshot_id", "responses"], "left_anti") if resuming else due)
-    if resuming:
-        payloads = payloads.join(broadcast_if_small(due), "snapshot_id", "left_semi")
-    # Without any snapshot, a first run still creates the empty tables.
-    for id_range in _id_ranges(due, payloads, responses_per_run) or ([] if resuming else [F.lit(True)]):
-        yield Run(due.where(id_range), payloads.where(id_range), output)
-
-
-def _id_ranges(due: DataFrame, payloads: DataFrame, size: int) -> list[Column]:
-    """Ranges of snapshot ids with about ``size`` responses each, by which scans can skip files."""
-    snapshot = F.col("snapshot_id")
-    count, lowest, highest = due.agg(F.sum("responses"), F.min(snapshot), F.max(snapshot)).first()
-    if not count:
-        return []
-    shares = [done / count for done in range(size, count, size)]
-    cuts = payloads.agg(F.percentile_approx(snapshot, shares, 100 * len(shares))).first()[0] if shares else []
-    return [snapshot.between(below + 1, top) for below, top in pairwise(sorted({lowest - 1, *cuts, highest}))]
+    spark, due = payloads.sparkSession, fingerprints(payloads).withColumn("job", F.lit(job))
+    published = manifest(spark, output)
+    if resuming := published.exists():
+        entries = published.read()
+        if "job" not in entries.columns or not entries.where(F.col("job") != job).isEmpty():
+            raise ValueError(f"{output} was not written by {job}; name a new folder")
+        due = due.join(entries, ["snapshot_id", "fingerprint"], "left_anti")
+    due = checkpoint(due)
+    last_ids = _last_ids(due, responses_per_run)
+    turn = array_count(F.lit(last_ids).cast("array<bigint>"), lambda last: last < F.col("snapshot_id"))
+    if resuming or len(last_ids) > 1:
+        payloads = payloads.join(broadcast_if_small(due.select("snapshot_id", turn.alias("turn"))), "snapshot_id")
+    if len(last_ids) <= 1:
+        # Without any snapshot, a first run still creates the empty tables.
+        yield [Run(due, payloads.drop("turn"), output)] if last_ids or not resuming else []
+        return
+    with scratch_folder(spark) as staged:
+        payloads.hint("rebalance", "turn").write.partitionBy("turn").parquet(staged, compression="zstd")
+        reader = spark.read.schema(payloads.drop("turn").schema)
+        yield [
+            Run(due.where(turn == number), reader.parquet(f"{staged}/turn={number}"), output)
+            for number in range(len(last_ids))
+        ]
+
+
+def _last_ids(due: DataFrame, size: int) -> list[int]:
+    """The highest snapshot id of each run of about ``size`` responses."""
+    responses, snapshots, highest = due.agg(total("responses"), F.count("*"), F.max("snapshot_id")).first()
+    if responses <= size:
+        return [highest] if snapshots else []
+    shares = [done / responses for done in range(size, responses, size)]
+    weight = F.ceil(F.col("responses") * (_WEIGHT_STEPS * snapshots / responses)).cast("int")
+    weighted = due.select(F.explode(F.array_repeat("snapshot_id", weight)).alias("snapshot_id"))
+    return sorted({*weighted.agg(F.percentile_approx("snapshot_id", shares, 100 * len(shares))).first()[0], highest})
 
 
 def manifest(spark: SparkSession, output: str) -> Table:
-    """The table that names the ``run`` of every published snapshot."""
+    """The table that names the runs of every published snapshot."""
     return Table(spark, f"{output}/manifest", ["snapshot_id"])
 
 
@@ -79,8 +172,5 @@ def is_published(spark: SparkSession, output: str, name: str) -> bool:
 
 
 def read_published(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The published rows of one table. Runs that crashed or are superseded are not even listed."""
-    current = manifest(spark, output).read().select("snapshot_id", "run")
-    folders = [f"{output}/{name}/run={run}" for run in current.agg(F.collect_set("run")).first()[0]]
-    parts = spark.read.option("basePath", f"{output}/{name}").parquet(*folders or [f"{output}/{name}"])
-    return parts.join(current, ["snapshot_id", "run"], "left_semi").drop("run")
+    """One published table. To read several as of the same moment, take them from one ``Publication``."""
+    return Publication(spark, output).table(name)

@@ -68,16 +68,23 @@ def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Save]:
-    """A ``saved`` whose tables last until the end of the block, in a new folder that is then removed."""
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared storage, which is removed at the end of the block."""
     folder = output_folder(spark, None)
     try:
-        yield functools.partial(saved, folder=folder)
+        yield folder
     finally:
         file_system, path = _hadoop_path(spark, folder)
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """A ``saved`` whose tables last until the end of the block."""
+    with scratch_folder(spark) as folder:
+        yield functools.partial(saved, folder=folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several actions read them. Lost blocks are recomputed from lineage."""
