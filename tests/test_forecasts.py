@@ -9,7 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import at, data_folder, grid, rows, squad, table
+from touchline.functions.columns import lookup
 from touchline.models import manager_behaviour, match_outcomes, player_forecasts, recommendations
+from touchline.models.price_forecast import price_forecast
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -90,6 +92,40 @@ def test_match_outcomes_beat_the_training_shares_without_seeing_their_scores(spa
     assert_same(forecast, match_outcomes.outcome_forecast(changed, snapshots), "snapshot_id ord p_home p_away")
 
 
+def test_price_moves_beat_the_training_shares_without_seeing_their_own_gameweek(spark):
+    appearances, picks = read_tables(spark, data_folder("sf0.01"), "appearances", "picks")
+    forecast, key = price_forecast(appearances, picks), ["snapshot_id", "player_id", "gw"]
+    history = stored("appearances")
+    prices, last_gw = history.sort_values("ord").groupby(key).price.last().dropna(), history.groupby(key[0]).gw.max()
+    examples = prices.rename("previous_price").reset_index().eval("gw = gw + 1").join(prices, on=key)
+    examples["actual"] = np.sign(examples.price - examples.previous_price).map({1: "rise", -1: "fall", 0: "same"})
+    held_out, columns = examples.gw > examples.snapshot_id.map(last_gw) - 3, [*key, "previous_price", "actual"]
+    predictions = forecast.predictions.toPandas().sort_values(key)
+    assert predictions[columns].fillna("").values.tolist() == examples[held_out][columns].fillna("").values.tolist()
+
+    chances = predictions[["p_rise", "p_fall", "p_same"]]
+    assert (chances > 0).all(axis=None) and chances.sum(axis=1).to_numpy() == pytest.approx(1)
+    scored = predictions.dropna()
+    loss = -np.log([row[f"p_{row['actual']}"] for row in scored.to_dict("records")]).mean()
+    baseline = -np.log(scored.actual.map(examples.actual[~held_out].value_counts(normalize=True))).mean()
+    assert tuple(forecast.quality.first()) == pytest.approx((len(scored), loss, baseline))
+    assert len(scored) >= 5000 and loss <= 0.8 * baseline
+
+    first_held_out = lookup((last_gw - 2).to_dict(), "snapshot_id")
+    late, first_week = F.col("gw") >= first_held_out, F.col("gw") == first_held_out
+    changed = price_forecast(altered(appearances, late, total_points=30, price=7), altered(picks, late, player_id=1))
+    before, after = (rows(own.predictions.where(first_week).drop("actual")) for own in (forecast, changed))
+    assert after == before
+
+
+def test_a_price_is_the_last_known_one_of_its_gameweek_and_a_gap_has_no_outcome():
+    prices = grid("gw price", (1, 50), (1, 51), (1, None), (2, 50), (3, None), (4, 52), (5, 53), (6, 53))
+    history = table("appearances", [{"player_id": 1, **row} for row in prices])
+    predictions = price_forecast(history.union(history), table("picks")).predictions
+    assert rows(predictions, "gw previous_price actual") == [(5, 52, "rise"), (6, 53, "same"), (7, 53, None)]
+    assert rows(predictions, "p_rise p_fall p_same") == [pytest.approx((0.25, 0.5, 0.25))] * 3
+
+
 def test_dropout_ranks_idle_managers_first_without_seeing_past_the_cutoff(spark):
     results = read_table(spark, data_folder("sf0.01"), "manager_gameweeks")
     forecast = manager_behaviour.dropout_forecast(results)

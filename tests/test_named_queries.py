@@ -16,14 +16,14 @@ from touchline.operators import components, skew
 from touchline.operators.skew import ROWS_PER_SALT_SETTING
 from touchline.plans import catalogue, sql
 from touchline.session import changed_setting
-from touchline.sources.schemas import TABLES
+from touchline.sources.schemas import OPTIONAL_TABLES, TABLES
 
 QUERIES = catalogue()
 
 # Columns that identify a row or are always filled, and the tables in which whole rows may repeat.
 ALWAYS_FILLED = """
     snapshot_id season_id competition_id start_year captured_at endpoint attempt fetched_at stored_at
-    id ord short_name team_h team_a fixture_id gw player_id manager_id slot
+    id ord short_name team_h team_a fixture_id gw player_id manager_id slot next_gw bank free_transfers purchase_price
 """.split()
 MAY_REPEAT = {
     "payloads": ["endpoint", "attempt"],
@@ -31,6 +31,8 @@ MAY_REPEAT = {
     "managers": ["manager_id"],
     "manager_gameweeks": ["manager_id", "gw", "fetched_at"],
     "picks": ["manager_id", "gw", "slot"],
+    "wallets": ["manager_id"],
+    "holdings": ["manager_id", "player_id"],
 }
 
 
@@ -38,7 +40,7 @@ MAY_REPEAT = {
 def damaged(tmp_path_factory) -> str:
     """The smallest sample with values blanked, rows repeated and everything shuffled, for the test."""
     folder, random = tmp_path_factory.mktemp("damaged"), np.random.default_rng(7)
-    for name in TABLES:
+    for name in TABLES | OPTIONAL_TABLES:
         rows = pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")
         if name in MAY_REPEAT:
             rows = rows.filter(~rows.select(["snapshot_id", *MAY_REPEAT[name]]).to_pandas().duplicated().to_numpy())
@@ -54,7 +56,7 @@ def damaged(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
+    for name in TABLES | OPTIONAL_TABLES:
         schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)

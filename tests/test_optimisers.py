@@ -7,14 +7,11 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import at, data_folder, grid, rows, squad, table
+from tests.support import data_folder, grid, rows, table
 from touchline.models import transfer_search
 from touchline.models.best_squad import best_squad
-from touchline.models.transfer_plan import points_outlook, transfer_plan
-from touchline.operators.calendar import next_gameweek
-from touchline.operators.players import gameweek_points
+from touchline.models.transfer_plan import transfer_plan
 from touchline.rules import BUDGET, SQUAD_PLACES
 from touchline.sources.tables import read_tables
 
@@ -106,164 +103,121 @@ def test_plans_gain_nearly_as_much_as_the_best_possible_plan():
         search_pool = transfer_search.Pool.of(pa.Table.from_pylist(pool))
         plan = transfer_search.best_plans(search_pool, np.arange(15)[None], np.array([wealth]), np.array([1]))
         net, unchanged, best = (plan.points - plan.costs).sum(), scores[:, 0].sum(), ahead[1][0]
-        assert unchanged - 1e-9 <= net <= best + 1e-9
+        assert max(unchanged, 0.95 * best) - 1e-9 <= net <= best + 1e-9
         planned, possible = planned + net - unchanged, possible + best - unchanged
     assert planned >= 0.85 * possible
 
 
-def test_a_plan_sells_an_injured_and_an_unlisted_player_and_stops_with_the_season():
-    listed = [{"id": id, "element_type": kind, "team": id, "now_cost": 50} for id, kind in enumerate([*PLACE_TYPES, 4])]
-    listed[14]["status"] = "i"
-    history = [{"player_id": id, "gw": 1, "total_points": 11 if id == 15 else 2} for id in range(16)]
-    matches = [{"id": 100 * gw + id, "event": gw, "team_h": id, "team_a": id + 8} for gw in (2, 3) for id in range(8)]
-    plan = transfer_plan(
-        table("picks", squad(1, range(15)) + squad(2, [*range(14), 99]) + squad(3, range(15), snapshot_id=2)),
-        table("players", listed),
-        table("appearances", [*history, {"player_id": 0, "gw": 2, "total_points": 99}]),
-        table("fixtures", matches),
-        table("gameweeks", grid("id is_next", (1, False), (2, True), (3, False))),
-        table("manager_gameweeks", [{"manager_id": 1, "gw": 1, "transfers": 1, "fetched_at": at(0)}]),
-    )
-    assert rows(plan.drop("snapshot_id")) == [
-        (1, 2, "14", "15", 15, 30.0, 0, 24.0, 250),
-        (1, 3, "", "", 15, 30.0, 0, 24.0, 250),
-        (2, 2, "99", "15", 15, 30.0, 0, 24.0, 250),
-        (2, 3, "", "", 15, 30.0, 0, 24.0, 250),
-    ]
+def pool_of(*extra):
+    """A legal squad of players who cost 50, then ``extra`` ones as type and price. Each has a team of their own."""
+    terms = [*((kind, 50) for kind in PLACE_TYPES), *extra]
+    return [{"id": id, "element_type": kind, "team": id, "now_cost": price} for id, (kind, price) in enumerate(terms)]
+
+
+def bought_at(manager_id, player_ids=range(15), price=50):
+    return [{"manager_id": manager_id, "player_id": id, "purchase_price": price} for id in player_ids]
 
 
-def one_week_plan(listed, points, picks, wallets, holdings=()):
-    """Plans for a last gameweek in which every player has a match, and a forecast of (``points`` + 4) / 3."""
+def one_week_plan(listed, points, wallets, holdings):
+    """Plans for a last gameweek in which every player has a match, and a forecast of ``points`` or else 2."""
     return transfer_plan(
-        table("picks", picks),
+        table("wallets", [{"next_gw": 2, "bank": 0, "free_transfers": 1, **wallet} for wallet in wallets] * 2),
+        table("holdings", holdings * 2),
         table("players", listed),
-        table("appearances", [{"player_id": id, "gw": 1, "total_points": made} for id, made in points.items()]),
+        table("appearances", [{"player_id": id, "gw": 1, "total_points": points.get(id, 2)} for id in range(20)]),
         table("fixtures", [{"id": id, "event": 2, "team_h": id, "team_a": id + 10} for id in range(10)]),
-        table("gameweeks", grid("id is_next", (1, False), (2, True))),
-        table("manager_gameweeks"),
-        table("wallets", [{"next_gw": 2, **wallet} for wallet in wallets]),
-        table("holdings", holdings),
+        table("gameweeks", [{"id": 1}, {"id": 2}]),
     )
 
 
-def test_a_plan_downgrades_one_place_to_afford_a_star_in_another():
-    types, prices = [*PLACE_TYPES, 2, 4], [50] * 15 + [30, 70]
-    listed = [{"id": id, "element_type": types[id], "team": id, "now_cost": prices[id]} for id in range(17)]
-    wallets = grid("manager_id bank free_transfers", (1, 0, 2), (2, 0, 1), (3, 20, 1))
-    picks = [pick for manager in (1, 2, 3) for pick in squad(manager, range(15))]
-    assert rows(one_week_plan(listed, {15: -1, 16: 26}, picks, wallets).drop("snapshot_id", "gw")) == [
-        (1, "2,12", "15,16", 16, 40.0, 0, 24.0, 0),
-        (2, "2,12", "15,16", 16, 40.0, 4, 24.0, 0),
-        (3, "12", "16", 16, 40.0, 0, 24.0, 0),
+def moves(planned, columns):
+    """Each manager with the players who left or joined the squad 0 to 14, and further ``columns``."""
+    return [
+        (manager, sorted(set(map(int, ids.split(","))) ^ set(range(15))), *others)
+        for manager, ids, *others in rows(planned.plans, f"manager_id player_ids {columns}")
     ]
 
 
-def test_players_who_fit_no_place_are_kept_until_they_are_sold():
-    listed = [{"id": id, "element_type": kind, "team": id, "now_cost": 50} for id, kind in enumerate([*PLACE_TYPES, 2])]
-    six_defenders, seventeen, unlisted_keeper = [*range(14), 15], [*range(16), 99], [99, *range(1, 15)]
-    picks = squad(1, six_defenders) + squad(2, seventeen) + squad(3, unlisted_keeper) + squad(4, range(14))
-    wallets = [{"manager_id": manager, "bank": 0, "free_transfers": 1} for manager in (1, 2, 3)]
-    assert rows(one_week_plan(listed, {14: 8}, picks, wallets), "manager_id players_out players_in bank") == [
-        (1, "15", "14", 0),
-        (2, "15,99", "", 50),
-        (3, "", "", 0),
-        (4, "", "14", 250),
+def test_a_plan_downgrades_one_place_to_afford_a_star_in_another():
+    wallets = grid("manager_id bank free_transfers", (1, 0, 2), (2, 0, 1), (3, 20, 1))
+    holdings = [holding for manager in (1, 2, 3) for holding in bought_at(manager)]
+    planned = one_week_plan(pool_of((2, 30), (4, 70)), {15: 1, 16: 10}, wallets, holdings)
+    assert moves(planned, "captain_id transfers transfers_cost bank forecast_points hold_points") == [
+        (1, [2, 12, 15, 16], 16, 2, 0, 0, 40.0, 24.0),
+        (2, [2, 12, 15, 16], 16, 2, 4, 0, 40.0, 24.0),
+        (3, [12, 16], 16, 1, 0, 0, 40.0, 24.0),
     ]
 
 
-def bought_at(manager_id, player_ids, price):
-    return [{"manager_id": manager_id, "player_id": id, "purchase_price": price} for id in player_ids]
-
-
 def test_a_seller_keeps_half_of_a_rise_and_bears_all_of_a_fall():
-    types, prices = [*PLACE_TYPES, 4], [50] * 15 + [60]
-    listed = [{"id": id, "element_type": types[id], "team": id, "now_cost": prices[id]} for id in range(16)]
     paid = {1: 50, 2: 58, 3: 45, 4: 43}
-    holdings = [holding for manager, price in paid.items() for holding in bought_at(manager, range(15), price)]
-    wallets = [{"manager_id": manager, "bank": 13, "free_transfers": 1} for manager in paid]
-    plan = one_week_plan(listed, {15: 26}, [], wallets, holdings * 2)
-    assert rows(plan, "manager_id players_out players_in bank") == [
-        (1, "12", "15", 3),
-        (2, "12", "15", 3),
-        (3, "12", "15", 0),
-        (4, "", "", 13),
-    ]
-
-
-def test_holdings_replace_the_last_picks_unless_they_are_cut_shorter():
-    listed = [{"id": id, "element_type": kind, "team": id, "now_cost": 50} for id, kind in enumerate(PLACE_TYPES)]
-    picks = squad(1, range(9)) + squad(2, range(15)) + squad(3, [*range(14), 99]) + squad(4, range(14))
-    holdings = bought_at(1, range(15), 50) + bought_at(2, range(9), 50) + bought_at(3, range(15), 50)
-    plan = one_week_plan(listed, {14: 8}, picks, [], holdings)
-    assert rows(plan, "manager_id players_out players_in") == [(1, "", ""), (2, "", ""), (3, "", ""), (4, "", "14")]
-
-
-@pytest.mark.parametrize("with_holdings", [False, True])
-def test_every_managers_plan_can_be_carried_out_from_the_raw_tables(spark, with_holdings):
-    names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks", "wallets", "holdings")
-    *tables, holdings = read_tables(spark, data_folder("sf0.01"), *names)
-    inputs = [*tables, holdings] if with_holdings else tables
-    plans = rows(transfer_plan(*inputs))
-    assert rows(transfer_plan(*inputs, managers_per_shard=7)) == [pytest.approx(week) for week in plans]
-
+    holdings = [holding for manager, price in paid.items() for holding in bought_at(manager, price=price)]
+    planned = one_week_plan(pool_of((4, 60)), {15: 10}, [{"manager_id": id, "bank": 13} for id in paid], holdings)
+    assert moves(planned, "bank") == [(1, [12, 15], 3), (2, [12, 15], 3), (3, [12, 15], 0), (4, [], 13)]
+
+
+def test_players_without_a_team_or_a_price_are_not_traded_and_a_full_team_takes_no_newcomer():
+    listed = pool_of((4, 50), (3, None), (3, 50), (3, 50))
+    listed[12]["team"] = listed[13]["now_cost"] = listed[17]["team"] = None
+    for id in (0, 1, 2, 7, 18):
+        listed[id]["team"] = 0
+    planned = one_week_plan(listed, {13: 0, 15: 9, 16: 20, 17: 20, 18: 20}, [{"manager_id": 1}], bought_at(1))
+    assert moves(planned, "captain_id") == [(1, [14, 15], 15)]
+
+
+def test_wallets_that_cannot_be_planned_are_listed_with_their_reason():
+    squads = {1: range(15), 3: [99, *range(1, 15)], 4: range(14), 5: [*range(14), 15], 6: range(15)}
+    holdings = [holding for manager, ids in squads.items() for holding in bought_at(manager, ids)]
+    wallets = [*({"manager_id": id} for id in range(1, 6)), {"manager_id": 6, "next_gw": 3}]
+    planned = one_week_plan(pool_of((2, 50)), {}, wallets, holdings + bought_at(7))
+    assert moves(planned, "gw") == [(1, [], 2)]
+    reasons = ["no_holdings", "unknown_player", "wrong_shape", "wrong_shape", "no_gameweeks"]
+    assert rows(planned.left_out, "manager_id reason") == list(enumerate(reasons, start=2))
+
+
+def test_every_managers_plan_can_be_carried_out_from_the_raw_tables(spark):
+    names = ("wallets", "holdings", "players", "appearances", "fixtures", "gameweeks")
+    tables = read_tables(spark, data_folder("sf0.01"), *names)
+    plans = rows(transfer_plan(*tables).plans)
+    assert rows(transfer_plan(*tables, managers_per_shard=7).plans) == [pytest.approx(week) for week in plans]
+
+    wallets, holdings, players, appearances, fixtures, gameweeks = (own.toPandas().drop_duplicates() for own in tables)
+    listed = players.sort_values("ord").drop_duplicates(["snapshot_id", "id"], keep="last")
+    listed = {(player.snapshot_id, player.id): player for player in listed.itertuples()}
+    means = appearances.groupby(["snapshot_id", "player_id"]).total_points.mean().dropna().to_dict()
+    matches = Counter((f.snapshot_id, team, f.event) for f in fixtures.itertuples() for team in (f.team_h, f.team_a))
     purchases = defaultdict(dict)
-    for snapshot_id, manager_id, player_id, price in rows(holdings) if with_holdings else ():
+    for snapshot_id, manager_id, player_id, price in holdings.itertuples(index=False):
         purchases[snapshot_id, manager_id][player_id] = price
-    pool = {(player.snapshot_id, player.player_id): player for player in points_outlook(*tables[1:5], 5).collect()}
-    wallets = {wallet[:3]: wallet for wallet in tables[-1].collect()}
-    picks = tables[0].join(next_gameweek(tables[4]), "snapshot_id").where("gw < next_gw").toPandas()
-    by_manager = picks.groupby(["snapshot_id", "manager_id"])
-    last_picks = {manager: set(own.player_id[own.gw == own.gw.max()]) for manager, own in by_manager}
-    running = {snapshot_id for snapshot_id, _ in pool}
-    assert {week[:2] for week in plans} == {*last_picks, *(manager for manager in purchases if manager[0] in running)}
-    for (snapshot_id, manager_id), weeks in groupby(plans, key=lambda week: week[:2]):
-        paid, picked = purchases[snapshot_id, manager_id], last_picks.get((snapshot_id, manager_id), set())
-
-        def listed(ids):
-            return [pool[snapshot_id, id] for id in ids if (snapshot_id, id) in pool]
-
-        def worth(ids):
-            today = {player.player_id: player.now_cost or 0 for player in listed(ids)}
-            return sum(price - (max(price - paid.get(id, price), 0) + 1) // 2 for id, price in today.items())
-
-        weeks = list(weeks)
-        assert sum(points - cost - unchanged for *_, points, cost, unchanged, _ in weeks) >= -1e-9
-        held, wallet = set(paid) if len(paid) >= min(len(picked), 15) else picked, wallets.get(weeks[0][:3])
-        wealth = worth(held) + wallet.bank if wallet else max(BUDGET, worth(held))
-        for index, (*_, sold, bought, captain, points, cost, _, bank) in enumerate(weeks):
-            sold, bought = ({int(id) for id in ids.split(",") if id} for ids in (sold, bought))
-            assert sold <= held and not bought & held
-            held, paid = held - sold | bought, {id: price for id, price in paid.items() if id in held - sold}
-            assert len(held) <= 15 and captain in held
-            assert 0 <= bank == wealth - worth(held)
-            assert 4 * (len(bought) - 2) <= cost <= 4 * max(len(bought) - 1, 0)
-            forecasts, types = [p.forecast[index] for p in listed(held)], [p.element_type for p in listed(held)]
-            for player in (pool[snapshot_id, id] for id in bought):
-                assert Counter(p.team_id for p in listed(held))[player.team_id] <= 3 and player.now_cost > 0
-            # Only a squad of the legal shape has a best eleven to compare with.
-            if Counter(types) == SQUAD_PLACES:
-                assert pool[snapshot_id, captain].forecast[index] == max(forecasts)
-                assert points == pytest.approx(best_lineup(forecasts, types))
-
-
-def test_plans_made_five_gameweeks_ago_would_have_paid_off(spark):
-    names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks")
-    picks, players, appearances, fixtures, gameweeks, results = read_tables(spark, data_folder("sf0.01"), *names)
-    then = appearances.groupBy("snapshot_id").agg((F.max("gw") - 4).alias("rewound"))
-    rewound = gameweeks.join(then, "snapshot_id").withColumn("is_next", F.expr("id = rewound"))
-    unplayed, all_fit = fixtures.withColumn("finished", F.lit(False)), players.withColumn("status", F.lit("a"))
-    scored = {(snapshot_id, id, gw): points for snapshot_id, id, gw, points in rows(gameweek_points(appearances))}
-
-    outlook = rows(points_outlook(all_fit, appearances, unplayed, rewound, 5), "snapshot_id player_id gws forecast")
-    forecast, actual = np.transpose(
-        [(points, scored.get((*player, gw), 0)) for *player, gws, ahead in outlook for gw, points in zip(gws, ahead)]
-    )
-    assert np.mean((forecast - actual) ** 2) < actual.var()
-
-    plans = transfer_plan(picks, all_fit, appearances, unplayed, rewound, results)
-
-    def mean_points(column):
-        moves = rows(plans.where(f"{column} <> ''"), f"snapshot_id gw {column}")
-        return np.mean([scored.get((snapshot, int(id), gw), 0) for snapshot, gw, ids in moves for id in ids.split(",")])
-
-    assert mean_points("players_in") > mean_points("players_out") + 1
+    planned = {manager: list(weeks) for manager, weeks in groupby(plans, key=lambda week: week[:2])}
+    assert len(planned) > len(wallets) / 2
+
+    for snapshot_id, manager_id, next_gw, bank, free in wallets.itertuples(index=False):
+        paid, weeks = purchases[snapshot_id, manager_id], planned.pop((snapshot_id, manager_id), [])
+
+        def field(name, ids):
+            return [getattr(listed.get((snapshot_id, id)), name, None) for id in ids]
+
+        def forecasts(ids, gw):
+            counts = [matches[snapshot_id, team, gw] for team in field("team", ids)]
+            return [means.get((snapshot_id, id), 0) * count for id, count in zip(ids, counts)]
+
+        first, season = list(paid), set(gameweeks.id[gameweeks.snapshot_id == snapshot_id])
+        legal = Counter(field("element_type", first)) == SQUAD_PLACES
+        assert [week[2] for week in weeks] == [gw for gw in range(next_gw, next_gw + 5) if legal and gw in season]
+        assert sum(points - cost - unchanged for *_, cost, _, points, unchanged in weeks) >= -1e-9
+        for _, _, gw, spelled, captain, transfers, cost, left, points, unchanged in weeks:
+            held = list(map(int, spelled.split(",")))
+            assert held == sorted(set(held)) and Counter(field("element_type", held)) == SQUAD_PLACES
+            sold, bought = list(paid.keys() - held), list(held - paid.keys())
+            assert np.isfinite(field("team", sold + bought)).all()
+            assert all(field("team", held).count(team) <= 3 for team in field("team", bought))
+            bank += sum(min(price, (price + paid.pop(id)) // 2) for id, price in zip(sold, field("now_cost", sold)))
+            paid |= dict(zip(bought, field("now_cost", bought)))
+            bank -= sum(field("now_cost", bought))
+            assert (transfers, cost) == (len(bought), 4 * max(len(bought) - free, 0)) and left == bank >= 0
+            free = min(2, max(free - transfers, 0) + 1)
+            assert captain in held and forecasts([captain], gw) == pytest.approx([max(forecasts(held, gw))])
+            scores = [best_lineup(forecasts(ids, gw), field("element_type", ids)) for ids in (held, first)]
+            assert [points, unchanged] == pytest.approx(scores)
+    assert not planned

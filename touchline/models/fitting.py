@@ -1,14 +1,18 @@
-"""Fit MLlib models and return them as column expressions, so that scoring stays in generated code."""
+"""Fit MLlib models and return them in forms that score rows without leaving the JVM."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import spread
+from touchline.session import run_together
 from touchline.storage import checkpoint
 
 RIDGE = 1e-4
@@ -16,6 +20,13 @@ RIDGE = 1e-4
 # Features of a logistic model are merged by default on a grid with this many steps per unit.
 GRID_STEPS = 10
 
+# No leaf of a tree holds less than this share of the examples, or fewer than so many.
+TREE_DEPTH = 7
+LEAF_SHARE = 0.001
+LEAF_EXAMPLES = 100
+# This much of each class's overall share is added to its chance, so that none is ever 0.
+TREE_SMOOTHING = 0.005
+
 
 class Forecast(NamedTuple):
     """A model's predictions for held-out rows, and one row of figures on how good they are."""
@@ -64,6 +75,51 @@ def fit_logistic(
     return [own / sum(odds) for own in odds]
 
 
+def fit_trees(
+    examples: DataFrame, features: Sequence[str], target: Column, chances: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the positive ``chances`` of the classes 0, 1, ... of ``target`` to any rows.
+
+    Each class gets a regression tree. MLlib's classifier would merge all leaves that agree on the likeliest
+    class, and so lose the chances of the rare ones. Equal examples are merged and put in a fixed order first,
+    so the trees do not depend on how they lay.
+    """
+    cells = examples.groupBy(_as_array(features).alias("features"), target.cast("double").alias("label")).count()
+    prior = _prior(examples, len(features), len(chances)).withColumn("count", F.lit(1))
+    cells = checkpoint(spread(cells.dropna().unionByName(prior), "features").sortWithinPartitions(*cells.columns))
+    is_class = {name: (F.col("label") == label).cast("double") for label, name in enumerate(chances)}
+    sizes = cells.agg(*[F.sum(F.col("count") * own) for own in is_class.values()]).first()
+    least_share = min(max(LEAF_SHARE, LEAF_EXAMPLES / sum(sizes)), 0.49)
+    options = {"maxDepth": TREE_DEPTH, "maxBins": 64, "minWeightFractionPerNode": least_share, "seed": 0}
+
+    def fit(name: str) -> Transformer:
+        learner = DecisionTreeRegressor(weightCol="count", predictionCol=name, **options)
+        return learner.fit(_with_vectors(cells.withColumn("label", is_class[name])))
+
+    trees = PipelineModel(run_together(examples.sparkSession, [partial(fit, name) for name in chances]))
+    odds = {name: F.col(name) + TREE_SMOOTHING * size / sum(sizes) for name, size in zip(chances, sizes)}
+
+    def with_chances(rows: DataFrame) -> DataFrame:
+        predicted = trees.transform(_with_vectors(rows.withColumn("features", _as_array(features))))
+        return predicted.select(*rows.columns, *[(own / sum(odds.values())).alias(name) for name, own in odds.items()])
+
+    return with_chances
+
+
+def log_losses(scored: DataFrame, target: Column, held_out: Column, chances: Sequence[str]) -> DataFrame:
+    """The held-out log loss of the ``chances`` of each class, beside that of always giving the training shares."""
+
+    def share(rows: Column, label: int) -> Column:
+        return F.avg(F.when(rows, (target == label).cast("int")))
+
+    baseline = sum(-share(held_out, label) * F.log(share(~held_out, label)) for label in range(len(chances)))
+    return scored.agg(
+        F.count(F.when(held_out, target)).alias("scored_rows"),
+        F.avg(F.when(held_out, -F.log(F.get(F.array(*chances), target)))).alias("log_loss"),
+        baseline.alias("baseline_log_loss"),
+    )
+
+
 def _prior(like: DataFrame, width: int, labels: int) -> DataFrame:
     """One featureless example per label, which keeps a fit defined when data is scarce or one-sided."""
     each_label = like.sparkSession.range(labels, numPartitions=1)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named, or_zero
-from touchline.models.fitting import Forecast, fit_logistic
+from touchline.models.fitting import Forecast, fit_logistic, log_losses
 from touchline.operators.matches import TEAM_KEY, scored_fixtures, team_matches
 from touchline.operators.selection import from_last_capture
 from touchline.storage import checkpoint
@@ -24,15 +24,7 @@ def outcome_forecast(fixtures: DataFrame, snapshots: DataFrame) -> Forecast:
     held_out, outcome = F.col("held_out"), F.col("outcome")
     chances = fit_logistic(examples.where(~held_out), ["ease_edge", "form_edge"], outcome, classes=len(OUTCOMES))
     scored = examples.withColumns(dict(zip(OUTCOMES.values(), chances)))
-
-    def share(rows: Column, index: int) -> Column:
-        return F.avg(F.when(rows, (outcome == index).cast("int")))
-
-    quality = scored.agg(
-        F.count_if(held_out).alias("scored_rows"),
-        F.avg(F.when(held_out, -F.log(F.get(F.array(*OUTCOMES.values()), outcome)))).alias("log_loss"),
-        sum(-share(held_out, index) * F.log(share(~held_out, index)) for index in range(3)).alias("baseline_log_loss"),
-    )
+    quality = log_losses(scored, outcome, held_out, list(OUTCOMES.values()))
     actual = F.get(F.lit(list(OUTCOMES)), outcome).alias("actual")
     return Forecast(scored.where(held_out).select("snapshot_id", "ord", "event", actual, *OUTCOMES.values()), quality)
 

@@ -1,235 +1,152 @@
 """Plan every manager's transfers and captains for the coming gameweeks.
 
-Spark forecasts each player's points per gameweek and finds each manager's last squad. Managers are
-then split into shards of bounded size, and each shard is planned with array arithmetic against its
+Spark forecasts each player's points per gameweek and checks each wallet's squad. Managers are then
+split into shards of bounded size, and each shard is planned with array arithmetic against its
 snapshot's player pool.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.functions.columns import array_total, lookup, named, or_zero
-from touchline.models.transfer_search import VACANT, Pool, best_plans, lineup_points
-from touchline.operators.calendar import next_gameweek
-from touchline.operators.matches import TEAM_KEY
+from touchline.functions.columns import array_count, named, or_zero
+from touchline.models.transfer_search import PLACE_TYPES, Pool, best_plans, lineup_points
+from touchline.operators.matches import TEAM_KEY, team_matches
 from touchline.operators.players import PLAYER_KEY
-from touchline.operators.schedule import coming_matches
-from touchline.operators.selection import distinct_appearances, latest, listed_players
-from touchline.operators.skew import Salts, each_shard, shard_counts, sharded, spread_groups
-from touchline.operators.squads import MANAGER_KEY, player_sets
-from touchline.rules import BUDGET, MOST_FREE_TRANSFERS, SQUAD_PLACES, SQUAD_SIZE, selling_price
+from touchline.operators.selection import distinct_appearances, listed_players
+from touchline.operators.skew import each_shard, lookup_join, shard_counts, sharded, spread_groups
+from touchline.operators.squads import MANAGER_KEY
 from touchline.storage import checkpoint
 
 MANAGERS_PER_SHARD = 100
 
-# A match counts this much less with each gameweek of age, beside two matches of typical points.
-DECAY = 0.85
-PRIOR_MATCHES = 2
-TYPICAL_POINTS = 2.0
-
-# Each step of difficulty away from the middle changes a player's points by this share.
-MIDDLE_DIFFICULTY = 3
-DIFFICULTY_EFFECT = 0.1
-
-# The chance that a doubtful, injured or banned player misses the next gameweek. It halves weekly.
-ABSENCE = {"d": 0.5, "i": 1.0, "s": 1.0}
-
+_HORIZON = ["snapshot_id", "next_gw"]
 _PLAN = pa.schema(
     {
         "snapshot_id": pa.int64(),
         "manager_id": pa.int64(),
         "gw": pa.int64(),
-        "players_out": pa.string(),
-        "players_in": pa.string(),
+        "player_ids": pa.list_(pa.int64()),
         "captain_id": pa.int64(),
-        "forecast_points": pa.float64(),
-        "transfer_cost": pa.int64(),
-        "unchanged_points": pa.float64(),
+        "transfers": pa.int32(),
+        "transfers_cost": pa.int32(),
         "bank": pa.int64(),
+        "forecast_points": pa.float64(),
+        "hold_points": pa.float64(),
     }
 )
 
 
+class Planned(NamedTuple):
+    """The ``plans``, and the wallets that are ``left_out`` with their ``reason``."""
+
+    plans: DataFrame
+    left_out: DataFrame
+
+
 def transfer_plan(
-    picks: DataFrame,
+    wallets: DataFrame,
+    holdings: DataFrame,
     players: DataFrame,
     appearances: DataFrame,
     fixtures: DataFrame,
     gameweeks: DataFrame,
-    manager_gameweeks: DataFrame,
-    wallets: DataFrame | None = None,
-    holdings: DataFrame | None = None,
     weeks: int = 5,
     managers_per_shard: int = MANAGERS_PER_SHARD,
-) -> DataFrame:
-    """One row per manager and coming gameweek: whom to sell, buy and captain, and what that should score.
+) -> Planned:
+    """One row per wallet and listed gameweek among the ``weeks`` from its ``next_gw``: the squad after that week's moves.
 
-    ``forecast_points`` is for the best eleven with its captain, before ``transfer_cost``, and
-    ``unchanged_points`` the same for the squad left as it is. Over all weeks a plan never forecasts
-    less than that after costs. It is a good plan rather than a proven best one.
+    A transfer swaps two players of one type, both with a known team and price. It must leave money in the
+    ``bank`` and at most three players of the newcomer's team. A seller keeps half of a price rise, rounded
+    down, and bears all of a fall. Transfers beyond the free ones cost points.
 
-    A manager starts with the players in ``holdings``, who sell by ``rules.selling_price``. Where holdings
-    are missing, or cut shorter than the last squad in ``picks``, that squad stands in. A player whose
-    purchase price is unknown sells at today's price.
+    ``forecast_points`` is for the best eleven with its captain, before ``transfers_cost``, and ``hold_points``
+    the same without any transfer. Over all weeks a plan never forecasts less than that after costs. It is
+    a good plan rather than a proven best one.
 
-    Money and free transfers come from ``wallets``. A manager without one is taken to have what the
-    squad leaves of the starting budget, and two free transfers after a week without any.
-
-    Every held player stays until ``players_out`` names them. One who is unlisted, has no valid type or
-    exceeds a type's quota holds an open place with a forecast of 0; beyond fifteen, such players are
-    sold at once. The plan may fill places that stay open. Seasons without a next gameweek give no rows.
+    A wallet is left out if it has 'no_holdings', an 'unknown_player' (unlisted or without a valid type), the
+    'wrong_shape' for a squad, or 'no_gameweeks' to plan.
     """
-    pool = checkpoint(points_outlook(players, appearances, fixtures, gameweeks, weeks))
-    managers = checkpoint(_starting_positions(picks, manager_gameweeks, gameweeks, wallets, holdings))
-    counts = shard_counts(managers, managers_per_shard)
+    listed = checkpoint(listed_players(players).selectExpr(*PLAYER_KEY, "team AS team_id", "element_type", "now_cost"))
+    horizons = checkpoint(_horizons(wallets, gameweeks, weeks))
+    positions = checkpoint(_positions(wallets, holdings, listed, horizons))
+    managers = positions.where("reason IS NULL")
+    counts, pool = shard_counts(managers, managers_per_shard), _pool(listed, appearances, fixtures, horizons)
     pools = pool.join(counts, "snapshot_id").select(*pool.columns, each_shard(F.col("shards")).alias("shard"))
-    shards = spread_groups(sharded(managers, counts), "snapshot_id", "shard")
-    with_pools = shards.cogroup(spread_groups(pools, "snapshot_id", "shard"))
-    return with_pools.applyInArrow(_plan_shard, from_arrow_schema(_PLAN))
-
-
-def points_outlook(
-    players: DataFrame, appearances: DataFrame, fixtures: DataFrame, gameweeks: DataFrame, weeks: int
-) -> DataFrame:
-    """Each listed player, with a ``forecast`` for each of the coming gameweeks ``gws``."""
-    coming = next_gameweek(gameweeks)
-    horizons = (
-        gameweeks.join(coming, "snapshot_id")
-        .where((F.col("id") - F.col("next_gw")).between(0, weeks - 1))
-        .groupBy("snapshot_id")
-        .agg(F.sort_array(F.collect_set("id")).alias("gws"))
-    )
-    recency = F.pow(F.lit(DECAY), F.col("next_gw") - F.col("gw") - 1)
-    rate = (F.sum(recency * F.col("total_points")) + PRIOR_MATCHES * TYPICAL_POINTS) / (F.sum(recency) + PRIOR_MATCHES)
-    rates = (
-        distinct_appearances(appearances.join(coming, "snapshot_id").where("gw < next_gw AND total_points IS NOT NULL"))
-        .groupBy(*PLAYER_KEY)
-        .agg(rate.alias("rate"))
-    )
-    ease = 1 + DIFFICULTY_EFFECT * or_zero(MIDDLE_DIFFICULTY - F.col("difficulty"))
-    schedules = (
-        coming_matches(latest(fixtures, ["snapshot_id", "id"], "ord"), gameweeks, weeks)
-        .groupBy(*TEAM_KEY)
-        .agg(F.collect_list(F.struct("event", ease.alias("ease"))).alias("matches"))
-    )
-    absence = or_zero(lookup(ABSENCE, "status"))
-
-    def forecast(gw: Column, weeks_ahead: Column) -> Column:
-        matches = array_total("matches", lambda match: F.when(match["event"] == gw, match["ease"]), "double")
-        fit = 1 - absence * F.pow(F.lit(0.5), weeks_ahead)
-        return F.round(F.coalesce("rate", F.lit(TYPICAL_POINTS)) * matches * fit, 6)
-
-    return (
-        listed_players(players)
-        .withColumnRenamed("team", "team_id")
-        .join(rates, PLAYER_KEY, "left")
-        .join(schedules, TEAM_KEY, "left")
-        .join(horizons, "snapshot_id")
-        .withColumn("forecast", F.transform("gws", forecast))
-        .select(*PLAYER_KEY, "team_id", "element_type", "now_cost", "gws", "forecast")
+    shards = spread_groups(sharded(managers, counts), *_HORIZON, "shard")
+    with_pools = shards.cogroup(spread_groups(pools.toDF(*pools.columns), *_HORIZON, "shard"))
+    plans = with_pools.applyInArrow(_plan_shard, from_arrow_schema(_PLAN))
+    spelled = plans.withColumn("player_ids", F.array_join(F.sort_array("player_ids").cast("array<string>"), ","))
+    return Planned(spelled, positions.where("reason IS NOT NULL").select(*MANAGER_KEY, "reason"))
+
+
+def _horizons(wallets: DataFrame, gameweeks: DataFrame, weeks: int) -> DataFrame:
+    """The listed gameweeks ``gws`` to be planned from each ``next_gw`` that a wallet names."""
+    starts = wallets.select(*_HORIZON).distinct()
+    within = starts.join(gameweeks, "snapshot_id").where((F.col("id") - F.col("next_gw")).between(0, weeks - 1))
+    return within.groupBy(*_HORIZON).agg(F.sort_array(F.collect_set("id")).alias("gws"))
+
+
+def _positions(wallets: DataFrame, holdings: DataFrame, listed: DataFrame, horizons: DataFrame) -> DataFrame:
+    """Each wallet with its ``squad`` in order of type, what those players sell for, and any ``reason`` not to plan."""
+    price = F.col("now_cost").cast("bigint")
+    proceeds = or_zero(F.least(price, F.floor((price + F.col("purchase_price")) / 2)))
+    squad = F.sort_array(F.collect_set(F.struct("element_type", "player_id", proceeds.alias("proceeds"))))
+    squads = lookup_join(holdings, listed, PLAYER_KEY, "left").groupBy(*MANAGER_KEY).agg(squad.alias("squad"))
+    types, legal = F.col("squad.element_type"), F.lit(PLACE_TYPES.tolist())
+    reason = (
+        F.when(F.isnull("squad"), "no_holdings")
+        .when(F.size(F.array_except(types, legal)) > 0, "unknown_player")
+        .when(types != legal, "wrong_shape")
+        .when(F.isnull("gws"), "no_gameweeks")
     )
+    positions = lookup_join(wallets.distinct().join(squads, MANAGER_KEY, "left"), horizons, _HORIZON, "left")
+    return positions.withColumn("reason", reason).drop("gws")
 
 
-def _starting_positions(
-    picks: DataFrame,
-    manager_gameweeks: DataFrame,
-    gameweeks: DataFrame,
-    wallets: DataFrame | None,
-    holdings: DataFrame | None,
-) -> DataFrame:
-    """Each manager's ``players`` and ``free`` transfers and, as far as they are known, ``bank`` and ``purchases``."""
-    salts = Salts(picks)
-
-    def with_next(rows: DataFrame) -> DataFrame:
-        return salts.join(rows, next_gameweek(gameweeks), ["snapshot_id"])
-
-    positions = latest(with_next(player_sets(picks)).where("gw < next_gw"), MANAGER_KEY, "gw")
-    players, purchases = F.col("players"), F.lit(None).cast("array<struct<player_id: bigint, purchase_price: int>>")
-    if holdings is not None:
-        bought = F.sort_array(F.collect_set(F.struct("player_id", "purchase_price"))).alias("purchases")
-        owned = with_next(holdings.dropna().groupBy(*MANAGER_KEY).agg(bought))
-        positions, purchases = positions.join(owned, [*MANAGER_KEY, "next_gw"], "full"), F.col("purchases")
-        held = F.array_distinct(purchases["player_id"])
-        cut_short = F.array_size(held) < F.least(F.array_size(players), F.lit(SQUAD_SIZE))
-        players = F.coalesce(F.when(cut_short, players), held, players)
-
-    last_results = latest(with_next(manager_gameweeks).where("gw < next_gw"), MANAGER_KEY, "gw", "fetched_at")
-    positions = positions.join(last_results.select(*MANAGER_KEY, "transfers"), MANAGER_KEY, "left")
-    free, bank = F.when(F.col("transfers") == 0, MOST_FREE_TRANSFERS).otherwise(1), F.lit(None).cast("int")
-    if wallets is not None:
-        positions = positions.join(wallets.distinct(), [*MANAGER_KEY, "next_gw"], "left")
-        free, bank = F.coalesce("free_transfers", free), F.col("bank")
-    return positions.select(*MANAGER_KEY, *named(players=players, free=free, bank=bank, purchases=purchases))
+def _pool(listed: DataFrame, appearances: DataFrame, fixtures: DataFrame, horizons: DataFrame) -> DataFrame:
+    """Each player's ``forecast`` for the ``gws`` of each horizon: their mean points times their team's matches."""
+    means = distinct_appearances(appearances).groupBy(*PLAYER_KEY).agg(F.avg("total_points").alias("mean"))
+    schedules = team_matches(fixtures).groupBy(*TEAM_KEY).agg(F.collect_list("event").alias("events"))
+
+    def forecast(gw: Column) -> Column:
+        return or_zero(F.col("mean") * array_count("events", lambda event: event == gw))
+
+    tradable = F.isnotnull("team_id") & F.isnotnull("now_cost")
+    terms = named(
+        element_type=or_zero(F.when(tradable, F.col("element_type"))),
+        now_cost=or_zero("now_cost"),
+        forecast=F.transform("gws", forecast),
+    )
+    known = listed.join(horizons, "snapshot_id").join(means, PLAYER_KEY, "left").join(schedules, TEAM_KEY, "left")
+    return checkpoint(known.select(*_HORIZON, "gws", "player_id", "team_id", *terms))
 
 
 def _plan_shard(positions: pa.Table, players: pa.Table) -> pa.Table:
-    if not len(positions) or not len(players):
+    if not len(positions):
         return _PLAN.empty_table()
-    managers, gws = positions.to_pylist(), players["gws"][0].as_py()
-    seating = _Seating(players.sort_by("player_id").to_pylist(), len(gws))
-    start = np.array([seating.seat(manager["players"]) for manager in managers])
-    sales = [seating.selling_prices(manager["players"], manager["purchases"] or []) for manager in managers]
-    wealth = np.array([_wealth(sum(own.values()), manager["bank"]) for own, manager in zip(sales, managers)])
-    pool, ids = Pool.of(pa.Table.from_pylist(seating.entries)), [entry["player_id"] for entry in seating.entries]
-    listed_prices = pool.prices.tolist()
-    prices = np.array([list(map(own.get, [*ids, None], listed_prices)) for own in sales])
-    plans = best_plans(pool, start, wealth, positions["free"].to_numpy(), prices)
-    figures = (plans.points, plans.costs, lineup_points(pool.forecast[start.T]), plans.banks)
-
-    rows = []
-    for index, manager in enumerate(managers):
-        held = set(manager["players"])
-        for week, gw in enumerate(gws):
-            squad = {ids[at]: pool.forecast[at, week] for at in plans.squads[index, week] if at != VACANT}
-            moves = [",".join(map(str, sorted(moved))) for moved in (held - squad.keys(), squad.keys() - held)]
-            captain = max(sorted(squad), key=squad.get)
-            key = (manager["snapshot_id"], manager["manager_id"], gw)
-            rows.append((*key, *moves, captain, *[figure.item(index, week) for figure in figures]))
-            held = set(squad)
-    return pa.table(list(zip(*rows)), schema=_PLAN)
-
-
-def _wealth(worth: int, bank: int | None) -> int:
-    """What selling a whole squad of this ``worth`` would leave in the bank."""
-    return max(worth, BUDGET) if bank is None else worth + bank
-
-
-class _Seating:
-    """Puts held players into the fifteen places, and keeps the pool ``entries`` that those refer to."""
-
-    def __init__(self, listed: list[dict], weeks: int):
-        self._listed = {player["player_id"]: player | {"number": number} for number, player in enumerate(listed)}
-        self._blank = {"element_type": 0, "team_id": None, "now_cost": 0, "forecast": [0.0] * weeks}
-        self.entries = list(map(self._entry, listed))
-
-    def seat(self, held: list[int]) -> list[int]:
-        """Pool numbers in order of type. The best of each type take its places, and the others what is left."""
-        listed = sorted(filter(None, map(self._listed.get, held)), key=lambda player: -sum(player["forecast"]))
-        places = []
-        for element_type, size in SQUAD_PLACES.items():
-            fitting = [player["number"] for player in listed if player["element_type"] == element_type]
-            places += (fitting + [VACANT] * size)[:size]
-        seated = {self.entries[number]["player_id"] for number in places if number != VACANT}
-        open_places = [place for place, number in enumerate(places) if number == VACANT]
-        for place, player_id in zip(open_places, sorted(set(held) - seated)):
-            known = self._listed.get(player_id, self._blank | {"player_id": player_id})
-            places[place] = len(self.entries)
-            self.entries.append(self._entry(known | {"element_type": 0, "forecast": self._blank["forecast"]}))
-        return places
-
-    def selling_prices(self, held: list[int], purchases: list[dict]) -> dict[int, int]:
-        """What each listed one of the ``held`` players would fetch. The others fetch nothing."""
-        paid = {purchase["player_id"]: max(purchase["purchase_price"], 0) for purchase in purchases}
-        listed = filter(None, map(self._listed.get, held))
-        today = {player["player_id"]: self.entries[player["number"]]["now_cost"] for player in listed}
-        return {player_id: selling_price(paid.get(player_id, price), price) for player_id, price in today.items()}
-
-    @staticmethod
-    def _entry(player: dict) -> dict:
-        price = max(player["now_cost"] or 0, 0)
-        on_sale = price and player["team_id"] is not None and player["element_type"] in SQUAD_PLACES
-        kept = {name: player[name] for name in ("player_id", "team_id", "forecast")}
-        return kept | {"now_cost": price, "element_type": player["element_type"] if on_sale else 0}
+    players = players.sort_by("player_id")
+    pool, ids, gws = Pool.of(players), players["player_id"].to_numpy(), players["gws"][0].as_py()
+    held, proceeds = _squad_fields(positions, "player_id", "proceeds")
+    start, prices = np.searchsorted(ids, held), np.tile(pool.prices, (len(positions), 1))
+    np.put_along_axis(prices, start, proceeds, axis=1)
+    bank, free = (positions[name].fill_null(0).to_numpy().astype(np.int64) for name in ("bank", "free_transfers"))
+    plans = best_plans(pool, start, bank + proceeds.sum(axis=1), np.maximum(free, 0), prices)
+
+    best_place = pool.forecast[plans.squads, np.arange(len(gws))[:, None]].argmax(axis=2, keepdims=True)
+    captains = ids[np.take_along_axis(plans.squads, best_place, axis=2)]
+    figures = (captains, plans.transfers, plans.costs, plans.banks, plans.points, lineup_points(pool.forecast[start.T]))
+    keys = [np.repeat(positions[name].to_numpy(), len(gws)) for name in MANAGER_KEY]
+    squads = list(ids[plans.squads].reshape(-1, len(PLACE_TYPES)))
+    return pa.table([*keys, gws * len(positions), squads, *map(np.ravel, figures)], schema=_PLAN)
+
+
+def _squad_fields(positions: pa.Table, *names: str) -> Iterator[np.ndarray]:
+    places = pc.list_flatten(positions["squad"])
+    return (pc.struct_field(places, name).to_numpy().reshape(len(positions), -1) for name in names)

@@ -11,6 +11,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from touchline.rules import (
     FEWEST_STARTERS,
@@ -23,23 +24,18 @@ from touchline.rules import (
     TRANSFER_COST,
 )
 
-VACANT = -1
-
 # A paid transfer could often wait a week and be free, so plans are made for several ideas of how
 # much one must gain, and each manager gets the best of them.
-PAID_TRANSFER_BARS = (np.inf, 2 * TRANSFER_COST, TRANSFER_COST)
+PAID_TRANSFER_BARS = (3 * TRANSFER_COST, 1.75 * TRANSFER_COST, TRANSFER_COST)
+
+PLACE_TYPES = np.repeat(list(SQUAD_PLACES), list(SQUAD_PLACES.values()))
 
 _NEGLIGIBLE = 1e-9
-_PLACE_TYPES = np.repeat(list(SQUAD_PLACES), list(SQUAD_PLACES.values()))
 
 
 class Pool(NamedTuple):
-    """A snapshot's players by number. The last entry is ``VACANT``: free, clubless and worth nothing.
+    """A snapshot's players by number. Those of type 0 can be neither bought nor sold."""
 
-    Entries of type 0 can be held and sold but not bought. Entries for one player share their ``identities``.
-    """
-
-    identities: np.ndarray
     types: np.ndarray
     teams: np.ndarray
     prices: np.ndarray
@@ -47,20 +43,29 @@ class Pool(NamedTuple):
 
     @classmethod
     def of(cls, players: pa.Table) -> Self:
-        who, teams = (np.unique(players[name], return_inverse=True)[1] + 1 for name in ("player_id", "team_id"))
-        columns = [np.append(values, 0) for values in (who, players["element_type"], teams, players["now_cost"])]
-        return cls(*columns, np.pad(np.stack(players["forecast"].to_numpy()), ((0, 1), (0, 0))))
+        columns = (players["element_type"], pc.rank(players["team_id"], tiebreaker="dense"), players["now_cost"])
+        return cls(*(np.array(column, np.int64) for column in columns), np.stack(players["forecast"].to_numpy()))
 
 
 class Plans(NamedTuple):
-    """By manager and week: the squad, its forecast points, the transfer costs and the money left."""
+    """By manager and week: the squad, its forecast points, the transfers made, their cost and the money left."""
 
     squads: np.ndarray
     points: np.ndarray
+    transfers: np.ndarray
     costs: np.ndarray
     banks: np.ndarray
 
 
+class _Accounts(NamedTuple):
+    """By manager, what holds throughout a week. ``prices`` and ``is_new`` (0 or 1) are also by pool number."""
+
+    wealth: np.ndarray
+    free: np.ndarray
+    prices: np.ndarray
+    is_new: np.ndarray
+
+
 def lineup_points(points: np.ndarray) -> np.ndarray:
     """The score of the best legal eleven with its captain; the first axis holds a squad's points.
 
@@ -68,7 +73,7 @@ def lineup_points(points: np.ndarray) -> np.ndarray:
     among those whom the formation can do without.
     """
     spare = {
-        element_type: _lowest(points[_PLACE_TYPES == element_type], SQUAD_PLACES[element_type] - fewest)
+        element_type: _lowest(points[PLACE_TYPES == element_type], SQUAD_PLACES[element_type] - fewest)
         for element_type, fewest in FEWEST_STARTERS.items()
     }
     goalkeepers = spare.pop(GOALKEEPER)
@@ -104,54 +109,58 @@ def best_plans(
 def _plan(
     pool: Pool, squads: np.ndarray, wealth: np.ndarray, free: np.ndarray, prices: np.ndarray, bar: float
 ) -> Plans:
-    weeks = []
+    weeks, rows = [], np.arange(len(squads))[:, None]
     for week in range(pool.forecast.shape[1]):
-        before, squads = pool.identities[squads], squads.copy()
-        trading, made = np.arange(len(squads)), np.zeros(len(squads), int)
+        is_new, squads = np.ones(prices.shape, np.int8), squads.copy()
+        is_new[rows, squads] = 0
+        # Within a week a sale can be undone. Later, the player costs the full price again.
+        prices = np.where(is_new, pool.prices, prices)
+        trading = np.arange(len(squads))
         while len(trading):
-            options = _best_moves(pool, squads[trading], wealth[trading], prices[trading], week)
-            outlooks = lineup_points(pool.forecast[options.T, week:]).sum(axis=-1).T
-            bars = np.where(made[trading] + np.arange(2)[:, None] < free[trading], _NEGLIGIBLE, bar).cumsum(axis=0)
-            moves = np.vstack([outlooks[0], outlooks[1:] - bars]).argmax(axis=0)
+            accounts = _Accounts(wealth[trading], free[trading], prices[trading], is_new[trading])
+            options = _best_moves(pool, squads[trading], accounts, week, bar)
+            paid = np.maximum(is_new[rows[trading], options].sum(axis=2) - accounts.free, 0)
+            worth = lineup_points(pool.forecast[options.T, week:]).sum(axis=-1).T - bar * paid
+            worth[0] += _NEGLIGIBLE * (1 + np.abs(worth[0]))
+            moves = worth.argmax(axis=0)
             squads[trading] = options[moves, np.arange(len(trading))]
-            made[trading] += moves
             trading = trading[moves > 0]
-        transfers = (pool.identities[squads][:, :, None] != before[:, None, :]).all(axis=2).sum(axis=1)
-        costs = TRANSFER_COST * np.maximum(transfers - free, 0)
+        transfers = is_new[rows, squads].sum(axis=1)
+        costs, bank = TRANSFER_COST * np.maximum(transfers - free, 0), wealth - prices[rows, squads].sum(axis=1)
+        weeks.append((squads, lineup_points(pool.forecast[squads.T, week]), transfers, costs, bank))
         free = np.minimum(np.maximum(free - transfers, 0) + 1, MOST_FREE_TRANSFERS)
-        bank = wealth - np.take_along_axis(prices, squads, axis=1).sum(axis=1)
-        weeks.append((squads, lineup_points(pool.forecast[squads.T, week]), costs, bank))
-        # Within a week a sale can be undone. Later, the player costs the full price again.
-        still_held = (pool.identities[squads][:, :, None] == pool.identities).any(axis=1)
-        prices = np.where(still_held, prices, pool.prices)
     return Plans(*[np.stack(values, axis=1) for values in zip(*weeks)])
 
 
-def _best_moves(pool: Pool, squads: np.ndarray, wealth: np.ndarray, prices: np.ndarray, week: int) -> np.ndarray:
+def _best_moves(pool: Pool, squads: np.ndarray, accounts: _Accounts, week: int, bar: float) -> np.ndarray:
     """The squads as they are, after their best transfer, and after their best pair; unchanged if there is none."""
-    remaining, rows = pool.forecast[:, week:], np.arange(len(squads))
+    remaining, rows = pool.forecast[:, week:], np.arange(len(squads))[:, None]
     value, options = remaining.sum(axis=1), np.stack([squads] * 3)
-    if not np.isin(pool.types, _PLACE_TYPES).any():
+    if not np.isin(pool.types, PLACE_TYPES).any():
         return options
     places, players, allowed, fills_team = _offers(pool, squads, value)
     # By place, squad and offer. Of equally good offers, take the one that leaves the stronger bench.
     trials = np.where((np.arange(SQUAD_SIZE)[:, None] == places)[:, None], players, squads.T[:, :, None])
     outlooks = lineup_points(remaining.take(trials, axis=0)).sum(axis=-1)
     outlooks = np.where(allowed, outlooks + _NEGLIGIBLE * (value[players] - value[squads[:, places]]), -np.inf)
-    proceeds, asked = (np.take_along_axis(prices, numbers, axis=1) for numbers in (squads, players))
-    outlays = asked - proceeds[:, places]
-    left = (wealth - proceeds.sum(axis=1))[:, None] - outlays
-    singles = np.where(left >= 0, outlooks, -np.inf)
+    proceeds, newcomers = accounts.prices[rows, squads], accounts.is_new[rows, squads]
+    outlays = accounts.prices[rows, players] - proceeds[:, places]
+    left = (accounts.wealth - proceeds.sum(axis=1))[:, None] - outlays
+    # Replacing this week's newcomer is no further transfer.
+    charges = bar * (accounts.is_new[rows, players] - newcomers[:, places])
+    owed = bar * (newcomers.sum(axis=1) - accounts.free)[:, None] + charges
+    singles = np.where(left >= 0, outlooks - np.maximum(owed, 0), -np.inf)
 
     # Pairs are ranked by the sum of what their transfers do alone.
     contended = np.where(fills_team, -pool.teams[players], players)
     compatible = (outlays[:, None, :] <= left[:, :, None]) & (places[:, None] < places)
     for claims in (players, contended):
         compatible &= claims[:, :, None] != claims[:, None, :]
-    pairs = np.where(compatible, outlooks[:, :, None] + outlooks[:, None, :], -np.inf).reshape(len(squads), -1)
+    together = outlooks[:, :, None] + outlooks[:, None, :] - np.maximum(owed[:, :, None] + charges[:, None, :], 0)
+    pairs = np.where(compatible, together, -np.inf).reshape(len(squads), -1)
 
     for option, ranked in ((1, singles), (2, pairs)):
-        found = rows[ranked.max(axis=1) > -np.inf]
+        found = np.flatnonzero(ranked.max(axis=1) > -np.inf)
         for offer in np.unravel_index(ranked.argmax(axis=1)[found], (len(places),) * option):
             options[option, found, places[offer]] = players[found, offer]
     return options
@@ -165,13 +174,14 @@ def _offers(pool: Pool, squads: np.ndarray, value: np.ndarray) -> list[np.ndarra
     """
     from_team = (pool.teams[squads][:, :, None] == np.arange(pool.teams.max() + 1)).sum(axis=1)
     cheapest_first, parts = np.lexsort((-value, pool.prices)), []
-    for element_type in np.intersect1d(_PLACE_TYPES, pool.types):
+    for element_type in np.intersect1d(PLACE_TYPES, pool.types):
         market = cheapest_first[pool.types[cheapest_first] == element_type]
-        unowned = (pool.identities[squads][:, :, None] != pool.identities[market]).all(axis=1)
-        for place in np.flatnonzero(_PLACE_TYPES == element_type):
-            same_team = pool.teams[squads[:, place, None]] == pool.teams[market]
-            room = TEAM_LIMIT - from_team[:, pool.teams[market]] + same_team
-            best = np.maximum.accumulate(np.where(unowned & (room > 0), value[market], -np.inf), axis=1)
+        unowned = (squads[:, :, None] != market).all(axis=1)
+        for place in np.flatnonzero(PLACE_TYPES == element_type):
+            leaving = squads[:, place, None]
+            room = TEAM_LIMIT - from_team[:, pool.teams[market]] + (pool.teams[leaving] == pool.teams[market])
+            legal = unowned & (room > 0) & (pool.types[leaving] == element_type)
+            best = np.maximum.accumulate(np.where(legal, value[market], -np.inf), axis=1)
             stands = best > np.insert(best[:, :-1], 0, -np.inf, axis=1)
             kept = np.argsort(~stands, axis=1, kind="stable")[:, : max(stands.sum(axis=1).max(), 1)]
             flags = (np.take_along_axis(flag, kept, axis=1) for flag in (stands, room == 1))

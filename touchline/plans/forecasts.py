@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.models import manager_behaviour, match_outcomes, player_forecasts, ratings, recommendations
 from touchline.models.best_squad import best_squad as choose_squad
 from touchline.models.fitting import Forecast
+from touchline.models.price_forecast import price_forecast
 from touchline.models.season_outlook import final_positions
 from touchline.models.transfer_plan import transfer_plan as plan_transfers
-from touchline.sinks.reports import report_figures
-from touchline.sources.tables import optional_table, read_table, read_tables
+from touchline.sinks.reports import report_figures, report_findings
+from touchline.sources.tables import read_table, read_tables
 from touchline.storage import output_folder
 
 
@@ -27,6 +28,11 @@ def player_minutes_model(spark: SparkSession, data_dir: str, output: str | None
     return _reported(player_forecasts.minutes_forecast(*read_tables(spark, data_dir, "appearances", "players")), output)
 
 
+def price_change_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The chances that each player's price rises or falls, in the last three gameweeks and the coming one."""
+    return _reported(price_forecast(*read_tables(spark, data_dir, "appearances", "picks")), output)
+
+
 def match_outcome_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chances of a home win, draw and away win in each season's last five gameweeks."""
     return _reported(match_outcomes.outcome_forecast(*read_tables(spark, data_dir, "fixtures", "snapshots")), output)
@@ -63,8 +69,9 @@ def best_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_squad(*read_tables(spark, data_dir, "players", "appearances"))
 
 
-def transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every manager's transfers and captains for the next five gameweeks."""
-    names = ("picks", "players", "appearances", "fixtures", "gameweeks", "manager_gameweeks")
-    wallets, holdings = (optional_table(spark, data_dir, name) for name in ("wallets", "holdings"))
-    return plan_transfers(*read_tables(spark, data_dir, *names), wallets, holdings)
+def transfer_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every manager's transfers and captains for the next five gameweeks; wallets without a plan are reported."""
+    names = ("wallets", "holdings", "players", "appearances", "fixtures", "gameweeks")
+    planned = plan_transfers(*read_tables(spark, data_dir, *names))
+    report_findings(planned.left_out, output_folder(spark, output), "wallets_without_a_plan")
+    return planned.plans

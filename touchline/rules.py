@@ -22,8 +22,3 @@ BUDGET = 1000
 # A manager gains one free transfer a gameweek and can hold this many; each further one costs points.
 MOST_FREE_TRANSFERS = 2
 TRANSFER_COST = 4
-
-
-def selling_price(paid: int, price: int) -> int:
-    """What a player fetches: the seller bears a fall in full, and keeps half of a rise, rounded down."""
-    return min(price, (paid + price) // 2)

@@ -87,7 +87,7 @@ TABLES = {
     "picks": {"manager_id": "bigint", "gw": "bigint", **PICK},
 }
 
-# Tables that a data folder may lack.
+# Tables that only transfer planning reads, so that a data folder may lack them.
 OPTIONAL_TABLES = {
     "wallets": {"manager_id": "bigint", "next_gw": "bigint", "bank": "int", "free_transfers": "int"},
     "holdings": {"manager_id": "bigint", "player_id": "bigint", "purchase_price": "int"},

@@ -4,10 +4,12 @@ A data folder holds each table as ``<name>.parquet`` or ``<name>.jsonl``: a file
 A folder of published tables can be read as a data folder too.
 """
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.sinks.published import is_published, read_published
+from touchline.sinks.published import Publication, is_published
 from touchline.sources.schemas import table_schema
 from touchline.storage import glob, is_file
 
@@ -25,24 +27,21 @@ def read_files(spark: SparkSession, path: str, name: str, file_format: str = "pa
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    rows = optional_table(spark, folder, name)
-    if rows is None:
-        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.jsonl nor a written table {name}")
-    return rows
-
-
-def optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """``read_table``, or None if the folder lacks the table."""
-    if file_format := _stored_format(spark, folder, name):
-        return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format)
-    if is_published(spark, folder, name):
-        return read_published(spark, folder, name).select(*StructType.fromDDL(table_schema(name)).names)
-    return None
+    return read_tables(spark, folder, name)[0]
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read several tables of a data folder, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
+    """Read several tables of a data folder, in the order named. Published ones are all as of one moment."""
+    publication = functools.cache(lambda: Publication(spark, folder))
+
+    def read(name: str) -> DataFrame:
+        if file_format := _stored_format(spark, folder, name):
+            return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format)
+        if is_published(spark, folder, name):
+            return publication().table(name).select(*StructType.fromDDL(table_schema(name)).names)
+        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.jsonl nor a written table {name}")
+
+    return list(map(read, names))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
