@@ -1,16 +1,17 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations, count
 from unittest import mock
 
-import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose, sample_column
 from tests.support import rows
-from touchline.llm import jaccard
-from touchline.llm.segments import Similarity, parity_sketches
+from touchline.llm import jaccard, segment_index
+from touchline.llm.segments import Similarity
 
 
 def shingle_set(text, width=5):
@@ -47,8 +48,8 @@ def test_components_equal_those_of_comparing_all_pairs():
 
 @pytest.mark.parametrize(("width", "percent"), [(5, 75), (2, 40)])
 def test_the_index_alone_finds_every_link_also_in_tiny_blocks(width, percent):
-    texts = borderline_texts()
-    with mock.patch.object(jaccard, "_SEEDS_PER_SET", 0):
+    texts, seed_pairs = borderline_texts(), jaccard._seed_pairs
+    with mock.patch.object(jaccard, "_seed_pairs", lambda *arguments: seed_pairs(*arguments).limit(0)):
         found = jaccard.near_duplicates(corpus(texts), Similarity(width, percent), block_rows=2)
     assert rows(found) == brute_force(texts, width, percent)
 
@@ -75,23 +76,56 @@ def test_a_set_whose_shingles_all_share_a_segment_still_finds_its_partner():
     ]
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs():
-    base, counts = prose("base", 200), []
-    texts = [" ".join(edited(base, copy, 2)) for copy in range(1500)]
+def counting_work(texts):
+    """The result, the rows of the index join before any condition, and the pairs verified."""
+    work, candidates, verified = Counter(), segment_index.candidates, jaccard._verified
+
+    def count_meetings(probing, posted, *others):
+        work["met"] += probing.join(posted, segment_index.TILE).count()
+        return candidates(probing, posted, *others)
 
-    def counting(pairs, *others):
-        counts.append(pairs.count())
+    def count_pairs(pairs, *others):
+        work["verified"] += pairs.count()
         return verified(pairs, *others)
 
-    verified = jaccard._verified
-    with mock.patch.object(jaccard, "_verified", counting):
-        assert set(rows(jaccard.near_duplicates(corpus(texts)), "component_id")) == {(0,)}
-    assert sum(counts) < 3 * len(texts)
+    with mock.patch.object(segment_index, "candidates", count_meetings):
+        with mock.patch.object(jaccard, "_verified", count_pairs):
+            return rows(jaccard.near_duplicates(corpus(texts))), work["met"], work["verified"]
 
 
-def test_sketches_never_overstate_a_difference():
-    texts = borderline_texts()[:40]
-    sketches = np.array(parity_sketches(*Similarity().hashed_sets(pa.array(texts))).to_pylist()).view(np.uint64)
-    for one, other in combinations(range(len(texts)), 2):
-        distance = np.bitwise_count(sketches[one] ^ sketches[other]).sum()
-        assert distance <= len(shingle_set(texts[one]) ^ shingle_set(texts[other]))
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs():
+    base = prose("base", 200)
+    found, met, verified = counting_work([" ".join(edited(base, copy, 2)) for copy in range(1500)])
+    assert {component for *_, component in found} == {0}
+    assert met + verified < 3 * len(found)
+
+
+@pytest.mark.parametrize("members", [12, 60])
+def test_families_that_all_just_miss_each_other_cost_work_in_proportion_to_their_members(members):
+    texts = []
+    for shared, own in ((400, 75), (1600, 290)):
+        texts += [prose(shared, shared) + prose((shared, member), own) for member in range(members)]
+    twins = [prose("template", 400) + prose(("filled", member), 75) for member in range(members)]
+    texts = [" ".join(words) for words in texts + twins + [words[:-1] for words in twins]]
+    found, met, verified = counting_work(texts)
+    assert found == brute_force(texts)
+    assert met + verified <= 3 * len(texts)
+
+
+def test_the_outliers_of_a_family_are_not_compared_with_all_its_members():
+    base = prose("original", 400)
+    texts = [" ".join(edited(base, copy, copy % 22)) for copy in range(220, -1, -1)]
+    found, met, verified = counting_work(texts)
+    assert found == brute_force(texts)
+    assert 30 < len({component for *_, component in found}) < 150
+    assert verified <= 3 * len(texts) and met < sum(size for _, size, _ in found)
+
+
+def test_long_sketches_never_overstate_a_difference_and_miss_little_of_it_at_any_size(spark):
+    pairs = [(prose(size, size), size) for size in (20, 300, 520, 5000, 8200)]
+    texts = [" ".join(words) for base, size in pairs for words in (base, edited(base, 1, size // 40)[: -size // 20])]
+    _, sketches, _ = segment_index.sketch_columns(Similarity(), *Similarity().hashed_sets(pa.array(texts)))
+    apart = [len(shingle_set(one) ^ shingle_set(other)) for one, other in zip(texts[::2], texts[1::2])]
+    table = spark.createDataFrame(pa.table({"apart": apart, "longer": sketches[::2], "shorter": sketches[1::2]}))
+    for true, sketched in rows(table.select("apart", segment_index.sketch_distance(F.col("longer"), F.col("shorter")))):
+        assert 0.88 * true <= sketched <= true

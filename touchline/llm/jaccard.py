@@ -1,14 +1,15 @@
 """An exact Jaccard self-join on word shingles, reported as connected components.
 
 Candidates come from the segment signatures of ``touchline.llm.segments`` and are verified on the
-shingles themselves. No group is ever expanded into all its pairs:
+shingles themselves. Every step that rules something out is lossless:
 
 1. Sets with so many unshared segments that they can have no partner are ruled out.
 2. Copies of a text are replaced by one of them, and the test is repeated with a segment per shingle.
-3. The other sets are indexed by their segments and one-deletion neighbourhoods.
-4. Each is tried against the lowest holder of a few of its segments, which joins most near copies.
-5. Probing the index then finds every link between *different* components. Each set spends its probes
-   on the shortest lists.
+3. Each set is tried against the most typical holders of a few of its segments, which joins most near copies.
+4. Only shingles that *another* component holds can make a further link. Their count bounds the size of a
+   set's partners, which rules out families that share a template but differ in too much of the rest.
+5. The other sets are indexed by their segments and one-deletion neighbourhoods, and probing that index
+   (``touchline.llm.segment_index``) finds every link between different components.
 """
 
 from collections.abc import Iterator
@@ -16,30 +17,31 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
-from touchline.llm.batches import map_slices, small_batches
+from touchline.llm import segment_index
+from touchline.llm.batches import bounds_of, map_slices, small_batches
 from touchline.llm.corpus import text_bytes, texts
 from touchline.llm.repeated_keys import Keys, repeated_keys
-from touchline.llm.segments import SKETCH_WORDS, Similarity, parity_sketches
+from touchline.llm.segments import Similarity
 from touchline.operators.components import component_roots
 from touchline.operators.selection import earliest
-from touchline.operators.skew import broadcast_if_small, each_shard, shard, spread
+from touchline.operators.skew import broadcast_if_small
 from touchline.storage import Save, saved, scratch_tables
 
 _TEXT_BYTES_PER_SIGNATURE = 8
 _SEED_SEGMENTS = 16
-_SEEDS_PER_SET = 2
-_REACH_GROWTH = 64
+_DEPTH_GROWTH = 64
+# A shingle is rare for a set whose shingles usually have at least this many times its holders.
+_RARITY = 8
+# A rank holds its component's order of magnitude above so many bits of a serial number.
+_SERIAL_BITS = 57
 
 # ``margin`` is how many of its segments a set must share in this band before it can have a partner.
 _VISITOR = np.dtype([("doc_id", "i8"), ("size", "i4"), ("margin", "i4"), ("home", "i1")])
 _SET = np.dtype([("doc_id", "i8"), ("size", "i8")])
-_POSTING = "doc_id bigint, home boolean, allowance int, segment int, signature bigint, deleted boolean, seed boolean"
-_LIST = ["signature", "deleted"]
-_TILE = [*_LIST, "led", "probe_block", "block"]
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256) -> DataFrame:
@@ -58,12 +60,13 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(),
     with small_batches(documents.sparkSession), scratch_tables(documents.sparkSession) as save:
         screened = save(_screen(documents, similarity))
         suspect_ids = broadcast_if_small(screened.where("size > 0 AND repeats >= margin").select("doc_id"))
-        suspects = save(documents.join(suspect_ids, "doc_id", "semi"))
-        distinct = save(suspects.groupBy("text").agg(F.min("doc_id").alias("doc_id")))
-        sets = save(_sketched(distinct.join(_screen_finely(distinct, similarity), "doc_id", "semi"), similarity))
-        digest = F.sha2("text", 256).alias("digest")
-        labels = save(_labelled(distinct.select("doc_id", digest), _connect(sets, similarity, block_rows, save)))
-        members = suspects.select("doc_id", digest).join(broadcast_if_small(labels.drop("doc_id")), "digest")
+        suspects = save(documents.join(suspect_ids, "doc_id", "semi").withColumn("digest", F.sha2("text", 256)))
+        firsts = save(suspects.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        distinct = save(suspects.drop("digest").join(broadcast_if_small(firsts.select("doc_id")), "doc_id", "semi"))
+        reaches = broadcast_if_small(save(_screen_finely(distinct, similarity)))
+        sets = save(_described(distinct.join(reaches, "doc_id"), similarity))
+        labels = save(_labelled(firsts, _connect(sets, similarity, block_rows, save)).drop("doc_id"))
+        members = suspects.select("doc_id", "digest").join(broadcast_if_small(labels), "digest")
         result = named(n_shingles=F.col("size").cast("bigint"), component_id=F.coalesce("component", "doc_id"))
         return saved(screened.where("home = 1").join(members, "doc_id", "left").select("doc_id", *result))
 
@@ -96,21 +99,27 @@ def _screen_finely(distinct_texts: DataFrame, similarity: Similarity) -> DataFra
         return Keys(np.rec.fromarrays([batch["doc_id"].to_numpy(), sizes], _SET), sizes, hashes)
 
     shared = repeated_keys(distinct_texts, extract, _SET, text_bytes(distinct_texts) // _TEXT_BYTES_PER_SIGNATURE)
-    return shared.where(100 * F.col("repeats") >= similarity.percent * F.col("size"))
+    return _with_reach(shared, "repeats", similarity).drop("repeats")
 
 
-def _sketched(distinct_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text with its set's ``size`` and ``sketch``, and its home band if it must probe empty subsets."""
+def _with_reach(sets: DataFrame, shared: str, similarity: Similarity) -> DataFrame:
+    """The ``sets`` that can link through so many ``shared`` shingles, with the ``reach`` that this leaves them."""
+    count, size = F.col(shared).cast("bigint"), F.col("size")
+    enough = sets.where(100 * count >= similarity.percent * size)
+    return enough.withColumn("reach", similarity.reach(size, count))
+
+
+def _described(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each text's hashed ``shingles`` and its sketches."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             hashes, sizes = similarity.hashed_sets(batch["text"])
-            home = next(similarity.visits(hashes, sizes))
-            needy_band = pa.array(home.band, mask=home.telling_steps() > similarity.gap(sizes, sizes))
-            yield [batch["doc_id"], batch["text"], sizes, parity_sketches(hashes, sizes), needy_band]
+            shingles = pa.ListArray.from_arrays(bounds_of(sizes), hashes.view(np.int64))
+            yield [*batch.columns, shingles, *segment_index.sketch_columns(similarity, hashes, sizes)]
 
-    schema = "doc_id bigint, text string, size bigint, sketch array<bigint>, needy_band int"
-    return map_slices(distinct_texts, convert, schema)
+    schema = f"doc_id bigint, text string, size bigint, reach bigint, shingles array<bigint>, {segment_index.SKETCHES}"
+    return map_slices(sets.select("doc_id", "text", "size", "reach"), convert, schema)
 
 
 def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Save) -> DataFrame:
@@ -118,26 +127,23 @@ def _connect(sets: DataFrame, similarity: Similarity, block_rows: int, save: Sav
 
     While the lists to be probed are long, a pass reads only their first blocks, and tries only the
     likeliest pair of each two components. The links found merge components, which shortens the lists.
-    The last pass always reads every block and tries every pair.
+    The last pass always reads every block and tries every candidate.
     """
-    postings = save(_postings(sets, similarity))
-    roots = component_roots(_verified(_seed_pairs(postings, save), sets, similarity), save)
-    reach = 1
+    roots = component_roots(_verified(_seed_pairs(sets, similarity, save), sets, similarity), save)
+    described, depth = sets.columns, 1
     while True:
-        postings = save(_contested(_labelled(postings, roots), save))
-        probes = save(_allocate(postings, save(_list_sizes(postings))))
-        mean_cost = probes.agg(F.avg("cost")).first()[0]
-        if mean_cost is None:
+        sets = save(_unsettled(_labelled(sets.select(*described), roots), similarity, save))
+        probing = segment_index.Probing(sets, similarity, save)
+        if (mean_cost := probing.mean_cost()) is None:
             return roots
-        complete = mean_cost <= reach * block_rows
-        tiles = _tiles(probes, postings, block_rows, None if complete else reach, save)
-        pairs = _candidates(*tiles, _labelled(sets, roots), similarity)
+        complete = mean_cost <= depth * block_rows
+        pairs = segment_index.candidates(*probing.tiles(block_rows, None if complete else depth), sets, similarity)
         if not complete:
             pairs = earliest(pairs, ["node", "target"], "distance", "doc_id", "other")
         roots = component_roots(roots.union(_verified(pairs, sets, similarity)), save)
         if complete:
             return roots
-        reach *= _REACH_GROWTH
+        depth *= _DEPTH_GROWTH
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -145,136 +151,56 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return moved.withColumn("component", F.coalesce("target", "doc_id")).drop("target")
 
 
-def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index: every set's segment subsets and their neighbourhoods (``deleted``), in all its bands.
-
-    Probing a segment's subset is one step, and its neighbourhood a second. A set's ``allowance`` is how
-    many of these steps it can leave out at home and still find every partner that is no larger.
+def _seed_pairs(sets: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """Pair each set with the representative of most of its first segments, and with that of its rarest.
 
-    Nearly every set has empty subsets, so theirs are the longest lists. They are indexed only in the
-    bands where some set has too few steps without them.
+    A segment's representative is the holder with the least of its own, which is nearest to the others.
     """
-    needy_bands = sets.agg(F.collect_set("needy_band")).first()[0]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for visit in similarity.visits(*similarity.hashed_sets(batch["text"])):
-                with_empty = np.isin(visit.band, needy_bands)
-                steps = np.where(with_empty, 2 * visit.segments, visit.telling_steps())
-                allowance = steps - similarity.gap(visit.sizes, visit.sizes) - 1
-                per_set = [batch["doc_id"].to_numpy()[visit.rows], np.full(len(visit.rows), visit.home), allowance]
-                kinds = ((visit.subsets(), False), (visit.empty_subsets(), False), (visit.neighbourhoods(), True))
-                for found, deleted in kinds:
-                    kept = (found.shingles > 0) | with_empty[found.row]
-                    row, segment, signature, shingles = (column[kept] for column in found)
-                    seed = (segment < _SEED_SEGMENTS) & (shingles > 0) & (not deleted)
-                    yield [*(column[row] for column in per_set), segment, signature, np.full(len(row), deleted), seed]
-
-    return map_slices(sets.select("doc_id", "text"), convert, _POSTING)
-
-
-def _seed_pairs(postings: DataFrame, save: Save) -> DataFrame:
-    """Pair each set with those that are the lowest holder of most of its first segments."""
-    early = postings.where("seed")
-    holders = early.groupBy("signature").agg(*named(other=F.min("doc_id"), last=F.max("doc_id")))
-    votes = early.join(broadcast_if_small(save(holders.where("other < last"))), "signature").where("other < doc_id")
-    tallies = votes.repartition("doc_id").groupBy("doc_id", "other").count()
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "other"))
-    best = tallies.withColumn("place", place).where(F.col("place") <= _SEEDS_PER_SET)
-    return best.selectExpr("doc_id AS node", "other AS target", "doc_id", "other")
-
-
-def _contested(postings: DataFrame, save: Save) -> DataFrame:
-    """The postings at which two components can meet. Neighbourhoods are never matched with each other."""
-    meeting = F.expr("min(component) < max(component) AND NOT bool_and(deleted) AS contested")
-    contested = save(postings.groupBy("signature").agg(meeting).where("contested"))
-    return postings.join(contested, "signature", "semi")
-
-
-def _list_sizes(postings: DataFrame) -> DataFrame:
-    """Each posting list's ``length``, the component with most postings (``leader``), and the ``rest``."""
-    by_component = postings.groupBy(*_LIST, "component").count()
-    leader = F.max(F.struct("count", "component"))["component"]
-    sizes = named(length=F.sum("count"), leader=leader, rest=F.sum("count") - F.max("count"))
-    return by_component.groupBy(*_LIST).agg(*sizes)
-
-
-def _allocate(postings: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lists that each set probes: those of all its steps but the dearest, as far as its allowance goes.
-
-    A list costs what it holds; for a set of its leading component (``led``), only the rest. Steps that
-    cost nothing can find nothing and have no rows.
-    """
-    # A subset is looked up among subsets and then among neighbourhoods; a neighbourhood only among subsets.
-    lookup = "inline(if(deleted, array((2, false)), array((1, false), (2, true)))) AS (step, deleted)"
-    steps = (
-        postings.where("home")
-        .selectExpr("doc_id", "component", "allowance", "segment", "signature", lookup)
-        .join(lists, _LIST)
-        .withColumn("led", F.col("component") == F.col("leader"))
-        .withColumn("cost", F.when(F.col("led"), F.col("rest")).otherwise(F.col("length")))
-        .where("cost > 0")
-        .repartition("doc_id")
-        .groupBy("doc_id", "allowance", "segment", "step")
-        .agg(*named(price=F.sum("cost"), lists=F.collect_list(F.struct(*_LIST, "led", "leader", "cost"))))
-    )
-    # A second step is priced together with its first, so it is always given up before that. Where it
-    # has no row, giving up the first step gives up both.
-    in_segment = Window.partitionBy("doc_id", "segment").orderBy("step")
-    takes_both = (F.col("step") == 1) & F.lead("step").over(in_segment).isNull()
-    priced = steps.withColumns({"price": F.sum("price").over(in_segment), "weight": 1 + takes_both.cast("int")})
-    given_up = F.sum("weight").over(Window.partitionBy("doc_id").orderBy(F.desc("price"), "segment"))
-    return priced.withColumn("given_up", given_up).where("given_up > allowance").select("doc_id", F.inline("lists"))
-
-
-def _tiles(
-    probes: DataFrame, postings: DataFrame, block_rows: int, reach: int | None, save: Save
-) -> tuple[DataFrame, DataFrame]:
-    """Probes and postings, copied into tiles of about ``block_rows`` of each, in which every two meet once.
-
-    With a ``reach``, a probe meets only that many blocks of its list.
+            ids, reach = batch["doc_id"].to_numpy(), batch["reach"].to_numpy()
+            for visit in similarity.visits(*similarity.hashed_sets(batch["text"]), reach):
+                subsets = visit.subsets()
+                row, _, signature, _ = (column[subsets.segment < _SEED_SEGMENTS] for column in subsets)
+                yield [signature, (visit.sizes / visit.reach)[row], visit.sizes[row], ids[visit.rows[row]]]
+
+    schema = "signature bigint, oddness double, size bigint, doc_id bigint"
+    early = save(map_slices(sets.select("doc_id", "text", "reach"), convert, schema))
+    typical = F.min(F.struct("oddness", "size", "doc_id"))["doc_id"]
+    holders = save(early.groupBy("signature").agg(*named(other=typical, holders=F.count("*"))).where("holders > 1"))
+    votes = early.join(broadcast_if_small(holders), "signature").where("other != doc_id")
+    weighings = {"most": F.count("*"), "rarest": F.sum(1 / F.col("holders"))}
+    tallies = votes.repartition("doc_id").groupBy("doc_id", "other").agg(*named(**weighings))
+    winners = F.array_distinct(F.array(*[F.max(F.struct(name, "other"))["other"] for name in weighings]))
+    best = tallies.groupBy("doc_id").agg(F.explode(winners).alias("other"))
+    return best.selectExpr("greatest(doc_id, other) AS node", "least(doc_id, other) AS target", "doc_id", "other")
+
+
+def _unsettled(sets: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """The sets that may still link with another component, with what ``segment_index`` needs to know of them.
+
+    A shingle counts for a set if two components hold it, and some holder is neither too large nor too small.
+    The ``crowd`` is how many sets usually hold those. A component that makes up most of it has no ``rare`` ones.
     """
-    probed = save(probes.groupBy(*_LIST, "led", "leader", "cost").count())
-    probe_blocks, blocks = F.ceil(F.col("count") / block_rows), F.ceil(F.col("cost") / block_rows)
-    reached = blocks if reach is None else F.least(blocks, F.lit(reach))
-    probing = (
-        probes.join(probed.drop("leader", "cost"), [*_LIST, "led"])
-        .withColumn("probe_block", shard(probe_blocks, "doc_id"))
-        .withColumn("block", each_shard(reached))
-    )
-    posted = (
-        postings.join(probed, _LIST)
-        .where("NOT (led AND component = leader)")
-        .withColumn("block", shard(blocks, "doc_id"))
-        .where(F.col("block") < reached)
-        .withColumn("probe_block", each_shard(probe_blocks))
-    )
-    return probing.select(*_TILE, "doc_id"), posted.select(*_TILE, "doc_id")
-
-
-def _candidates(probing: DataFrame, posted: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of different components that meet in a tile and that sizes and sketches cannot rule out."""
-    sketch = [F.col("sketch")[word].alias(f"bits_{word}") for word in range(SKETCH_WORDS)]
-    facts = broadcast_if_small(sets.select("doc_id", "component", "size", *sketch))
-    one, other = (spread(side.join(facts, "doc_id"), *_TILE) for side in (probing, posted))
-    distance = sum(F.expr(f"bit_count(one.bits_{word} ^ other.bits_{word})") for word in range(SKETCH_WORDS))
-    percent = similarity.percent
-    return (
-        one.alias("one")
-        .join(other.alias("other"), _TILE)
-        .where("one.component != other.component AND (other.size, other.doc_id) < (one.size, one.doc_id)")
-        .where(100 * F.col("other.size") >= percent * F.col("one.size"))
-        .withColumn("distance", distance)
-        .where((100 + percent) * F.col("distance") <= (100 - percent) * (F.col("one.size") + F.col("other.size")))
-        .selectExpr(
-            "greatest(one.component, other.component) AS node",
-            "least(one.component, other.component) AS target",
-            "one.doc_id",
-            "other.doc_id AS other",
-            "distance",
-        )
-        .distinct()
+    member, sharers = ["doc_id", "component", "size"], F.count("*").alias("sharers")
+    held = sets.select(*member, "reach", F.explode("shingles").alias("shingle"))
+    extremes = named(between=F.min("component") < F.max("component"), smallest=F.min("size"), farthest=F.max("reach"))
+    contested = save(held.groupBy("shingle").agg(sharers, *extremes).where("between"))
+    usable = held.join(contested, "shingle").where("smallest <= reach AND size <= farthest")
+    crowd = F.exp(F.avg(F.ln("sharers")))
+    rare = F.filter(F.collect_list(F.struct("shingle", "sharers")), lambda own: _RARITY * own["sharers"] <= crowd)
+    counted = usable.groupBy(*member).agg(*named(shared=F.count("*"), crowd=crowd, rare=rare["shingle"]))
+    left = save(_with_reach(counted, "shared", similarity))
+
+    rank = F.shiftleft(F.floor(F.log2("count")), _SERIAL_BITS) + F.monotonically_increasing_id()
+    ranked = (
+        left.join(save(left.groupBy("component").count().withColumn("rank", rank)), "component")
+        .withColumn("rare", F.when(2 * F.col("count") < F.col("crowd"), F.col("rare")).otherwise(F.array()))
+        .withColumn("probe_reach", similarity.reach(F.col("size"), F.col("shared") - F.size("rare")))
+        .select("doc_id", "rank", "reach", "probe_reach", "rare")
     )
+    return sets.drop("reach").join(broadcast_if_small(ranked), "doc_id")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

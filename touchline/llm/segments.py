@@ -6,7 +6,8 @@ equal in one of any ``gap + 1`` segments. A segment counts twice towards that nu
 differ there by one shingle are found as well, through one-deletion neighbourhoods.
 
 A pair is handled in the size band of its larger set; band ``b`` holds the sizes up to ``2 ** b``. So a
-set has a home band, and visits the bands above that may hold a partner.
+set has a home band, and visits the bands above as far as its reach: the size of its largest possible
+partner. The fewer of its shingles other sets hold, the lower that is.
 """
 
 from collections.abc import Iterator
@@ -15,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from touchline.llm.batches import NOT_SPACE, bounds_of, enumerate_items, hash_values, mix, run_starts, split_words
 
-SKETCH_WORDS = 8
-
 # Segments beyond the necessary ones let a set pass over those that are empty or hold only boilerplate.
 _SPARE_SEGMENTS_PERCENT = 30
 
@@ -41,6 +42,7 @@ class Visit:
     rows: np.ndarray
     band: np.ndarray
     sizes: np.ndarray
+    reach: np.ndarray
     segments: np.ndarray
     shingles: np.ndarray
 
@@ -120,24 +122,38 @@ class Similarity:
         """In how many shingles two linked sets of these sizes can differ."""
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
+    def reach(self, size: Column, shared: Column) -> Column:
+        """The largest size of a set that links by sharing no more than so many shingles with one of ``size``."""
+        return F.call_function("div", (100 + self.percent) * shared, F.lit(self.percent)) - size
+
     def widest_gap(self, visit: Visit) -> np.ndarray:
         """The ``gap`` to the largest partner that each set can meet in its band."""
-        return self.gap(visit.sizes, np.minimum(100 * visit.sizes // self.percent, 1 << visit.band))
+        return self.gap(visit.sizes, np.minimum(visit.reach, 1 << visit.band))
 
-    def visits(self, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[Visit]:
+    def visits(self, hashes: np.ndarray, sizes: np.ndarray, reach: np.ndarray | None = None) -> Iterator[Visit]:
         """All sets that are not empty in their home bands, then those that reach one band higher, and so on."""
-        home, highest = (np.frexp(size - 1)[1].astype(np.int64) for size in (sizes, 100 * sizes // self.percent))
+        reach = 100 * sizes // self.percent if reach is None else reach
+        home, highest = band_of(sizes), band_of(np.maximum(sizes, reach))
         for step in range((highest - home).max() + 1):
             going = (sizes > 0) & (home + step <= highest)
-            band = home[going] + step
+            band, shingles = home[going] + step, hashes[np.repeat(going, sizes)]
             segments = self.gap(1 << band, 1 << band) * (100 + _SPARE_SEGMENTS_PERCENT) // 100 + 1
-            yield Visit(step == 0, np.flatnonzero(going), band, sizes[going], segments, hashes[np.repeat(going, sizes)])
+            yield Visit(step == 0, np.flatnonzero(going), band, sizes[going], reach[going], segments, shingles)
+
+
+def band_of(sizes: np.ndarray) -> np.ndarray:
+    """The lowest band that holds each size."""
+    return np.frexp(sizes - 1)[1].astype(np.int64)
+
 
+def parity_sketches(hashes: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> pa.Array:
+    """For each set, a bitmap of so many 64-bit ``words`` in which each shingle flips one bit.
 
-def parity_sketches(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Bitmaps in which each shingle flips one bit. Two sets differ in at least as many shingles as bits."""
-    bits = np.zeros(len(sizes) * SKETCH_WORDS, np.uint64)
-    firsts = np.arange(len(sizes) + 1) * SKETCH_WORDS
-    word = np.repeat(firsts[:-1], sizes) + ((hashes >> 6) % SKETCH_WORDS).view(np.int64)
+    Two sets differ in at least as many shingles as their bitmaps differ in bits. ``words`` are powers
+    of two, so a longer bitmap folds onto a shorter one by exclusive or.
+    """
+    firsts = bounds_of(words)
+    bits = np.zeros(firsts[-1], np.uint64)
+    word = np.repeat(firsts[:-1], sizes) + ((hashes >> 6).view(np.int64) & np.repeat(words - 1, sizes))
     np.bitwise_xor.at(bits, word, np.uint64(1) << (hashes & 63))
     return pa.ListArray.from_arrays(firsts, bits.view(np.int64))
