@@ -1,3 +1,6 @@
+import re
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,11 +10,11 @@ from tests.support import data_folder, rows
 from touchline.llm import queries
 from touchline.llm.languages import fit_languages, identify_languages
 from touchline.llm.lattice import Lattice, PieceTrie
-from touchline.llm.tokenization import tokenizer_file
+from touchline.llm.tokenization import PieceTokenizer, tokenizer_file
 
 LONG_PIECES = [b" a", b"ab", b"ba", b"aba", b" abab", b"bbbb"]
 PIECES = sorted({*LONG_PIECES, *(bytes([byte]) for byte in range(256))})
-WORDS = [b"abab", b"a", b"bbbbba", b"abababab", "é".encode(), b"bbb"]
+WORDS = [b"abab", b"a", b"bbbbba", b"abababab", "é".encode(), b"bbb", b"abab" + b"x" * 41 + b"babbbbaba", b"y" * 60]
 
 
 def segmentations(data):
@@ -64,3 +67,47 @@ def test_a_tie_goes_to_the_first_language_and_no_training_gives_none():
     training = corpus(["", ""], lang=["b", "a"])
     assert rows(identify_languages(corpus(["kalo"]), fit_languages(training, vocabulary))) == [(0, "a", 0.5)]
     assert rows(identify_languages(corpus(["kalo"]), fit_languages(training.limit(0), vocabulary))) == [(0, "und", 0)]
+
+
+def plain_forward(text, log_probabilities):
+    total = 0
+    for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower()):
+        word, forward = b" " + word, [0]
+        for end in range(1, len(word) + 1):
+            starts = (start for start in range(max(end - 64, 0), end) if word[start:end] in log_probabilities)
+            forward.append(np.logaddexp.reduce([forward[at] + log_probabilities[word[at:end]] for at in starts]))
+        total += forward[-1]
+    return total
+
+
+def test_the_report_equals_a_plain_forward_algorithm_also_on_long_texts_without_spaces(spark, output):
+    scripts, vocabulary = ["ка ло ми не", "ka lo mi ne", "日 本 語 の"], tokenizer_file(queries.PIECE_TOKENIZER)
+    texts = [gap.join(prose(size, size, script)) for size in (1, 2, 15, 400) for gap in ("", " ") for script in scripts]
+    # The two labels share all their texts but one word, so that no score is near 0 or 1.
+    held_out = [zlib.crc32(str(id).encode()) % 5 == 0 for id in range(130)]
+    taught, unseen = iter([*((text, lang) for text in texts for lang in "ab"), ("ka", "a")]), iter(texts * 2)
+    texts, labels = zip(*[(next(unseen), "c") if held else next(taught, ("lo", None)) for held in held_out])
+    documents = corpus(texts, lang=labels, held=held_out)
+    documents.write.parquet(f"{output}/documents.parquet")
+
+    model = fit_languages(documents.where("NOT held"), vocabulary).languages.toArrow().sort_by("lang")
+    pieces = sorted({*filter(None, PieceTokenizer(vocabulary).spellings), *(bytes([byte]) for byte in range(256))})
+    probabilities = np.array(model["probabilities"].to_pylist()).T
+    logs = dict(zip(pieces, np.log(probabilities), strict=True))
+    joint = np.array([plain_forward(text, logs) for text in texts]) + np.log(model["prior"])
+    found = by_id(queries.language_report(spark, output))
+    assert [row["held_out"] for row in found] == held_out
+    assert [row["lang_pred"] for row in found] == ["ab"[best] for best in joint.argmax(axis=1)]
+    assert [row["score"] for row in found] == pytest.approx(np.exp(joint.max(axis=1) - np.logaddexp(*joint.T)))
+    longest = max((text for text in texts if " " not in text), key=len)
+    (summed,) = Lattice(PieceTrie(pieces), pa.array([longest])).log_likelihoods(probabilities)
+    assert summed == pytest.approx(plain_forward(longest, logs))
+
+
+def test_hundreds_of_languages_are_fitted_and_scored_in_groups():
+    texts = [chr(0x4E00 + min(number, 510)) * 9 for number in range(513)]
+    training = corpus(texts, lang=[f"{number:03d}" for number in range(513)])
+    model = fit_languages(training, tokenizer_file(queries.PIECE_TOKENIZER), iterations=1)
+    found = rows(identify_languages(corpus([texts[0], texts[300], texts[512], "42"]), model))
+    assert [row[1] for row in found] == ["000", "300", "510", "und"]
+    assert [row[2] for row in found] == pytest.approx([1, 1, 1 / 3, 0])

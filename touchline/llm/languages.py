@@ -3,8 +3,13 @@
 A text's likelihood sums over all its segmentations into pieces, as in Kudo, "Subword Regularization"
 (2018), so no language depends on the one segmentation that a tokenizer happens to prefer. Pieces do not
 reach across words, so the sum is a product over words, and each distinct word of a batch is summed once.
+
+The model is a table with a row per language. Languages are fitted and scored a group at a time, so
+there may be any number of them.
 """
 
+import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,27 +20,19 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import (
-    LETTERS,
-    binary_values,
-    bounds_of,
-    enumerate_items,
-    flat_bytes,
-    map_slices,
-    split_words,
-)
+from touchline.functions.columns import array_total, named
+from touchline.llm.batches import LETTERS, map_slices, split_words
 from touchline.llm.corpus import texts
 from touchline.llm.lattice import Lattice, PieceTrie
 from touchline.llm.tokenization import PieceTokenizer
-from touchline.storage import scratch_tables
+from touchline.operators.skew import shard
+from touchline.storage import saved, scratch_tables
 
 UNDETERMINED = "und"
 
-# With the vocabulary, this bounds the model, which is sent to every task.
-MOST_LANGUAGES = 512
+# With the vocabulary, this bounds the part of the model that the driver and every task hold at once.
+LANGUAGES_PER_GROUP = 128
 
-# Longer runs of letters, as in scripts without spaces, are scored in parts of this many bytes.
-_LONGEST_WORD = 48
 _LANGUAGES_AT_ONCE = 8
 # The share of probability that is spread evenly over all pieces, seen or not.
 _SMOOTHING = 0.01
@@ -43,26 +40,10 @@ _SMOOTHING = 0.01
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted ``languages``, their ``priors``, and piece ``probabilities`` as pieces by languages."""
+    """``languages`` holds each ``lang``, its ``prior``, and its ``probabilities`` for the pieces of ``trie``."""
 
     trie: PieceTrie
-    languages: list[str]
-    priors: np.ndarray
-    probabilities: np.ndarray
-
-    def posteriors(self, batch: pa.Array) -> np.ndarray:
-        """Texts by languages."""
-        words, bounds = _words(batch)
-        words = words.dictionary_encode()
-        lattice, spelled = Lattice(self.trie, words.dictionary), words.indices.to_numpy()
-        text = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        totals = []
-        for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
-            by_word = lattice.log_likelihoods(self.probabilities[:, first : first + _LANGUAGES_AT_ONCE].copy())
-            totals += [np.bincount(text, language[spelled], len(batch)) for language in by_word.T]
-        joint = np.column_stack(totals) + np.log(self.priors)
-        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    languages: DataFrame
 
 
 def fit_languages(labelled: DataFrame, vocabulary_path: str, iterations: int = 3) -> LanguageModel:
@@ -70,43 +51,43 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, iterations: int = 3
 
     Words are counted once. Each of the ``iterations`` of expectation maximisation then reads only the
     distinct words. Without labelled documents, the model knows no language.
+
+    A null text is empty and counts towards its language's prior; a long one is processed whole. Rows without
+    an id or a ``lang`` are left out, rows that share an id count once, and other columns are ignored.
     """
     labelled = texts(labelled, "lang").where("lang IS NOT NULL").select("text", F.col("lang").cast("string"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    trie = PieceTrie(PieceTokenizer(vocabulary_path).spellings)
-    probabilities = np.full((trie.size, len(sizes)), 1 / trie.size)
-    with scratch_tables(labelled.sparkSession) as save:
-        words = save(_word_counts(labelled, list(sizes)))
-        for _ in range(iterations):
-            uses = _expected_uses(words, trie, probabilities)
-            probabilities = (1 - _SMOOTHING) * uses / np.maximum(uses.sum(axis=0), 1) + _SMOOTHING / trie.size
-    documents = np.array(list(sizes.values()))
-    return LanguageModel(trie, list(sizes), documents / documents.sum(), probabilities)
-
-
-def write_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    spark, trie = labelled.sparkSession, PieceTrie(PieceTokenizer(vocabulary_path).spellings)
+    documents, languages = labelled.agg(F.count("*"), F.count_distinct("lang")).first()
+    with scratch_tables(spark) as save:
+
+        def fit(group: DataFrame) -> DataFrame:
+            sizes = group.groupBy("lang").count().toArrow().sort_by("lang")
+            words = save(_word_counts(group, sizes["lang"].to_pylist()))
+            probabilities = np.full((trie.size, len(sizes)), 1 / trie.size)
+            for _ in range(iterations):
+                uses = _expected_uses(words, trie, probabilities)
+                probabilities = (1 - _SMOOTHING) * uses / np.maximum(uses.sum(axis=0), 1) + _SMOOTHING / trie.size
+            columns = {
+                "lang": sizes["lang"],
+                "prior": sizes["count"].to_numpy() / documents,
+                "probabilities": pa.array(list(probabilities.T), pa.list_(pa.float64())),
+            }
+            return save(spark.createDataFrame(pa.table(columns)))
+
+        return LanguageModel(trie, saved(functools.reduce(DataFrame.union, map(fit, _groups(labelled, languages)))))
+
+
+def write_model(model: LanguageModel, path: str) -> None:
     """Store ``model`` as a new Parquet table with a row per language, so that later corpora need no labels."""
-    columns = {
-        "lang": pa.array(model.languages, pa.string()),
-        "prior": pa.array(model.priors, pa.float64()),
-        "probabilities": pa.array(list(model.probabilities.T), pa.list_(pa.float64())),
-        "vocabulary": pa.repeat(model.trie.digest(), len(model.languages)),
-    }
-    spark.createDataFrame(pa.table(columns)).write.parquet(path)
+    model.languages.withColumn("vocabulary", F.lit(model.trie.digest())).write.parquet(path)
 
 
 def read_model(spark: SparkSession, path: str, vocabulary_path: str) -> LanguageModel:
     """The model that ``write_model`` stored at ``path``. Its vocabulary must be the one it was fitted on."""
-    stored = spark.read.parquet(path).limit(MOST_LANGUAGES + 1).toArrow().sort_by("lang")
-    if len(stored) > MOST_LANGUAGES:
-        raise ValueError(f"{path} holds more than {MOST_LANGUAGES} languages")
-    trie = PieceTrie(PieceTokenizer(vocabulary_path).spellings)
-    if set(stored["vocabulary"].to_pylist()) - {trie.digest()}:
+    stored, trie = spark.read.parquet(path), PieceTrie(PieceTokenizer(vocabulary_path).spellings)
+    if not stored.where(F.col("vocabulary") != trie.digest()).isEmpty():
         raise ValueError(f"{path} was fitted on another vocabulary than {vocabulary_path}")
-    probabilities = pc.list_flatten(stored["probabilities"]).to_numpy().reshape(len(stored), trie.size)
-    return LanguageModel(trie, stored["lang"].to_pylist(), stored["prior"].to_numpy(), probabilities.T)
+    return LanguageModel(trie, stored.drop("vocabulary"))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -118,31 +99,53 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
     one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
     """
+    documents, groups = texts(documents), _groups(model.languages, model.languages.count())
+    scored = [_likeliest_in(group.toArrow().sort_by("lang"), model.trie, documents) for group in groups]
+    verdict = F.struct("surprise", "lang", "score")
+    if len(scored) == 1:
+        return scored[0].select("doc_id", F.col("lang").alias("lang_pred"), "score")
+    verdicts = functools.reduce(DataFrame.union, scored).groupBy("doc_id").agg(F.collect_list(verdict).alias("all"))
+    best = F.array_min("all")
+    odds = array_total("all", lambda one: F.exp(best["surprise"] - one["surprise"]) / one["score"], "double")
+    score = F.when(best["score"] > 0, 1 / odds).otherwise(0.0)
+    return verdicts.select("doc_id", *named(lang_pred=best["lang"], score=score))
+
+
+def _groups(rows: DataFrame, languages: int) -> list[DataFrame]:
+    count = max(math.ceil(languages / LANGUAGES_PER_GROUP), 1)
+    return [rows.where(shard(F.lit(count), "lang") == number) for number in range(count)]
+
+
+def _likeliest_in(group: pa.Table, trie: PieceTrie, documents: DataFrame) -> DataFrame:
+    """Each document's best ``lang`` of a group, its ``score`` among those, and its negative log joint probability."""
+    names, log_priors = pa.array([*group["lang"].to_pylist(), UNDETERMINED]), np.log(group["prior"].to_numpy())
+    probabilities = pc.list_flatten(group["probabilities"]).to_numpy().reshape(len(group), trie.size).T
+
+    def log_joint(batch: pa.Array) -> np.ndarray:
+        words, bounds = split_words(batch, LETTERS)
+        words = words.dictionary_encode()
+        lattice, spelled = Lattice(trie, words.dictionary), words.indices.to_numpy()
+        text, totals = np.repeat(np.arange(len(batch)), np.diff(bounds)), []
+        for first in range(0, len(log_priors), _LANGUAGES_AT_ONCE):
+            by_word = lattice.log_likelihoods(probabilities[:, first : first + _LANGUAGES_AT_ONCE].copy())
+            totals += [np.bincount(text, language[spelled], len(batch)) for language in by_word.T]
+        return np.column_stack(totals) + log_priors
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        names, letter = pa.array([*model.languages, UNDETERMINED]), regex.compile(r"\p{L}")
+        letter, known = regex.compile(r"\p{L}"), len(log_priors) > 0
         for batch in batches:
-            posteriors = model.posteriors(batch["text"]) if model.languages else np.zeros((len(batch), 1))
-            lettered = np.array([letter.search(text) is not None for text in batch["text"].to_pylist()])
-            best = np.where(lettered, posteriors.argmax(axis=1), len(model.languages))
-            yield [batch["doc_id"], names.take(best), posteriors.max(axis=1) * lettered]
-
-    return map_slices(texts(documents), convert, "doc_id bigint, lang_pred string, score double")
-
+            joint = log_joint(batch["text"]) if known else np.zeros((len(batch), 1))
+            decided = np.array([known and letter.search(text) is not None for text in batch["text"].to_pylist()])
+            best, highest = np.where(decided, joint.argmax(axis=1), len(log_priors)), joint.max(axis=1)
+            yield [batch["doc_id"], names.take(best), decided / np.exp(joint - highest[:, None]).sum(axis=1), -highest]
 
-def _words(batch: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The runs of letters in all texts, long ones in parts, and the bounds of each text among them."""
-    runs, text_bounds = split_words(batch, LETTERS)
-    data, bounds = flat_bytes(runs)
-    parts = -(-np.diff(bounds) // _LONGEST_WORD)
-    run, part = enumerate_items(parts)
-    return binary_values(data, np.append(bounds[run] + part * _LONGEST_WORD, len(data))), bounds_of(parts)[text_bounds]
+    return map_slices(documents, convert, "doc_id bigint, lang string, score double, surprise double")
 
 
 def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            words, bounds = _words(batch["text"])
+            words, bounds = split_words(batch["text"], LETTERS)
             words = words.dictionary_encode()
             language = np.repeat(pc.index_in(batch["lang"], pa.array(languages)).to_numpy(), np.diff(bounds))
             cells = words.indices.to_numpy().astype(np.int64) * len(languages) + language

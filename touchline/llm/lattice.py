@@ -1,15 +1,18 @@
 """Every way to spell words with the pieces of a vocabulary, and sums over all those ways."""
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from touchline.llm.batches import flat_bytes
+from touchline.llm.batches import flat_bytes, run_starts
 
-# Probabilities are multiplied by this for each byte, which keeps those of long words from underflowing.
+# Probabilities are multiplied by this for each byte, which keeps those of short words within a double's range.
 _BYTE_SCALE = 1000.0
+_SHORT_WORD_BYTES = 48
 
 
 class PieceTrie:
@@ -39,12 +42,36 @@ class PieceTrie:
 
 
 class Lattice:
-    """The segmentations of many words at once, each with a space in front.
+    """The segmentations of many words of any length at once, each with a space in front.
 
     States are the places between bytes. Arcs are pieces, grouped by their start within the word and
     their length, so that one array operation follows a whole group.
     """
 
+    def __init__(self, trie: PieceTrie, words: pa.Array):
+        short = pc.binary_length(words).to_numpy() <= _SHORT_WORD_BYTES
+        kinds = ((short, _ShortWords), (~short, _LongWords))
+        self._count = len(words)
+        self._parts = [(chosen, kind(trie, words.filter(chosen))) for chosen, kind in kinds if chosen.any()]
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """The forward algorithm: words by models, for piece ``probabilities`` given as pieces by models."""
+        found = np.empty((self._count, probabilities.shape[1]))
+        for chosen, part in self._parts:
+            found[chosen] = part.log_likelihoods(probabilities)
+        return found
+
+    def add_expected_uses(
+        self, uses: np.ndarray, probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray
+    ) -> None:
+        """Add to ``uses`` how often each piece is expected in ``counts`` of each word, under the word's own model."""
+        for chosen, part in self._parts:
+            part.add_expected_uses(uses, probabilities, models[chosen], counts[chosen])
+
+
+class _ShortWords:
+    """A lattice in scaled probabilities, which are several times faster to add than logarithms."""
+
     def __init__(self, trie: PieceTrie, words: pa.Array):
         data, bounds = flat_bytes(words)
         lengths, numbers = np.diff(bounds) + 1, np.arange(len(words))
@@ -65,7 +92,6 @@ class Lattice:
                 walking, nodes = walking[longer], nodes[longer]
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The forward algorithm: words by models, for piece ``probabilities`` given as pieces by models."""
         forward = np.zeros((self._states, probabilities.shape[1]))
         forward[self._first] = 1
         for _, states, length, pieces in self._arcs:
@@ -75,7 +101,6 @@ class Lattice:
     def add_expected_uses(
         self, uses: np.ndarray, probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray
     ) -> None:
-        """Add to ``uses`` how often each piece is expected in ``counts`` of each word, under the word's own model."""
         chances = [probabilities[pieces, models[words]] * _BYTE_SCALE**size for words, _, size, pieces in self._arcs]
         forward, backward = np.zeros((2, self._states))
         forward[self._first] = 1
@@ -86,3 +111,65 @@ class Lattice:
             onward = chance * backward[states + length]
             backward[states] += onward
             np.add.at(uses.reshape(-1), pieces * uses.shape[1] + models[words], forward[states] * onward)
+
+
+class _LongWords:
+    """A lattice in logarithms, for the long runs of letters in scripts without spaces.
+
+    Every segmentation passes through a place that no piece spans. A word's sum is therefore the product
+    over the stretches between such places, and all stretches are summed side by side.
+    """
+
+    def __init__(self, trie: PieceTrie, words: pa.Array):
+        data, bounds = flat_bytes(words)
+        data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
+        starts, ends, pieces = map(np.concatenate, zip(*self._occurrences(trie, data, bounds)))
+        spans = np.cumsum(np.bincount(starts + 1, minlength=len(data) + 1) - np.bincount(ends))
+        cuts = np.flatnonzero(spans == 0)
+        numbers = np.arange(len(cuts) - 1)
+        self._first, self._last = cuts[:-1] + numbers, cuts[1:] + numbers
+        self._word = np.searchsorted(bounds, cuts[:-1], side="right") - 1
+
+        stretch = np.searchsorted(cuts, starts, side="right") - 1
+        offsets, lengths = starts - cuts[stretch], ends - starts
+        order = np.lexsort((lengths, offsets))
+        self._stretch, self._pieces = stretch[order], pieces[order]
+        self._from, self._to = starts[order] + self._stretch, ends[order] + self._stretch
+        self._groups = np.append(run_starts(offsets[order], lengths[order]), len(order))
+
+    @staticmethod
+    def _occurrences(trie: PieceTrie, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Start, end and number of every piece within a word, one length after another."""
+        starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
+        word_end, length = np.repeat(bounds[1:], np.diff(bounds)), 0
+        while len(starts):
+            alive, nodes, pieces = trie.step(nodes, data[starts + length])
+            starts, length = starts[alive], length + 1
+            yield starts[pieces >= 0], starts[pieces >= 0] + length, pieces[pieces >= 0]
+            longer = word_end[starts] > starts + length
+            starts, nodes = starts[longer], nodes[longer]
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        forward = self._forward(np.log(probabilities)[self._pieces])
+        return np.add.reduceat(forward[self._last], run_starts(self._word))
+
+    def add_expected_uses(
+        self, uses: np.ndarray, probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray
+    ) -> None:
+        cells = self._pieces, models[self._word[self._stretch]]
+        chances = np.log(probabilities[cells])
+        forward = self._forward(chances)
+        backward = np.full(len(forward), -np.inf)
+        backward[self._last] = np.log(counts[self._word]) - forward[self._last]
+        for end, start in pairwise(self._groups[::-1]):
+            states = self._from[start:end]
+            backward[states] = np.logaddexp(backward[states], chances[start:end] + backward[self._to[start:end]])
+        np.add.at(uses, cells, np.exp(forward[self._from] + chances + backward[self._to]))
+
+    def _forward(self, chances: np.ndarray) -> np.ndarray:
+        forward = np.full((self._last[-1] + 1, *chances.shape[1:]), -np.inf)
+        forward[self._first] = 0
+        for start, end in pairwise(self._groups):
+            states = self._to[start:end]
+            forward[states] = np.logaddexp(forward[states], forward[self._from[start:end]] + chances[start:end])
+        return forward
