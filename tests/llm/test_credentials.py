@@ -69,3 +69,16 @@ def test_redaction_merges_overlaps_and_touches_nothing_else():
         (1, "nothing here", None, 2, "b"),
         (2, None, 5, 3, "c"),
     ]
+
+
+def test_secrets_of_any_length_are_redacted_and_false_starts_are_read_once():
+    def noise(length):
+        return "".join(random.Random(length).choices("GHJKLMNPQRSTUVWYZ23456789", k=length))
+
+    token, false_starts = f"eyJhb{noise(2000)}.{noise(40)}.{noise(43)}", "eyJhb" * 400_000 + " " + "://a:" * 400_000
+    texts = [f"id_{token} end", f"db://{noise(200)}:{noise(300)}@host", f"{false_starts} {token}", "eyJhbGciOi.short.one"]
+    documents = corpus(texts, owner=["ann"] * 4)
+    secrets = scan_secrets(documents, "doc_id", "owner")
+    assert rows(secrets, "doc_id kind") == [(0, "jwt"), (1, "url_password"), (2, "jwt")]
+    redacted = [text for _, text, _ in rows(redact(documents, secrets, "#"))]
+    assert redacted == ["id_# end", "db#host", f"{false_starts} #", texts[3]]

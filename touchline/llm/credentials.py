@@ -39,8 +39,9 @@ DETECTORS = (
     Detector("hex", r"[0-9a-f]{24,}", base=True),
     # The published token prefixes of GitHub, GitLab, Slack, Stripe and Google.
     Detector("provider", r"(?=[gxsA])(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{20,}"),
-    Detector("jwt", r"eyJhb[A-Za-z0-9_-]{5,512}\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}"),
-    Detector("url_password", r"://[^\s/:@]{1,128}:([^\s/@]{1,256})@", value=1, least=6),
+    # A header without claims and a signature is matched too, and then dropped, so that none is read twice.
+    Detector("jwt", r"eyJhb[A-Za-z0-9_-]{5,}+(\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,})?", value=1),
+    Detector("url_password", r"://[^\s/:@]++:([^\s/@]++)@", value=1, least=6),
     Detector("private_key", _KEY_BLOCK, value=1),
 )
 
@@ -93,7 +94,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
             "long_enough": F.length(value) >= F.col("least"),
             "fingerprint": F.sha2(value, 256),
             "placeholder": value.rlike(_PLACEHOLDER),
-            "entropy": _entropy(value),
+            "entropy": F.when(value != "", _entropy(value)),
         }
     ).drop("value")
     # A match ends where all matches of its kind so far, and the gaps before them, add up to.
@@ -145,7 +146,9 @@ def ownership(candidates: DataFrame) -> DataFrame:
 def redact(documents: DataFrame, secrets: DataFrame, filler: str = "[REDACTED]") -> DataFrame:
     """``documents`` with all their columns, and ``filler`` in the text in place of each run of ``secrets``.
 
-    If they have a column ``n_chars``, a changed text gets its new length there.
+    If they have a column ``n_chars``, a changed text gets its new length there. Every row is returned: one
+    without an id, a text or a secret as it is. Overlapping and repeated secrets are one run. Ids should be
+    unique, since offsets refer to the one text that was scanned.
     """
     found = merged_spans(secrets.selectExpr("doc_id", "byte_start AS start", "byte_end AS end"))
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
