@@ -63,6 +63,10 @@ NOTICES = (
     Template("cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
     Template("cc-by-nc", "[CC BY-NC] 4.0"),
     Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
+    Template("cc-by-nc-sa", "[CC BY-NC-SA] 4.0"),
+    Template("cc-by-nc-sa", "[Creative Commons Attribution-NonCommercial-ShareAlike]"),
+    Template("cc-by-nc-nd", "[CC BY-NC-ND] 4.0"),
+    Template("cc-by-nc-nd", "[Creative Commons Attribution-NonCommercial-NoDerivatives]"),
     Template("cc-by-nd", "[CC BY-ND] 4.0"),
     Template("cc-by-nd", "[Creative Commons Attribution-NoDerivatives]"),
     Template("all-rights-reserved", "[All rights reserved]"),

@@ -8,7 +8,7 @@ one another. It then has to hold every key phrase, and most of the template's ot
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,8 @@ def scan_licenses(
     beyond ASCII, with A-Z lower-cased. A template's words may stand up to ``slack`` positions from
     their place, and those found must make up ``least_coverage`` of its weight.
 
-    Matches may overlap. An empty text has none.
+    Matches may overlap. But where one licence's name begins with another's, as CC BY-NC-ND does with
+    CC BY-NC, only the longer counts. An empty text has no matches.
 
     A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
     one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
@@ -78,6 +79,12 @@ class TemplateIndex:
             keys = sorted((at for phrase in phrases for at in phrase), key=lambda at: (-weights[at], -len(words[at])))
             entry = _Entry(number, np.array([numbers[word] for word in words]), weights, phrases, keys[:_RARE_WORDS])
             self._entries[entry.words[keys[0]]].append(entry)
+        names = [words[: phrases[-1].stop] for words, phrases in parsed]
+        self._extensions = [
+            (short, long)
+            for short, long in permutations(range(len(names)), 2)
+            if templates[short].label != templates[long].label and names[long][:-1][: len(names[short])] == names[short]
+        ]
 
     def scan(self, batch: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The number of words and the matches of each text."""
@@ -92,11 +99,19 @@ class TemplateIndex:
                 found += [self._match(entry, part, words, bounds) for part in np.array_split(hits[first:end], parts)]
         columns = list(map(np.concatenate, zip(*found)))
         order = np.lexsort(columns[2::-1])
+        order = order[~self._extended(bounds[columns[0]] + columns[1], columns[2])[order]]
         row, start, template, end, score = (column[order] for column in columns)
         fields = [template.astype(np.int32), self._labels.take(template), start, end, score]
         matches = pa.StructArray.from_arrays(fields, ["template", "label", "start", "end", "score"])
         return np.diff(bounds), pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(bounds))), matches)
 
+    def _extended(self, places: np.ndarray, templates: np.ndarray) -> np.ndarray:
+        """Which matches start at the same place as one of a licence with a longer name."""
+        extended = np.zeros(len(places), bool)
+        for short, long in self._extensions:
+            extended |= (templates == short) & np.isin(places, places[templates == long])
+        return extended
+
     def _match(self, entry: _Entry, hits: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Row, start, template, end and score of the matches among the ``hits`` of the entry's rarest word."""
         shifts = np.arange(-self._slack, self._slack + 1)
