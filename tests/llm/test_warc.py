@@ -86,3 +86,10 @@ def test_damage_is_reported_and_later_records_are_still_read(spark, tmp_path):
         good[:-9]: "truncated frame",
     }
     assert read(spark, tmp_path, *outcomes, most_record_bytes=1000) == list(outcomes.values())
+
+
+def test_hadoop_schemes_are_translated_and_unknown_ones_refused():
+    assert warc.arrow_uri("s3a://bucket/my crawl/a.warc.zst") == "s3://bucket/my%20crawl/a.warc.zst"
+    assert warc.arrow_uri("hdfs://name:8020/crawl") == "hdfs://name:8020/crawl"
+    with pytest.raises(ValueError, match="cannot be kept on ftp"):
+        warc.arrow_uri("ftp://host/crawl")

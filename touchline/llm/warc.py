@@ -1,6 +1,6 @@
 """Write web pages to ``.warc.zst`` archives and read such archives, a stream per task.
 
-Archives may lie on any file system that PyArrow can reach from the executors.
+Archives may lie on any file system that PyArrow can reach from the executors, under its Hadoop name too.
 """
 
 import io
@@ -27,6 +27,8 @@ from touchline.storage import qualified, saved, scratch_tables
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _NO_URL = "about:blank"
+# PyArrow's name for each Hadoop file system that it can open.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")}
 
 
 class Record(NamedTuple):
@@ -62,9 +64,11 @@ def write_archives(
 
     A null html is empty, a null url is ``about:blank``, and characters that a URI cannot hold are
     percent-encoded. Rows without an id are left out; rows that share one are the one with the greatest
-    html. Other columns are ignored, and an empty table writes no archive.
+    html. Other columns are ignored, and an empty table writes no archive. A ``folder`` on a kind of file
+    system that tasks cannot open is refused before any work is done.
     """
     folder, stamp = qualified(pages.sparkSession, folder), f"{date.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    arrow_uri(folder)
     pages = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = one_row_per_id(pages, "page_id", "html").select(
@@ -180,5 +184,15 @@ def _record(path: str, offset: int, content: bytes | warc_format.Damaged) -> Rec
     return Record(path, offset, *fields, *described)
 
 
+def arrow_uri(path: str) -> str:
+    """A Hadoop ``path`` as PyArrow spells it. Raises ``ValueError`` if PyArrow has no such file system."""
+    scheme, separator, rest = path.partition(":/")
+    if not separator:
+        return path
+    if scheme not in _SCHEMES:
+        raise ValueError(f"archives cannot be kept on {scheme}; use one of {', '.join(_SCHEMES)}")
+    return f"{_SCHEMES[scheme]}:/{quote(rest, ':/@')}"
+
+
 def _open(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, ":/@") if ":/" in path else path)
+    return FileSystem.from_uri(arrow_uri(path))
