@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, passage, sample_column
+from tests.support import rows
+from touchline.llm import queries
 from touchline.llm.batches import flat_bytes
 from touchline.llm.substrings import cut_fragments, remove_repeats, tied_suffixes
 
@@ -77,3 +80,11 @@ def test_each_window_is_in_one_fragment_and_equal_windows_share_an_anchor():
             places.append((row, start + offset))
             assert anchors.setdefault(found, anchor) == anchor
     assert places == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 39)]
+
+
+def test_the_report_counts_the_removed_runs_and_digests_what_is_left(spark, output):
+    texts = awkward_texts()
+    corpus(texts).write.parquet(f"{output}/documents.parquet")
+    assert rows(queries.repeated_text_report(spark, output), "doc_id n_spans kept_sha256") == [
+        (row["doc_id"], len(row["spans"]), hashlib.sha256(row["kept"]).hexdigest()) for row in brute_force(texts, 200)
+    ]

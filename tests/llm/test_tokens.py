@@ -1,4 +1,5 @@
 import heapq
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, passage, sample_column
 from tests.support import rows
-from touchline.llm import packing
+from touchline.llm import packing, queries
 from touchline.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER
 from touchline.llm.token_counts import count_tokens, spliced_parts
 from touchline.llm.tokenization import JsonTokenizer, PieceTokenizer, tokenizer_file
@@ -101,7 +102,8 @@ def test_sequences_hold_every_token_once_with_little_padding():
     assert list(restored.values()) == [[*encode(text or ""), 1] for text in texts]
     assert set(rows(packed, "doc_id doc_tokens")) == {(doc_id, len(ids)) for doc_id, ids in restored.items()}
     for number, ids in enumerate(filled):
-        assert list(ids == 99_999) == [False] * used[number] + [True] * (2048 - used[number])
+        padding = 0 if used[number].bit_count() == 1 else 2048 - used[number]
+        assert list(ids == 99_999) == [False] * used[number] + [True] * padding
     assert used.total() > 0.98 * 2048 * len(filled)
 
 
@@ -112,3 +114,25 @@ def test_packing_ignores_partitioning_and_carries_clashing_columns(spark):
     assert [row[:5] for row in packed] == rows(pieces)
     with pytest.raises(ValueError, match="between 1 and 2"):
         packing.pack(pieces, 2)
+
+
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    lone = ("id AS sequence_id", "0 AS offset", "id AS doc_id", "id AS length", "binary(repeat('1234', int(id))) AS ids")
+    assert [len(ids) // 4 for _, ids, *_ in rows(packing.sequences(spark.range(3, 6).selectExpr(*lone), 0))] == [
+        2048,
+        4,
+        2048,
+    ]
+
+
+def test_the_reports_checksum_the_ids_of_each_piece_and_flag_texts_beyond_the_limit(spark, output):
+    texts = [*ODD_TEXTS, *(" ".join(["the"] * count) for count in (4096, 4097)), passage("long", 3000)]
+    corpus(texts).write.parquet(f"{output}/documents.parquet")
+    by_bytes, by_pieces = whole_text_encoder(BYTE_TOKENIZER), whole_text_encoder(PIECE_TOKENIZER)
+    for doc_id, start, length, checksum in rows(queries.packing_report(spark, output), "doc_id start length ids_crc32"):
+        ids = [*by_bytes(texts[doc_id] or ""), 1][start : start + length]
+        assert checksum == zlib.crc32(b"".join(id.to_bytes(4, "little") for id in ids))
+    counts = [len(by_pieces(text or "")) for text in texts]
+    assert {4096, 4097} <= set(counts)
+    found = rows(queries.token_count_report(spark, output), "doc_id n_tokens over_limit")
+    assert found == [(doc_id, count, count > 4096) for doc_id, count in enumerate(counts)]

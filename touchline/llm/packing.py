@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import named
+from touchline.functions.columns import array_total, named
 from touchline.llm.batches import binary_values, bounds_of, enumerate_items, map_slices, per_worker
 from touchline.llm.corpus import texts
 from touchline.llm.tokenization import TOKEN_ID, JsonTokenizer
@@ -136,9 +136,15 @@ def _ranked(pieces: DataFrame) -> DataFrame:
 
 
 def sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """Assemble packed pieces: each sequence's ``ids`` padded to ``capacity``, and its ``doc_ids`` and ``lengths``."""
+    """Assemble the result of ``pack``: each sequence's ``ids``, and its ``doc_ids`` and their ``lengths``.
+
+    A sequence is padded to ``capacity`` unless its length is a power of two. ``pack`` gives neither nulls nor
+    repeated pieces; other columns are ignored, and an empty table gives no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(joined, capacity * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
+    used = array_total("pieces.length")
+    size = F.when(F.bit_count(used) == 1, used).otherwise(capacity).cast("int")
+    padded = F.rpad(joined, size * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
     columns = named(ids=padded, doc_ids=F.col("pieces.doc_id"), lengths=F.col("pieces.length"))
     return packed.groupBy("sequence_id").agg(pieces.alias("pieces")).select("sequence_id", *columns)
