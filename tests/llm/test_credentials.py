@@ -76,7 +76,7 @@ def test_secrets_of_any_length_are_redacted_and_false_starts_are_read_once():
         return "".join(random.Random(length).choices("GHJKLMNPQRSTUVWYZ23456789", k=length))
 
     token, false_starts = f"eyJhb{noise(2000)}.{noise(40)}.{noise(43)}", "eyJhb" * 400_000 + " " + "://a:" * 400_000
-    texts = [f"id_{token} end", f"db://{noise(200)}:{noise(300)}@host", f"{false_starts} {token}", "eyJhbGciOi.short.one"]
+    texts = [f"id_{token} end", f"db://{noise(200)}:{noise(300)}@host", f"{false_starts} {token}", "eyJhbGciOi.a.b"]
     documents = corpus(texts, owner=["ann"] * 4)
     secrets = scan_secrets(documents, "doc_id", "owner")
     assert rows(secrets, "doc_id kind") == [(0, "jwt"), (1, "url_password"), (2, "jwt")]

@@ -117,12 +117,9 @@ def test_packing_ignores_partitioning_and_carries_clashing_columns(spark):
 
 
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
-    lone = ("id AS sequence_id", "0 AS offset", "id AS doc_id", "id AS length", "binary(repeat('1234', int(id))) AS ids")
-    assert [len(ids) // 4 for _, ids, *_ in rows(packing.sequences(spark.range(3, 6).selectExpr(*lone), 0))] == [
-        2048,
-        4,
-        2048,
-    ]
+    pieces = spark.range(3, 6).selectExpr("id AS sequence_id", "0 AS offset", "id AS doc_id", "int(id) AS length")
+    filled = packing.sequences(pieces.withColumn("ids", F.expr("binary(repeat('1234', length))")), 0)
+    assert [len(ids) // 4 for _, ids, *_ in rows(filled)] == [2048, 4, 2048]
 
 
 def test_the_reports_checksum_the_ids_of_each_piece_and_flag_texts_beyond_the_limit(spark, output):

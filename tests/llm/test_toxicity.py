@@ -27,7 +27,8 @@ def spelled_features(text):
 
 
 def test_texts_share_as_many_codes_as_they_share_spelled_out_features():
-    texts = [text or "" for text in ODD_TEXTS] + ["a b c d", "A, x: C!", "d c b a", "ÉÉÉÉÉz b", "éééééy", passage(1, 30)]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += ["a b c d", "A, x: C!", "d c b a", "ÉÉÉÉÉz b", "éééééy", passage(1, 30)]
     codes, bounds = WordFeatures().of(pa.array(texts))
     hashed, spelled = list(map(set, np.split(codes, bounds[1:-1]))), list(map(spelled_features, texts))
     assert set(codes[bounds[:-1]]) == {BIAS}

@@ -65,7 +65,7 @@ class Mining:
 def mine_hard_negatives(
     embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining(), block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
-    """Training triplets from ``embeddings`` (``vec_id``, ``embedding``, ``label``) for the rows that meet ``is_anchor``.
+    """Triplets from ``embeddings`` (``vec_id``, ``embedding``, ``label``) for the rows that meet ``is_anchor``.
 
     Returns ``anchor_id``, ``positive_id``, ``rank``, ``negative_id``, ``positive_score`` and ``negative_score``.
     A score is the inner product with the anchor. Positives are the highest-scoring other rows with its

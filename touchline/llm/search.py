@@ -111,7 +111,8 @@ class LexicalIndex:
             items = save(items.withColumn("query", F.monotonically_increasing_id()))
             asked = save(items.select("query", _each_term()).groupBy("query", "term").count())
             statistics = save(self._statistics(asked.select("term").distinct()))
-            documents, terms = statistics.where(F.col("term") == ANY_TERM).agg(total("df"), total("occurrences")).first()
+            whole_corpus = statistics.where(F.col("term") == ANY_TERM)
+            documents, terms = whole_corpus.agg(total("df"), total("occurrences")).first()
 
             block = shard(F.lit(max(math.ceil(asked.count() / block_terms), 1)), "query").alias("block")
             use = F.array("query", F.col("count") * scoring.weight(F.col("df"), documents))
