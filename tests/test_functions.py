@@ -104,7 +104,8 @@ def test_week_and_ordinal_dates_name_the_same_instants_as_calendar_dates(setting
     days = [datetime(2014, 12, 20, 17, 30, tzinfo=UTC) + timedelta(days=count) for count in range(2600)]
     notations = ["%G-W%V-%uT17:30Z", "%GW%V%uT1930+02", "%Y-%jT17:30", "%Y%jT173000Z"]
     cases = {day.strftime(notation): day for day in days for notation in notations}
-    impossible = ["2024-W00-1", "2024-W53-1", "2024-W33-8", "2024-W33-0", "2024-W33", "2023-366", "2024-000", "2024-367"]
+    impossible = ["2024-W00-1", "2024-W53-1", "2024-W33-8", "2024-W33-0", "2024-W33"]
+    impossible += ["2023-366", "2024-000", "2024-367"]
     unreadable = [*(f"{date}T17:30Z" for date in impossible), "2024-W33-5", "2024-229", "2024-229T25:00Z"]
     check(cases | dict.fromkeys(unreadable), utc_instant(F.col("endpoint")))
 

@@ -19,7 +19,8 @@ TYPE_NAMES = {dict: "struct", list: "array", bool: "boolean", str: "string", int
 def values(documents):
     """Variants from a list of documents for each kind."""
     texts = [(kind, json.dumps(document)) for kind, own in documents.items() for document in own]
-    return SparkSession.active().createDataFrame(texts, "kind string, text string").selectExpr("*", "parse_json(text) value")
+    stored = SparkSession.active().createDataFrame(texts, "kind string, text string")
+    return stored.selectExpr("kind", "parse_json(text) AS value")
 
 
 def plain_profile(found, path=""):
@@ -64,7 +65,8 @@ def test_a_profile_equals_a_plain_walk_over_arbitrary_documents():
 
 
 def test_documents_are_stored_with_their_own_types_and_a_rerun_adds_nothing(spark, output):
-    profile = {"leagues": [{"id": 2.0, "ID": "x"}, {"id": 1}], "kit": {}, "note": None, "either": {"a": 1}, "batch": True}
+    profile = {"leagues": [{"id": 2.0, "ID": "x"}, {"id": 1}], "kit": {}, "note": None}
+    profile |= {"either": {"a": 1}, "batch": True}
     fetched = payloads(
         response("entry/5/", [1]),
         *[response("entry/5/", profile, attempt=2)] * 2,

@@ -40,7 +40,10 @@ def refreshed(spark, tmp_path_factory):
 
 def test_the_report_tells_what_each_delivery_changed(refreshed):
     totals = (None, 1, 1, 6, 3)
-    assert refreshed.first == [*((id, "added", 6, *totals) for id in (1, 2, 3, 4)), (5, "added", 0, None, None, 0, 0, 0)]
+    assert refreshed.first == [
+        *((id, "added", 6, *totals) for id in (1, 2, 3, 4)),
+        (5, "added", 0, None, None, 0, 0, 0),
+    ]
     assert refreshed.second == [
         (1, "replaced", 2, None, 1, 5, 6, 0),
         *((id, "kept", 0, *totals) for id in (2, 3, 4)),

@@ -119,11 +119,12 @@ def read_as(text: Column, data_type: str) -> Column:
 def typed_value(value: Column, data_type: str) -> Column:
     """A variant as ``data_type``, null if it is unreadable."""
     # A value's JSON text shows its type, and is several times cheaper to get than a cast.
-    spelled, quoted = F.to_json(value), value.try_cast(_QUOTED).cast("string")
+    spelled = F.to_json(value)
     if data_type == "boolean":
         return read_as(spelled, data_type)
     if data_type == "string":
-        return F.coalesce(quoted, F.when(~F.substring(spelled, 1, 1).isin("[", "{", "n"), spelled))
+        other_scalar = F.when(~F.substring(spelled, 1, 1).isin("[", "{", "n"), spelled)
+        return F.coalesce(value.try_cast(_QUOTED).cast("string"), other_scalar)
     if data_type in ("int", "bigint"):
         return F.coalesce(spelled.try_cast(data_type), read_as(value.cast("string"), data_type))
     return read_as(value.cast("string"), data_type)

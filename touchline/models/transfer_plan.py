@@ -60,7 +60,7 @@ def transfer_plan(
     weeks: int = 5,
     managers_per_shard: int = MANAGERS_PER_SHARD,
 ) -> Planned:
-    """One row per wallet and listed gameweek among the ``weeks`` from its ``next_gw``: the squad after that week's moves.
+    """Each wallet's squad after the transfers of every listed gameweek among the ``weeks`` from its ``next_gw``.
 
     A transfer swaps two players of one type, both with a known team and price. It must leave money in the
     ``bank`` and at most three players of the newcomer's team. A seller keeps half of a price rise, rounded
