@@ -79,5 +79,5 @@ def _manifest_rows(lists: DataFrame, checked: DataFrame) -> DataFrame:
         .join(coverage, "snapshot_id", "left")
         .fillna(0, ["history_rows", "missing_players"])
         .withColumn("state", F.expr(state))
-        .select(*MANIFEST_COLUMNS, "responses")
+        .select(*MANIFEST_COLUMNS)
     )
