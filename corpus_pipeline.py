@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten words of a benchmark item, or all of a shorter item."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return _without(docs, decontamination.find_contamination(docs, benchmark).where("n_hit > 0"))
+    return _without(docs, decontamination.find_contamination(docs, benchmark, slop=0).where("n_hit > 0"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
