@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.support import corpus
 from tests.support import rows
@@ -9,7 +10,8 @@ from touchline.llm import batches, repeated_keys
 OWNER = np.dtype([("doc_id", "i8")])
 
 
-def test_repeats_are_counted_within_and_across_loads(monkeypatch):
+@pytest.mark.parametrize("fan_out", [repeated_keys.FAN_OUT, 10])
+def test_repeats_are_counted_within_and_across_loads(monkeypatch, fan_out):
     def extract(batch):
         held = [np.array(text.split(), np.int64) for text in batch["text"].to_pylist()]
         return keys(batch["doc_id"].to_numpy().view(OWNER), np.array(list(map(len, held))), np.concatenate(held))
@@ -17,6 +19,7 @@ def test_repeats_are_counted_within_and_across_loads(monkeypatch):
     keys, chance = repeated_keys.Keys, np.random.default_rng(3)
     monkeypatch.setattr(batches, "SLICE_BYTES", 200)
     monkeypatch.setattr(repeated_keys, "KEYS_AT_ONCE", 100)
+    monkeypatch.setattr(repeated_keys, "FAN_OUT", fan_out)
     held = [[*chance.integers(1, 5000, number % 20), *[0] * (number % 3)] for number in range(300)]
     counts = Counter(key for own in held for key in own)
     expected = [(number, sum(counts[key] > 1 for key in own)) for number, own in enumerate(held)]
@@ -24,3 +27,39 @@ def test_repeats_are_counted_within_and_across_loads(monkeypatch):
     documents = corpus(" ".join(map(str, own)) for own in held)
     assert rows(repeated_keys.repeated_keys(documents, extract, OWNER, 3000, all_owners=True)) == expected
     assert rows(repeated_keys.repeated_keys(documents, extract, OWNER, 100_000)) == [row for row in expected if row[1]]
+
+
+def with_own_keys(spark, documents, count, common=()):
+    """The repeats of documents that each have ``count`` keys of their own and the ``common`` ones."""
+
+    def extract(batch):
+        ids = batch["doc_id"].to_numpy()
+        held = [key for own in ids for key in (*range(own * count, (own + 1) * count), *common)]
+        return keys(ids.view(OWNER), np.full(len(ids), count + len(common)), np.array(held, np.int64))
+
+    keys, table = repeated_keys.Keys, spark.range(documents).selectExpr("id AS doc_id", "'x' AS text")
+    return repeated_keys.repeated_keys(table, extract, OWNER, documents * 100, all_owners=True)
+
+
+@pytest.fixture
+def legs(monkeypatch):
+    """Make each document a load, and gather the parcels of every leg."""
+    found, answers = [], repeated_keys._answers
+    monkeypatch.setattr(batches, "SLICE_BYTES", 1)
+    monkeypatch.setattr(repeated_keys, "KEYS_AT_ONCE", 100)
+    monkeypatch.setattr(repeated_keys, "FAN_OUT", 16)
+    monkeypatch.setattr(repeated_keys, "_answers", lambda sent, spans: found.append(sent) or answers(sent, spans))
+    return found
+
+
+def test_relays_bound_the_parcels_of_a_load_and_the_copies_of_a_key_that_is_everywhere(spark, legs):
+    assert rows(with_own_keys(spark, 256, 100, common=[-1])) == [(number, 1) for number in range(256)]
+    to_relays, to_buckets = legs
+    assert max(to_relays.count(), to_buckets.count()) <= 256 * 16
+    [(arrived,)] = rows(to_buckets.selectExpr("sum(octet_length(tags)) div 4"))
+    assert 256 * 100 < arrived <= 256 * 100 + 16
+
+
+def test_owners_without_keys_come_back_through_the_relays(spark, legs):
+    assert rows(with_own_keys(spark, 40, 0)) == [(number, 0) for number in range(40)]
+    assert len(legs) == 2

@@ -5,25 +5,33 @@ key would cost more than the text itself. So each load of keys is dealt in parce
 to buckets whose number grows with the corpus, and the buckets answer each load with its repeats. A key
 that repeats within a load is settled there and sent on only once, which keeps a key that is everywhere
 from crowding its bucket.
+
+Loads and buckets both grow with the corpus, so a parcel from each to each would not do. Beyond ``FAN_OUT``
+buckets, a parcel is addressed to a span of them. A relay gathers a load's worth of such parcels, deals
+their keys on as a load would, and hands the answers back.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.llm.batches import binary_values, flat_bytes, has_equal_neighbour, map_slices, mix, run_starts
-from touchline.operators.skew import spread_groups
+from touchline.operators.skew import shard, spread_groups
 
 KEYS_AT_ONCE = 1 << 20
+FAN_OUT = 1 << 14
 
 # A parcel holds keys (tags) and the numbers of their holders. It also carries an even share of its load's
-# owners and their settled repeats there and back.
+# owners and their settled repeats there and back. One that goes to a relay names each key's bucket (routes).
 _ANSWER = "bucket bigint, load bigint, owners binary, settled binary, holders binary"
-_PARCEL = f"{_ANSWER}, tags binary"
+_PARCEL = f"{_ANSWER}, tags binary, routes binary"
+_NOTHING = np.empty(0, np.int32)
 
 
 class Keys(NamedTuple):
@@ -47,11 +55,12 @@ def repeated_keys(
     repeats have no row unless ``all_owners`` is set. ``expected_keys`` only sizes the buckets.
     """
     buckets = max(expected_keys // KEYS_AT_ONCE, 2 * documents.sparkSession.sparkContext.defaultParallelism)
+    spans = _spans(buckets)
     fields = [(name, pa.from_numpy_dtype(owner_type[name])) for name in owner_type.names]
     schema = pa.schema([*fields, ("repeats", pa.int32())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return (_parcels(load, buckets) for load in _loads(map(extract, batches)) if len(load.owners))
+        return (_parcels(load, buckets, spans[0]) for load in _loads(map(extract, batches)) if len(load.owners))
 
     def add_up(answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
@@ -62,8 +71,31 @@ def repeated_keys(
 
     # A fixed order makes a task that is run again send the very same parcels.
     parcels = map_slices(documents.sortWithinPartitions("doc_id"), send, _PARCEL)
-    answers = spread_groups(parcels, "bucket").applyInArrow(_answer, _ANSWER)
-    return answers.groupBy("load").applyInArrow(add_up, from_arrow_schema(schema))
+    return _answers(parcels, spans).groupBy("load").applyInArrow(add_up, from_arrow_schema(schema))
+
+
+def _spans(buckets: int) -> list[int]:
+    """How many buckets a parcel stands for on each leg of its way. The last leg ends at a single one."""
+    legs = max(math.ceil(math.log(buckets, FAN_OUT)), 1)
+    ways = min(math.ceil(buckets ** (1 / legs)), FAN_OUT)
+    return [ways**left for left in reversed(range(legs))]
+
+
+def _answers(parcels: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Every parcel's answer. A span has as many relays as buckets, so each holds about a bucket's keys."""
+    span, *later = spans
+    if not later:
+        return spread_groups(parcels, "bucket").applyInArrow(_answer, _ANSWER)
+
+    def send_on(gathered: pa.Table) -> pa.Table:
+        return _sent_on(gathered.sort_by("load"), later[0])
+
+    def hand_back(gathered: pa.Table, answers: pa.Table) -> pa.Table:
+        return _handed_back(gathered.sort_by("load"), answers)
+
+    relays = spread_groups(parcels.withColumn("relay", F.col("bucket") * span + shard(F.lit(span), "load")), "relay")
+    answered = _answers(relays.applyInArrow(send_on, _PARCEL), later)
+    return relays.cogroup(answered.groupBy("load")).applyInArrow(hand_back, _ANSWER)
 
 
 def _loads(parts: Iterator[Keys]) -> Iterator[Keys]:
@@ -74,42 +106,88 @@ def _loads(parts: Iterator[Keys]) -> Iterator[Keys]:
         yield Keys(*map(np.concatenate, zip(*held)))
 
 
-def _parcels(load: Keys, buckets: int) -> list:
-    name, keys = load.owners["doc_id"][0], mix(load.keys)
-    holder = np.repeat(np.arange(len(load.owners), dtype=np.int32), load.counts)
+def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are ``repeated`` among these, and which are ``sent`` on: one of each value."""
     order = np.argsort(keys)
     ordered = keys[order]
     repeated, sent = np.zeros((2, len(keys)), bool)
     repeated[order[has_equal_neighbour(ordered)]] = True
     sent[order[run_starts(ordered)]] = True
+    return repeated, sent
+
+
+def _parcels(load: Keys, buckets: int, span: int) -> list:
+    name, keys = load.owners["doc_id"][0], mix(load.keys)
+    holder = np.repeat(np.arange(len(load.owners), dtype=np.int32), load.counts)
+    repeated, sent = _repeats(keys)
     settled = np.bincount(holder[repeated], minlength=len(load.owners)).astype(np.int32)
     if not len(keys):
-        return [[name % buckets], [name], [load.owners.tobytes()], [settled.tobytes()], [b""], [b""]]
+        return [[name % buckets // span], [name], [load.owners.tobytes()], [settled.tobytes()], [b""], [b""], [b""]]
 
     keys = keys[sent]
-    bucket = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
+    routes = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.uint32)
     # A tag is 31 bits of the key, and a last bit for a key that is already settled.
-    tags = (keys.astype(np.uint32) << 1 | repeated[sent])[order]
-    bucket, holder = bucket[order], holder[sent][order]
+    return _dealt(name, span, holder[sent], keys.astype(np.uint32) << 1 | repeated[sent], routes, load.owners, settled)
+
+
+def _dealt(name: int, span: int, holder: np.ndarray, tags: np.ndarray, routes: np.ndarray, *shared: np.ndarray) -> list:
+    """The columns of a parcel for each ``span`` of buckets that gets a key, with its share of the ``shared`` arrays."""
+    address = routes // span
+    order = np.argsort(address.astype(np.min_scalar_type(address.max())), kind="stable")
+    address, holder = address[order], holder[order]
     # Holders rise within a parcel, and the steps between them compress to almost nothing.
-    firsts, steps = run_starts(bucket), np.diff(holder, prepend=np.int32(0))
+    firsts, steps = run_starts(address), np.diff(holder, prepend=np.int32(0))
     steps[firsts] = holder[firsts]
-    bounds, shares = np.append(firsts, len(tags)), np.arange(len(firsts) + 1) * len(settled) // len(firsts)
-    packed = map(binary_values, (load.owners, settled, steps, tags), (shares, shares, bounds, bounds))
-    return [bucket[firsts], np.full(len(firsts), name), *packed]
+    bounds = np.append(firsts, len(tags))
+    return [
+        address[firsts],
+        np.full(len(firsts), name),
+        *(binary_values(items, np.arange(len(bounds)) * len(items) // len(firsts)) for items in shared),
+        binary_values(steps, bounds),
+        binary_values(tags[order], bounds),
+        binary_values(routes[order], bounds) if span > 1 else [b""] * len(firsts),
+    ]
+
+
+def _relayed_keys(parcels: pa.Table) -> tuple[np.ndarray, ...]:
+    """The ``tags`` and ``routes`` that a relay has gathered, and their ``_repeats``."""
+    tags, routes = (_unpacked(parcels, name, np.uint32) for name in ("tags", "routes"))
+    return tags, routes, *_repeats(routes.astype(np.uint64) << 32 | tags >> 1)
+
+
+def _sent_on(parcels: pa.Table, span: int) -> pa.Table:
+    """A relay's own parcels, in which a key's holder is its place among the gathered keys."""
+    tags, routes, repeated, sent = _relayed_keys(parcels)
+    schema = parcels.drop_columns("relay").schema
+    if not len(tags):
+        return schema.empty_table()
+    keys = np.flatnonzero(sent).astype(np.int32), (tags | repeated)[sent], routes[sent]
+    return pa.table(_dealt(parcels["relay"][0].as_py(), span, *keys, _NOTHING, _NOTHING), schema=schema)
+
+
+def _handed_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer a relay's gathered parcels with the repeats among them and those that it has been told of."""
+    tags, _, repeated, _ = _relayed_keys(parcels)
+    if len(answers):
+        repeated[_unpacked(answers, "holders", np.int32)] = True
+    return _with_holders(parcels, np.flatnonzero(repeated & (tags & 1 == 0)))
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
     """Return one bucket's parcels with only the holders of those repeats that their loads do not know yet."""
+    tags = _unpacked(parcels, "tags", np.uint32).astype(np.uint64)
+    ordered = np.sort(tags << 32 | np.arange(len(tags), dtype=np.uint64))
+    news = ordered[has_equal_neighbour(ordered >> 33) & (ordered >> 32 & 1 == 0)]
+    return _with_holders(parcels, np.sort(news.astype(np.uint32)))
+
+
+def _with_holders(parcels: pa.Table, places: np.ndarray) -> pa.Table:
+    """The answers that name the holders of the keys at these rising ``places``, counted through all parcels."""
     steps, bounds = flat_bytes(parcels["holders"].combine_chunks())
     climbed, bounds = np.cumsum(np.append(0, steps.view(np.int32))), bounds // 4
     holders = (climbed[1:] - np.repeat(climbed[bounds[:-1]], np.diff(bounds))).astype(np.int32)
-    tags = _unpacked(parcels, "tags", np.uint32).astype(np.uint64)
-    ordered = np.sort(tags << 32 | np.arange(len(tags), dtype=np.uint64))
-    news = np.sort(ordered[has_equal_neighbour(ordered >> 33) & (ordered >> 32 & 1 == 0)].astype(np.uint32))
-    answers = binary_values(holders[news], np.searchsorted(news, bounds)).cast(parcels["holders"].type)
-    return parcels.drop_columns(["holders", "tags"]).append_column("holders", answers)
+    answers = binary_values(holders[places], np.searchsorted(places, bounds)).cast(parcels["holders"].type)
+    return parcels.select(["bucket", "load", "owners", "settled"]).append_column("holders", answers)
 
 
 def _unpacked(parcels: pa.Table, column: str, dtype: np.dtype) -> np.ndarray:
