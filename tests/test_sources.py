@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from tests.support import at, data_folder, payloads, response, rows, table
 from touchline.functions.endpoints import HISTORY, PICKS, PROFILE, SUMMARY
 from touchline.operators import histories
-from touchline.sources import responses, season, sections
+from touchline.sources import responses, schemas, season, sections
 from touchline.sources.tables import read_table
 
 
@@ -58,6 +58,13 @@ def test_list_entries_keep_their_position_repeats_and_undeclared_fields():
     assert rows(season.decode(stored, "gameweeks")) == rows(season.decode(stored, "players")) == []
 
 
+def test_a_gathered_list_is_no_larger_than_its_text():
+    matches = json.dumps([dict.fromkeys(schemas.FIXTURE, number) for number in range(380)])
+    lists = season.season_lists(payloads(response("fixtures/", matches)), "fixtures")
+    assert lists.toArrow().nbytes < len(matches)
+    assert rows(lists.select(season.list_length("fixtures"))) == [(380,)]
+
+
 def test_snapshots_are_refused_for_a_missing_list_or_a_repeated_team_id():
     def snapshot(snapshot_id, teams, fixtures):
         return [

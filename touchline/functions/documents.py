@@ -74,14 +74,28 @@ def elements(document: Column | str, key: str | None = None, element_type: str =
     return _get(document, key, f"array<{element_type}>")
 
 
-def partial_elements(document: Column | str, key: str | None, names: Iterable[str]) -> Column:
-    """``elements`` with only these fields; the others are never decoded."""
-    return elements(document, key, f"struct<{', '.join(f'{name}: variant' for name in names)}>")
+def partial_record(names: Iterable[str]) -> str:
+    """The type of a record with only these fields; the others are never decoded."""
+    return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
+
+
+def whole_array(document: Column | str, key: str | None = None) -> Column:
+    """The array at ``key`` as one variant, null if that is not an array.
+
+    This is the form to shuffle or store. Every variant carries the names of all its document's keys,
+    so ``elements`` repeats those in each field of each record.
+    """
+    return F.when(array_length(document, key).isNotNull(), _get(document, key, "variant"))
+
+
+def opened(array: str, element_type: str = RECORD) -> Column:
+    """The ``elements`` of a column that holds a ``whole_array``."""
+    return F.try_variant_get(array, "$", f"array<{element_type}>")
 
 
 def each_field(document: Column | str, key: str, name: str, data_type: str) -> Column:
     """One typed field of every element of the array at ``key``."""
-    found = partial_elements(document, key, [name])
+    found = elements(document, key, partial_record([name]))
     return F.transform(found, lambda element: typed_field(element, name, data_type))
 
 

@@ -73,7 +73,7 @@ def _manifest_rows(lists: DataFrame, checked: DataFrame) -> DataFrame:
         .agg(*named(history_rows=total("matches"), missing_players=F.count_if(F.col("matches").isNull())))
     )
     state = "CASE WHEN refusal IS NOT NULL THEN 'refused' WHEN missing_players > 0 THEN 'partial' ELSE 'complete' END"
-    counts = {count: or_zero(F.array_size(name)).cast("bigint") for name, count in _LIST_COUNTS.items()}
+    counts = {count: or_zero(season.list_length(name)).cast("bigint") for name, count in _LIST_COUNTS.items()}
     return (
         lists.withColumns(counts)
         .join(coverage, "snapshot_id", "left")

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from touchline.functions.documents import (
     each_field,
-    elements,
     field,
+    opened,
     other_fields,
-    partial_elements,
+    partial_record,
     record,
     records,
     typed_field,
     typed_fields,
+    whole_array,
 )
 from touchline.functions.endpoints import BOOTSTRAP, FIXTURES, Endpoint
 from touchline.sources import responses, schemas
@@ -41,7 +42,7 @@ LISTS = {
 
 
 def season_lists(payloads: DataFrame, *names: str) -> DataFrame:
-    """One row per snapshot with a usable document, holding each named list as an array of records."""
+    """One row per snapshot with a usable document, holding each named list as a ``whole_array``."""
     return gather_lists(responses.checked(payloads.where(responses.answered())), *names)
 
 
@@ -50,9 +51,7 @@ def gather_lists(checked: DataFrame, *names: str) -> DataFrame:
     paths = sorted({LISTS[name].endpoint.template for name in names})
 
     def from_first_attempt(source: SeasonList) -> Column:
-        endpoint, key, fields, keeps_extra = source
-        array = elements("doc", key) if keeps_extra else partial_elements("doc", key, fields)
-        return F.min_by(array, F.when(endpoint.matches(), F.col("attempt")))
+        return F.min_by(whole_array("doc", source.key), F.when(source.endpoint.matches(), F.col("attempt")))
 
     return (
         checked.where(F.col("endpoint").isin(paths) & responses.usable())
@@ -65,8 +64,9 @@ def entries(lists: DataFrame, name: str) -> DataFrame:
     """One typed row per entry of a list. ``extra`` keeps the fields that are not declared."""
     source = LISTS[name]
     if source.keeps_extra:
-        return records(lists, F.col(name), source.fields, ["snapshot_id"])
-    numbered = lists.select("snapshot_id", F.posexplode(name).alias("ord", "entry"))
+        return records(lists, opened(name), source.fields, ["snapshot_id"])
+    declared = opened(name, partial_record(source.fields))
+    numbered = lists.select("snapshot_id", F.posexplode(declared).alias("ord", "entry"))
     return numbered.select("snapshot_id", "ord", *typed_fields(F.col("entry"), source.fields))
 
 
@@ -77,7 +77,13 @@ def decode(payloads: DataFrame, name: str) -> DataFrame:
 
 def listed_ids(name: str) -> Column:
     """The readable ids in a list, repeats included."""
-    return F.array_compact(F.transform(name, lambda entry: typed_field(entry, "id", "bigint")))
+    found = opened(name, partial_record(["id"]))
+    return F.array_compact(F.transform(found, lambda entry: typed_field(entry, "id", "bigint")))
+
+
+def list_length(name: str) -> Column:
+    """How many entries a list has, null if it is missing. No entry is decoded."""
+    return F.array_size(opened(name, partial_record([])))
 
 
 def refusal(*names: str) -> Column:
