@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +85,10 @@ def rows(frame: DataFrame, columns: str | None = None) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def extra_as_json(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("extra", F.to_json("extra"))
+
+
 def side_by_side(spark: SparkSession, names: Iterable[str], action: Callable[[str], object]) -> dict[str, Future]:
     """Run ``action`` for every name, a few at a time. Each result, or its error, is left for its own test."""
 

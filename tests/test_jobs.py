@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import Stopped, at, grid, payloads, response, rows, squad, stopping_before, table
+from tests.support import Stopped, at, extra_as_json, grid, payloads, response, rows, squad, stopping_before, table
 from touchline.functions.endpoints import PICKS, SUMMARY
 from touchline.jobs import intake, loads, merges, screening
 from touchline.sinks.table import Table
@@ -84,7 +84,8 @@ def test_combined_histories_keep_undeclared_fields_and_report_gaps(spark, output
         response("element-summary/1/", {"history": [{"gw": 3, "saves": 4, "player_id": 99}]}),
         summary(9, [1]),
     )
-    assert rows(loads.combine_histories(stored, output), "player_id gw extra") == [(1, 3, [("saves", "4")])]
+    combined = extra_as_json(loads.combine_histories(stored, output))
+    assert rows(combined, "player_id gw extra") == [(1, 3, '{"saves":4}')]
     assert rows(Table(spark, f"{output}/players_without_history").read()) == [(1, 2)]
     assert "players without history: 1" in caplog.text
 

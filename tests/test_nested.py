@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import payloads, response, rows
+from touchline.functions.documents import extra_field
+from touchline.jobs.loads import load_lists
 from touchline.jobs.nested import load_nested_tables
 from touchline.operators import shapes
 from touchline.sinks.table import Table
@@ -114,3 +116,31 @@ def test_objects_keyed_by_data_and_very_deep_values_are_profiled_in_full_and_sto
     typed = shapes.as_columns(found, [], shapes.merged_types(profile)["only"])
     assert typed.dtypes == [("by_id", "variant"), ("deep", "struct<down:variant,level:bigint>"), ("flat", "bigint")]
     assert json.loads(typed.selectExpr("to_json(struct(*))").first()[0]) == document
+
+
+def test_undeclared_fields_of_loaded_tables_keep_their_types_and_become_columns(output):
+    def load(snapshot_id, *teams):
+        fetched = payloads(response("bootstrap-static/", {"teams": teams}, snapshot_id=snapshot_id))
+        return load_lists(fetched, output, "teams")["teams"]
+
+    plain = load(1, {"id": 1})
+    assert shapes.with_extra_columns(plain).columns == plain.drop("extra").columns
+
+    load(2, {"id": 2, "code": "7", "rank": 7, "fit": "true", "kit": {"sizes": [1, 2.5]}, "Name": "x", "extra": 1})
+    teams = load(3, {"id": 3, "fit": True, "kit": {"away": False}})
+    assert rows(teams.select("id", extra_field("fit", "boolean"))) == [(1, None), (2, None), (3, True)]
+    assert len(teams.toArrow()) == 3
+    wide = shapes.with_extra_columns(teams)
+    assert wide.dtypes[len(plain.columns) - 1 :] == [
+        ("Name_2", "string"),
+        ("code", "string"),
+        ("extra", "bigint"),
+        ("fit", "variant"),
+        ("kit", "struct<away:boolean,sizes:array<double>>"),
+        ("rank", "bigint"),
+    ]
+    assert rows(wide.selectExpr("id", "code", "rank", "to_json(fit)", "kit")) == [
+        (1, None, None, None, None),
+        (2, "7", 7, '"true"', {"away": None, "sizes": [1.0, 2.5]}),
+        (3, None, None, "true", {"away": False, "sizes": None}),
+    ]

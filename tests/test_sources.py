@@ -5,7 +5,7 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import at, data_folder, payloads, response, rows, table
+from tests.support import at, data_folder, extra_as_json, payloads, response, rows, table
 from touchline.functions.endpoints import HISTORY, PICKS, PROFILE, SUMMARY
 from touchline.operators import histories
 from touchline.sources import responses, schemas, season, sections
@@ -48,12 +48,12 @@ def test_rejections_name_the_first_failed_check():
 def test_list_entries_keep_their_position_repeats_and_undeclared_fields():
     teams = [{"short_name": "AAA", "id": 3, "kit": {"home": "red"}}, None, 5, {"id": 3}, {"id": "three"}]
     stored = payloads(response("bootstrap-static/", {"teams": teams, "events": [], "elements": "none"}))
-    assert rows(season.decode(stored, "teams"), "ord id short_name extra") == [
-        (0, 3, "AAA", [("kit", '{"home":"red"}')]),
-        (1, None, None, None),
-        (2, None, None, None),
-        (3, 3, None, []),
-        (4, None, None, []),
+    assert rows(extra_as_json(season.decode(stored, "teams")), "ord id short_name extra") == [
+        (0, 3, "AAA", '{"kit":{"home":"red"}}'),
+        (1, None, None, "{}"),
+        (2, None, None, "{}"),
+        (3, 3, None, "{}"),
+        (4, None, None, "{}"),
     ]
     assert rows(season.decode(stored, "gameweeks")) == rows(season.decode(stored, "players")) == []
 
@@ -96,8 +96,8 @@ def test_each_manager_document_is_read_by_one_decoder():
         response("entry/7/event/2/picks/", {"entry_history": {"points": 61}, "picks": [{"slot": 1, "gw": 9}]}),
     )
     profiles = sections.profiles(responses.documents(stored, PROFILE))
-    assert rows(profiles, "manager_id squad_name league_count leagues extra") == [
-        (7, " ⚽ ", 1, leagues, [("motto", "Up")])
+    assert rows(extra_as_json(profiles), "manager_id squad_name league_count leagues extra") == [
+        (7, " ⚽ ", 1, leagues, '{"motto":"Up"}')
     ]
     history = responses.documents(stored, HISTORY)
     assert rows(sections.section(history, HISTORY, "current"), "manager_id gw points") == [(7, 1, 50)]

@@ -155,9 +155,18 @@ def typed_fields(source: Column, fields: Mapping[str, str]) -> list[Column]:
 
 
 def other_fields(source: Column, known: Sequence[str]) -> Column:
-    """The text of a record's fields that are not ``known``."""
+    """A record's fields that are not ``known``, with their JSON types, as one variant object.
+
+    Without any it is empty rather than null, because PySpark cannot hand a null variant to Arrow.
+    """
     unknown = F.map_filter(source, lambda name, _: ~name.isin(*known))
-    return F.transform_values(unknown, lambda _, value: value.cast("string"))
+    # A variant that is built anew names only its own keys, not those of the whole document.
+    return F.when(F.size(unknown) > 0, F.to_variant_object(unknown)).otherwise(F.parse_json(F.lit("{}")))
+
+
+def extra_field(name: str, data_type: str) -> Column:
+    """One of the undeclared fields in the column ``extra``, read by the rules for declared ones."""
+    return typed_field(F.col("extra").try_cast(RECORD), name, data_type)
 
 
 def records(

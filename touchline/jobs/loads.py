@@ -1,4 +1,4 @@
-"""Load stored responses into typed tables. An ``extra`` column keeps undeclared fields."""
+"""Load stored responses into typed tables. The variant ``extra`` keeps undeclared fields with their types."""
 
 from collections.abc import Callable, Mapping
 from functools import partial

@@ -117,11 +117,26 @@ def as_columns(
     A struct gives a column per field, none of them named like a key or a ``reserved`` column. Any other
     type gives the one column ``name``.
     """
-    typed = F.col("value").try_cast(data_type).cast(_renamed(data_type, [*keys, *reserved]))
-    converted = rows.select(*keys, typed.alias(name))
+    converted = rows.select(*keys, _typed("value", data_type, [*keys, *reserved]).alias(name))
     return converted.select(*keys, f"{name}.*") if isinstance(data_type, T.StructType) else converted
 
 
+def with_extra_columns(rows: DataFrame) -> DataFrame:
+    """A loaded table with a typed column, in place of ``extra``, for every undeclared field that any row has.
+
+    Types are merged over all rows, and rows that lack a field have null. A field named like one of the
+    table's own columns is numbered.
+    """
+    own = [name for name in rows.columns if name != "extra"]
+    values = rows.where("extra IS NOT NULL").selectExpr("'extra' AS kind", "extra AS value")
+    data_type = merged_types(profile(values)).get("extra", T.StructType())
+    return rows.withColumn("extra", _typed("extra", data_type, own)).select(*own, "extra.*")
+
+
+def _typed(value: str, data_type: T.DataType, taken: Iterable[str]) -> Column:
+    return F.col(value).try_cast(data_type).cast(_renamed(data_type, taken))
+
+
 def _renamed(data_type: T.DataType, taken: Iterable[str] = ()) -> T.DataType:
     match data_type:
         case T.ArrayType(elementType=element):

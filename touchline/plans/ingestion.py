@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import read_as
+from touchline.functions.documents import extra_field
 from touchline.functions.endpoints import HISTORY, PICKS, PROFILE, SUMMARY
 from touchline.jobs import catalog, intake, loads, merges, nested, publish
 from touchline.operators import review
@@ -26,7 +26,7 @@ def _stacked(tables: Mapping[str, DataFrame], keys: list[str], fields: list[str]
     types = {name: data_type for rows in tables.values() for name, data_type in rows.dtypes}
 
     def aligned(section: str, rows: DataFrame) -> DataFrame:
-        undeclared = {name: read_as(F.col("extra")[name], types[name]) for name in fields if name not in rows.columns}
+        undeclared = {name: extra_field(name, types[name]) for name in fields if name not in rows.columns}
         return rows.withColumns({"section": F.lit(section), **undeclared}).select(*keys, "section", "ord", *fields)
 
     return functools.reduce(DataFrame.union, itertools.starmap(aligned, tables.items()))

@@ -10,7 +10,6 @@ from touchline.functions.documents import (
     each_field,
     field,
     opened,
-    other_fields,
     partial_record,
     record,
     records,
@@ -120,5 +119,6 @@ def total_players(payloads: DataFrame) -> DataFrame:
 
 def game_settings(payloads: DataFrame) -> DataFrame:
     """Each ``setting`` that a snapshot's general document states, with its ``value`` as text."""
-    documents = responses.documents(payloads, BOOTSTRAP, settings=other_fields(record("doc", "game_settings"), []))
+    settings = F.transform_values(record("doc", "game_settings"), lambda _, value: value.cast("string"))
+    documents = responses.documents(payloads, BOOTSTRAP, settings=settings)
     return documents.select("snapshot_id", F.explode("settings").alias("setting", "value"))
