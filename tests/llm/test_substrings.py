@@ -1,5 +1,6 @@
 import hashlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, passage, sample_column
+from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, passage, prose, sample_column
 from tests.support import rows
 from touchline.llm import queries
 from touchline.llm.batches import flat_bytes
+from touchline.llm.spans import merged_spans
 from touchline.llm.substrings import cut_fragments, remove_repeats, tied_suffixes
 
 
@@ -57,7 +59,22 @@ def test_the_result_equals_counting_every_window():
 @pytest.mark.parametrize("window", [200, 7])
 def test_splitting_crowded_anchors_changes_nothing(window):
     texts = awkward_texts() + awkward_texts()[10:13]
-    assert by_id(remove_repeats(corpus(texts), window, most_fragments=2)) == list(brute_force(texts, window))
+    assert by_id(remove_repeats(corpus(texts), window, anchor_bytes=2 * window)) == list(brute_force(texts, window))
+
+
+def test_copies_of_a_fragment_that_was_cut_again_get_its_ranges_merged():
+    base = prose("family", 120)
+    texts = [" ".join(edited(base, copy, 1)) for copy in range(150)]
+    ranges = []
+
+    def counting(found):
+        ranges.append(found.count())
+        return merged_spans(found)
+
+    with mock.patch("touchline.llm.substrings.merged_spans", counting):
+        assert by_id(remove_repeats(corpus(texts), anchor_bytes=400)) == list(brute_force(texts, 200))
+    fragments = cut_fragments(*flat_bytes(pa.array(texts)), 200, 50)
+    assert len(ranges) > 2 and ranges[-1] <= 2 * len(fragments.row)
 
 
 @settings(deadline=None)

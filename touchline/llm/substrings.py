@@ -47,7 +47,7 @@ _BASE = 0x100000001B3
 _PLACE = np.dtype([("doc_id", "i8"), ("anchor", "i8"), ("start", "i4"), ("length", "i4")])
 
 
-def remove_repeats(documents: DataFrame, window: int = 200, most_fragments: int = 4096) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 200, anchor_bytes: int = _SORTED_AT_ONCE // 2) -> DataFrame:
     """Take from every text each byte that a string of ``window`` bytes covers which also starts elsewhere.
 
     Every occurrence goes, the first too. Occurrences may overlap or lie in one document, but never
@@ -58,7 +58,7 @@ def remove_repeats(documents: DataFrame, window: int = 200, most_fragments: int
     A null text is empty and a long one is processed whole. Rows without an id are left out, rows that share
     one count once, other columns are ignored, and an empty table gives no rows (``touchline.llm.corpus``).
 
-    An anchor with more than ``most_fragments`` different fragments is split up by longer anchors,
+    An anchor whose different fragments hold more than ``anchor_bytes`` is split up by longer anchors,
     which does not affect the result.
     """
     if window < 1:
@@ -67,8 +67,8 @@ def remove_repeats(documents: DataFrame, window: int = 200, most_fragments: int
     grams = sorted({max(window * percent // 100, 1) for percent in (25, 75, 95, 100)})
     with scratch_tables(documents.sparkSession) as save:
         places = save(_shared_places(documents, window, grams[0]))
-        ranges = _repeated_ranges(_fragments_at(places, documents), window, grams[1:], most_fragments, save)
-        removed = saved(merged_spans(ranges.withColumnRenamed("owner", "doc_id")))
+        spans = _repeated_spans(_fragments_at(places, documents), window, grams[1:], anchor_bytes, save)
+        removed = saved(spans.withColumnRenamed("owner", "doc_id"))
     result = named(
         n_bytes=F.octet_length("text").cast("bigint"),
         n_removed=or_zero("covered"),
@@ -101,28 +101,30 @@ def _fragments_at(places: DataFrame, documents: DataFrame) -> DataFrame:
     return documents.join(places, "doc_id").select(F.col("doc_id").alias("owner"), fragments).drop("length")
 
 
-def _repeated_ranges(
-    fragments: DataFrame, window: int, longer_grams: Sequence[int], most_fragments: int, save: Save
+def _repeated_spans(
+    fragments: DataFrame, window: int, longer_grams: Sequence[int], anchor_bytes: int, save: Save
 ) -> DataFrame:
-    """Turn fragments (``owner``, ``start``, ``anchor``, ``data``) into the owners' repeated byte ranges.
+    """Turn fragments (``owner``, ``start``, ``anchor``, ``data``) into each owner's ``merged_spans`` of repeats.
 
     Equal fragments are sorted once, with their number of copies. The longest gram is the whole window,
-    and then an anchor has one fragment, so every crowd breaks up in the end.
+    and then an anchor has one fragment, so every crowd breaks up in the end. A fragment that is cut again
+    owns its pieces, whose ranges are thus merged before they are handed to each of its copies.
     """
     fragments = save(fragments.withColumn("digest", F.unhex(F.sha2("data", 256))))
     copies = F.sum("copies") if "copies" in fragments.columns else F.count("*")
     distinct = save(fragments.groupBy("anchor", "digest", "data").agg(copies.alias("copies")))
-    crowded = save(distinct.groupBy("anchor").count().where(F.col("count") > most_fragments).select("anchor"))
+    sizes = distinct.groupBy("anchor").agg(F.sum(F.octet_length("data")).alias("size"))
+    crowded = save(sizes.where(F.col("size") > anchor_bytes).select("anchor"))
     if crowded.isEmpty() or not longer_grams:
         found = _sorted_out(distinct, window)
     else:
         crowded = broadcast_if_small(crowded)
         finer = _cut_again(distinct.join(crowded, "anchor", "semi"), window, longer_grams[0])
-        found = _sorted_out(distinct.join(crowded, "anchor", "anti"), window).union(
-            _repeated_ranges(finer, window, longer_grams[1:], most_fragments, save)
-        )
+        pieced = _repeated_spans(finer, window, longer_grams[1:], anchor_bytes, save).select("owner", F.inline("spans"))
+        found = _sorted_out(distinct.join(crowded, "anchor", "anti"), window).union(pieced)
     placed = fragments.selectExpr("owner", "digest", "start AS base").join(save(found), "digest")
-    return placed.selectExpr("owner", "base + start AS start", "base + end AS end")
+    ranges = placed.selectExpr("owner AS doc_id", "base + start AS start", "base + end AS end")
+    return merged_spans(ranges).withColumnRenamed("doc_id", "owner")
 
 
 def _cut_again(distinct: DataFrame, window: int, gram: int) -> DataFrame:
