@@ -45,6 +45,8 @@ _MOST_WINDOWS_PER_FRAGMENT = 2048
 _BASE = 0x100000001B3
 
 _PLACE = np.dtype([("doc_id", "i8"), ("anchor", "i8"), ("start", "i4"), ("length", "i4")])
+# Buckets are sized for bare keys of four bytes. An anchor travels with its place, and weighs as much as this many.
+_KEYS_PER_PLACE = 1 + _PLACE.itemsize // 4
 
 
 def remove_repeats(documents: DataFrame, window: int = 200, anchor_bytes: int = _SORTED_AT_ONCE // 2) -> DataFrame:
@@ -86,7 +88,8 @@ def _shared_places(documents: DataFrame, window: int, gram: int) -> DataFrame:
         fields = [batch["doc_id"].to_numpy()[found.row], found.anchor, found.start, found.length]
         return Keys(np.rec.fromarrays(fields, _PLACE), found.occurrences, np.repeat(found.anchor, found.occurrences))
 
-    shared = repeated_keys(documents, extract, _PLACE, 2 * text_bytes(documents) // (window - gram + 2))
+    fragments = 2 * text_bytes(documents) // (window - gram + 2)
+    shared = repeated_keys(documents, extract, _PLACE, fragments * _KEYS_PER_PLACE)
     return shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("places"))
 
 
