@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import array_count, array_total, bind, is_true, named, names_that_hold, or_zero
+from touchline.functions.columns import array_count, array_total, bind, is_true, named, or_zero
 from touchline.operators.players import PLAYER_KEY, gameweek_points
 from touchline.operators.selection import current_results, listed_players
 from touchline.operators.skew import Salts, lookup_join
@@ -82,21 +82,38 @@ def picked_score() -> Column:
     return array_total("places", lambda place: place["multiplier"] * place["points"])
 
 
+def _with_entries(squads: DataFrame) -> DataFrame:
+    """Replace ``by_player`` by the ``entries`` that it has for the players in ``places``, null for none."""
+
+    def entry(place: Column) -> Column:
+        return F.try_element_at("by_player", place["player_id"])
+
+    # A map is searched from end to end, many times slower within a lambda than in compiled code.
+    size, usual = F.array_size("places"), F.array(*[entry(F.get("places", at)) for at in range(SQUAD_SIZE)])
+    entries = F.when(size <= SQUAD_SIZE, F.slice(usual, 1, size)).otherwise(F.transform("places", entry))
+    return squads.withColumn("entries", entries).drop("by_player")
+
+
 def _looked_up(squads: DataFrame, describe: Callable[[Column, Column], Column]) -> DataFrame:
     """Replace each place by ``describe(place, entry)``, given its player's entry in ``by_player`` or null."""
-    places = F.transform("places", lambda place: describe(place, F.try_element_at("by_player", place["player_id"])))
+    places = F.zip_with("places", "entries", describe)
     # Filters cannot move below a generator, so each place is looked up once and not once per filter.
-    return squads.withColumn("places", F.explode(F.array(places))).drop("by_player")
+    return _with_entries(squads).withColumn("places", F.explode(F.array(places))).drop("entries")
 
 
-def _described_squads(picks: DataFrame, columns: list[str], players: DataFrame) -> DataFrame:
-    """``squad_places`` in which each place has its row of ``players``, or null, as ``player``.
+def _squads_with_players(picks: DataFrame, columns: list[str], players: DataFrame) -> DataFrame:
+    """``squad_places`` with their snapshot's rows of ``players`` as the map ``by_player``.
 
-    The picks are shuffled once, as squads, and a snapshot's players are joined on as one map.
+    The picks are shuffled as squads, never one by one.
     """
     facts = F.struct(*[name for name in players.columns if name not in PLAYER_KEY])
     by_snapshot = player_map(players, ["snapshot_id"], facts)
-    joined = Salts(picks).join(squad_places(picks, *columns), by_snapshot, ["snapshot_id"], "left")
+    return Salts(picks).join(squad_places(picks, *columns), by_snapshot, ["snapshot_id"], "left")
+
+
+def _described_squads(picks: DataFrame, columns: list[str], players: DataFrame) -> DataFrame:
+    """``squad_places`` in which each place has its row of ``players``, or null, as ``player``."""
+    joined = _squads_with_players(picks, columns, players)
     return _looked_up(joined, lambda place, found: place.withField("player", found))
 
 
@@ -137,30 +154,33 @@ def _repeats_a_player() -> Column:
 
 def checked_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
     """One row per squad with its ``places`` and the names of its ``broken_rules``, if any."""
-    listed = listed_players(players).select(*PLAYER_KEY, "team", "element_type")
-    squads = _described_squads(picks, [name for name in PICK if name != "slot"], listed)
-
-    def armbands(flag: str) -> Column:
-        return array_count("places", lambda place: place[flag])
-
-    def overfilled(teams: Column) -> Column:
-        further_on = F.slice(teams, TEAM_LIMIT + 1, F.array_size(teams))
-        return F.array_contains(F.zip_with(teams, further_on, lambda team, later: team == later), True)
-
-    teams = F.array_distinct(F.arrays_zip("places.player_id", "places.player.team"))["team"]
-    types = F.sort_array(F.array_compact("places.player.element_type"))
+    listed = listed_players(players).select(*PLAYER_KEY, "team", "element_type", F.lit(True).alias("listed"))
+    squads = _with_entries(_squads_with_players(picks, [name for name in PICK if name != "slot"], listed))
+    size, teams, types = F.array_size("places"), F.col("teams"), F.col("types")
+
+    # Spark interprets whatever stands within a function that takes a lambda, so the rules keep out of those.
+    def trues(flags: str) -> Column:
+        return size - F.array_size(F.array_remove(flags, True))
+
+    once_each = F.array_distinct(F.arrays_zip("places.player_id", "entries.team"))["team"]
+    in_order = {
+        "teams": F.sort_array(F.when(_repeats_a_player(), once_each).otherwise(F.col("entries.team"))),
+        "types": F.sort_array("entries.element_type"),
+    }
     legal_types = F.lit([element_type for element_type, places in SQUAD_PLACES.items() for _ in range(places)])
-    wears_both = F.exists("places", lambda place: is_true(place["is_captain"] & place["is_vice_captain"]))
-    broken_rules = names_that_hold(
-        size=~_has_every_slot(),
-        repeated_player=_repeats_a_player(),
-        unknown_player=F.exists("places", lambda place: place["player"].isNull()),
-        captain=(armbands("is_captain") != 1) | (armbands("is_vice_captain") != 1) | wears_both,
-        team_limit=bind(F.sort_array(teams), overfilled),
-        positions=(F.array_size("places") == SQUAD_SIZE)
-        & bind(types, lambda known: (F.array_size(known) == SQUAD_SIZE) & (known != legal_types)),
-    )
-    return squads.withColumn("broken_rules", broken_rules)
+    captain, vice = "places.is_captain", "places.is_vice_captain"
+    wears_both = F.array_position(captain, True) == F.array_position(vice, True)
+    further_on = F.slice(teams, TEAM_LIMIT + 1, size)
+    rules = {
+        "size": ~_has_every_slot(),
+        "repeated_player": _repeats_a_player(),
+        "unknown_player": trues("entries.listed") < size,
+        "captain": (trues(captain) != 1) | (trues(vice) != 1) | wears_both,
+        "team_limit": F.array_contains(F.zip_with(teams, further_on, lambda team, later: team == later), True),
+        "positions": (size == SQUAD_SIZE) & F.get(types, 0).isNotNull() & (types != legal_types),
+    }
+    broken = F.concat(*[F.when(breaks, F.lit([name])).otherwise(F.array()) for name, breaks in rules.items()])
+    return squads.withColumns(in_order).select(*SQUAD_KEY, "places", broken.alias("broken_rules"))
 
 
 def substitutions(picks: DataFrame, players: DataFrame, appearances: DataFrame) -> DataFrame:
