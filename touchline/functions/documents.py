@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from touchline.functions.columns import bind, lookup
 from touchline.functions.times import utc_instant
@@ -110,6 +111,11 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
+def holds_object(document: Column | str) -> Column:
+    """``is_object`` for a whole document, which is not copied for it."""
+    return _get(document, None, "struct<>").isNotNull()
+
+
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: array, boolean, number, object or string; null for JSON null."""
     return lookup(_JSON_TYPES, F.substring(F.schema_of_variant(value), 1, 3))
@@ -175,9 +181,11 @@ def records(
     """One row per record of ``array``: its position ``ord``, its typed ``fields``, and the rest in ``extra``.
 
     The ``keys`` and ``carried`` columns of ``rows`` are repeated. Keys replace fields of the same name.
+    An array of ``partial_record`` gives no ``extra``.
     """
     own = {name: data_type for name, data_type in fields.items() if name not in (*keys, *carried, "ord", "extra")}
     source = F.col("_record")
-    return rows.select(*keys, *carried, F.posexplode(array).alias("ord", "_record")).select(
-        *keys, *carried, "ord", *typed_fields(source, own), other_fields(source, [*own, *keys]).alias("extra")
-    )
+    numbered = rows.select(*keys, *carried, F.posexplode(array).alias("ord", "_record"))
+    is_whole = isinstance(numbered.schema["_record"].dataType, MapType)
+    extra = [other_fields(source, [*own, *keys]).alias("extra")] if is_whole else []
+    return numbered.select(*keys, *carried, "ord", *typed_fields(source, own), *extra)

@@ -11,6 +11,7 @@ from touchline.operators import schedule, standings
 from touchline.operators.players import PLAYER_KEY, with_teams
 from touchline.operators.selection import earliest
 from touchline.operators.skew import broadcast_if_small
+from touchline.session import changed_setting
 from touchline.sinks.published import Run, due_runs
 from touchline.sources import responses, schemas, season, sections
 from touchline.sources.responses import ATTEMPT_KEY, DOCUMENT_KEY, usable
@@ -18,6 +19,9 @@ from touchline.storage import cached, checkpoint
 
 SEASON_LISTS = ("teams", "players", "gameweeks", "fixtures")
 
+# The JVM only interprets a method of more bytes than this, such as Spark generates to decode a wide record.
+_LONGEST_COMPILED_METHOD = 8000
+
 
 class Changed(NamedTuple):
     """The snapshots to be built: their ``checked`` responses, and a row each with their ``lists`` and ``refusal``."""
@@ -25,7 +29,7 @@ class Changed(NamedTuple):
     checked: DataFrame
     lists: DataFrame
 
-    def typed_tables(self, refusing: bool) -> dict[str, DataFrame]:
+    def typed_tables(self, refusing: bool, extra: bool = True) -> dict[str, DataFrame]:
         """The stored tables with all their decoded columns, if ``refusing`` only for snapshots without a refusal."""
         wanted = F.isnull("refusal") | F.lit(not refusing)
         summaries, profiles, results, picks = (
@@ -33,16 +37,16 @@ class Changed(NamedTuple):
             for endpoint in (SUMMARY, PROFILE, HISTORY, PICKS)
         )
         return {
-            "appearances": sections.section(summaries, SUMMARY, "history"),
-            "picks": sections.picks(picks),
+            "appearances": sections.section(summaries, SUMMARY, "history", extra=extra),
+            "picks": sections.picks(picks, extra),
             "manager_gameweeks": sections.gameweek_results(results),
             "managers": sections.profiles(profiles),
-            **{name: season.entries(self.lists.where(wanted), name) for name in SEASON_LISTS},
+            **{name: season.entries(self.lists.where(wanted), name, extra) for name in SEASON_LISTS},
         }
 
     def declared_tables(self) -> dict[str, DataFrame]:
         """The stored tables with their declared columns, holding whatever each snapshot has."""
-        typed = self.typed_tables(refusing=False)
+        typed = self.typed_tables(refusing=False, extra=False)
         return {name: rows.select("snapshot_id", *schemas.TABLES[name]) for name, rows in typed.items()}
 
 
@@ -54,7 +58,8 @@ def deliver(
     ``build`` returns a manifest row for each snapshot that it was given. ``payloads`` must hold all the
     responses of the snapshots in it; snapshots that it lacks stay as they are.
     """
-    with due_runs(payloads, output, job, responses_per_run) as runs:
+    compilable = changed_setting(payloads.sparkSession, "spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
+    with compilable, due_runs(payloads, output, job, responses_per_run) as runs:
         for run in runs:
             bodies = {"digest": F.when(usable(), F.sha2("body", 256)), "body": F.when(~usable(), F.col("body"))}
             with cached(responses.checked(run.payloads).withColumns(bodies)) as checked:

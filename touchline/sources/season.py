@@ -59,10 +59,10 @@ def gather_lists(checked: DataFrame, *names: str) -> DataFrame:
     )
 
 
-def entries(lists: DataFrame, name: str) -> DataFrame:
+def entries(lists: DataFrame, name: str, extra: bool = True) -> DataFrame:
     """One typed row per entry of a list. ``extra`` keeps the fields that are not declared."""
     source = LISTS[name]
-    if source.keeps_extra:
+    if extra and source.keeps_extra:
         return records(lists, opened(name), source.fields, ["snapshot_id"])
     declared = opened(name, partial_record(source.fields))
     numbered = lists.select("snapshot_id", F.posexplode(declared).alias("ord", "entry"))

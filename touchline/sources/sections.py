@@ -9,7 +9,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import array_length, elements, field, other_fields, record, records, typed_fields
+from touchline.functions.documents import (
+    RECORD,
+    array_length,
+    elements,
+    field,
+    other_fields,
+    partial_record,
+    record,
+    records,
+    typed_fields,
+)
 from touchline.functions.endpoints import HISTORY, PICKS, SUMMARY, Endpoint
 from touchline.operators.selection import latest
 from touchline.sources import schemas
@@ -27,11 +37,14 @@ SECTIONS = {
 
 
 def section(
-    documents: DataFrame, endpoint: Endpoint, name: str, fields: Mapping[str, str] | None = None
+    documents: DataFrame, endpoint: Endpoint, name: str, fields: Mapping[str, str] | None = None, extra: bool = True
 ) -> DataFrame:
-    """One row per element of the top-level array ``name``, with its declared or the given fields."""
+    """One row per element of the top-level array ``name``, with its declared or the given fields.
+
+    Without ``extra``, the other fields are never decoded.
+    """
     wanted = SECTIONS[endpoint][name] if fields is None else fields
-    return records(documents, elements("doc", name), wanted, endpoint.keys)
+    return records(documents, elements("doc", name, RECORD if extra else partial_record(wanted)), wanted, endpoint.keys)
 
 
 def profiles(documents: DataFrame) -> DataFrame:
@@ -57,7 +70,7 @@ def gameweek_results(documents: DataFrame) -> DataFrame:
     return weeks.select("snapshot_id", *schemas.TABLES["manager_gameweeks"])
 
 
-def picks(documents: DataFrame) -> DataFrame:
+def picks(documents: DataFrame, extra: bool = True) -> DataFrame:
     """One row per place in a squad, with the chip and the result of that gameweek."""
     gameweek = {
         "active_chip": field("doc", "active_chip", "string"),
@@ -66,4 +79,5 @@ def picks(documents: DataFrame) -> DataFrame:
         "transfers_cost": field("doc", "entry_history.transfers_cost", "int"),
     }
     squads = documents.withColumns(gameweek)
-    return records(squads, elements("doc", "picks"), schemas.PICK, PICKS.keys, carried=list(gameweek))
+    places = elements("doc", "picks", RECORD if extra else partial_record(schemas.PICK))
+    return records(squads, places, schemas.PICK, PICKS.keys, carried=list(gameweek))
