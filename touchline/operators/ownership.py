@@ -1,13 +1,18 @@
 """Who owns which players: shares per gameweek, the elite's choices, and players owned together."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import array_total, named, or_zero, total
 from touchline.operators.calendar import next_gameweek
 from touchline.operators.matches import TEAM_KEY
+from touchline.operators.partitions import ITEMS_PER_ROW, dealt
 from touchline.operators.players import PLAYER_KEY, season_sums, with_teams
 from touchline.operators.schedule import coming_load
 from touchline.operators.selection import current_results, listed_players
@@ -22,11 +27,14 @@ from touchline.operators.squads import (
     player_sets,
 )
 from touchline.rules import STARTERS
-from touchline.storage import checkpoint
+from touchline.storage import checkpoint, saved
 
 # 2^13 registers give a standard error of about 1.2%, in at most 8 KB per player.
 SKETCH_BITS = 13
 
+_PAIR_COLUMNS = [*GAMEWEEK_KEY, "player_a", "player_b", "together", "squads", "pair_rank", "owners_a", "owners_b"]
+_PAIR_COUNTS = ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS)
+
 
 def ownership(picks: DataFrame) -> DataFrame:
     """Per gameweek and picked player: how many squads own, start and captain them.
@@ -133,52 +141,94 @@ def elite_differentials(picks: DataFrame, manager_gameweeks: DataFrame, one_in:
 def co_owned_pairs(picks: DataFrame, top: int = 20, fewest_squads: int = 2) -> DataFrame:
     """Each gameweek's ``top`` pairs of players by the squads that hold both, exactly, with their lift.
 
-    Most pairs are never formed. A first pass counts pairs among a few most-owned players, which
-    sets a bar that the top must reach. No pair is held more often than either of its players, so
-    the second pass needs only players whose own count reaches that bar.
+    Pairs are counted where a gameweek's squads are gathered, and only its best leave that task. A large
+    gameweek is split into parts, whose counts are added up first.
     """
-    squads = checkpoint(player_sets(picks))
-    salts = Salts(squads)
-    gameweeks = checkpoint(
-        owner_counts(squads)
-        .groupBy(*GAMEWEEK_KEY, "squads")
-        .agg(F.sort_array(F.collect_list(F.struct("owners", "player_id")), asc=False).alias("popular"))
+    picks = picks.dropna(subset=[*GAMEWEEK_KEY, "player_id"])
+    squads = Salts(picks, GAMEWEEK_KEY).split(player_sets(picks))
+    parts = (
+        dealt(squads, *GAMEWEEK_KEY, "part", size=picks.count() // ITEMS_PER_ROW)
+        .groupBy(*GAMEWEEK_KEY, "part", (F.col("parts") == 1).alias("whole"))
+        .agg(F.collect_list("players").alias("squads"))
+    )
+    counted = saved(parts.mapInArrow(partial(_count_pairs, top=top, fewest_squads=fewest_squads), _PAIR_COUNTS))
+
+    pair, pieces = [*GAMEWEEK_KEY, "player_a", "player_b"], counted.where("pair_rank IS NULL")
+    owners = (
+        pieces.where("player_a = player_b")
+        .groupBy(*GAMEWEEK_KEY, F.col("player_a").alias("player_id"))
+        .agg(*named(owners=F.sum("together"), squads=F.sum("squads")))
+        .groupBy(*GAMEWEEK_KEY)
+        .agg(F.sum("squads").alias("squads"), F.expr("map_from_entries(collect_list((player_id, owners))) AS owners"))
     )
     most_shared = Window.partitionBy(*GAMEWEEK_KEY).orderBy(F.desc("together"), "player_a", "player_b")
+    added_up = (
+        dealt(pieces.where("player_a < player_b"), *pair)
+        .groupBy(*pair)
+        .agg(F.sum("together").alias("together"))
+        .where(F.col("together") >= fewest_squads)
+        .withColumn("pair_rank", F.row_number().over(most_shared))
+        .where(F.col("pair_rank") <= top)
+        .join(owners, GAMEWEEK_KEY)
+        .withColumns({f"owners_{side}": F.expr(f"owners[player_{side}]") for side in "ab"})
+    )
+    best = counted.where("pair_rank IS NOT NULL").unionByName(added_up.drop("owners"))
+    lift = F.expr("double(together) * squads / (double(owners_a) * owners_b) AS lift")
+    return best.select(*GAMEWEEK_KEY, "pair_rank", "player_a", "player_b", "together", lift)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], top: int, fewest_squads: int) -> Iterator[pa.RecordBatch]:
+    """The best pairs of each ``whole`` gameweek, and all pairs of any other part, without a rank.
+
+    In a part, a player paired with themselves tells their owners, and the ``squads`` that they come first in.
+    """
+    for batch in batches:
+        ranked = []
+        for *key, whole, squads in zip(*(batch[name] for name in (*GAMEWEEK_KEY, "whole", "squads"))):
+            key, sizes = [value.as_py() for value in key], squads.values.value_lengths().to_numpy()
+            ids, held, owners = np.unique(squads.values.flatten().to_numpy(), return_inverse=True, return_counts=True)
+            squad = np.repeat(np.arange(len(sizes)), sizes)
+            if whole.as_py():
+                a, b, together = _best_pairs(squad, held, owners, top, fewest_squads)
+                figures = (np.arange(len(a)) + 1, owners[a], owners[b])
+                ranked.append(np.stack(np.broadcast_arrays(*key, ids[a], ids[b], together, len(sizes), *figures)))
+            else:
+                (a, b, together), firsts = _pairs(squad, held), held[np.cumsum(sizes) - sizes]
+                for found in ((ids[a], ids[b], together, 0), (ids, ids, owners, np.bincount(firsts, None, len(ids)))):
+                    yield _as_counts(np.stack(np.broadcast_arrays(*key, *found)))
+        if ranked:
+            yield _as_counts(np.concatenate(ranked, axis=1))
+
+
+def _as_counts(columns: np.ndarray) -> pa.RecordBatch:
+    unknown = [pa.nulls(columns.shape[1], pa.int64())] * (len(_PAIR_COLUMNS) - len(columns))
+    return pa.record_batch([*columns, *unknown], names=_PAIR_COLUMNS)
 
-    def top_pairs(contenders: DataFrame) -> DataFrame:
-        return (
-            salts.join(squads, contenders.select(*GAMEWEEK_KEY, "contenders", "bar"), GAMEWEEK_KEY)
-            .withColumn("held", F.array_intersect("players", "contenders"))
-            .select(*GAMEWEEK_KEY, "bar", "held", F.posexplode_outer("held").alias("index", "player_b"))
-            .withColumn("player_a", F.explode(F.slice("held", 1, F.col("index"))))
-            .groupBy(*GAMEWEEK_KEY, "player_a", "player_b")
-            .agg(F.count("*").alias("together"), F.max("bar").alias("bar"))
-            .where("together >= bar")
-            .withColumn("pair_rank", F.row_number().over(most_shared))
-            .where(F.col("pair_rank") <= top)
-        )
+
+def _best_pairs(squad: np.ndarray, held: np.ndarray, owners: np.ndarray, top: int, bar: int) -> np.ndarray:
+    """The ``top`` of the ``_pairs`` that reach ``bar``, in order.
+
+    Most pairs are never formed. Those among a few most-owned players raise the bar first. No pair is
+    held more often than either of its players, so only players whose own count reaches it are needed.
+    """
+
+    def among(contenders: np.ndarray) -> np.ndarray:
+        found = _pairs(squad[contenders[held]], held[contenders[held]])
+        best = np.argsort(-found[2], kind="stable")[:top]
+        return found[:, best[found[2, best] >= bar]]
 
     # Enough players to form about twice as many pairs as are wanted.
-    favourites = F.slice("popular.player_id", 1, 2 * math.isqrt(top) + 3)
-    trial = top_pairs(gameweeks.withColumns({"contenders": favourites, "bar": F.lit(fewest_squads)}))
-    bars = trial.where(F.col("pair_rank") == top).selectExpr(*GAMEWEEK_KEY, "together AS bar")
-    reaching = F.filter("popular", lambda player: player["owners"] >= F.col("bar"))["player_id"]
-    final = gameweeks.join(bars, GAMEWEEK_KEY, "left").fillna(fewest_squads, ["bar"]).withColumn("contenders", reaching)
+    trial = among(owners >= np.sort(owners)[-2 * math.isqrt(top) - 3 :][0])[2]
+    return among(owners >= (trial[-1] if 0 < top == len(trial) else bar))
 
-    owners = gameweeks.selectExpr(*GAMEWEEK_KEY, "squads", "map_from_arrays(popular.player_id, popular.owners) owners")
-    return (
-        top_pairs(final)
-        .join(owners, GAMEWEEK_KEY)
-        .selectExpr(
-            *GAMEWEEK_KEY,
-            "bigint(pair_rank) AS pair_rank",
-            "player_a",
-            "player_b",
-            "together",
-            "double(together) * squads / (double(owners[player_a]) * owners[player_b]) AS lift",
-        )
-    )
+
+def _pairs(squad: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """From the players ``held`` by each ``squad``, both in order: the two players of each pair, and its squads."""
+    later = np.cumsum(np.bincount(squad))[squad] - np.arange(len(squad)) - 1
+    one, players = np.repeat(np.arange(len(squad)), later), held.max(initial=0) + 1
+    other = one + 1 + np.arange(len(one)) - (np.cumsum(later) - later)[one]
+    pairs, together = np.unique(held[one] * players + held[other], return_counts=True)
+    return np.stack([*np.divmod(pairs, players), together])
 
 
 def player_outlook(

@@ -61,6 +61,13 @@ class Salts:
         copied = lookup.join(self._counts, self._group, "left").withColumn("_salt", each_shard(salts))
         return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Give each manager's row its group's number of ``parts``, and the ``part`` that it belongs to."""
+        if not self._needed:
+            return rows.withColumns({"parts": F.lit(1), "part": F.lit(0)})
+        counted = rows.join(self._counts, self._group, "left").withColumn("parts", F.coalesce("_salts", F.lit(1)))
+        return counted.withColumn("part", shard(F.col("parts"), "manager_id")).drop("_salts")
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join managers' ``rows`` to a narrow ``lookup``: broadcast if a count finds it small, else salted.
