@@ -76,7 +76,6 @@ def form(appearances: DataFrame, weeks: int = 4) -> DataFrame:
     """Per player and gameweek: points, running total, points per match over ``weeks``, and price."""
     weekly = (
         distinct_appearances(appearances)
-        .repartition(*PLAYER_KEY)
         .groupBy(*PLAYER_KEY, "gw")
         .agg(
             total("total_points").alias("points"),

@@ -1,6 +1,6 @@
 """Choose the row that counts among repeats, corrections and later captures.
 
-All of these are aggregations rather than windows, so repeats are dropped before the shuffle and
+All of these are aggregations rather than windows, so repeats can be dropped before the shuffle and
 columns that nobody reads are pruned at the scan.
 """
 
@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.partitions import dealt
+
 # The order of a season's captures. Snapshot ids alone are not in time order.
 CAPTURE_ORDER = ["captured_at", "snapshot_id"]
 
@@ -42,8 +44,11 @@ def listed_teams(teams: DataFrame) -> DataFrame:
 
 
 def distinct_appearances(appearances: DataFrame) -> DataFrame:
-    """Each stored history row once. A match under two positions of a history stays twice."""
-    return appearances.dropDuplicates(["snapshot_id", "player_id", "ord"])
+    """Each stored history row once. A match under two positions of a history stays twice.
+
+    The rows come in bounded tasks by player, so that grouping them by player takes no further shuffle.
+    """
+    return dealt(appearances, "snapshot_id", "player_id").dropDuplicates(["snapshot_id", "player_id", "ord"])
 
 
 def current_results(manager_gameweeks: DataFrame) -> DataFrame:
