@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import named, or_zero, total
 from touchline.models.fitting import Forecast, fit_trees, log_losses
+from touchline.operators.partitions import ITEMS_PER_ROW, dealt
 from touchline.operators.players import PLAYER_KEY
 from touchline.operators.selection import distinct_appearances
+from touchline.operators.skew import Salts, broadcast_if_small
 from touchline.operators.squads import GAMEWEEK_KEY, player_sets
-from touchline.storage import checkpoint
+from touchline.storage import checkpoint, saved
 
 HELD_OUT_WEEKS = 3
 FORM_WEEKS = (1, 2, 3, 5)
@@ -28,13 +30,14 @@ def price_forecast(appearances: DataFrame, picks: DataFrame) -> Forecast:
     A gameweek's price is that of the player's last match there that has one. ``actual`` is null where
     ``gw`` has none, as for the gameweek that is still to come; such rows are neither learned from nor scored.
     """
-    examples = checkpoint(_examples(appearances, picks))
+    examples = saved(_examples(appearances, picks))
     held_out, move = F.col("held_out"), F.col("move")
     features = examples.drop(*_KNOWN, "move", "held_out").columns
     with_chances = fit_trees(examples.where(~held_out), features, move, list(MOVES.values()))
-    scored, actual = with_chances(examples), F.get(F.lit(list(MOVES)), move).alias("actual")
-    predictions = scored.where(held_out).select(*_KNOWN, actual, *MOVES.values())
-    return Forecast(predictions, log_losses(scored, move, held_out, list(MOVES.values())))
+    scored, actual = with_chances(examples.where(held_out)), F.get(F.lit(list(MOVES)), move).alias("actual")
+    outcomes = scored.unionByName(examples.where(~held_out), allowMissingColumns=True)
+    quality = log_losses(outcomes, move, held_out, list(MOVES.values()))
+    return Forecast(scored.select(*_KNOWN, actual, *MOVES.values()), quality)
 
 
 def _examples(appearances: DataFrame, picks: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def _examples(appearances: DataFrame, picks: DataFrame) -> DataFrame:
     season = Window.partitionBy(*PLAYER_KEY).orderBy("gw")
 
     def weeks_away(column: str, distance: int) -> Column:
-        return F.max(column).over(season.rangeBetween(distance, distance))
+        adjacent = F.lead("gw", distance).over(season) == F.col("gw") + distance
+        return F.when(adjacent, F.lead(column, distance).over(season))
 
     def lately(column: str, span: int) -> Column:
         return F.sum(column).over(season.rangeBetween(1 - span, 0))
@@ -60,20 +64,30 @@ def _examples(appearances: DataFrame, picks: DataFrame) -> DataFrame:
     )
     following, current = weeks_away("price", 1), F.col("price")
     move = F.when(following > current, 0).when(following < current, 1).when(following == current, 2)
-    example = named(gw=F.col("gw") + 1, previous_price=current, move=move, held_out=F.col("gw") >= F.col("cutoff_gw"))
+    example = named(gw=F.col("gw") + 1, previous_price=current, move=move)
     cutoffs = appearances.groupBy("snapshot_id").agg((F.max("gw") - HELD_OUT_WEEKS).alias("cutoff_gw"))
     return (
-        weeks.join(_ownership(picks), [*PLAYER_KEY, "gw"], "left")
-        .fillna(0, "percent_owned")
-        .join(cutoffs, "snapshot_id")
+        weeks.join(_ownership(picks, appearances.count()), PLAYER_KEY, "left")
+        .withColumn("percent_owned", or_zero(F.try_element_at("percent_by_gw", F.col("gw"))))
         .select(*PLAYER_KEY, *example, *features)
         .where("previous_price IS NOT NULL")
+        .join(broadcast_if_small(checkpoint(cutoffs)), "snapshot_id")
+        .withColumn("held_out", F.col("gw") > F.col("cutoff_gw"))
+        .drop("cutoff_gw")
     )
 
 
-def _ownership(picks: DataFrame) -> DataFrame:
-    """The share of each gameweek's squads that hold each player. A squad is counted at its first player."""
-    held = player_sets(picks).select(*GAMEWEEK_KEY, F.posexplode("players").alias("place", "player_id"))
+def _ownership(picks: DataFrame, size: int) -> DataFrame:
+    """Per player, the share of each gameweek's squads that hold them. A squad is counted at its first player.
+
+    The result is partitioned like a table of ``size`` appearances, which it then joins without a shuffle.
+    """
+    # With a gameweek's squads in one task, or a few for a large one, their picks are counted before they travel.
+    split = Salts(picks, GAMEWEEK_KEY).split(player_sets(picks))
+    gathered = dealt(split, *GAMEWEEK_KEY, "part", size=picks.count() // ITEMS_PER_ROW)
+    held = gathered.select(*GAMEWEEK_KEY, F.posexplode("players").alias("place", "player_id"))
     counts = held.groupBy(*PLAYER_KEY, "gw").agg(*named(owners=F.count("*"), firsts=F.expr("count_if(place = 0)")))
     squads = F.sum("firsts").over(Window.partitionBy(*GAMEWEEK_KEY))
-    return counts.select(*PLAYER_KEY, "gw", (100 * F.col("owners") / squads).alias("percent_owned"))
+    shares = counts.where("gw IS NOT NULL").withColumn("percent", 100 * F.col("owners") / squads)
+    by_gw = F.map_from_entries(F.collect_list(F.struct("gw", "percent")))
+    return dealt(shares, *PLAYER_KEY, size=size).groupBy(*PLAYER_KEY).agg(by_gw.alias("percent_by_gw"))
