@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import bind, named
+from touchline.operators.partitions import ITEMS_PER_ROW, dealt
 from touchline.operators.players import PLAYER_KEY
 from touchline.operators.skew import Salts, broadcast_if_small, each_shard, shard, spread
 from touchline.operators.squads import GAMEWEEK_KEY, player_sets
-from touchline.storage import checkpoint
+from touchline.storage import checkpoint, saved
 
 SHALLOWEST_SIGNATURE = 2
 DEEPEST_SIGNATURE = 10
@@ -38,15 +39,18 @@ def similar_squads(picks: DataFrame, threshold: Fraction = Fraction(3, 4), depth
     ``depth`` overrides the signature depth; it changes the cost and never the result. The result
     itself grows with the square of a group of copies; ``copied_squads`` does not.
     """
+    size = picks.count() // ITEMS_PER_ROW
+    squads = player_sets(picks).withColumn("block", shard(F.lit(BLOCKS_PER_LINEUP), "manager_id"))
     blocks = checkpoint(
-        player_sets(picks)
-        .groupBy(*GAMEWEEK_KEY, "players", shard(F.lit(BLOCKS_PER_LINEUP), "manager_id").alias("block"))
+        dealt(squads, *GAMEWEEK_KEY, "players", "block", size=size)
+        .groupBy(*GAMEWEEK_KEY, "players", "block")
         .agg(F.collect_list("manager_id").alias("managers"))
         .withColumn("lineup", F.xxhash64(*GAMEWEEK_KEY, "players"))
     )
-    meeting = _meetings(_signatures(blocks, threshold, depth))
-    copied = blocks.groupBy("lineup").agg(F.sum(F.array_size("managers")).alias("copies")).where("copies > 1")
-    candidates = meeting.union(copied.select("lineup", "lineup")).distinct()
+    meeting = _meetings(_signatures(blocks, threshold, depth, size))
+    members = dealt(blocks.select("lineup", F.array_size("managers").alias("members")), "lineup", size=size)
+    copied = members.groupBy("lineup").agg(F.sum("members").alias("copies")).where("copies > 1")
+    candidates = dealt(saved(meeting.union(copied.select("lineup", "lineup"))), "lineup_a", "lineup_b").distinct()
 
     def side(name: str) -> DataFrame:
         own = [column for column in blocks.columns if column not in GAMEWEEK_KEY]
@@ -54,8 +58,8 @@ def similar_squads(picks: DataFrame, threshold: Fraction = Fraction(3, 4), depth
 
     either = F.expr("array_size(players_a) + array_size(players_b) - shared")
     similar_blocks = (
-        candidates.join(side("a"), "lineup_a")
-        .join(side("b"), [*GAMEWEEK_KEY, "lineup_b"])
+        candidates.join(dealt(side("a"), "lineup_a", size=size), "lineup_a")
+        .join(dealt(side("b"), *GAMEWEEK_KEY, "lineup_b", size=size), [*GAMEWEEK_KEY, "lineup_b"])
         .withColumn("shared", F.array_size(F.array_intersect("players_a", "players_b")).cast("bigint"))
         .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
         .withColumn("similarity", F.col("shared") / either)
@@ -87,14 +91,16 @@ def _meetings(signed: DataFrame) -> DataFrame:
     The holders of a popular signature are dealt into parts, and every two parts meet under a key of
     their own. So no key has more than a few hundred line-ups on either side.
     """
-    signed = checkpoint(signed)
-    sizes = signed.groupBy("signature").agg(F.ceil(F.count("*") / LINEUPS_PER_PART).alias("parts"))
+    signed = saved(signed)
+    size = signed.count()
+    by_signature = dealt(signed, "signature", size=size).groupBy("signature")
+    sizes = by_signature.agg(F.ceil(F.count("*") / LINEUPS_PER_PART).alias("parts"))
     holders = signed.join(broadcast_if_small(checkpoint(sizes.where("parts > 1"))), "signature", "left")
     parts, key = F.coalesce("parts", F.lit(1)), ["signature", "part_a", "part_b"]
 
     def side(own: str, other: str) -> DataFrame:
-        dealt = {f"part_{own}": shard(parts, "lineup"), f"part_{other}": each_shard(parts)}
-        return spread(holders.select("signature", F.col("lineup").alias(f"lineup_{own}"), *named(**dealt)), *key)
+        meets = named(**{f"part_{own}": shard(parts, "lineup"), f"part_{other}": each_shard(parts)})
+        return dealt(holders.select("signature", F.col("lineup").alias(f"lineup_{own}"), *meets), *key, size=size)
 
     return side("a", "b").join(side("b", "a").hint("shuffle_hash"), key).where("lineup_a < lineup_b").drop(*key)
 
@@ -123,8 +129,8 @@ def _signing_rules(blocks: DataFrame, depth: int | None) -> DataFrame:
     return gameweeks.withColumn("masks", F.expr(masks)).join(rarity, "snapshot_id")
 
 
-def _signatures(blocks: DataFrame, threshold: Fraction, depth: int | None) -> DataFrame:
-    """One row per ``lineup`` and ``signature``."""
+def _signatures(blocks: DataFrame, threshold: Fraction, depth: int | None, weight: int) -> DataFrame:
+    """One row per ``lineup`` and ``signature``. The ``blocks`` have the ``weight`` of so many narrow rows."""
     top, bottom = threshold.numerator, threshold.denominator
     size, spare, reach = F.array_size("players"), F.col("spare"), F.col("spare") + F.col("depth")
 
@@ -143,7 +149,7 @@ def _signatures(blocks: DataFrame, threshold: Fraction, depth: int | None) -> Da
         F.when(~oversized(size), bind(F.slice(rarest_first, 1, reach), choices)).otherwise(F.array()),
         F.when(oversized(F.array_max("partner_sizes")), F.slice(rarest_first, 1, spare + 1)).otherwise(F.array()),
     )
-    lineups = blocks.select(*GAMEWEEK_KEY, "lineup", "players").distinct()
+    lineups = dealt(blocks.select(*GAMEWEEK_KEY, "lineup", "players"), "lineup", size=weight).distinct()
     return (
         Salts(blocks)
         .join(lineups, _signing_rules(blocks, depth), GAMEWEEK_KEY, "left", spread_by=["lineup"])
