@@ -29,6 +29,13 @@ _TRIALS_PER_SHARD = 4000
 # The chance of more goals than this is too small for a double to register.
 _MOST_GOALS = 40
 
+# What a side gains by each home margin, as one number: its points from this bit up, plus its goal difference.
+_POINT_BIT = 32
+_WIDEST_MARGIN = 2 * _MOST_GOALS
+_MARGINS = np.arange(-_WIDEST_MARGIN, _WIDEST_MARGIN + 1)
+_HOME_GAINS = ((WIN_POINTS * (_MARGINS > 0) + DRAW_POINTS * (_MARGINS == 0)) << _POINT_BIT) + _MARGINS
+_AWAY_GAINS = _HOME_GAINS[::-1].copy()
+
 _FINISHES = "snapshot_id bigint, team_id bigint, position bigint, times bigint"
 
 
@@ -85,12 +92,28 @@ def _play_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_finishes(teams: list[dict], matches: list[dict], seed: int) -> np.ndarray:
     """How often each team takes each position in one shard's trials, flattened by team."""
     chance, numbers = np.random.default_rng(seed % 2**64), {team["team_id"]: at for at, team in enumerate(teams)}
-    points, margins = (np.repeat([[team[name]] for team in teams], _TRIALS_PER_SHARD, axis=1) for name in ("pts", "gd"))
+    # With nothing left to play, one trial stands for all.
+    trials = _TRIALS_PER_SHARD if matches else 1
+    gains = np.zeros((len(teams), trials), np.int64)
     for match in matches:
-        home, away = (chance.poisson(MEAN_GOALS[match[f"team_{side}_difficulty"]], _TRIALS_PER_SHARD) for side in "ha")
-        for team_id, margin in ((match["team_h"], home - away), (match["team_a"], away - home)):
+        margin, away = (chance.poisson(MEAN_GOALS[match[f"team_{side}_difficulty"]], trials) for side in "ha")
+        margin -= away
+        margin += _WIDEST_MARGIN
+        for team_id, by_margin in ((match["team_h"], _HOME_GAINS), (match["team_a"], _AWAY_GAINS)):
             if team_id in numbers:
-                points[numbers[team_id]] += WIN_POINTS * (margin > 0) + DRAW_POINTS * (margin == 0)
-                margins[numbers[team_id]] += margin
-    by_position = np.lexsort((-margins.T, -points.T))
-    return np.bincount((by_position * len(teams) + np.arange(len(teams))).ravel(), minlength=len(teams) ** 2)
+                gains[numbers[team_id]] += by_margin.take(margin, mode="clip")
+    won = (gains + (1 << _POINT_BIT - 1)) >> _POINT_BIT
+    points, margins = (np.array([[team[name]] for team in teams]) for name in ("pts", "gd"))
+    by_position = _table_order(points + won, margins + (gains - (won << _POINT_BIT)))
+    times = np.bincount((by_position * len(teams) + np.arange(len(teams))).ravel(), minlength=len(teams) ** 2)
+    return times * (_TRIALS_PER_SHARD // trials)
+
+
+def _table_order(points: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """From figures by team and trial, each trial's teams from first to last."""
+    team_bits, margin_bits = len(points).bit_length(), (int(margins.max()) - int(margins.min())).bit_length()
+    if int(points.max()).bit_length() + margin_bits + team_bits > 62:
+        return np.lexsort((-margins.T, -points.T))
+    # Sorting one number that holds all three criteria is several times quicker.
+    standing = ((-points << margin_bits) + (margins.max() - margins) << team_bits) + np.arange(len(points))[:, None]
+    return np.sort(np.ascontiguousarray(standing.T)) & (1 << team_bits) - 1
