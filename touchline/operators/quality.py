@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import total
 from touchline.operators.matches import TEAM_KEY, match_results, team_matches
+from touchline.operators.partitions import dealt
 from touchline.operators.selection import distinct_appearances, latest, listed_teams
 
 FAULTS = [
@@ -54,7 +55,7 @@ def history_reconciliation(fixtures: DataFrame, appearances: DataFrame) -> DataF
     """
     side = ["snapshot_id", "fixture_id", "was_home"]
     lines = (
-        distinct_appearances(appearances)
+        dealt(distinct_appearances(appearances), *side, size=appearances.count())
         .groupBy(*side)
         .agg(F.count("*").alias("lines"), total("goals_scored").alias("player_goals"))
     )
