@@ -16,8 +16,9 @@ from touchline.storage import checkpoint
 
 
 def history_documents(payloads: DataFrame) -> DataFrame:
-    """The summary that counts for each player, cut down to its ``history`` where the response is read."""
-    return responses.documents(payloads, SUMMARY, doc=narrowed("doc", "history"))
+    """The summary that counts for each player, cut down to its ``history`` where the response is parsed."""
+    summaries = responses.by_document(payloads.where(SUMMARY.matches() & responses.answered()))
+    return responses.documents(summaries, SUMMARY, doc=narrowed("doc", "history"))
 
 
 def player_history(summaries: DataFrame, players: DataFrame) -> DataFrame:

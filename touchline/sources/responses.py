@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import is_true, named
 from touchline.functions.documents import array_length, parse_document
 from touchline.functions.endpoints import SUMMARY, Endpoint, endpoint_kind
+from touchline.operators.partitions import dealt_by_bytes
 from touchline.operators.selection import earliest
 from touchline.session import accept_repeated_keys
 
@@ -55,6 +56,14 @@ def documents(payloads: DataFrame, endpoint: Endpoint, **extracts: Column) -> Da
     return first_usable(checked(payloads.where(answered())), endpoint, **extracts)
 
 
+def by_document(payloads: DataFrame) -> DataFrame:
+    """The responses in tasks of bounded bytes, with all attempts of a document in one.
+
+    Choosing among whole documents sorts them, which would otherwise hold all that a file split unpacks to.
+    """
+    return dealt_by_bytes(payloads, "body", *DOCUMENT_KEY)
+
+
 def first_usable(responses: DataFrame, endpoint: Endpoint, **extracts: Column) -> DataFrame:
     """``documents`` for responses that are already ``checked``."""
     candidates = responses.where(endpoint.matches() & usable())
