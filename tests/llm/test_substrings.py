@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, passage, prose, sample_column
 from tests.support import rows
-from touchline.llm import queries
+from touchline.llm import queries, substrings
 from touchline.llm.batches import flat_bytes
 from touchline.llm.spans import merged_spans
 from touchline.llm.substrings import cut_fragments, remove_repeats, tied_suffixes
@@ -77,6 +77,19 @@ def test_copies_of_a_fragment_that_was_cut_again_get_its_ranges_merged():
     assert len(ranges) > 2 and ranges[-1] <= 2 * len(fragments.row)
 
 
+def test_periodic_text_is_not_cut_into_a_piece_for_every_byte():
+    texts = [f"{passage(seed, 10)} {'Is it so. ' * (100 + seed)}{passage(-seed, 10)}" for seed in range(1, 41)]
+    cut_again, pieces = substrings._cut_again, []
+
+    def counting(*arguments):
+        pieces.append((found := cut_again(*arguments)).count())
+        return found
+
+    with mock.patch.object(substrings, "_cut_again", counting):
+        assert by_id(remove_repeats(corpus(texts), anchor_bytes=4000)) == list(brute_force(texts, 200))
+    assert len(pieces) == 3 and max(pieces) < sum(map(len, texts)) / 20
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab\0", max_size=90), min_size=1, max_size=5), st.integers(1, 30))
 def test_refinement_leaves_the_tied_suffixes_in_sorted_order(texts, depth):

@@ -111,9 +111,11 @@ def _repeated_spans(
 
     Equal fragments are sorted once, with their number of copies. The longest gram is the whole window,
     and then an anchor has one fragment, so every crowd breaks up in the end. A fragment that is cut again
-    owns its pieces, whose ranges are thus merged before they are handed to each of its copies.
+    owns its pieces, whose ranges are thus merged before they are handed to each of its copies. Pieces
+    without ``data`` are already known to repeat, up to their ``end``.
     """
-    fragments = save(fragments.withColumn("digest", F.unhex(F.sha2("data", 256))))
+    stored = save(fragments.withColumn("digest", F.unhex(F.sha2("data", 256))))
+    fragments = stored.where("digest IS NOT NULL")
     copies = F.sum("copies") if "copies" in fragments.columns else F.count("*")
     distinct = save(fragments.groupBy("anchor", "digest", "data").agg(copies.alias("copies")))
     sizes = distinct.groupBy("anchor").agg(F.sum(F.octet_length("data")).alias("size"))
@@ -127,10 +129,18 @@ def _repeated_spans(
         found = _sorted_out(distinct.join(crowded, "anchor", "anti"), window).union(pieced)
     placed = fragments.selectExpr("owner", "digest", "start AS base").join(save(found), "digest")
     ranges = placed.selectExpr("owner AS doc_id", "base + start AS start", "base + end AS end")
+    if "end" in stored.columns:
+        ranges = ranges.union(stored.where("digest IS NULL").select("owner", "start", "end"))
     return merged_spans(ranges).withColumnRenamed("doc_id", "owner")
 
 
 def _cut_again(distinct: DataFrame, window: int, gram: int) -> DataFrame:
+    """Cut fragments into pieces by a longer anchor. Of equal pieces that are cut together, only the first travels.
+
+    The others repeat for certain, and each run of them becomes one range. Periodic text would otherwise
+    end as a piece for every one of its bytes.
+    """
+
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             data, bounds = flat_bytes(batch["data"])
@@ -139,9 +149,17 @@ def _cut_again(distinct: DataFrame, window: int, gram: int) -> DataFrame:
                 row, start, length, anchor, _ = (column[first : first + step] for column in found)
                 fragment, place = enumerate_items(length)
                 cut = binary_values(data[(bounds[row] + start)[fragment] + place], bounds_of(length))
-                yield [batch["digest"].take(row), start, anchor, cut, batch["copies"].take(row)]
-
-    return map_slices(distinct, convert, "owner binary, start int, anchor bigint, data binary, copies bigint", "data")
+                owner, end, kind = batch["digest"].take(row), start + length, cut.dictionary_encode().indices.to_numpy()
+                new = np.unique(kind, return_index=True)[1]
+                copies = np.bincount(kind, batch["copies"].to_numpy()[row]).astype(np.int64)
+                yield [owner.take(new), start[new], end[new], anchor[new], cut.take(new), copies]
+                if len(again := np.delete(np.arange(len(row)), new)):
+                    heads = run_starts(row[again], again - np.arange(len(again)))
+                    runs = [owner.take(again[heads]), start[again[heads]], np.maximum.reduceat(end[again], heads)]
+                    yield [*runs, *[[None] * len(heads)] * 3]
+
+    schema = "owner binary, start int, end int, anchor bigint, data binary, copies bigint"
+    return map_slices(distinct, convert, schema, "data")
 
 
 def _sorted_out(distinct: DataFrame, window: int) -> DataFrame:
