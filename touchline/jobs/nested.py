@@ -2,20 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.documents import array_length, is_object, whole_value
+from touchline.functions.documents import array_length, holds_object, whole_value
 from touchline.functions.endpoints import ENDPOINTS, FIXTURES, Endpoint, endpoint_kind
 from touchline.operators import shapes
-from touchline.operators.selection import earliest
 from touchline.session import run_together
 from touchline.sinks.reports import write_table
 from touchline.sinks.table import RESERVED_COLUMNS
 from touchline.sources import responses
-from touchline.sources.responses import ATTEMPT_KEY, DOCUMENT_KEY, usable
-from touchline.storage import cached
+from touchline.sources.responses import DOCUMENT_KEY, usable
+from touchline.storage import scratch_tables
 
 
 def load_nested_tables(payloads: DataFrame, output: str) -> DataFrame:
@@ -28,8 +27,10 @@ def load_nested_tables(payloads: DataFrame, output: str) -> DataFrame:
     A new document can change any column's type, so every run replaces all these tables as a whole.
     """
     known = payloads.withColumn("kind", endpoint_kind()).where("kind != 'other'")
-    with cached(_checked_for_shape(known)) as checked, cached(_documents(checked)) as documents:
-        profile = shapes.profile(documents)
+    with scratch_tables(payloads.sparkSession) as save:
+        checked = save(_marked(_checked_for_shape(responses.by_document(known))))
+        documents = checked.where("counts").withColumn("value", F.parse_json("body"))
+        profile = shapes.text_profile(documents.selectExpr("kind", "body AS text"))
         types = shapes.merged_types(profile)
 
         def table_of(endpoint: Endpoint) -> DataFrame:
@@ -45,11 +46,12 @@ def load_nested_tables(payloads: DataFrame, output: str) -> DataFrame:
 
 def _checked_for_shape(payloads: DataFrame) -> DataFrame:
     """``responses.checked``, with the reason 'wrong_type' unless a match list is an array and all else an object."""
-    fitting = F.when(FIXTURES.matches(), F.isnotnull(array_length("doc"))).otherwise(is_object(whole_value("doc")))
+    fitting = F.when(FIXTURES.matches(), F.isnotnull(array_length("doc"))).otherwise(holds_object("doc"))
     checked = responses.checked(payloads).withColumn("reason", F.coalesce("reason", F.when(~fitting, "wrong_type")))
-    return checked.withColumn("body", F.when(~usable(), F.col("body")))
+    return checked.drop("doc")
 
 
-def _documents(checked: DataFrame) -> DataFrame:
-    candidates = checked.where(usable()).select(*ATTEMPT_KEY, "kind", whole_value("doc").alias("value"))
-    return earliest(candidates, DOCUMENT_KEY, "attempt")
+def _marked(checked: DataFrame) -> DataFrame:
+    """Mark the response that ``counts`` for each document. Rows come by kind, so a reader of one can skip the rest."""
+    usable_first = Window.partitionBy("kind", *DOCUMENT_KEY).orderBy(~usable(), F.asc_nulls_last("attempt"))
+    return checked.withColumn("counts", usable() & (F.row_number().over(usable_first) == 1))

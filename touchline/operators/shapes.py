@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from touchline.functions.columns import named
 from touchline.functions.documents import typed_value
+from touchline.operators.tallies import text_tallies
 from touchline.operators.unfolding import ANY_INDEX, every_value, key_of
-from touchline.storage import saved, scratch_tables
+from touchline.storage import Save, saved, scratch_tables
 
 # An inner object with more keys than this is keyed by data rather than by field names. Like a value
 # nested deeper than this, it is stored whole. Nothing is lost, and schemas stay of a size that Spark can plan.
@@ -40,18 +41,28 @@ def profile(values: DataFrame) -> DataFrame:
     """
     with scratch_tables(values.sparkSession) as save:
         tallies = every_value(values.select("kind", "value"), save, enter_arrays=True, summarise=_tallies)
-        known = F.col("data_type") != "null"
-        types = F.collect_set(F.when(known, F.col("data_type")))
-        data_type = (
-            F.when(F.size(types) <= 1, F.coalesce(F.get(types, 0), F.lit("null")))
-            .when(F.size(F.array_except(types, F.lit(["bigint", "double"]))) == 0, "double")
-            .otherwise("mixed")
-        )
-        value_count = F.sum(F.when(known, F.col("count")).otherwise(0))
-        mean = F.when(data_type != "mixed", F.try_divide(F.sum("total"), value_count))
-        figures = named(data_type=data_type, value_count=value_count, mean_value=mean)
-        paths = save(tallies.groupBy("kind", "path").agg(*figures))
-        return saved(_not_below(paths, paths.where("data_type = 'mixed'")))
+        return _added_up(tallies, save)
+
+
+def text_profile(texts: DataFrame) -> DataFrame:
+    """The ``profile`` of values that are at hand as valid JSON in ``text``, which is much cheaper to go through."""
+    with scratch_tables(texts.sparkSession) as save:
+        return _added_up(text_tallies(texts), save)
+
+
+def _added_up(tallies: DataFrame, save: Save) -> DataFrame:
+    known = F.col("data_type") != "null"
+    types = F.collect_set(F.when(known, F.col("data_type")))
+    data_type = (
+        F.when(F.size(types) <= 1, F.coalesce(F.get(types, 0), F.lit("null")))
+        .when(F.size(F.array_except(types, F.lit(["bigint", "double"]))) == 0, "double")
+        .otherwise("mixed")
+    )
+    value_count = F.sum(F.when(known, F.col("count")).otherwise(0))
+    mean = F.when(data_type != "mixed", F.try_divide(F.sum("total"), value_count))
+    figures = named(data_type=data_type, value_count=value_count, mean_value=mean)
+    paths = save(tallies.groupBy("kind", "path").agg(*figures))
+    return saved(_not_below(paths, paths.where("data_type = 'mixed'")))
 
 
 def _tallies(values: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def key_of(step: str) -> str:
     return step.replace("~1", "/").replace("~0", "~")
 
 
+def step_of(key: str) -> str:
+    """The step of a path that stands for an object key."""
+    return key.replace("~", "~0").replace("/", "~1")
+
+
 def every_value(
     roots: DataFrame, save: Save, enter_arrays: bool, summarise: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
