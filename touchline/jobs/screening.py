@@ -18,11 +18,10 @@ def screen_squads(picks: DataFrame, players: DataFrame, output: str) -> DataFram
     Returns one row per quarantined squad and ``rule`` that it breaks.
     """
     sound = F.array_size("broken_rules") == 0
-    fields = [f"places.{name}" for name in PICK]
     with scratch_tables(picks.sparkSession) as save:
         # Stored by column, the verdicts take about the room of the input. A cache of them is far larger.
-        squads = save(checked_squads(picks, players).select(*SQUAD_KEY, *fields, "broken_rules"))
-        places = squads.select(*SQUAD_KEY, F.inline(F.arrays_zip(*PICK)), "broken_rules")
+        squads = save(checked_squads(picks, players))
+        places = squads.select(*SQUAD_KEY, F.inline("places"), "broken_rules").select(*SQUAD_KEY, *PICK, "broken_rules")
         writes = [
             partial(write_table, places.where(sound).drop("broken_rules"), output, "clean_picks"),
             partial(write_table, places.where(~sound), output, "quarantined_picks"),
