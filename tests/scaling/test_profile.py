@@ -10,7 +10,7 @@ def test_documents_are_profiled_without_a_cache_or_a_row_for_each_value(spark, o
     with recorded_plans(spark) as plans:
         profile = load_nested_tables(stored, output)
     assert rows(profile, "path value_count mean_value") == [("", 1, None), ("/a", 1, 1), ("/a/~*", 1, 2)]
-    assert not [plan for plan in plans[None] if "posexplode" in plan or "InMemory" in plan]
+    assert not [plan for plan in plans[None] if "posexplode" in plan or "InMemoryTableScan" in plan]
 
 
 def test_texts_have_the_profile_of_their_variants(spark):
