@@ -9,7 +9,6 @@ from touchline.functions.columns import array_total, named
 from touchline.functions.documents import array_length, each_field
 from touchline.functions.endpoints import PICKS, PROFILE, SUMMARY, Endpoint
 from touchline.operators import histories
-from touchline.operators.players import PLAYER_KEY
 from touchline.session import run_together
 from touchline.sinks.reports import report_findings, write_table
 from touchline.sinks.table import Table
@@ -86,7 +85,9 @@ def collect_histories(payloads: DataFrame, output: str) -> DataFrame:
 def combine_histories(payloads: DataFrame, output: str) -> DataFrame:
     """Write all listed players' histories to ``output/player_history``, and report who lacks one."""
     with cached(season.player_ids(payloads)) as listed, cached(histories.history_documents(payloads)) as summaries:
-        lacking = listed.toDF(*PLAYER_KEY).join(summaries, PLAYER_KEY, "left_anti")
+        # Spark knows how a cache is partitioned only once it is filled, and would shuffle the summaries again.
+        run_together(payloads.sparkSession, [listed.count, summaries.count])
+        lacking = histories.players_without_history(summaries, listed)
         writes = [
             partial(write_table, histories.player_history(summaries, listed), output, "player_history"),
             partial(report_findings, lacking, output, "players_without_history"),

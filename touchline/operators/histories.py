@@ -1,5 +1,7 @@
 """Players' match histories, collected from their stored summaries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -11,6 +13,7 @@ from touchline.operators import shapes
 from touchline.operators.players import PLAYER_KEY
 from touchline.operators.selection import listed_players
 from touchline.sources import responses
+from touchline.sources.responses import DOCUMENT_KEY
 from touchline.sources.sections import section
 from touchline.storage import checkpoint
 
@@ -27,7 +30,7 @@ def player_history(summaries: DataFrame, players: DataFrame) -> DataFrame:
     ``summaries`` are the documents of that kind. The declared fields become typed columns that are
     null where a record lacks them; ``extra`` keeps all others.
     """
-    return section(of_listed(summaries, players), SUMMARY, "history")
+    return section(of_listed(summaries, players, DOCUMENT_KEY), SUMMARY, "history")
 
 
 def history_with_all_fields(summaries: DataFrame, players: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def history_with_all_fields(summaries: DataFrame, players: DataFrame) -> DataFra
     Columns have the types of ``merged_fields`` and the names of ``shapes.column_names``. A record's own
     ``player_id`` gives way to the player's, and an element that is no object gives a row of nulls.
     """
-    summaries, keys = checkpoint(of_listed(summaries, players)), [*PLAYER_KEY, "ord"]
+    summaries, keys = checkpoint(of_listed(summaries, players, DOCUMENT_KEY)), [*PLAYER_KEY, "ord"]
     own_fields = StructType([field for field in merged_fields(summaries) if field.name != "player_id"])
     return shapes.as_columns(_history_elements(summaries), keys, own_fields)
 
@@ -45,9 +48,26 @@ def _history_elements(summaries: DataFrame) -> DataFrame:
     return summaries.select(*PLAYER_KEY, F.posexplode(elements("doc", "history", "variant")).alias("ord", "value"))
 
 
-def of_listed(rows: DataFrame, players: DataFrame) -> DataFrame:
-    """The rows whose ``player_id`` is in their snapshot's player list."""
-    return rows.join(players.selectExpr("snapshot_id", "id AS player_id"), PLAYER_KEY, "left_semi")
+def of_listed(rows: DataFrame, players: DataFrame, key: Sequence[str] = PLAYER_KEY) -> DataFrame:
+    """The rows whose ``player_id`` is in their snapshot's player list.
+
+    Summaries can be matched by ``DOCUMENT_KEY`` instead, which leaves them in the tasks that chose them.
+    """
+    return _merge_join(rows, _listed_keys(players), key, "left_semi")
+
+
+def players_without_history(summaries: DataFrame, players: DataFrame) -> DataFrame:
+    """The ``player_id`` of each entry of ``players`` that has none of the ``summaries``."""
+    return _merge_join(_listed_keys(players), summaries, DOCUMENT_KEY, "left_anti").select(*PLAYER_KEY)
+
+
+def _listed_keys(players: DataFrame) -> DataFrame:
+    return players.selectExpr("snapshot_id", "id AS player_id").withColumn("endpoint", SUMMARY.path())
+
+
+def _merge_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    # Ids compress so well that Spark would take millions for a small table, and hand them all to every task.
+    return rows.join(others.select(*key).hint("merge"), list(key), how)
 
 
 def missing_histories(payloads: DataFrame, players: DataFrame) -> DataFrame:
